@@ -1,0 +1,41 @@
+"""A raw store that takes each payload once per collection, however often the source delivers it."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postloom.operators.joins import lacking_key_in
+from postloom.operators.ranking import least_per_key
+from postloom.sources.schemas import INPUTS, INT, PAYLOAD_HASH, RAW_ID, record
+from postloom.sources.snapshots import SnapshotTable
+
+_IDENTITY = ("collection_name", PAYLOAD_HASH)
+
+
+@dataclass(frozen=True)
+class SyncReport:
+    run_no: int
+    appended: int
+    skipped: int
+
+
+class IncrementalStore:
+    """Whole envelopes of the export, each with the ``run_no`` that appended it. Stored rows never change."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = SnapshotTable(spark, path, record(INPUTS["raw_dataset_rows"], run_no=INT))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def sync(self, delivered: DataFrame, run_no: int) -> SyncReport:
+        """Append the earliest envelope of each payload that is not stored yet.
+
+        What is new is decided on three narrow columns; wide payloads move only to be picked by id.
+        """
+        earliest = least_per_key(delivered.select(*_IDENTITY, RAW_ID), _IDENTITY)
+        new_ids = lacking_key_in(earliest, self.read(), _IDENTITY).select(RAW_ID)
+        new_rows = delivered.join(new_ids, RAW_ID, "left_semi").withColumn("run_no", F.lit(run_no))
+        appended = self._table.append(new_rows)["rows"]
+        return SyncReport(run_no, appended, skipped=delivered.count() - appended)
