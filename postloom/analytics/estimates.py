@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.times import week_start
+from postloom.operators.bounded import local_frame
+from postloom.sources.schemas import STRING, record
 
 # 2**14 registers or samples give a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -72,14 +74,16 @@ def heavy_tags(hashtags: DataFrame, min_share: float) -> DataFrame:
     """
     cut_off = 0.9 * min_share
     tracked = max(TRACKED_ITEMS, math.ceil(50 / min_share))
-    merged = (
+    # Spark cannot merge zero sketches, so one null tag, which counts for nothing, guarantees a sketch.
+    placeholder = local_frame(hashtags.sparkSession, record(tag=STRING), [(None,)])
+    return (
         hashtags.where("tag <> ''")
+        .select("tag")
+        .union(placeholder)
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {tracked}) AS sketch"), F.count("*").alias("records"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(records) AS total_records")
-        .where("total_records > 0")
-    )
-    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut_off)}))", "total_records")
-    return top.toDF("tag", "estimated_records", "total_records").where(
-        F.col("estimated_records") >= cut_off * F.col("total_records")
+        .agg(F.expr(f"approx_top_k_accumulate(tag, {tracked}) AS sketch"), F.count("tag").alias("records"))
+        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(records) AS total")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut_off)}))", "total")
+        .toDF("tag", "estimated_records", "total_records")
+        .where(F.isnotnull("tag") & (F.col("estimated_records") >= cut_off * F.col("total_records")))
     )

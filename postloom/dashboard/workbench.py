@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from postloom.sources.database import Database, quoted
+from postloom.functions.names import quoted
+from postloom.sources.database import Database
 from postloom.sources.folders import Folder
 
 

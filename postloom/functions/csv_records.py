@@ -1,35 +1,51 @@
-"""Strict parsing of one CSV record held in a string."""
+"""Strict parsing of one CSV record held in a string.
+
+``from_csv`` is too forgiving for landing: it repairs stray and unclosed quotes without a word, takes a record
+that starts with ``#`` for a comment, and drops some control characters. Records are cut by a pattern instead.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-_BARE_FIELD = r'[^",\r\n]*+'
-_UNREADABLE = "_unreadable"
-_OPTIONS = {"escape": '"', "multiLine": "true", "lineSep": "\n", "columnNameOfCorruptRecord": _UNREADABLE}
+from postloom.functions.names import quoted
 
+_QUOTED = r'(?<=")(?:[^"]++|"")*+(?=")'
+_BARE = r'(?<!")[^",\r\n]*+(?!")'
+# Cell after cell, each with its comma. At the first flaw the whole rest is swallowed as one empty match.
+_CELL = rf'\G(?:"?({_QUOTED}|{_BARE})"?,|(?s:.+))'
+_END = "end"
+
+
+def csv_cells(body: Column) -> Column:
+    """A record's cells without their outer quotes, followed by a marker that only a well-quoted record reaches."""
+    return F.regexp_extract_all(F.concat(body, F.lit(f",{_END},")), F.lit(_CELL), 1)
 
-def _field_pattern(data_type: DataType) -> str:
-    if isinstance(data_type, IntegralType):
-        value = r"(?:[+-]?\d++)?"
-    elif isinstance(data_type, BooleanType):
-        value = "(?i:true|false)?"
-    else:
-        return f"(?:{_QUOTED_FIELD}|{_BARE_FIELD})"
-    return f'(?:"{value}"|{value})'
 
+def has_all_fields(cells: str, schema: StructType) -> Column:
+    """Whether the column of :func:`csv_cells` holds a well-quoted record with one cell per declared field."""
+    return F.expr(f"array_size({cells}) <=> {len(schema) + 1} AND get({cells}, {len(schema)}) <=> '{_END}'")
 
-def parse_csv(body: Column, schema: StructType) -> Column:
-    """Parse a record with doubled inner quotes; pass the result to :func:`csv_payload`.
 
-    Spark's parser repairs stray and unclosed quotes without a word, which would land damaged records as
-    good ones, so only records that match the grammar of the schema reach it.
-    """
-    grammar = r"\A" + ",".join(_field_pattern(field.dataType) for field in schema) + r"\z"
-    return F.when(body.rlike(grammar), F.from_csv(body, f"{schema.toDDL()}, {_UNREADABLE} STRING", _OPTIONS))
+def fits_types(cells: str, schema: StructType) -> Column:
+    """Whether every cell is empty or a value of its field's type."""
+    typed = [(f"get({cells}, {at})", field.dataType) for at, field in enumerate(schema)]
+    tests = [f"({cell} = '' OR {_value(cell, kind)} IS NOT NULL)" for cell, kind in typed if kind != StringType()]
+    return F.expr(" AND ".join(tests) or "true")
 
 
-def csv_payload(parsed: Column) -> Column:
-    """The record's fields, or null if it is malformed or a value does not fit its type."""
-    return F.when(parsed[_UNREADABLE].isNull(), parsed.dropFields(_UNREADABLE))
+def csv_payload(cells: str, schema: StructType) -> Column:
+    """The cells as a struct of the declared types. An empty cell is null, whether quoted or not."""
+    values = (f"{_value(f'get({cells}, {at})', each.dataType)} AS {quoted(each.name)}" for at, each in enumerate(schema))
+    return F.expr(f"struct({', '.join(values)})")
+
+
+def _value(cell: str, kind: DataType) -> str:
+    """SQL for a cell's value. Casts alone would also take padded numbers, and "yes" or "1" for true."""
+    if isinstance(kind, IntegralType):
+        text = rf"if({cell} RLIKE r'\A[+-]?\d+\z', {cell}, NULL)"
+    elif isinstance(kind, BooleanType):
+        text = rf"if({cell} RLIKE r'\A(?i:true|false)\z', {cell}, NULL)"
+    else:
+        text = f"""if({cell} = '', NULL, replace({cell}, '""', '"'))"""
+    return f"try_cast({text} AS {kind.simpleString()})"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from postloom.cleaning.validation import reasons
-from postloom.functions.csv_records import csv_payload, parse_csv
+from postloom.functions.csv_records import csv_cells, csv_payload, fits_types, has_all_fields
 from postloom.functions.json_records import json_members, json_type, parse_json
 from postloom.sources.checked_store import CheckedStore, passed
 from postloom.sources.schemas import (
@@ -56,14 +56,12 @@ class CsvFormat:
     name: str = "csv"
 
     def check(self, records: DataFrame) -> DataFrame:
-        parsed = records.withColumn("parsed", parse_csv(F.col("body"), self.schema))
-        malformed = F.isnull(PAYLOAD)
-        return parsed.withColumn(PAYLOAD, csv_payload(F.col("parsed"))).withColumns(
-            {
-                PAYLOAD_HASH: F.sha2(F.to_json(PAYLOAD), 256),
-                "reasons": reasons({"malformed_record": malformed}),
-                "body": F.when(malformed, F.col("body")),
-            }
+        whole = has_all_fields("cells", self.schema)
+        faults = {"wrong_fields_or_quoting": ~whole, "wrong_type": whole & ~fits_types("cells", self.schema)}
+        return (
+            records.withColumn("cells", csv_cells(F.col("body")))
+            .withColumns({PAYLOAD: csv_payload("cells", self.schema), "reasons": reasons(faults)})
+            .withColumns({PAYLOAD_HASH: F.sha2(F.to_json(PAYLOAD), 256), "body": F.when(~passed(), F.col("body"))})
         )
 
 

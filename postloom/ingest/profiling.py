@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postloom.functions.names import quoted
 from postloom.functions.text import ASCII_WORD_OR_NUMBER, phrases, words
 from postloom.operators.ranking import top_per_group
-from postloom.sources.database import quoted
 from postloom.sources.schemas import PAYLOAD
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +24,26 @@ def segment(profiles: DataFrame, counts: Sequence[str], segments: int) -> DataFr
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
-    if not stats["rows"]:
-        return profiles.withColumn("segment", F.lit(0))
-    point = F.array(*((logs[name] - stats[f"mean_{name}"]) / (stats[f"spread_{name}"] or 1.0) for name in counts))
+    point = F.array(
+        *((logs[name] - (stats[f"mean_{name}"] or 0.0)) / (stats[f"spread_{name}"] or 1.0) for name in counts)
+    )
 
     # Equal points, such as the many empty accounts, are fitted once with their number as weight.
     points, distinct = materialize_measured(profiles.groupBy(point.alias("point")).count())
-    weighted = points.withColumn("features", array_to_vector("point"))
-    for seed, start in enumerate(_STARTS):
-        model = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=30, tol=0.01).fit(weighted)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(segments, distinct["rows"]):
-            break
+    possible = min(segments, distinct["rows"])
+    if possible < 2:
+        return profiles.withColumn("segment", F.lit(0))
+    model = _fit(points.withColumn("features", array_to_vector("point")), possible)
 
     sizes = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(sizes).index(size) for size in sizes])
     placed = model.transform(profiles.withColumn("features", array_to_vector(point)))
     return placed.select(*profiles.columns, numbers[F.col("prediction")].alias("segment"))
+
+
+def _fit(points: DataFrame, segments: int) -> KMeansModel:
+    for seed, start in enumerate(_STARTS):
+        model = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, tol=0.01).fit(points)
+        if all(model.summary.clusterSizes):
+            break
+    return model

@@ -41,7 +41,8 @@ class CurrentUsers:
         )
         rejected = self.rejected.append(checked.where(~passed()))["rows"]
 
-        candidates = self.table.read().unionByName(checked.where(passed()).drop("reasons"))
+        stored = self.table.read().withColumn("origin", F.lit(STORED))
+        candidates = stored.unionByName(checked.where(passed()).drop("reasons"))
         trust = -F.array_position(F.lit([STORED, *arrivals]), F.col("origin"))
         ranking = F.struct(RECENCY[0], trust.alias("trust"), *RECENCY[1:], "name", "username", "description", "origin")
         merged = candidates.groupBy("user_id").agg(

@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postloom.functions.names import quoted
 from postloom.operators.actions import concurrently, measured
 from postloom.operators.joins import without_rows
 from postloom.sources.folders import Folder
 from postloom.sources.schemas import require_schema
 
 
-def quoted(*parts: str) -> str:
-    """A SQL identifier that is safe whatever characters its parts hold."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
 @dataclass
 class TableSpec:
     """A table's declaration. Key and stored order default to the first column; the key need not be unique."""

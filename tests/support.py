@@ -20,7 +20,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(records, to_arrow_schema(INPUTS[name]))
-        pq.write_table(table, target / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must never see a half-written file; it skips names with a leading underscore.
+        pq.write_table(table, target / "_partial")
+        (target / "_partial").rename(target / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
@@ -55,6 +57,12 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def envelope(number: int, payload: dict | None, **columns) -> dict:
     wrapping = {RAW_ID: f"{number:024x}", PAYLOAD_HASH: f"hash{number}", LANDED_AT: "2023-05-02T06:00:00.007Z"}
     return {**wrapping, PAYLOAD: payload, **columns}
