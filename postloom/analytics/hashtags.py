@@ -30,7 +30,8 @@ def sentiment_by_tag(tweets: DataFrame, hashtags: DataFrame) -> DataFrame:
 def trending(tweets: DataFrame, hashtags: DataFrame, limit: int) -> DataFrame:
     """Each day's tags by lift: the day's posts over one plus the daily mean of the week before."""
     first_days = tweets.groupBy("tweet_id").agg(F.min("created_at").cast("date").alias("day"))
-    daily = skew_join(tag_uses(hashtags), first_days, ["tweet_id"]).groupBy("day", "tag").agg(F.count("*").alias("posts"))
+    dated_uses = skew_join(tag_uses(hashtags), first_days, ["tweet_id"])
+    daily = dated_uses.groupBy("day", "tag").agg(F.count("*").alias("posts"))
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
     lifted = daily.withColumn("prior_posts", F.zeroifnull(F.sum("posts").over(week_before))).withColumn(
         "lift", BASELINE_DAYS * F.col("posts") / (BASELINE_DAYS + F.col("prior_posts"))

@@ -14,12 +14,14 @@ from postloom.sources.snapshots import publish
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people feel when they use each hashtag: its posts, authors and net sentiment."""
-    return hashtags.sentiment_by_tag(read_table(spark, data_dir, "wh_tweets"), read_table(spark, data_dir, "wh_hashtags"))
+    tweets = read_table(spark, data_dir, "wh_tweets")
+    return hashtags.sentiment_by_tag(tweets, read_table(spark, data_dir, "wh_hashtags"))
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
     """Each day's hashtags that rose most above their use in the week before."""
-    return hashtags.trending(read_table(spark, data_dir, "wh_tweets"), read_table(spark, data_dir, "wh_hashtags"), limit)
+    tweets = read_table(spark, data_dir, "wh_tweets")
+    return hashtags.trending(tweets, read_table(spark, data_dir, "wh_hashtags"), limit)
 
 
 def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def hashtag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_sentiment_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reputation of each annotated person, place, product or organisation from week to week."""
-    return trends.weekly_reputation(read_table(spark, data_dir, "wh_tweets"), read_table(spark, data_dir, "wh_annotations"))
+    tweets = read_table(spark, data_dir, "wh_tweets")
+    return trends.weekly_reputation(tweets, read_table(spark, data_dir, "wh_annotations"))
 
 
 def search_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:

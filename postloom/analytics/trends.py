@@ -26,7 +26,10 @@ def rolling_sentiment(tweets: DataFrame, window_hours: int) -> DataFrame:
         .withColumn("silent_until", F.coalesce(F.lead(hour).over(by_hour) - 1, hour))
         .withColumn("each", F.explode(F.sequence(hour, "silent_until")))
         .selectExpr(
-            "search_query", "each AS hour", "if(each = hour, records, 0) AS records", "if(each = hour, score, 0) AS score"
+            "search_query",
+            "each AS hour",
+            "if(each = hour, records, 0) AS records",
+            "if(each = hour, score, 0) AS score",
         )
     )
     trailing = by_hour.rowsBetween(1 - window_hours, 0)

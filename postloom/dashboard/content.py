@@ -67,5 +67,8 @@ def assemble_posts(star: Star) -> DataFrame:
     posts = star["tweets"].groupBy("tweet_id", "user_id").agg(F.max("like_count").alias("like_count"))
     authored = skew_join(posts, current_profiles(star["users"]), ["user_id"], "left")
     return skew_join(authored, lists, ["tweet_id"], "left").select(
-        *posts.columns, "username", "followers_count", *(F.coalesce(name, F.array()).alias(name) for name in _POST_LISTS)
+        *posts.columns,
+        "username",
+        "followers_count",
+        *(F.coalesce(name, F.array()).alias(name) for name in _POST_LISTS),
     )

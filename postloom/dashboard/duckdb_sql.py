@@ -43,6 +43,13 @@ LABEL_TIMELINE = f"""
     GROUP BY ALL
 """
 
+LABEL_DAILY_RHYTHM = """
+    SELECT task, hour(created_at)::INT AS hour_of_day, label, count(*) AS records,
+           count(*) / sum(count(*)) OVER (PARTITION BY task, hour_of_day) AS share
+    FROM (UNPIVOT wh_tweets ON sentiment, emotion INTO NAME task VALUE label)
+    GROUP BY task, hour_of_day, label
+"""
+
 LABEL_CUBE = """
     SELECT search_query, sentiment, emotion, topic,
            count(*) AS records, count(DISTINCT tweet_id) AS posts, count(DISTINCT user_id) AS authors

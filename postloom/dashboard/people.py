@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.cleaning.profiles import latest_profiles
+from postloom.functions.sentiment import dominant_label
 from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.ranking import greatest_per_key, top_per_group
 from postloom.sources.schemas import ENGAGEMENT, USER_COUNTS
@@ -18,7 +19,7 @@ def dominant_sentiment(tweets: DataFrame) -> DataFrame:
     """Each author's most frequent sentiment; ties take the smallest label."""
     tallies = tweets.groupBy("user_id", "sentiment").count()
     authors = tallies.groupBy("user_id").agg(
-        F.min_by("sentiment", F.struct(-F.col("count"), "sentiment")).alias("sentiment"),
+        dominant_label("count"),
         F.max("count").alias("sentiment_records"),
         F.sum("count").alias("records"),
     )

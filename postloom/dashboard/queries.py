@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postloom.dashboard import content, people, records
 from postloom.dashboard.filters import Filter, filtered_charts
+from postloom.dashboard.records import TREND_TASKS
 from postloom.dashboard.refresh import chart_store, refresh_charts
 from postloom.dashboard.workbench import Workbench
 from postloom.sources.database import Database
@@ -58,11 +59,16 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.label_totals(read_table(spark, data_dir, "wh_tweets"))
 
 
-def label_timeline(spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = ("sentiment", "emotion")) -> DataFrame:
+def label_timeline(spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS) -> DataFrame:
     """Records per sentiment and per emotion, by day and by hour."""
     return records.label_timeline(read_table(spark, data_dir, "wh_tweets"), tasks)
 
 
+def label_daily_rhythm(spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS) -> DataFrame:
+    """Records and shares per sentiment and per emotion for each of the 24 hours of the day."""
+    return records.labels_by_hour_of_day(read_table(spark, data_dir, "wh_tweets"), tasks)
+
+
 def label_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact records, posts and authors for every combination of search, sentiment, emotion and topic filters."""
     return records.cube(read_table(spark, data_dir, "wh_tweets"), ["search_query", "sentiment", "emotion", "topic"])
@@ -90,13 +96,14 @@ def top_posts(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFra
 
 def word_clouds(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
     """The most used hashtags and the most posted links."""
-    return content.word_clouds(read_table(spark, data_dir, "wh_hashtags"), read_table(spark, data_dir, "wh_urls"), limit)
+    hashtags = read_table(spark, data_dir, "wh_hashtags")
+    return content.word_clouds(hashtags, read_table(spark, data_dir, "wh_urls"), limit)
 
 
 def annotation_sunbursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotations by type and name, and contexts by domain and entity, with subtotals and shares."""
-    star = read_star(spark, data_dir)
-    return content.sunbursts(star["annotations"], star["context_annotations"])
+    annotations = read_table(spark, data_dir, "wh_annotations")
+    return content.sunbursts(annotations, read_table(spark, data_dir, "wh_context_annotations"))
 
 
 def post_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """The raw-data, sentiment and trend views: counts of records over time and by label."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.sentiment import SENTIMENTS, sentiment_score
@@ -11,6 +11,8 @@ from postloom.functions.times import day_and_hour, hour_start
 from postloom.operators.joins import union_all
 from postloom.sources.schemas import TASKS
 
+TREND_TASKS = ("sentiment", "emotion")
+
 
 def overview(tweets: DataFrame) -> DataFrame:
     return tweets.agg(
@@ -44,8 +46,8 @@ def timeline(tweets: DataFrame) -> DataFrame:
 
 
 def label_totals(tweets: DataFrame) -> DataFrame:
-    combinations = tweets.groupBy(*TASKS).count()
-    return _summed(combinations.unpivot("count", list(TASKS), "task", "label"), "task", "label")
+    counts = tweets.groupBy(*TASKS).count()
+    return _summed(counts.unpivot("count", list(TASKS), "task", "label"), "task", "label")
 
 
 def label_timeline(tweets: DataFrame, tasks: Sequence[str]) -> DataFrame:
@@ -53,21 +55,34 @@ def label_timeline(tweets: DataFrame, tasks: Sequence[str]) -> DataFrame:
     return _summed(labels, "task", "grain", "period_start", "label")
 
 
+def labels_by_hour_of_day(tweets: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    counts = tweets.groupBy(F.hour("created_at").alias("hour_of_day"), *tasks).count()
+    labels = counts.unpivot(["hour_of_day", "count"], list(tasks), "task", "label")
+    share = F.col("records") / F.sum("records").over(Window.partitionBy("task", "hour_of_day"))
+    return _summed(labels, "task", "hour_of_day", "label").withColumn("share", share)
+
+
 def cube(tweets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Records, posts and authors for every combination of the dimensions; null stands for all values.
 
-    A plain cube with two distinct counts over four dimensions would shuffle each row 48 times. Here each id
-    is first gathered with its distinct cells, and rolled up where it then lies.
+    A plain cube with two distinct counts over four dimensions would shuffle each row 48 times. Here ids are
+    first grouped by the set of cells they occur in, which the cube's own size bounds. Nearly all ids share
+    a few such sets, and only the sets are rolled up.
     """
-    rollups = ", ".join(
-        "struct(" + ", ".join(f"{value} AS {name}" for value, name in zip(values, dimensions, strict=True)) + ")"
-        for values in product(*((name, "string(NULL)") for name in dimensions))
-    )
-
-    def tally(id_column: str, measure: str) -> DataFrame:
-        cells = tweets.groupBy(id_column, *dimensions).count().repartition(id_column)
-        rolled_up = _summed(cells.selectExpr(id_column, "count", f"inline(array({rollups}))"), id_column, *dimensions)
-        return rolled_up.groupBy(*dimensions).agg(F.sum("records").alias("records"), F.count("*").alias(measure))
-
-    tallies = union_all([tally("tweet_id", "posts"), tally("user_id", "authors")])
-    return tallies.groupBy(*dimensions).agg(*(F.max(name).alias(name) for name in ("records", "posts", "authors")))
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+
+    def distinct_ids(id_column: str, measure: str) -> DataFrame:
+        return (
+            tweets.groupBy(id_column)
+            .agg(F.sort_array(F.collect_set(F.struct(*dimensions))).alias("cells"))
+            .groupBy("cells")
+            .agg(F.min(id_column).alias("pattern"), F.count("*").alias("ids"))
+            .select("pattern", "ids", F.inline("cells"))
+            .groupingSets([["pattern", *subset] for subset in subsets], "pattern", *dimensions)
+            .agg(F.max("ids").alias(measure))
+            .drop("pattern")
+        )
+
+    records = tweets.groupBy(*dimensions).count().cube(*dimensions).agg(F.sum("count").alias("records"))
+    parts = union_all([records, distinct_ids("tweet_id", "posts"), distinct_ids("user_id", "authors")])
+    return parts.groupBy(*dimensions).agg(*(F.sum(name).alias(name) for name in ("records", "posts", "authors")))

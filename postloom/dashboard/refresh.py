@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postloom.dashboard.records import TREND_TASKS
 from postloom.functions.times import day_start, hour_start
 from postloom.graph.mentions import interactions
 from postloom.operators.bounded import local_frame
@@ -18,7 +19,7 @@ _GRAINS = ("day", "hour")
 _TIME_AND_LABEL_CHARTS = {
     **{grain: (grain, None) for grain in _GRAINS},
     **{task: (None, task) for task in TASKS},
-    **{f"{task}_{grain}": (grain, task) for task in ("sentiment", "emotion") for grain in _GRAINS},
+    **{f"{task}_{grain}": (grain, task) for task in TREND_TASKS for grain in _GRAINS},
 }
 
 

@@ -4,9 +4,11 @@
 that starts with ``#`` for a comment, and drops some control characters. Records are cut by a pattern instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructField, StructType
 
 from postloom.functions.names import quoted
 
@@ -22,6 +24,12 @@ def csv_cells(body: Column) -> Column:
     return F.regexp_extract_all(F.concat(body, F.lit(f",{_END},")), F.lit(_CELL), 1)
 
 
+def as_cells(columns: Sequence[str]) -> Column:
+    """Text columns that a file reader has already cut apart, in the form of :func:`csv_cells`."""
+    cells = (f"""replace(nvl({quoted(name)}, ''), '"', '""')""" for name in columns)
+    return F.expr(f"array({', '.join(cells)}, '{_END}')")
+
+
 def has_all_fields(cells: str, schema: StructType) -> Column:
     """Whether the column of :func:`csv_cells` holds a well-quoted record with one cell per declared field."""
     return F.expr(f"array_size({cells}) <=> {len(schema) + 1} AND get({cells}, {len(schema)}) <=> '{_END}'")
@@ -29,17 +37,24 @@ def has_all_fields(cells: str, schema: StructType) -> Column:
 
 def fits_types(cells: str, schema: StructType) -> Column:
     """Whether every cell is empty or a value of its field's type."""
-    typed = [(f"get({cells}, {at})", field.dataType) for at, field in enumerate(schema)]
-    tests = [f"({cell} = '' OR {_value(cell, kind)} IS NOT NULL)" for cell, kind in typed if kind != StringType()]
+    tests = [
+        f"({cell} = '' OR {_value(cell, field.dataType)} IS NOT NULL)"
+        for cell, field in _by_field(cells, schema)
+        if field.dataType != StringType()
+    ]
     return F.expr(" AND ".join(tests) or "true")
 
 
 def csv_payload(cells: str, schema: StructType) -> Column:
     """The cells as a struct of the declared types. An empty cell is null, whether quoted or not."""
-    values = (f"{_value(f'get({cells}, {at})', each.dataType)} AS {quoted(each.name)}" for at, each in enumerate(schema))
+    values = (f"{_value(cell, field.dataType)} AS {quoted(field.name)}" for cell, field in _by_field(cells, schema))
     return F.expr(f"struct({', '.join(values)})")
 
 
+def _by_field(cells: str, schema: StructType) -> list[tuple[str, StructField]]:
+    return [(f"get({cells}, {at})", field) for at, field in enumerate(schema)]
+
+
 def _value(cell: str, kind: DataType) -> str:
     """SQL for a cell's value. Casts alone would also take padded numbers, and "yes" or "1" for true."""
     if isinstance(kind, IntegralType):

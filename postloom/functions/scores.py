@@ -16,22 +16,15 @@ def winning_margin(scores: Column) -> Column:
     return F.array_max(scores) - F.get(F.sort_array(scores, asc=False), 1)
 
 
-def probability(score: Column, scores: Column) -> Column:
-    """The softmax of one score among all, shifted by the highest so that long texts cannot overflow."""
-    top = F.array_max(scores)
-    return F.exp(score - top) / F.aggregate(scores, F.lit(0.0), lambda total, other: total + F.exp(other - top))
+def log_total(scores: Column) -> Column:
+    """What turns log-odds into probabilities as ``exp(score - log_total)``, without overflow on long texts."""
+    return F.aggregate(
+        scores,
+        F.lit(float("-inf")),
+        lambda total, score: F.greatest(total, score) + F.log1p(F.exp(-F.abs(total - score))),
+    )
 
 
-def ranked_labels(scores: Column, labels: Sequence[str], count: Column) -> Column:
-    """Generate ``rank``, ``label`` and ``score`` for the ``count`` best labels; ties take the smallest."""
-    entries = F.zip_with(
-        scores, F.lit(list(labels)), lambda score, label: F.struct((-score).alias("cost"), label.alias("label"))
-    )
-    return F.inline(
-        F.transform(
-            F.slice(F.sort_array(entries), 1, count),
-            lambda entry, at: F.struct(
-                (at + 1).alias("rank"), entry["label"].alias("label"), (-entry["cost"]).alias("score")
-            ),
-        )
-    )
+def label_scores(scores: Column, labels: Sequence[str]) -> Column:
+    """Generate one row with ``label`` and ``score`` per label."""
+    return F.inline(F.arrays_zip(F.lit(list(labels)).alias("label"), scores.alias("score")))

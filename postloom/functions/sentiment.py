@@ -12,6 +12,11 @@ def sentiment_score() -> Column:
     return F.when(label == POSITIVE, 1).when(label == NEGATIVE, -1).otherwise(0)
 
 
+def dominant_label(tally: str) -> Column:
+    """Aggregates the ``sentiment`` with the highest tally; ties take the smallest label."""
+    return F.min_by("sentiment", F.struct(-F.col(tally), "sentiment")).alias("sentiment")
+
+
 def post_counts() -> list[Column]:
     """Aggregates ``posts``, ``positive_posts`` and ``negative_posts``, each counting a post once.
 

@@ -3,16 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_WORD = "[A-Za-z]+"
-ASCII_WORD_OR_NUMBER = "[A-Za-z0-9]+"
+# The only other letters whose lower case holds an ASCII letter: the dotted capital I and the Kelvin sign.
+_FALSE_ASCII = ("\u0130", "\u212a")
 
 
-def words(text: Column, pattern: str = ASCII_WORD) -> Column:
-    """The lower-cased matches of ``pattern``, in order.
+def words(text: Column, digits: bool = False) -> Column:
+    """The runs of ASCII letters, and optionally digits, lower-cased and in order."""
+    for letter in _FALSE_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+" if digits else "[a-z]+"), 0)
 
-    Matching comes first because some other letters, such as the Kelvin sign, lower-case to ASCII ones.
-    """
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda word: F.lower(word))
+
+def prose_words(text: Column, min_length: int) -> Column:
+    """The lower-cased words of any script with at least ``min_length`` letters, outside links and handles."""
+    pattern = rf"https?://\S+|@\w+|([\p{{L}}\p{{M}}]{{{min_length},}})"
+    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1), "")
 
 
 def phrases(tokens: Column, length: int) -> Column:

@@ -21,6 +21,12 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_SOURCE_FORMATS), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant written like ``2023-05-01T06:00:00.007Z``. Unlike ``date_format``, JSON output takes a zone."""
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
+    return F.btrim(F.to_json(F.array(instant), options), F.lit('["]'))
+
+
 def day_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz")
 

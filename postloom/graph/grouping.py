@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import iterate, materialize, materialize_measured
 
+_BOTH_WAYS_AND_LOOPS = "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, listener)"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, the smallest node of its ``component``, and the component's ``size``.
 
-    The graph is contracted at random (Boegeholz, Brand and Todor, 2020): each node merges into whichever of
-    itself and its neighbours hashes lowest. A fixed share of the nodes goes each time, so passes are
+    The graph is contracted at random (Lacki, Mirrokni and Wlodarczyk, 2018): each node merges into the node
+    within two steps that draws the lowest lot. A fixed share of the nodes goes each time, so passes are
     logarithmic in number even on a long chain, and each is cheaper than the one before.
     """
     links, found = materialize_measured(_links(edges))
     levels = []
     while found["rows"] or not levels:
-        ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
-        lots = (F.struct(F.xxhash64(F.lit(len(levels)), end), F.col(end).alias("id")) for end in ends.columns)
-        leaders = materialize(ends.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("leader")))
+        leaders = materialize(_leaders(links, seed=len(levels)))
         levels.append(leaders)
         for end in ("src", "dst"):
             links = skew_join(links, leaders.toDF(end, "leader"), [end]).drop(end).withColumnRenamed("leader", end)
@@ -38,6 +38,16 @@ def _links(edges: DataFrame) -> DataFrame:
     return edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    def lowest_lot(offers: DataFrame) -> DataFrame:
+        winner = F.expr(f"min_by(leader, struct(xxhash64({seed}, leader), leader))")
+        return offers.groupBy("listener").agg(winner).toDF("node", "leader")
+
+    nearby = links.selectExpr(_BOTH_WAYS_AND_LOOPS)
+    one_step = lowest_lot(nearby.withColumnRenamed("node", "leader"))
+    return lowest_lot(skew_join(nearby.where("node <> listener"), one_step, ["node"]))
+
+
 def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
     """``node`` and ``community`` after exactly ``iterations`` of voting by all nodes at once.
 
@@ -45,14 +55,13 @@ def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
     the smallest. Votes are summed before the shuffle, so a hub receives one row per label and task.
     """
     # A node's vote for itself is a loop of weight 1, however many edges ask for it.
-    ballots = edges.where("src <> dst").selectExpr(
-        "weight", "stack(4, src, dst, dst, src, src, src, dst, dst) AS (node, listener)"
-    )
+    ballots = edges.where("src <> dst").selectExpr("weight", _BOTH_WAYS_AND_LOOPS)
     weight = F.when(F.col("node") == F.col("listener"), 1).otherwise(F.sum("weight"))
     voices = materialize(ballots.groupBy("node", "listener").agg(weight.alias("weight")))
 
     def vote(labels: DataFrame) -> DataFrame:
-        tallies = skew_join(voices, labels, ["node"]).groupBy("listener", "community").agg(F.sum("weight").alias("votes"))
+        heard = skew_join(voices, labels, ["node"])
+        tallies = heard.groupBy("listener", "community").agg(F.sum("weight").alias("votes"))
         winner = F.min(F.struct(-F.col("votes"), "community"))["community"]
         return tallies.groupBy("listener").agg(winner).toDF("node", "community")
 

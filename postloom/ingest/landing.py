@@ -1,16 +1,16 @@
 """Check source records against their declared schema and land them in envelopes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from postloom.cleaning.validation import reasons
 from postloom.functions.csv_records import csv_cells, csv_payload, fits_types, has_all_fields
 from postloom.functions.json_records import json_members, json_type, parse_json
+from postloom.functions.times import utc_text
 from postloom.sources.checked_store import CheckedStore, passed
 from postloom.sources.schemas import (
     BOOLEAN,
@@ -27,6 +27,8 @@ from postloom.sources.schemas import (
     record,
 )
 
+JsonSchema = Mapping[str, Any]
+
 # What the API's post stream promises, as a JSON Schema. Its other fields come and go.
 POST_STREAM_SCHEMA = {
     "type": "object",
@@ -39,7 +41,7 @@ POST_STREAM_SCHEMA = {
 
 
 class RecordFormat(Protocol):
-    """How the ``body`` of one kind of source record is read."""
+    """How one kind of source record is read."""
 
     name: str
     schema: StructType
@@ -48,36 +50,39 @@ class RecordFormat(Protocol):
         """Add the payload, its hash and the ``reasons`` to reject the record."""
 
 
-@dataclass(frozen=True)
 class CsvFormat:
     """Records with exactly the fields of ``schema``. The hash covers values, not how they were quoted."""
 
-    schema: StructType = field(default_factory=lambda: EXPORT_ROW)
-    name: str = "csv"
+    name = "csv"
+
+    def __init__(self, schema: StructType = EXPORT_ROW):
+        self.schema = schema
+
+    def cells(self) -> Column:
+        return csv_cells(F.col("body"))
 
     def check(self, records: DataFrame) -> DataFrame:
         whole = has_all_fields("cells", self.schema)
         faults = {"wrong_fields_or_quoting": ~whole, "wrong_type": whole & ~fits_types("cells", self.schema)}
         return (
-            records.withColumn("cells", csv_cells(F.col("body")))
+            records.withColumn("cells", self.cells())
             .withColumns({PAYLOAD: csv_payload("cells", self.schema), "reasons": reasons(faults)})
             .withColumns({PAYLOAD_HASH: F.sha2(F.to_json(PAYLOAD), 256), "body": F.when(~passed(), F.col("body"))})
         )
 
 
-@dataclass(frozen=True)
 class JsonFormat:
     """JSON objects whose top-level fields have the types that a JSON Schema declares.
 
-    The payload holds the declared fields. The body is kept as well, so undeclared fields are not lost.
+    The payload holds the declared fields, typed by ``schema`` if one is given. The body is kept as well, so
+    undeclared fields are not lost.
     """
 
-    json_schema: Mapping[str, Any] = field(default_factory=lambda: POST_STREAM_SCHEMA)
-    name: str = "json"
+    name = "json"
 
-    @property
-    def schema(self) -> StructType:
-        return spark_type(self.json_schema)
+    def __init__(self, json_schema: JsonSchema = POST_STREAM_SCHEMA, schema: StructType | None = None):
+        self.json_schema = json_schema
+        self.schema = schema or spark_type(json_schema)
 
     def check(self, records: DataFrame) -> DataFrame:
         members = F.col("members")
@@ -86,27 +91,34 @@ class JsonFormat:
         for name, declared in self.json_schema["properties"].items():
             value = F.try_element_at(members, F.lit(name))
             faults[f"wrong_type_{name}"] = members.isNotNull() & ~json_type(value).isin(_allowed_types(declared))
-            values.append(value.try_cast(spark_type(declared)).alias(name))
+            values.append(value.try_cast(self.schema[name].dataType).alias(name))
         return (
             records.withColumn("parsed", parse_json(F.col("body")))
-            .withColumn("members", json_members(F.col("parsed")))
-            .withColumns({PAYLOAD: F.struct(*values), PAYLOAD_HASH: F.col("parsed.seal"), "reasons": reasons(faults)})
+            .withColumns({"members": json_members(F.col("parsed")), PAYLOAD_HASH: F.col("parsed.seal")})
+            .withColumns({PAYLOAD: F.struct(*values), "reasons": reasons(faults)})
         )
 
 
-def _allowed_types(declared: Mapping[str, Any]) -> list[str]:
+def _allowed_types(declared: JsonSchema) -> list[str]:
     names = [declared["type"]] if isinstance(declared["type"], str) else list(declared["type"])
     return [*names, "integer"] if "number" in names else names
 
 
-def spark_type(declared: Mapping[str, Any]) -> DataType:
+def spark_type(declared: JsonSchema) -> DataType:
     """The Spark type for a JSON Schema. Values of mixed or open type are kept as text."""
-    kinds = set(_allowed_types(declared)) - {"null"}
-    if kinds == {"object"} and declared.get("properties"):
-        return record({name: spark_type(inner) for name, inner in declared["properties"].items()})
-    if kinds == {"array"}:
-        return ArrayType(spark_type(declared["items"]) if "items" in declared else STRING)
-    return {("boolean",): BOOLEAN, ("integer",): LONG, ("integer", "number"): DOUBLE}.get(tuple(sorted(kinds)), STRING)
+    match sorted(set(_allowed_types(declared)) - {"null"}):
+        case ["object"] if declared.get("properties"):
+            return record({name: spark_type(inner) for name, inner in declared["properties"].items()})
+        case ["array"]:
+            return ArrayType(spark_type(declared["items"]) if "items" in declared else STRING)
+        case ["boolean"]:
+            return BOOLEAN
+        case ["integer"]:
+            return LONG
+        case ["integer", "number"]:
+            return DOUBLE
+        case _:
+            return STRING
 
 
 def in_envelopes(records: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -116,12 +128,11 @@ def in_envelopes(records: DataFrame, record_format: RecordFormat) -> DataFrame:
     """
     checked = record_format.check(records.where(F.col("source_format") == record_format.name))
     now = F.current_timestamp()
-    utc_now = F.convert_timezone(None, F.lit("UTC"), now.cast("timestamp_ntz"))
     contents = {
         RAW_ID: F.format_string("%08x%016x", F.unix_seconds(now), "record_id"),
         PAYLOAD: F.col(PAYLOAD),
         PAYLOAD_HASH: F.col(PAYLOAD_HASH),
-        LANDED_AT: F.date_format(utc_now, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"),
+        LANDED_AT: utc_text(now),
     }
     return checked.withColumns({name: F.when(passed(), value) for name, value in contents.items()})
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.names import quoted
-from postloom.functions.text import ASCII_WORD_OR_NUMBER, phrases, words
+from postloom.functions.text import phrases, words
 from postloom.operators.ranking import top_per_group
 from postloom.sources.schemas import PAYLOAD
 
@@ -44,7 +44,7 @@ def popular_terms(posts: DataFrame, longest: int, limit: int) -> DataFrame:
         posts.select("tweet_id", "user_id", "text")
         .dropna()
         .distinct()
-        .withColumn("tokens", words(F.col("text"), ASCII_WORD_OR_NUMBER))
+        .withColumn("tokens", words(F.col("text"), digits=True))
         .select("tweet_id", "user_id", F.posexplode(by_length).alias("at", "terms"))
         .select("tweet_id", "user_id", (F.col("at") + 1).alias("words"), F.explode("terms").alias("term"))
     )

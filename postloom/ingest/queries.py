@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from postloom.cleaning import api, dataset
 from postloom.ingest import discovery, profiling
 from postloom.ingest.csv_destination import CsvDestination
-from postloom.ingest.incremental import IncrementalStore
+from postloom.ingest.files import ApiPageFiles, CsvFiles, land_files
 from postloom.ingest.landing import POST_STREAM_SCHEMA, CsvFormat, JsonFormat, RecordFormat, in_envelopes, raw_store
+from postloom.ingest.raw_table import RawTable
+from postloom.operators.bounded import collect_bounded
 from postloom.operators.lineage import materialize
 from postloom.sources.checked_store import ACCEPTED
 from postloom.sources.folders import output_folder
@@ -43,6 +45,25 @@ def json_source_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None
     return _sync(spark, data_dir, out_dir, JsonFormat(), shown)
 
 
+def csv_files_sync(
+    spark: SparkSession, data_dir: str, *, files: str, collection: str, incremental: bool = True
+) -> DataFrame:
+    """Land the export's CSV files as one collection of the data folder's raw rows, and return that table.
+
+    Columns are found by the header. An ``incremental`` sync skips payloads that the collection already holds.
+    """
+    table = RawTable(spark, data_dir, "raw_dataset_rows")
+    log.info("%s", land_files(CsvFiles(), files, table, incremental, collection_name=collection))
+    return table.read()
+
+
+def json_files_sync(spark: SparkSession, data_dir: str, *, files: str, incremental: bool = True) -> DataFrame:
+    """Land files with one API page per line in the data folder's raw pages, and return that table."""
+    table = RawTable(spark, data_dir, "raw_api_pages")
+    log.info("%s", land_files(ApiPageFiles(), files, table, incremental))
+    return table.read()
+
+
 def incremental_sync(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_run_before: str = "2023-05-08"
 ) -> DataFrame:
@@ -51,7 +72,7 @@ def incremental_sync(
     The first run takes what had landed before ``first_run_before``; the second is offered everything.
     """
     delivered = read_verified(spark, data_dir, "raw_dataset_rows")
-    store = IncrementalStore(spark, output_folder(spark, "raw_store", out_dir))
+    store = RawTable(spark, output_folder(spark, "raw_store", out_dir), "raw_dataset_rows")
     for run_no, delivery in enumerate([delivered.where(F.col(LANDED_AT) < first_run_before), delivered], 1):
         log.info("%s", store.sync(delivery, run_no))
     return store.read().selectExpr(
@@ -112,9 +133,9 @@ def keyword_subsets(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """
     keywords = [search.query for search in read_searches(spark, data_dir)]
     matches = profiling.rows_by_keyword(read_verified(spark, data_dir, "raw_dataset_rows"), keywords)
-    sizes = {f"rows with {keyword!r}": F.count_if(F.col("search_query") == keyword) for keyword in keywords}
-    subsets, counts = publish(matches, output_folder(spark, "subsets", out_dir), ["search_query"], **sizes)
-    log.info("Subset sizes: %s", counts)
+    subsets, _ = publish(matches, output_folder(spark, "subsets", out_dir), partition_by=["search_query"])
+    sizes = collect_bounded(subsets.groupBy("search_query").count(), len(keywords), "subsets").to_pydict()
+    log.info("Rows per subset: %s", dict.fromkeys(keywords, 0) | dict(zip(*sizes.values(), strict=True)))
     return profiling.subset_membership(subsets)
 
 

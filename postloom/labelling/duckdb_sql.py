@@ -31,6 +31,12 @@ LABEL_POSTS = f"""
     FROM posts LEFT JOIN text_labels USING (text)
 """
 
+LABEL_WHOLE_TEXTS = f"""
+    WITH posts AS {EXPORT_ROWS}, {LEXICON_LABELS.replace("text[1:512]", "text")}
+    SELECT raw_id, status_id AS tweet_id, sentiment, emotion, topic, entity
+    FROM posts JOIN text_labels USING (text)
+"""
+
 LABEL_TASKS_MERGED = f"""
     WITH posts AS {API_TEXTS}, {LEXICON_LABELS}
     SELECT * EXCLUDE (text) FROM posts JOIN text_labels USING (text)

@@ -86,11 +86,16 @@ def locate_entities(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Every word of the posts (one per ``tweet_id``) that names an entity, with its offsets in code points."""
     candidates = lexicon.where("task = 'entity' AND weight > 0 AND token <> ''")
     strongest = least_per_key(candidates.selectExpr("token", "-weight AS cost", "label AS entity"), ["token"])
-    # Cutting at every single other character leaves pieces that each take their own length plus one.
-    pieces = posts.select("tweet_id", F.posexplode(F.split("text", "[^A-Za-z]")).alias("at", "surface"))
-    so_far = Window.partitionBy("tweet_id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Cut at every single other character, the pieces up to a word add up to its offset. Adding them up within
+    # short stretches of the text keeps the cost linear in its length.
+    stretches = F.regexp_extract_all("text", F.lit("(?s).{1,256}[A-Za-z]*"), 0)
+    earlier = Window.partitionBy("tweet_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pieces.withColumn("end_pos", (F.sum(F.length("surface") + 1).over(so_far) - 1).cast("int"))
+        posts.select("tweet_id", F.posexplode(stretches).alias("part", "stretch"))
+        .withColumn("offset", F.zeroifnull(F.sum(F.length("stretch")).over(earlier)).cast("int"))
+        .withColumn("pieces", F.split("stretch", "[^A-Za-z]"))
+        .select("*", F.posexplode_outer("pieces").alias("at", "surface"))
         .join(broadcast_if_small(strongest), F.lower("surface") == F.col("token"))
+        .withColumn("end_pos", F.expr("offset + length(array_join(slice(pieces, 1, at + 1), ' '))"))
         .selectExpr("tweet_id", "end_pos - length(surface) AS start_pos", "end_pos", "surface", "entity")
     )

@@ -5,15 +5,15 @@ use the folder's lexicon.
 """
 
 import logging
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postloom.cleaning import api, dataset
-from postloom.functions.scores import ranked_labels
+from postloom.functions.scores import label_scores
 from postloom.labelling import lexicon, runs
-from postloom.labelling.registry import configured_labeller, load_labeller
+from postloom.labelling.registry import Models, configured_labeller, load_labeller
 from postloom.operators.joins import skew_join
 from postloom.operators.ranking import least_per_key
 from postloom.sources.folders import output_folder
@@ -23,8 +23,6 @@ from postloom.sources.snapshots import publish
 
 log = logging.getLogger(__name__)
 
-Models = Mapping[str, str] | None
-
 
 def label_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None) -> DataFrame:
     """Label every row of the export for all four tasks, flagging texts that exceed the classifiers' input."""
@@ -40,6 +38,13 @@ def label_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     return stored
 
 
+def label_whole_texts(spark: SparkSession, data_dir: str, *, models: Models = None) -> DataFrame:
+    """Label every text of the export from start to end, for classifiers that have no limit on their input."""
+    labeller = replace(configured_labeller(spark, data_dir, models), max_chars=None)
+    posts = dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows")).where("text IS NOT NULL")
+    return labeller.label(posts).select("raw_id", "tweet_id", *TASKS)
+
+
 def label_tasks_merged(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
 ) -> DataFrame:
@@ -47,7 +52,8 @@ def label_tasks_merged(
 
     After a failure, run it again with the same ``out_dir``: finished tasks are not repeated.
     """
-    run = runs.TaskRun(spark, output_folder(spark, "label_tasks", out_dir), configured_labeller(spark, data_dir, models))
+    labeller = configured_labeller(spark, data_dir, models)
+    run = runs.TaskRun(spark, output_folder(spark, "label_tasks", out_dir), labeller)
     log.info("Ran tasks: %s", run.run(api.post_texts(read_table(spark, data_dir, "raw_api_pages"))))
     return run.merged().select("tweet_id", *TASKS, *(F.col(f"{task}_margin").cast("long") for task in TASKS))
 
@@ -77,7 +83,8 @@ def relabel_warehouse(
     per_task = ", ".join(f"'{task}', previous.{task}, {task}" for task in TASKS)
     moves = stored.selectExpr(f"stack({len(TASKS)}, {per_task}) AS (task, old_label, new_label)")
     counted = moves.groupBy(*moves.columns).agg(F.count("*").alias("records"))
-    return counted.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("task", "old_label")))
+    same_old_label = Window.partitionBy("task", "old_label")
+    return counted.withColumn("share", F.col("records") / F.sum("records").over(same_old_label))
 
 
 def pretrained_model_labels(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
@@ -110,10 +117,16 @@ def multi_topic_labels(spark: SparkSession, data_dir: str, *, min_share_of_best:
     """Each warehouse post's best topic, and every further topic whose positive score comes close to it."""
     labeller = configured_labeller(spark, data_dir, tasks=["topic"])
     scored = labeller.with_scores(_warehouse_texts(spark, data_dir))
-    scores = F.col("scores.topic")
-    close = F.filter(scores, lambda score: (score > 0) & (score >= F.array_max(scores) * min_share_of_best))
-    ranked = ranked_labels(scores, labeller.classifiers["topic"].labels, F.greatest(F.size(close), F.lit(1)))
-    return scored.select("tweet_id", ranked).selectExpr("tweet_id", "label AS topic", "bigint(score) AS score", "rank")
+    scores, score = F.col("scores.topic"), F.col("score")
+    topics = scored.withColumn("best_score", F.array_max(scores)).select(
+        "tweet_id", "topic", "best_score", label_scores(scores, labeller.classifiers["topic"].labels)
+    )
+    close = (score > 0) & (score >= F.col("best_score") * min_share_of_best)
+    fitting = topics.where((F.col("label") == F.col("topic")) | close).select(
+        "tweet_id", F.col("label").alias("topic"), score.cast("long")
+    )
+    best_first = Window.partitionBy("tweet_id").orderBy(score.desc(), "topic")
+    return fitting.withColumn("rank", F.row_number().over(best_first))
 
 
 def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:

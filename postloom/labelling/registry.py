@@ -23,6 +23,7 @@ from postloom.sources.snapshots import SnapshotTable
 
 LEARNED_WEIGHTS = record(INPUTS["label_lexicon"], weight=DOUBLE)
 
+Models = Mapping[str, str] | None
 Loader = Callable[[SparkSession, str, Sequence[str]], Mapping[str, Classifier]]
 
 
@@ -69,10 +70,7 @@ def load_labeller(
 
 
 def configured_labeller(
-    spark: SparkSession,
-    data_dir: str,
-    models: Mapping[str, str] | None = None,
-    tasks: Sequence[str] = TASKS,
+    spark: SparkSession, data_dir: str, models: Models = None, tasks: Sequence[str] = TASKS
 ) -> Labeller:
     """The data folder's lexicon for each of the tasks, except where ``models`` names another classifier."""
     stock = f"lexicon:{table_path(data_dir, 'label_lexicon')}"

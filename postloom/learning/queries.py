@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from postloom.cleaning import api
 from postloom.cleaning.profiles import latest_profiles
-from postloom.functions.scores import probability, ranked_labels
+from postloom.functions.scores import label_scores, log_total
 from postloom.functions.times import hour_from_number, hour_number
 from postloom.labelling.labeller import Labeller
 from postloom.labelling.registry import load_labeller, save_model
@@ -19,7 +19,7 @@ from postloom.operators.actions import concurrently
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import lacking_key_in
 from postloom.operators.lineage import materialize, materialize_measured
-from postloom.operators.ranking import least_per_key
+from postloom.operators.ranking import least_per_key, top_per_group
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import read_table
 from postloom.sources.schemas import DOUBLE, INT, STRING, TASKS, USER_COUNTS, fields, record
@@ -31,7 +31,7 @@ def learn_sentiment(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hold_out_from: str = HOLD_OUT_FROM
 ) -> DataFrame:
     """Train and save a sentiment classifier on older posts, and predict the newer ones with a confidence."""
-    older, newer = _split_by_time(spark, data_dir, "sentiment", hold_out_from)
+    older, newer = _split_by_time(_english(spark, data_dir), "sentiment", hold_out_from)
     labeller = _train_and_reload(older, ["sentiment"], out_dir)
     if labeller is None:
         return local_frame(spark, record(fields("tweet_id actual predicted"), confidence=DOUBLE))
@@ -40,25 +40,29 @@ def learn_sentiment(
         "tweet_id",
         "actual",
         F.col("sentiment").alias("predicted"),
-        probability(F.array_max(scores), scores).alias("confidence"),
+        F.exp(F.array_max(scores) - log_total(scores)).alias("confidence"),
     )
 
 
 def learn_topic_ranking(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hold_out_from: str = HOLD_OUT_FROM, limit: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hold_out_from: str = HOLD_OUT_FROM,
+    limit: int = 3,
 ) -> DataFrame:
     """Train and save a topic classifier on older posts, and give each newer post its likeliest topics."""
-    older, newer = _split_by_time(spark, data_dir, "topic", hold_out_from)
+    older, newer = _split_by_time(_english(spark, data_dir), "topic", hold_out_from)
     labeller = _train_and_reload(older, ["topic"], out_dir)
     if labeller is None:
         return local_frame(spark, record(tweet_id=STRING, rank=INT, actual=STRING, topic=STRING, probability=DOUBLE))
     scores = F.col("scores.topic")
-    ranked = labeller.with_scores(newer).select(
-        "*", ranked_labels(scores, labeller.classifiers["topic"].labels, F.lit(limit))
-    )
-    return ranked.select(
-        "tweet_id", "rank", "actual", F.col("label").alias("topic"), probability(F.col("score"), scores).alias("probability")
+    scored = labeller.with_scores(newer).withColumn("log_total", log_total(scores))
+    topics = scored.select("*", label_scores(scores, labeller.classifiers["topic"].labels)).selectExpr(
+        "tweet_id", "actual", "label AS topic", "exp(score - log_total) AS probability", "score"
     )
+    return top_per_group(topics, ["tweet_id"], [F.desc("score"), "topic"], limit).drop("score")
 
 
 def learn_and_label_new_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +81,8 @@ def classifier_evaluation(
     spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = ("emotion", "entity"), folds: int = 3
 ) -> DataFrame:
     """Cross-validate learned classifiers and report precision and recall per label, before a model goes live."""
-    return text_models.quality_by_label(text_models.cross_predict(_posts(spark, data_dir, tasks), tasks, folds))
+    examples = _earliest(_english(spark, data_dir), tasks)
+    return text_models.quality_by_label(text_models.cross_predict(examples, tasks, folds))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, *, week_from: str = "2023-04-24") -> DataFrame:
@@ -109,16 +114,16 @@ def _english(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "wh_tweets").where(F.col("language") == api.LANGUAGE)
 
 
-def _posts(spark: SparkSession, data_dir: str, tasks: Sequence[str]) -> DataFrame:
-    """One example per English post: its earliest record."""
-    return least_per_key(_english(spark, data_dir).select("tweet_id", "created_at", "text", *tasks), ["tweet_id"])
+def _earliest(records: DataFrame, tasks: Sequence[str]) -> DataFrame:
+    """One example per post: its earliest record."""
+    return least_per_key(records.select("tweet_id", "created_at", "text", *tasks), ["tweet_id"])
 
 
-def _split_by_time(spark: SparkSession, data_dir: str, task: str, cut: str) -> tuple[DataFrame, DataFrame]:
-    """The posts before the cut, and the others with their label renamed to ``actual``."""
-    posts = _posts(spark, data_dir, [task])
-    older = F.col("created_at") < F.lit(cut).cast("timestamp_ntz")
-    return posts.where(older), posts.where(~older).withColumnRenamed(task, "actual")
+def _split_by_time(records: DataFrame, task: str, cut: str) -> tuple[DataFrame, DataFrame]:
+    """The posts first seen before the cut, and the others with their label renamed to ``actual``."""
+    early = F.col("created_at") < F.lit(cut).cast("timestamp_ntz")
+    later = lacking_key_in(records.where(~early), records.where(early), ["tweet_id"])
+    return _earliest(records.where(early), [task]), _earliest(later, [task]).withColumnRenamed(task, "actual")
 
 
 def _train_and_reload(examples: DataFrame, tasks: Sequence[str], out_dir: str | None) -> Labeller | None:

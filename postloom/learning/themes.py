@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.sentiment import net_sentiment, post_counts
-from postloom.functions.text import words
+from postloom.functions.text import prose_words
 from postloom.graph.grouping import label_propagation
 from postloom.operators.joins import skew_join, with_group_size
 from postloom.operators.lineage import materialize
@@ -23,17 +23,16 @@ MIN_PAIRINGS = 3
 MIN_EVIDENCE = 15.0
 MIN_LIFT = 1.5
 MIN_THEME_WORDS = 3
+MIN_WORD_LENGTH = 3
 VOTING_ITERATIONS = 5
 
-_LINKS_AND_HANDLES = r"https?://\S+|@\w+"
-_WORD = r"[\p{L}\p{M}]{3,}"
-
 
 def with_content_words(posts: DataFrame) -> DataFrame:
     """Add each post's distinct ``words``, less links, handles, stop words and the search's own keyword."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    written = words(F.regexp_replace("text", _LINKS_AND_HANDLES, " "), _WORD)
-    return posts.withColumn("words", F.array_except(written, F.concat(words(F.col("search_query"), _WORD), stop_words)))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    written = prose_words(F.col("text"), MIN_WORD_LENGTH)
+    keyword = prose_words(F.col("search_query"), MIN_WORD_LENGTH)
+    return posts.withColumn("words", F.filter(F.array_except(written, keyword), lambda word: ~word.isin(stop_words)))
 
 
 def associations(documents: DataFrame) -> DataFrame:
@@ -41,18 +40,17 @@ def associations(documents: DataFrame) -> DataFrame:
 
     Chance is reckoned within each language; otherwise every language would come out as one large theme.
     """
-    following = F.slice("words", F.col("at") + 2, NEIGHBOURHOOD)
-    pairs = (
-        documents.select("language", "words")
-        .distinct()
-        .select("*", F.posexplode("words").alias("at", "word"))
-        .withColumn("other", F.explode(following))
+    placed = materialize(documents.select("language", "words").distinct()).select(
+        "*", F.posexplode("words").alias("at", "word")
+    )
+    neighbours = f"least(at, {NEIGHBOURHOOD}) + least(size(words) - 1 - at, {NEIGHBOURHOOD})"
+    per_word = materialize(placed.groupBy("language", "word").agg(F.sum(F.expr(neighbours)).alias("pairings")))
+    frequent = (
+        placed.withColumn("other", F.explode(F.slice("words", F.col("at") + 2, NEIGHBOURHOOD)))
         .groupBy("language", F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
         .agg(F.count("*").alias("observed"))
+        .where(F.col("observed") >= MIN_PAIRINGS)
     )
-    ends = pairs.select("language", F.explode(F.array("src", "dst")).alias("word"), "observed")
-    per_word = materialize(ends.groupBy("language", "word").agg(F.sum("observed").alias("pairings")))
-    frequent = pairs.where(F.col("observed") >= MIN_PAIRINGS)
     for end in ("src", "dst"):
         frequent = skew_join(frequent, per_word.toDF("language", end, f"{end}_pairings"), ["language", end])
     frequent = skew_join(frequent, per_word.groupBy("language").agg(F.sum("pairings").alias("all")), ["language"])
@@ -70,7 +68,9 @@ def word_themes(documents: DataFrame) -> DataFrame:
     )
     members = with_group_size(label_propagation(edges, VOTING_ITERATIONS), "community", "size")
     return members.where(F.col("size") >= MIN_THEME_WORDS).selectExpr(
-        "substring(node, instr(node, ' ') + 1) AS language", "substring_index(node, ' ', 1) AS word", "community AS theme"
+        "substring(node, instr(node, ' ') + 1) AS language",
+        "substring_index(node, ' ', 1) AS word",
+        "community AS theme",
     )
 
 
@@ -80,7 +80,8 @@ def themes_by_search(tweets: DataFrame, words_shown: int) -> DataFrame:
     Associations are learned from all searches together, which lets small searches profit from large ones.
     A post counts for every theme whose words it uses.
     """
-    documents = materialize(with_content_words(tweets).select("search_query", "language", "tweet_id", "sentiment", "words"))
+    columns = ["search_query", "language", "tweet_id", "sentiment", "words"]
+    documents = materialize(with_content_words(tweets).select(*columns))
     uses = skew_join(documents.withColumn("word", F.explode("words")), word_themes(documents), ["language", "word"])
     theme = ["search_query", "language", "theme"]
     word_use = uses.groupBy(*theme, "word").agg(F.count_distinct("tweet_id").alias("posts"))

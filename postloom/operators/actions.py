@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,12 +14,11 @@ Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
 
-def measured(rows: DataFrame, write: Callable[[DataFrame], object], **metrics: Column) -> dict[str, Any]:
-    """Call ``write`` on the rows; return their number as ``rows`` and the given aggregates, at no extra pass."""
+def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action count the ``rows`` and take the given aggregates on its way, at no extra pass."""
     observation = Observation()
-    aggregates = {"rows": F.count("*"), **metrics}
-    write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return observation.get
+    aggregates = (value.alias(name) for name, value in metrics.items())
+    return rows.observe(observation, F.expr("count(*) AS rows"), *aggregates), observation
 
 
 def concurrently(

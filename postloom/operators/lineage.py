@@ -9,23 +9,24 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from postloom.operators.actions import measured
+from postloom.operators.actions import observe
 from postloom.sources.folders import temporary_folder
 
 STEPS_PER_WRITE = 5
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once; also return their number as ``rows`` and the given aggregates."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, for several readers or as the start of a new plan."""
     spark = rows.sparkSession
-    path = temporary_folder(spark)
-    values = measured(rows, lambda observed: observed.write.parquet(f"{path}/rows"), **metrics)
-    return spark.read.schema(rows.schema).parquet(f"{path}/rows"), values
+    path = f"{temporary_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for several readers or as the start of a new plan."""
-    return materialize_measured(rows)[0]
+def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Compute ``rows`` once; also return their number as ``rows``, and the given aggregates."""
+    observed, observation = observe(rows, **metrics)
+    return materialize(observed), observation.get
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:

@@ -19,11 +19,12 @@ def consecutive_rows(
     """
     sequence = [*keys, *order]
     row = F.struct(*rows.columns)
-    ranged = rows.repartitionByRange(slices, *sequence) if slices else rows.repartitionByRange(*sequence)
+    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(slices, *sequence).withColumn("_range", F.spark_partition_id())
     in_range = Window.partitionBy("_range").orderBy(*sequence)
     # Range bounds come from a sample, so both readers below must see one and the same cut.
     linked = materialize(
-        ranged.withColumn("_range", F.spark_partition_id()).select(
+        ranged.repartitionById(slices, "_range").select(
             *rows.columns,
             F.lag(row).over(in_range).alias("previous"),
             (F.row_number().over(in_range) == 1).alias("_first"),

@@ -2,6 +2,7 @@
 
 Both keep their tables below one ``root`` folder and share its ``warehouse``, so running both integrates the
 sources. Every stage adds only what is missing, which makes running again the way to recover from a failure.
+``<root>/warehouse`` is itself a data folder, ready for the dashboard and analysis jobs.
 """
 
 from collections.abc import Sequence
@@ -25,10 +26,14 @@ class Load:
 
 
 def store_clean(star: Star, location: str, specs: Sequence[TableSpec]) -> Star:
-    """Add freshly cleaned rows to the stored clean tables, and return those tables."""
+    """Add freshly cleaned rows to the stored clean tables, and return the part of each that holds them.
+
+    That part, not all that earlier runs left, is what the load then reads.
+    """
     clean = Database(star["tweets"].sparkSession, location, specs)
+    has_history = {name: not clean.is_empty(name) for name in star}
     clean.absorb(star)
-    return clean.tables()
+    return {name: clean.around(name, rows) if has_history[name] else clean.table(name) for name, rows in star.items()}
 
 
 def load_api(
@@ -38,12 +43,13 @@ def load_api(
     search_query: str = api.SEARCH_QUERY,
     language: str = api.LANGUAGE,
     database: str | None = None,
+    max_rejected_share: float | None = None,
 ) -> Load:
     """Load API pages. Only posts in the classifiers' ``language`` are loaded; the other tables are loaded whole."""
     clean = store_clean(api.clean_star(pages, search_query=search_query), f"{root}/clean_api", api.CLEAN_TABLES)
     selected = {**clean, "tweets": clean["tweets"].where(F.col("language") == language)}
     warehouse = open_warehouse(pages.sparkSession, f"{root}/warehouse", selected, database)
-    return Load(warehouse, load_star(warehouse, selected, labeller))
+    return Load(warehouse, load_star(warehouse, selected, labeller, max_rejected_share))
 
 
 def load_dataset(
@@ -53,10 +59,11 @@ def load_dataset(
     labeller: Labeller,
     source: str = dataset.SOURCE,
     database: str | None = None,
+    max_rejected_share: float | None = None,
 ) -> Load:
     """Load the export's rows for all the searches at once, in every language."""
     star = dataset.clean_star(raw_rows, searches, source)
     clean = store_clean(star, f"{root}/clean_dataset", dataset.CLEAN_TABLES)
     selected = select_searches(clean, source, [search.query for search in searches])
     warehouse = open_warehouse(raw_rows.sparkSession, f"{root}/warehouse", selected, database)
-    return Load(warehouse, load_star(warehouse, selected, labeller))
+    return Load(warehouse, load_star(warehouse, selected, labeller, max_rejected_share))

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.cleaning import api, dataset
-from postloom.labelling.registry import configured_labeller
+from postloom.dashboard.refresh import chart_store, refresh_charts
+from postloom.labelling.registry import Models, configured_labeller
 from postloom.plans import loads, upkeep
 from postloom.plans.merges import CurrentCounts, CurrentUsers
 from postloom.plans.sweep import Sweep
 from postloom.plans.warehouse import load_star, open_warehouse, refresh_search, select_searches
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder
-from postloom.sources.inputs import read_star, read_table, read_verified
+from postloom.sources.inputs import read_star, read_table, read_verified, star_folder
 from postloom.sources.schemas import STAR
 from postloom.sources.searches import read_searches
 
@@ -28,7 +29,8 @@ def api_to_warehouse(
     out_dir: str | None = None,
     database: str | None = None,
     search_query: str = api.SEARCH_QUERY,
-    models: Mapping[str, str] | None = None,
+    models: Models = None,
+    max_rejected_share: float | None = None,
 ) -> DataFrame:
     """Clean the API pages, label the English posts and load all seven warehouse tables; returns the posts table.
 
@@ -40,6 +42,7 @@ def api_to_warehouse(
         configured_labeller(spark, data_dir, models),
         search_query,
         database=database,
+        max_rejected_share=max_rejected_share,
     )
     return load.warehouse.table("tweets")
 
@@ -52,7 +55,8 @@ def dataset_to_warehouse(
     database: str | None = None,
     source: str = dataset.SOURCE,
     searches: Mapping[str, Sequence[str]] | None = None,
-    models: Mapping[str, str] | None = None,
+    models: Models = None,
+    max_rejected_share: float | None = None,
 ) -> DataFrame:
     """Clean and label the export for every search and load five warehouse tables; returns the posts table.
 
@@ -65,10 +69,24 @@ def dataset_to_warehouse(
         configured_labeller(spark, data_dir, models),
         source,
         database,
+        max_rejected_share,
     )
     return load.warehouse.table("tweets")
 
 
+def raw_to_dashboard(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
+) -> DataFrame:
+    """The whole platform in one run: load both sources into one warehouse, then refresh the dashboard from it.
+
+    Returns each chart's stored points and records.
+    """
+    root = output_folder(spark, "platform", out_dir)
+    api_to_warehouse(spark, data_dir, out_dir=root, models=models)
+    dataset_to_warehouse(spark, data_dir, out_dir=root, models=models)
+    return refresh_charts(read_star(spark, f"{root}/warehouse"), chart_store(spark, f"{root}/dashboard"))
+
+
 def search_star_load(
     spark: SparkSession,
     data_dir: str,
@@ -171,7 +189,7 @@ def warehouse_rebuild(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Copy the warehouse into a new database of typed, key-ordered tables without repeated rows."""
-    specs = [TableSpec(name, schema) for name, schema in STAR.items()]
+    specs = [TableSpec(name, schema, folder=star_folder(name)) for name, schema in STAR.items()]
     target = Database(spark, output_folder(spark, "rebuilt", out_dir), specs, database)
     return upkeep.rebuild(read_star(spark, data_dir), target)
 

@@ -42,20 +42,20 @@ def rebuild(star: Star, target: Database) -> DataFrame:
     return report.join(key_ranges, "table_name", "left").fillna(0)
 
 
-def audit_references(parent_keys: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
-    """For each named column of references: how many match no parent row, and how many match several.
+def audit_foreign_keys(parent_keys: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named column of foreign keys: how many match no parent row, and how many match several.
 
     All key columns are counted together in one aggregation. There is no join, so neither a hot key nor
     repeated parents can multiply rows.
     """
-    sides = [parent_keys, *references.values()]
+    sides = [parent_keys, *relations.values()]
     keys = union_all(rows.toDF("key").withColumn("side", F.lit(side)) for side, rows in enumerate(sides))
     per_key = keys.groupBy("key").agg(
         *(F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in range(len(sides)))
     )
     parents = F.col("rows_0")
     findings = []
-    for side, relation in enumerate(references, 1):
+    for side, relation in enumerate(relations, 1):
         rows = F.col(f"rows_{side}")
         measures = {
             "checked_rows": rows,
@@ -72,6 +72,6 @@ def audit_star(star: Star) -> DataFrame:
     """Check the five child tables against the posts, and authors and mentioned users against the users."""
     to_posts = {name: star[name].select("tweet_id") for name in CHILDREN}
     to_users = {"authors": star["tweets"].select("user_id"), "mentioned_users": star["mentions"].select("user_id")}
-    return audit_references(star["tweets"].select("tweet_id"), to_posts).unionByName(
-        audit_references(star["users"].select("user_id"), to_users)
+    return audit_foreign_keys(star["tweets"].select("tweet_id"), to_posts).unionByName(
+        audit_foreign_keys(star["users"].select("user_id"), to_users)
     )

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,17 @@ from postloom.operators.joins import having_key_in, union_all
 from postloom.operators.ranking import greatest_per_key
 from postloom.sources.checked_store import passed
 from postloom.sources.database import Database, TableSpec
-from postloom.sources.inputs import Star
+from postloom.sources.inputs import Star, star_folder
 from postloom.sources.schemas import RAW_LOCATION, STAR, STRING, TYPED_POST, fields, record
 
 log = logging.getLogger(__name__)
 
 SEARCH_PARTITION = ("source", "search_query")
 TABLES = {
-    name: TableSpec(name, schema, partition_by=SEARCH_PARTITION if name == "tweets" else ())
+    name: TableSpec(name, schema, partition_by=SEARCH_PARTITION if name == "tweets" else (), folder=star_folder(name))
     for name, schema in STAR.items()
 }
-UNLABELLED_POSTS = TableSpec("tweets", TYPED_POST, partition_by=SEARCH_PARTITION)
+UNLABELLED_POSTS = replace(TABLES["tweets"], schema=TYPED_POST)
 QUARANTINE = TableSpec("quarantine", record(fields("table_name record"), reasons=ArrayType(STRING)))
 
 
@@ -54,12 +55,19 @@ def _check(table: str, rows: DataFrame) -> DataFrame:
     return check_complete(with_blank_description(rows) if table == "users" else rows, STAR[table])
 
 
-def load_star(warehouse: Database, clean: Star, labeller: Labeller | None = None) -> dict[str, int]:
+def load_star(
+    warehouse: Database, clean: Star, labeller: Labeller | None = None, max_rejected_share: float | None = None
+) -> dict[str, int]:
     """Load clean tables, quarantining what does not fit, and return the rows inserted per table.
 
     Stored rows are recognised before labelling, so a second run neither loads nor classifies them again.
+    If more than ``max_rejected_share`` of the posts are bad, the source is suspect and nothing is loaded.
     """
     checked = {table: _check(table, rows) for table, rows in clean.items()}
+    if max_rejected_share is not None:
+        [share] = checked["tweets"].agg(F.avg((~passed()).cast("int"))).first()
+        if (share or 0) > max_rejected_share:
+            raise ValueError(f"{share:.1%} of the posts would be quarantined; {max_rejected_share:.1%} are allowed")
 
     def load(table: str) -> int:
         if table == QUARANTINE.name:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
-from postloom.operators.actions import measured
+from postloom.operators.actions import observe
 from postloom.sources.schemas import STRING, record
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -40,13 +40,10 @@ class CheckedStore:
 
     def append(self, checked: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Store the rows; return the numbers ``accepted`` and ``rejected``, and any further aggregates."""
-        return measured(
-            self._routed(checked),
-            lambda rows: rows.write.partitionBy("outcome").mode("append").parquet(self.path),
-            accepted=F.count_if(passed()),
-            rejected=F.count_if(~passed()),
-            **metrics,
-        )
+        counts = {ACCEPTED: F.count_if(passed()), REJECTED: F.count_if(~passed())}
+        observed, observation = observe(self._routed(checked), **counts, **metrics)
+        observed.write.partitionBy("outcome").mode("append").parquet(self.path)
+        return observation.get
 
     def stream_writer(self, checked: DataFrame) -> DataStreamWriter:
         """A sink that stores each row of a stream exactly once. Do not mix it with :meth:`append`."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.functions.names import quoted
-from postloom.operators.actions import concurrently, measured
+from postloom.operators.actions import concurrently, observe
 from postloom.operators.joins import without_rows
 from postloom.sources.folders import Folder
 from postloom.sources.schemas import require_schema
@@ -25,8 +25,10 @@ class TableSpec:
     key: str | None = None
     order_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    folder: str | None = None
 
     def __post_init__(self) -> None:
+        self.folder = self.folder or self.name
         self.key = self.key or self.schema.names[0]
         self.order_by = self.order_by or (self.key,)
         undeclared = {self.key, *self.order_by, *self.partition_by} - set(self.schema.names)
@@ -56,8 +58,11 @@ class Database:
     def _identifier(self, table: str) -> str:
         return quoted(self.name, table)
 
+    def _folder(self, table: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/{self.specs[table].folder}")
+
     def _create_table(self, spec: TableSpec) -> None:
-        folder = Folder(self.spark, f"{self.location}/{spec.name}")
+        folder = self._folder(spec.name)
         folder.create()
         partitions = ", ".join(map(quoted, spec.partition_by))
         self.spark.sql(
@@ -83,26 +88,29 @@ class Database:
         """The stored rows, with the columns in declared order."""
         spec = self.specs[name]
         # Folder names cannot tell an empty partition value from null; partition columns are never null.
-        return self.spark.table(self._identifier(name)).fillna("", list(spec.partition_by)).select(*spec.schema.names)
+        stored = self.spark.table(self._identifier(name)).fillna("", list(spec.partition_by))
+        return stored.select(*spec.schema.names)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in self.specs}
 
     def is_empty(self, name: str) -> bool:
         """Whether nothing was ever stored, judged from the folder without running a job."""
-        return not any(Folder(self.spark, f"{self.location}/{name}").names())
+        return not any(self._folder(name).names())
 
-    def unseen(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows that the table does not hold yet, judged by the columns that ``rows`` has.
+    def around(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows in the range of keys that ``rows`` span, and those without a key.
 
-        Only the stored key range that the rows span is compared. Files are in key order and post ids grow
-        with time, so a load of recent posts skips nearly all of a large table.
+        Files are in key order and post ids grow with time, so for recent posts this skips nearly all of a
+        large table.
         """
-        if self.is_empty(name):
-            return rows
         key = F.col(self.specs[name].key)
         low, high = rows.agg(F.min(key), F.max(key)).first()
-        return without_rows(rows, self.table(name).where(key.between(F.lit(low), F.lit(high)) | key.isNull()))
+        return self.table(name).where(key.between(F.lit(low), F.lit(high)) | key.isNull())
+
+    def unseen(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows that the table does not hold yet, judged by the columns that ``rows`` has."""
+        return rows if self.is_empty(name) else without_rows(rows, self.around(name, rows))
 
     def _in_stored_order(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         require_schema(rows, spec.schema)
@@ -111,8 +119,9 @@ class Database:
 
     def insert(self, name: str, rows: DataFrame) -> int:
         """Append the declared columns of ``rows``, matched by name, as key-ordered files; return the count."""
-        spec, table = self.specs[name], self._identifier(name)
-        return measured(rows, lambda counted: self._in_stored_order(spec, counted).write.insertInto(table))["rows"]
+        observed, observation = observe(rows)
+        self._in_stored_order(self.specs[name], observed).write.insertInto(self._identifier(name))
+        return observation.get["rows"]
 
     def absorb(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Insert into several tables the rows that they lack, so that a repeated run adds nothing twice."""

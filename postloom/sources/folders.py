@@ -31,6 +31,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def has_file(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._child(name)).isFile()
+
     def names(self) -> Iterator[str]:
         """The entries directly inside, without Spark's hidden ones; none if the folder does not exist."""
         if self._files.exists(self._root):

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postloom.operators.bounded import local_frame
 from postloom.sources.folders import Folder
 from postloom.sources.schemas import INPUTS, STAR, require_schema
 
@@ -25,15 +26,24 @@ def read_verified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def star_folder(name: str) -> str:
+    """What a warehouse table, such as ``tweets``, is called inside a data folder."""
+    return f"wh_{name}.parquet"
+
+
 def star_tables(spark: SparkSession, data_dir: str) -> list[str]:
     """The warehouse tables that the folder has. One fed by the export alone has no annotation tables."""
     folder = Folder(spark, data_dir)
-    return [name for name in STAR if folder.has(f"wh_{name}.parquet")]
+    return [name for name in STAR if folder.has(star_folder(name))]
 
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The folder's warehouse tables by their short names: ``tweets``, ``users``, ``mentions`` and so on."""
-    return {name: read_table(spark, data_dir, f"wh_{name}") for name in star_tables(spark, data_dir)}
+    """The seven warehouse tables by their short names. Any but the posts may be absent, and is then empty."""
+    present = {"tweets", *star_tables(spark, data_dir)}
+    return {
+        name: read_table(spark, data_dir, f"wh_{name}") if name in present else local_frame(spark, schema)
+        for name, schema in STAR.items()
+    }
 
 
 def stream_table(
@@ -41,5 +51,6 @@ def stream_table(
 ) -> DataFrame:
     """A table's files as a stream that picks up new ones, working off a backlog in bounded batches."""
     reader = spark.readStream.schema(INPUTS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
-    # A file stream refuses the plain path of a single file, but takes a pattern for a file or a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    # A file stream refuses the plain path of a single file, but takes a pattern that matches only that file.
+    is_file = Folder(spark, data_dir).has_file(f"{name}.parquet")
+    return reader.parquet(table_path(data_dir, f"{{{name}}}" if is_file else name))

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from postloom.operators.actions import measured
+from postloom.operators.actions import observe
 from postloom.operators.bounded import local_frame
 from postloom.operators.ranking import greatest_per_key
 from postloom.sources.folders import Folder
@@ -45,11 +45,10 @@ class SnapshotTable:
         return next((name for name in reversed(self._versions()) if self._folder.has(f"{name}/{_MARKER}")), None)
 
     def _write(self, rows: DataFrame, version: str, metrics: Mapping[str, Column]) -> dict[str, Any]:
-        def write(observed: DataFrame) -> None:
-            writer = observed.select(*self.schema.names).write.format(self.format).options(**self.options)
-            writer.partitionBy(*self.partition_by).mode("append").save(f"{self.path}/{version}")
-
-        return measured(rows, write, **metrics)
+        observed, observation = observe(rows, **metrics)
+        writer = observed.select(*self.schema.names).write.format(self.format).options(**self.options)
+        writer.partitionBy(*self.partition_by).mode("append").save(f"{self.path}/{version}")
+        return observation.get
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -103,8 +102,11 @@ class UpsertTable:
     keys: Sequence[str]
     newest_by: Sequence[str]
 
-    def read(self) -> DataFrame:
-        return greatest_per_key(self.storage.read(), self.keys, self.newest_by)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: all of them, or ``only`` those that match a frame of key columns."""
+        stored = self.storage.read()
+        wanted = stored if only is None else stored.join(only, only.columns, "left_semi").select(*stored.columns)
+        return greatest_per_key(wanted, self.keys, self.newest_by)
 
     def upsert(self, rows: DataFrame) -> int:
         offered = self.storage.append(rows)["rows"]

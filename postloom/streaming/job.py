@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,8 +22,11 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-DEDUPE_SALTS = 64
 
 
 @contextmanager
@@ -101,8 +106,8 @@ class AggregateTable:
     def writer(self, aggregated: DataFrame) -> DataStreamWriter:
         return aggregated.writeStream.outputMode("update").foreachBatch(self.store)
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        return self._table.read(only).drop("batch_id")
 
     def written_in(self, batch_id: int) -> DataFrame:
         return self._table.storage.read().where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -111,8 +116,14 @@ class AggregateTable:
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key, however much later its copies come.
 
-    Spark sends all copies of a key to one task. A first pass, salted by input partition, leaves that task at
-    most one copy per salt. Which salt a row gets has no bearing on the keys that come out.
+    On a stream, ``dropDuplicates`` has no step before its shuffle, so every copy of a hot key would go to
+    one task. Copies that sit in the same Arrow batch are therefore dropped where they are read.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DEDUPE_SALTS)
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
+
+    def without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_at": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates(list(keys))

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
+from postloom.cleaning import dataset
+from postloom.functions.sentiment import dominant_label
 from postloom.functions.times import day_and_hour, hour_start, parse_time, seconds_between
-from postloom.operators.joins import having_key_in, without_rows
-from postloom.sources.schemas import LANDED_AT, LONG, PAYLOAD, RAW_ID, STRING, TIME, fields, record
+from postloom.operators.bounded import broadcast_if_small
+from postloom.operators.joins import without_rows
+from postloom.sources.schemas import LANDED_AT, LONG, STRING, TIME, fields, record
 from postloom.sources.snapshots import SnapshotTable, UpsertTable
 from postloom.streaming.job import AggregateTable, AppendTable, StreamJob, first_arrivals
 
@@ -28,7 +31,8 @@ class LabelWindows(StreamJob):
 
     def read(self) -> DataFrame:
         windows = self.hourly.read().select("*", day_and_hour(F.col("hour"), "window_start"))
-        return windows.groupBy("grain", "window_start", "search_query", "sentiment").agg(F.sum("records").alias("records"))
+        groups = windows.groupBy("grain", "window_start", "search_query", "sentiment")
+        return groups.agg(F.sum("records").alias("records"))
 
 
 class Freshness(StreamJob):
@@ -49,7 +53,8 @@ class Freshness(StreamJob):
 
     def writers(self, raw_rows: DataFrame) -> dict[str, DataStreamWriter]:
         timed = (
-            raw_rows.selectExpr(f"{RAW_ID} AS raw_id", "collection_name", f"{PAYLOAD}.created_at", f"{LANDED_AT} AS landed_at")
+            dataset.flatten(raw_rows)
+            .withColumnRenamed(LANDED_AT, "landed_at")
             .withColumn("posted", parse_time(F.col("created_at")))
             .withColumn("delay", seconds_between(F.col("posted"), parse_time(F.col("landed_at"))))
         )
@@ -126,14 +131,18 @@ class AuthorSentiment(StreamJob):
 
     def _publish(self, tallies: DataFrame, batch_id: int) -> None:
         self.tallies.store(tallies, batch_id)
-        touched = having_key_in(self.tallies.read(), self.tallies.written_in(batch_id), ["user_id"])
-        states = touched.groupBy("user_id").agg(
-            F.min_by("sentiment", F.struct(-F.col("votes"), "sentiment")).alias("sentiment"),
-            F.max("votes").alias("sentiment_votes"),
-            F.sum("votes").alias("votes"),
-            F.max("last_at").alias("last_at"),
+        touched = broadcast_if_small(self.tallies.written_in(batch_id).select("user_id").distinct())
+        states = (
+            self.tallies.read(only=touched)
+            .groupBy("user_id")
+            .agg(
+                dominant_label("votes"),
+                F.max("votes").alias("sentiment_votes"),
+                F.sum("votes").alias("votes"),
+                F.max("last_at").alias("last_at"),
+            )
         )
-        self.authors.store(without_rows(states, self.authors.read()), batch_id)
+        self.authors.store(without_rows(states, self.authors.read(only=touched)), batch_id)
 
     def read(self) -> DataFrame:
         return self.authors.read()

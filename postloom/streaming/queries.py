@@ -3,13 +3,11 @@
 Schedule a job with the same ``out_dir`` and each run takes only the files added since the one before.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.ingest.landing import JsonFormat
-from postloom.labelling.registry import configured_labeller
+from postloom.labelling.registry import Models, configured_labeller
 from postloom.sources.checked_store import ACCEPTED, REJECTED
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import stream_table
@@ -30,7 +28,7 @@ def stream_json_landing(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 
 def stream_api_to_warehouse(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
 ) -> DataFrame:
     """Flatten, validate and label API posts as their pages land, keeping one current row per post."""
     job = CurrentPosts(spark, output_folder(spark, "live_posts", out_dir), configured_labeller(spark, data_dir, models))

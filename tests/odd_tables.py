@@ -162,7 +162,7 @@ class _Dice(random.Random):
         return self.choice(BROKEN_JSON) if self.random() < 0.25 else body
 
     def tweet(self) -> dict:
-        start = self.choice([datetime(2023, 3, 11), datetime(2023, 3, 19), datetime(2023, 4, 16), datetime(2023, 4, 23)])
+        start = datetime(2023, *self.choice([(3, 11), (3, 19), (4, 16), (4, 23)]))
         return {
             "tweet_id": self.hot(_POST_IDS[:-8]),
             "source": self.choice(["twitter", "dataset"]),
@@ -189,7 +189,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         return envelope(number, payload, **stamps, **columns)
 
     def api_page() -> dict | None:
-        return dice.maybe({"data": dice.some(dice.api_post, 14), "includes": dice.maybe({"users": dice.some(dice.api_user, 9)})})
+        posts, users = dice.some(dice.api_post, 14), dice.some(dice.api_user, 9)
+        return dice.maybe({"data": posts, "includes": dice.maybe({"users": users})})
 
     def children(**pools) -> list[dict]:
         return repeated(lambda: {"tweet_id": dice.hot(_POST_IDS), **{c: dice.choice(pools[c]) for c in pools}}, 160)

@@ -33,7 +33,8 @@ def read_records(data_dir: str, name: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            files = path / "**/*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}', hive_types_autocast = false)")
         return connection.sql(sql).to_arrow_table()
 
 

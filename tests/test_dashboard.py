@@ -21,7 +21,8 @@ def test_filters_affect_only_their_charts(spark, tmp_path):
         {"column": "like_count", "between": [5, 6], "charts": ["links"]},
         {"column": "language", "one_of": ["es"], "except_charts": ["links", "language"]},
     ]
-    assert rows(queries.filtered_dashboard(spark, data_dir, charts=["topic", "language", "links"], filters=filters)) == [
+    result = queries.filtered_dashboard(spark, data_dir, charts=["topic", "language", "links"], filters=filters)
+    assert rows(result) == [
         ("language", "en", 2),
         ("language", "es", 1),
         ("links", "1.example", 1),

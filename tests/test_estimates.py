@@ -58,7 +58,8 @@ def test_sketches_hold_when_authors_far_outnumber_their_size(spark):
 def test_like_quantiles(spark, data_dir):
     groups = grouped(data_dir, lambda each: (each["search_query"], each["sentiment"]), "like_count")
     result = rows(queries.approx_like_quantiles(spark, data_dir))
-    assert sorted(row[:3] for row in result) == sorted((*group, percent) for group in groups for percent in (50, 90, 99))
+    wanted = [(*group, percent) for group in groups for percent in (50, 90, 99)]
+    assert sorted(row[:3] for row in result) == sorted(wanted)
     for search, sentiment, percent, records, value in result:
         likes = groups[search, sentiment]
         assert records == len(likes) and value in likes

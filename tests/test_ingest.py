@@ -9,8 +9,8 @@ import pytest
 
 from postloom.ingest import queries
 from postloom.ingest.csv_destination import CsvDestination
-from postloom.ingest.incremental import IncrementalStore, SyncReport
 from postloom.ingest.landing import CsvFormat, JsonFormat, in_envelopes, raw_store
+from postloom.ingest.raw_table import RawTable, SyncReport
 from postloom.sources.inputs import read_table
 from postloom.sources.schemas import API_PAGE, LANDED_AT, PAYLOAD, PAYLOAD_HASH, RAW_ID, fields, record
 from tests import brute_force
@@ -93,7 +93,7 @@ def test_incremental_store_takes_a_payload_once_per_collection(spark, tmp_path):
     same = {PAYLOAD_HASH: "same"}
     landed = [export_row(1, "a", "p") | same, export_row(2, "a", "p") | same, export_row(3, "b", "p") | same]
     delivered = read_table(spark, write_tables(tmp_path, raw_dataset_rows=landed), "raw_dataset_rows")
-    store = IncrementalStore(spark, f"{tmp_path}/store")
+    store = RawTable(spark, f"{tmp_path}/store", "raw_dataset_rows")
 
     assert store.sync(delivered.where(delivered[RAW_ID].endswith("2")), 1) == SyncReport(1, appended=1, skipped=0)
     assert store.sync(delivered, 2) == SyncReport(2, appended=1, skipped=2)

@@ -32,7 +32,11 @@ def test_any_classifier_can_be_chosen_by_name(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize(
     ("models", "complaint"),
-    [({"topic": "magic:x"}, "Unknown kind"), ({"mood": "lexicon:x"}, "Unknown tasks"), ({"topic": "learned:x"}, "no classifier")],
+    [
+        ({"topic": "magic:x"}, "Unknown kind"),
+        ({"mood": "lexicon:x"}, "Unknown tasks"),
+        ({"topic": "learned:x"}, "no classifier"),
+    ],
 )
 def test_a_wrong_model_name_is_refused(spark, odd_dir, models, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -59,7 +63,8 @@ def test_only_a_failed_task_is_redone(spark, posts, tmp_path):
 
 
 def test_reused_posts_reach_no_classifier(posts):
-    labels, counts = label_reusing(posts, posts.withColumn("mood", F.lit("old")), Labeller({"mood": BrokenClassifier()}))
+    labelled = posts.withColumn("mood", F.lit("old"))
+    labels, counts = label_reusing(posts, labelled, Labeller({"mood": BrokenClassifier()}))
     assert rows(labels) == [("1", "old", True), ("2", "old", True)]
     assert counts == {"reused": 2, "classified": 0}
 

@@ -94,7 +94,10 @@ def test_a_load_takes_its_source_and_searches_as_parameters(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "table", "field"),
-    [(cleaning.api_clean_star, "raw_api_pages", "includes.users"), (cleaning.dataset_clean_star, "raw_dataset_rows", "lang")],
+    [
+        (cleaning.api_clean_star, "raw_api_pages", "includes.users"),
+        (cleaning.dataset_clean_star, "raw_dataset_rows", "lang"),
+    ],
 )
 def test_cleaning_fails_before_writing_without_the_declared_schema(spark, odd_dir, tmp_path, job, table, field):
     damaged = read_table(spark, odd_dir, table).withColumn(PAYLOAD, F.col(PAYLOAD).dropFields(field))
@@ -115,12 +118,14 @@ def test_full_refresh_empties_one_search_and_touches_no_other(spark, tmp_path):
     for _ in range(2):
         result = queries.search_full_refresh(spark, data_dir, out_dir=f"{tmp_path}/out")
         assert rows(result.select("source", "records")) == [("twitter", 2)]
-        files.append({path: os.stat(path).st_mtime_ns for path in tmp_path.glob("out/tweets/*/*/*.parquet")})
-    assert files[0] == files[1]
+        files.append({path: os.stat(path).st_mtime_ns for path in tmp_path.glob("out/wh_tweets.parquet/*/*/*.parquet")})
+    assert files[0] and files[0] == files[1]
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("reasons")) == [(["bad_language"],)]
 
 
-@pytest.mark.parametrize(("job", "settled"), [(queries.users_upsert, "stored"), (queries.post_counts_upsert, "unchanged")])
+@pytest.mark.parametrize(
+    ("job", "settled"), [(queries.users_upsert, "stored"), (queries.post_counts_upsert, "unchanged")]
+)
 def test_merging_again_changes_nothing(spark, odd_dir, tmp_path, job, settled):
     first, second = (rows(job(spark, odd_dir, out_dir=str(tmp_path))) for _ in range(2))
     assert second == [(*row[:-1], settled) for row in first]

@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.functions.text import words
 from postloom.operators.actions import concurrently
 from postloom.operators.bounded import broadcast_if_small, collect_bounded
 from postloom.operators.cooccurrence import repeated_pairs
@@ -27,7 +28,7 @@ def cluster(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_where_a_plain_join_would_not(cluster, how):
-    facts = cluster.range(90_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    facts = cluster.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = cluster.range(90_000).groupBy((F.col("id") % 1000).alias("key")).count()
     plain, spread = facts.join(lookup, ["key"], how), skew_join(facts, lookup, ["key"], how)
     assert "skew=true" in executed_plan(spread) and "skew=true" not in executed_plan(plain)
@@ -78,3 +79,9 @@ def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda number: done.append(12 // number), range(13))
     assert len(done) == 12
+
+
+def test_only_ascii_letters_make_words(spark):
+    others = "".join(chr(point) for point in range(128, 0x20000) if not 0xD800 <= point <= 0xDFFF)
+    texts = spark.createDataFrame([(f"It's{others}A1",)], ["text"])
+    assert rows(texts.select(words(F.col("text")))) == [(["it", "s", "a"],)]

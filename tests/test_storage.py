@@ -17,7 +17,9 @@ from tests.support import executed_plan, rows
 SCHEMA = record(key=STRING, part=STRING, value=LONG)
 
 
-@pytest.mark.parametrize("declaration", [{"key": "other"}, {"order_by": ["value", "other"]}, {"partition_by": ["other"]}])
+@pytest.mark.parametrize(
+    "declaration", [{"key": "other"}, {"order_by": ["value", "other"]}, {"partition_by": ["other"]}]
+)
 def test_undeclared_columns_are_refused(declaration):
     with pytest.raises(ValueError, match="does not declare other"):
         TableSpec("items", SCHEMA, **declaration)
