@@ -1,8 +1,8 @@
 """The two whole loads, from landed documents through the clean tables into the warehouse.
 
-Both keep their tables below one ``root`` folder and share its ``warehouse``, so running both integrates the
-sources. Every stage adds only what is missing, which makes running again the way to recover from a failure.
-``<root>/warehouse`` is itself a data folder, ready for the dashboard and analysis jobs.
+Both fill the warehouse tables of the data folder ``root``, so running both integrates the sources, and every
+other job can read the result. Each stage adds only what is missing, which makes running again the way to
+recover from a failure.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def load_api(
     """Load API pages. Only posts in the classifiers' ``language`` are loaded; the other tables are loaded whole."""
     clean = store_clean(api.clean_star(pages, search_query=search_query), f"{root}/clean_api", api.CLEAN_TABLES)
     selected = {**clean, "tweets": clean["tweets"].where(F.col("language") == language)}
-    warehouse = open_warehouse(pages.sparkSession, f"{root}/warehouse", selected, database)
+    warehouse = open_warehouse(pages.sparkSession, root, selected, database)
     return Load(warehouse, load_star(warehouse, selected, labeller, max_rejected_share))
 
 
@@ -65,5 +65,5 @@ def load_dataset(
     star = dataset.clean_star(raw_rows, searches, source)
     clean = store_clean(star, f"{root}/clean_dataset", dataset.CLEAN_TABLES)
     selected = select_searches(clean, source, [search.query for search in searches])
-    warehouse = open_warehouse(raw_rows.sparkSession, f"{root}/warehouse", selected, database)
+    warehouse = open_warehouse(raw_rows.sparkSession, root, selected, database)
     return Load(warehouse, load_star(warehouse, selected, labeller, max_rejected_share))

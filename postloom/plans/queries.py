@@ -84,7 +84,7 @@ def raw_to_dashboard(
     root = output_folder(spark, "platform", out_dir)
     api_to_warehouse(spark, data_dir, out_dir=root, models=models)
     dataset_to_warehouse(spark, data_dir, out_dir=root, models=models)
-    return refresh_charts(read_star(spark, f"{root}/warehouse"), chart_store(spark, f"{root}/dashboard"))
+    return refresh_charts(read_star(spark, root), chart_store(spark, f"{root}/dashboard"))
 
 
 def search_star_load(

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from postloom.operators.actions import concurrently
 from postloom.session import build_session
 from postloom.sources.schemas import INPUTS
 from tests import odd_tables
@@ -50,3 +51,10 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def on_all_data(spark, sample_dir, odd_dir, empty_dir):
+    """Run ``check(spark, data_dir)`` on the three folders at once, which takes little longer than on one."""
+    folders = [sample_dir, odd_dir, empty_dir]
+    return lambda check: concurrently(spark, lambda folder: check(spark.newSession(), folder), folders)

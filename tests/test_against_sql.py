@@ -19,7 +19,10 @@ def stated_jobs():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_equals_its_sql(spark, data_dir, job, sql):
-    actual, expected = job(spark, data_dir), run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, expected)
+def test_job_equals_its_sql(on_all_data, job, sql):
+    def check(spark, data_dir):
+        actual, expected = job(spark, data_dir), run_sql(data_dir, sql)
+        assert actual.columns == expected.column_names
+        assert_same_rows(actual, expected)
+
+    on_all_data(check)

@@ -1,6 +1,8 @@
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
 from postloom.graph import duckdb_sql, queries
 from postloom.graph.grouping import connected_components
 from postloom.graph.pagerank import pagerank
@@ -22,11 +24,40 @@ def chain(length):
     return list(pairwise(f"{number:04d}" for number in range(length)))
 
 
-def test_influence_rank(spark, data_dir):
+def expected_ranks(data_dir):
     weights = Counter()
     for author, mentioned, likes in liked_edges(data_dir):
         weights[author, mentioned] += 1 + max(likes, 0)
-    assert_same_rows(queries.influence_rank(spark, data_dir), brute_force.pagerank(weights, 20).items())
+    return brute_force.pagerank(weights, 20).items()
+
+
+def expected_components(data_dir):
+    return brute_force.with_sizes(brute_force.components(edges(data_dir)))
+
+
+def expected_communities(data_dir):
+    return brute_force.with_sizes(brute_force.communities(edges(data_dir), 10))
+
+
+def expected_reach(data_dir):
+    graph = edges(data_dir)
+    by_followers = sorted((-user["followers_count"], user["user_id"]) for user in read_records(data_dir, "wh_users"))
+    authors = {author for author, _ in graph}
+    seeds = [user for user in dict.fromkeys(user for _, user in by_followers) if user in authors][:10]
+    return [(user, *nearest) for user, nearest in brute_force.nearest_seeds(graph, seeds).items()]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (queries.influence_rank, expected_ranks),
+        (queries.interaction_components, expected_components),
+        (queries.interaction_communities, expected_communities),
+        (queries.influencer_reach, expected_reach),
+    ],
+)
+def test_job_equals_brute_force(on_all_data, job, expected):
+    on_all_data(lambda spark, data_dir: assert_same_rows(job(spark, data_dir), expected(data_dir)))
 
 
 def test_pagerank_where_every_node_has_outgoing_edges(spark):
@@ -35,31 +66,12 @@ def test_pagerank_where_every_node_has_outgoing_edges(spark):
     assert_same_rows(pagerank(graph, 3), brute_force.pagerank(weights, 3).items())
 
 
-def test_components(spark, data_dir):
-    expected = brute_force.with_sizes(brute_force.components(edges(data_dir)))
-    assert_same_rows(queries.interaction_components(spark, data_dir), expected)
-
-
 def test_components_of_a_long_chain_and_small_pairs(spark):
     graph = [*chain(500), ("x", "y"), ("y", "x"), ("p", "")]
     expected = brute_force.with_sizes(brute_force.components(graph))
     assert_same_rows(connected_components(spark.createDataFrame(graph, ["src", "dst"])), expected)
 
 
-def test_communities(spark, data_dir):
-    expected = brute_force.with_sizes(brute_force.communities(edges(data_dir), 10))
-    assert_same_rows(queries.interaction_communities(spark, data_dir), expected)
-
-
-def test_influencer_reach(spark, data_dir):
-    graph = edges(data_dir)
-    by_followers = sorted((-user["followers_count"], user["user_id"]) for user in read_records(data_dir, "wh_users"))
-    authors = {author for author, _ in graph}
-    seeds = [user for user in dict.fromkeys(user for _, user in by_followers) if user in authors][:10]
-    expected = [(user, *nearest) for user, nearest in brute_force.nearest_seeds(graph, seeds).items()]
-    assert_same_rows(queries.influencer_reach(spark, data_dir), expected)
-
-
 def test_search_goes_to_any_depth_and_around_a_cycle(spark):
     graph = [*chain(46), ("0045", "0001"), ("z", "0000"), ("y", "0001")]
     seeds = spark.createDataFrame([("0000",), ("y",)], ["node"])

@@ -42,7 +42,7 @@ def test_api_load_fills_the_star_and_the_quarantine(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_api_pages=pages, label_lexicon=LEXICON)
     queries.api_to_warehouse(spark, data_dir, out_dir=f"{tmp_path}/out")
 
-    tables = stored(spark, tmp_path / "out/warehouse")
+    tables = stored(spark, tmp_path / "out")
     assert [(post[0], post[-4]) for post in tables.pop("tweets")] == [("1", "positive")]
     quarantine = tables.pop("quarantine")
     assert tables == {
@@ -80,14 +80,14 @@ def test_a_failed_load_is_completed_by_running_it_again(spark, odd_dir, tmp_path
         loads.load_api(read_table(spark, odd_dir, "raw_api_pages"), f"{tmp_path}/resumed", broken)
     for name in ("resumed", "straight"):
         queries.api_to_warehouse(spark, odd_dir, out_dir=f"{tmp_path}/{name}")
-    assert stored(spark, tmp_path / "resumed/warehouse") == stored(spark, tmp_path / "straight/warehouse")
+    assert stored(spark, tmp_path / "resumed") == stored(spark, tmp_path / "straight")
 
 
 def test_a_load_takes_its_source_and_searches_as_parameters(spark, tmp_path):
     landed = [export_row(1, "a", "1", hashtags="x y"), export_row(2, "b", "2", user_id="u2", hashtags="z")]
     data_dir = write_tables(tmp_path, raw_dataset_rows=landed, label_lexicon=LEXICON)
     queries.dataset_to_warehouse(spark, data_dir, out_dir=f"{tmp_path}/out", source="archive", searches={"A": ["a"]})
-    tables = stored(spark, tmp_path / "out/warehouse")
+    tables = stored(spark, tmp_path / "out")
     assert [post[:4] for post in tables["tweets"]] == [("1", "archive", "A", "u1")]
     assert ([user[0] for user in tables["users"]], tables["hashtags"]) == (["u1"], [("1", "x"), ("1", "y")])
 

@@ -53,16 +53,17 @@ def test_files_become_dashboard_answers(spark, tmp_path):
     assert rejected == {"wrong_fields_or_quoting": "cut,off", "not_a_json_object": '{"data":'}
 
     plans.raw_to_dashboard(spark, lake, out_dir=lake)
-    warehouse = f"{lake}/warehouse"
-    assert_same_rows(dashboard.sentiment_overview(spark, warehouse), [(3, 2, 0, 1, 1 / 3)])
-    assert rows(dashboard.word_clouds(spark, warehouse).select("term", "posts")) == [("a", 2), ("b", 1)]
-    live = streaming.stream_label_windows(spark, warehouse).where("grain = 'day'").select("search_query", "sentiment")
+    assert_same_rows(dashboard.sentiment_overview(spark, lake), [(3, 2, 0, 1, 1 / 3)])
+    assert rows(dashboard.word_clouds(spark, lake).select("term", "posts")) == [("a", 2), ("b", 1)]
+    by_search = dashboard.sql_virtual_dataset(spark, lake, sql="SELECT search_query, count(*) FROM tweets GROUP BY 1")
+    assert rows(by_search) == [("Kel", 2), ("movie", 1)]
+    live = streaming.stream_label_windows(spark, lake).where("grain = 'day'").select("search_query", "sentiment")
     assert rows(live) == [("Kel", "negative"), ("Kel", "positive"), ("movie", "positive")]
 
 
 def test_the_whole_run_reports_what_its_warehouse_holds(spark, odd_dir, tmp_path):
     charts = plans.raw_to_dashboard(spark, odd_dir, out_dir=str(tmp_path))
-    assert_same_rows(charts, run_sql(f"{tmp_path}/warehouse", duckdb_sql.DASHBOARD_REFRESH))
+    assert_same_rows(charts, run_sql(str(tmp_path), duckdb_sql.DASHBOARD_REFRESH))
 
 
 def test_a_full_sync_appends_everything_under_later_ids(spark, tmp_path):
@@ -83,5 +84,5 @@ def test_a_load_stops_when_too_many_posts_are_bad(spark, tmp_path):
     lake = write_tables(tmp_path, raw_api_pages=pages, label_lexicon=LEXICON)
     with pytest.raises(ValueError, match="50.0% of the posts"):
         plans.api_to_warehouse(spark, lake, out_dir=lake, max_rejected_share=0.1)
-    assert rows(dashboard.records_overview(spark, f"{lake}/warehouse")) == [(0, 0, None, None)]
+    assert rows(dashboard.records_overview(spark, lake)) == [(0, 0, None, None)]
     assert plans.api_to_warehouse(spark, lake, out_dir=lake, max_rejected_share=0.5).count() == 1
