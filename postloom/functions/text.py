@@ -14,7 +14,7 @@ def words(text: Column, digits: bool = False) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+" if digits else "[a-z]+"), 0)
 
 
-def prose_words(text: Column, min_length: int) -> Column:
+def prose_words(text: Column, min_length: int = 3) -> Column:
     """The lower-cased words of any script with at least ``min_length`` letters, outside links and handles."""
     pattern = rf"https?://\S+|@\w+|([\p{{L}}\p{{M}}]{{{min_length},}})"
     return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1), "")

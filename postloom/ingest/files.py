@@ -11,6 +11,7 @@ from postloom.ingest.landing import CsvFormat, JsonFormat, in_envelopes
 from postloom.ingest.raw_table import RawTable, SyncReport
 from postloom.operators.lineage import materialize_measured
 from postloom.sources.checked_store import passed
+from postloom.sources.folders import own_staging
 from postloom.sources.inputs import table_path
 from postloom.sources.schemas import API_PAGE, STRING, envelope, record, require_schema
 
@@ -69,6 +70,6 @@ def land_files(
     run_no = table.next_run_no()
     if counts["rejected"]:
         rejected = checked.where(~passed()).select(F.lit(run_no).alias("run_no"), "file", "body", "reasons")
-        rejected.write.mode("append").parquet(table_path(table.data_dir, "rejected_records"))
+        rejected.write.options(**own_staging()).mode("append").parquet(table_path(table.data_dir, "rejected_records"))
     landed = checked.where(passed()).withColumns({name: F.lit(value) for name, value in labels.items()})
     return replace(table.sync(landed, run_no, incremental), rejected=counts["rejected"])

@@ -9,7 +9,7 @@ from postloom.operators.actions import observe
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import lacking_key_in
 from postloom.operators.ranking import least_per_key
-from postloom.sources.folders import Folder
+from postloom.sources.folders import Folder, own_staging
 from postloom.sources.inputs import table_path
 from postloom.sources.schemas import INPUTS, INT, PAYLOAD_HASH, RAW_ID, record
 
@@ -45,7 +45,7 @@ class RawTable:
         """Append the envelopes; if ``incremental``, only the earliest of each payload that its collection lacks."""
         new_rows = self._unseen(delivered) if incremental else delivered
         observed, observation = observe(new_rows.withColumn("run_no", F.lit(run_no)).select(*self._schema.names))
-        observed.write.mode("append").parquet(self._path)
+        observed.write.options(**own_staging()).mode("append").parquet(self._path)
         appended = observation.get["rows"]
         return SyncReport(run_no, appended, skipped=delivered.count() - appended)
 

@@ -15,6 +15,8 @@ from postloom.functions.scores import label_scores
 from postloom.labelling import lexicon, runs
 from postloom.labelling.registry import Models, configured_labeller, load_labeller
 from postloom.operators.joins import skew_join
+from postloom.operators.lineage import materialize
+from postloom.operators.partitions import spread_by
 from postloom.operators.ranking import least_per_key
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import read_table
@@ -96,14 +98,13 @@ def pretrained_model_labels(spark: SparkSession, data_dir: str, *, model_dir: st
     labeller = load_labeller(spark, {task: f"onnx:{model_dir}/{task}" for task in TASKS}, max_chars=None)
     from_api = api.post_snapshots(read_table(spark, data_dir, "raw_api_pages"))
     from_export = dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows"))
-    posts = (
+    posts = materialize(
         from_api.select("source", "tweet_id", "text")
         .union(from_export.select(F.lit(dataset.SOURCE), "tweet_id", "text"))
         .dropna()
         .distinct()
     )
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    labels = labeller.label(posts.select("text").distinct().repartition(tasks, "text"))
+    labels = labeller.label(spread_by(posts.select("text").distinct(), "text"))
     return skew_join(posts, labels, ["text"]).select("source", "tweet_id", "text", *TASKS)
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postloom.functions.scores import winning_margin
 from postloom.labelling.labeller import Labeller
 from postloom.operators.actions import concurrently
+from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.joins import skew_join, union_all
-from postloom.operators.lineage import materialize_measured
+from postloom.operators.lineage import materialize, materialize_measured
 from postloom.operators.ranking import least_per_key, top_per_group
 from postloom.sources.schemas import DOUBLE, STRING, fields, record
 from postloom.sources.snapshots import SnapshotTable
@@ -80,7 +81,7 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
     the sample is ruled out before any sort, so a huge group never gathers in one task. The chance that too
     few rows remain is below 1e-40.
     """
-    populations = rows.groupBy(group).agg(F.count("*").alias("population"))
+    populations = broadcast_if_small(rows.groupBy(group).agg(F.count("*").alias("population")))
     drawn = rows.withColumn("lot", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_LOTS)) / _LOTS)
     candidates = skew_join(drawn, populations, [group]).where(
         F.col("lot") * F.col("population") < 2 * size + _SPARE_CANDIDATES
@@ -91,12 +92,8 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> D
 def sampled_shares(posts: DataFrame, group: str, labeller: Labeller, task: str, size: int) -> DataFrame:
     """Per group, the share of each of a task's labels in a sample of its distinct posts."""
     labels = labeller.classifiers[task].labels
-    sample = labeller.only(task).label(sample_per_group(posts.distinct(), group, size))
-    tallies = sample.groupBy(group, "population").agg(
-        F.count("*").alias("sampled"),
-        F.map_from_arrays(F.lit(list(labels)), F.array(*(F.count_if(F.col(task) == label) for label in labels))).alias(
-            "hits"
-        ),
-    )
+    sample = labeller.only(task).label(sample_per_group(materialize(posts.distinct()), group, size))
+    hits = F.map_from_arrays(F.lit(list(labels)), F.array(*(F.count_if(F.col(task) == label) for label in labels)))
+    tallies = sample.groupBy(group, "population").agg(F.count("*").alias("sampled"), hits.alias("hits"))
     shares = tallies.select(group, F.explode("hits").alias(task, "count"), "population", "sampled")
     return shares.withColumn("share", F.col("count") / F.col("sampled")).drop("count")

@@ -105,9 +105,9 @@ def author_segments(spark: SparkSession, data_dir: str, *, kinds: int = 5) -> Da
     return segments.segment(profiles, USER_COUNTS, kinds)
 
 
-def topic_discovery(spark: SparkSession, data_dir: str, *, words_shown: int = 10) -> DataFrame:
+def topic_discovery(spark: SparkSession, data_dir: str, *, most: int = 16, words_per_theme: int = 10) -> DataFrame:
     """Discover each search's themes from the texts alone, with each theme's words, posts and sentiment."""
-    return themes.themes_by_search(read_table(spark, data_dir, "wh_tweets"), words_shown)
+    return themes.themes_by_search(read_table(spark, data_dir, "wh_tweets"), most, words_per_theme)
 
 
 def _english(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,107 +1,126 @@
-"""Discover themes as groups of words that turn up together far more often than chance would have it.
+"""Discover themes as groups of words that turn up together more often than chance would have it.
 
 Posts are too short for models that fit a mixture to each document: two or three telling words sit among
-twenty that say nothing. Counting word pairs over the whole corpus first keeps only associations that are
-statistically certain, and the number of themes follows from the data.
+twenty that say nothing. So the corpus is first reduced to counts of word pairs, a table whose size the
+vocabulary bounds, and the themes are the factors of that table that stand out from its noise.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.sentiment import net_sentiment, post_counts
 from postloom.functions.text import prose_words
-from postloom.graph.grouping import label_propagation
-from postloom.operators.joins import skew_join, with_group_size
+from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.lineage import materialize
+from postloom.operators.partitions import spread_by
 from postloom.operators.ranking import top_per_group
 
+VOCABULARY_SIZE = 1000
+MIN_POSTS_PER_WORD = 5
 # Each word is paired with this many that follow it, so the work is linear in a text's length.
 NEIGHBOURHOOD = 12
-MIN_PAIRINGS = 3
-# The log-likelihood ratio that a chance pairing reaches about once in 20,000 times.
-MIN_EVIDENCE = 15.0
-MIN_LIFT = 1.5
+# A search adds to its own pairs those of the other searches, scaled down to at most this many posts.
+BORROWED_POSTS = 20_000
+# Standard deviations above chance at which a pair starts to count, and beyond which it counts no more.
+DEVIATION_RANGE = (1.5, 4.5)
+# How much stronger than the strongest factor of random counts a theme must be.
+NOISE_MARGIN = 1.15
 MIN_THEME_WORDS = 3
-MIN_WORD_LENGTH = 3
-VOTING_ITERATIONS = 5
+ROTATION_STEPS = 50
+
+# Each language has themes of its own; mixed together, the languages themselves would be the themes.
+_CORPUS = ["search_query", "language"]
 
 
 def with_content_words(posts: DataFrame) -> DataFrame:
-    """Add each post's distinct ``words``, less links, handles, stop words and the search's own keyword."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    written = prose_words(F.col("text"), MIN_WORD_LENGTH)
-    keyword = prose_words(F.col("search_query"), MIN_WORD_LENGTH)
-    return posts.withColumn("words", F.filter(F.array_except(written, keyword), lambda word: ~word.isin(stop_words)))
+    """Add each post's distinct ``words``, less links, handles and the search's own keyword."""
+    return posts.withColumn("words", F.array_except(prose_words(F.col("text")), prose_words(F.col("search_query"))))
 
 
-def associations(documents: DataFrame) -> DataFrame:
-    """From ``language`` and ``words``: the pairs ``src`` and ``dst`` that attract each other, by ``weight``.
+def pair_counts(documents: DataFrame) -> DataFrame:
+    """Per search and language, the ``pairings`` of each frequent ``word`` with an ``other`` soon after it.
 
-    Chance is reckoned within each language; otherwise every language would come out as one large theme.
+    A small search has too few posts to show a pattern, so it borrows from the rest of its language. A large
+    search outweighs what it borrows.
     """
-    placed = materialize(documents.select("language", "words").distinct()).select(
-        "*", F.posexplode("words").alias("at", "word")
+    placed = documents.select("*", F.posexplode("words").alias("at", "word"))
+    usage = placed.groupBy("language", "word").count()
+    candidates = usage.where(
+        (F.col("count") >= MIN_POSTS_PER_WORD) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
     )
-    neighbours = f"least(at, {NEIGHBOURHOOD}) + least(size(words) - 1 - at, {NEIGHBOURHOOD})"
-    per_word = materialize(placed.groupBy("language", "word").agg(F.sum(F.expr(neighbours)).alias("pairings")))
-    frequent = (
-        placed.withColumn("other", F.explode(F.slice("words", F.col("at") + 2, NEIGHBOURHOOD)))
-        .groupBy("language", F.least("word", "other").alias("src"), F.greatest("word", "other").alias("dst"))
-        .agg(F.count("*").alias("observed"))
-        .where(F.col("observed") >= MIN_PAIRINGS)
+    frequent = top_per_group(candidates, ["language"], [F.desc("count"), "word"], VOCABULARY_SIZE)
+    vocabulary = broadcast_if_small(frequent.select("language", "word"))
+    own = materialize(
+        placed.join(vocabulary, ["language", "word"])
+        .withColumn("other", F.explode(F.slice("words", F.col("at") + 2, NEIGHBOURHOOD)))
+        .join(vocabulary.toDF("language", "other"), ["language", "other"])
+        .groupBy(*_CORPUS, F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
+        .agg(F.count("*").alias("pairings"))
     )
-    for end in ("src", "dst"):
-        frequent = skew_join(frequent, per_word.toDF("language", end, f"{end}_pairings"), ["language", end])
-    frequent = skew_join(frequent, per_word.groupBy("language").agg(F.sum("pairings").alias("all")), ["language"])
 
-    observed, expected = F.col("observed"), F.col("src_pairings") / F.col("all") * F.col("dst_pairings")
-    evidence = 2 * (observed * F.log(observed / expected) - observed + expected)
-    certain = frequent.where((observed >= MIN_LIFT * expected) & (evidence >= MIN_EVIDENCE))
-    return certain.select("language", "src", "dst", evidence.cast("long").alias("weight"))
+    scale = F.least(F.lit(1.0), BORROWED_POSTS / F.sum("count").over(Window.partitionBy("language")))
+    corpora = broadcast_if_small(documents.groupBy(*_CORPUS).count().select(*_CORPUS, scale.alias("scale")))
+    pooled = own.groupBy("language", "word", "other").agg(F.sum("pairings").alias("pairings"))
+    pair = [*_CORPUS, "word", "other"]
+    scaled_pool = pooled.join(corpora, "language").selectExpr(*pair, "pairings * scale AS pairings")
+    return scaled_pool.union(own.join(corpora, _CORPUS).where("scale < 1").selectExpr(*pair, "pairings * (1 - scale)"))
 
 
-def word_themes(documents: DataFrame) -> DataFrame:
-    """``language``, ``word`` and the ``theme`` it belongs to, for the words that belong to one."""
-    edges = associations(documents).selectExpr(
-        "concat(src, ' ', language) AS src", "concat(dst, ' ', language) AS dst", "weight"
-    )
-    members = with_group_size(label_propagation(edges, VOTING_ITERATIONS), "community", "size")
-    return members.where(F.col("size") >= MIN_THEME_WORDS).selectExpr(
-        "substring(node, instr(node, ' ') + 1) AS language",
-        "substring_index(node, ' ', 1) AS word",
-        "community AS theme",
-    )
+def _attraction(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How far each pair lies above chance, less what its two words attract in general."""
+    # The square root gives counts of any size the same spread (Anscombe, 1948).
+    deviations = 2 * (np.sqrt(observed + 3 / 8) - np.sqrt(expected + 3 / 8))
+    excess = deviations.clip(*DEVIATION_RANGE) - DEVIATION_RANGE[0]
+    totals = excess.sum(axis=1)
+    return excess - np.outer(totals, totals) / max(totals.sum(), 1)
 
 
-def themes_by_search(tweets: DataFrame, words_shown: int) -> DataFrame:
-    """Each search's themes, largest first, with the words that search uses most and its posts' sentiment.
+def _factors(observed: np.ndarray, most: int) -> list[np.ndarray]:
+    """Each word's part in each factor that beats those of random counts (Horn, 1965), strongest first."""
+    totals = observed.sum(axis=1)
+    expected = np.outer(totals, totals) / totals.sum()
+    by_chance = np.triu(np.random.default_rng(0).poisson(expected), 1)
+    noise = np.linalg.eigvalsh(_attraction(by_chance + by_chance.T, expected))[-1]
+    values, vectors = np.linalg.eigh(_attraction(observed, expected))
+    strong = np.flatnonzero(values > NOISE_MARGIN * max(noise, 1))[-most:]
+    loadings = rotated = vectors[:, strong] * np.sqrt(values[strong])
+    # Varimax turns the factors until few words carry each.
+    for _ in range(ROTATION_STEPS if len(strong) > 1 else 0):
+        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
+        rotated = loadings @ left @ right
+    return sorted((factor * np.sign(np.sum(factor**3)) for factor in rotated.T), key=np.linalg.norm, reverse=True)
 
-    Associations are learned from all searches together, which lets small searches profit from large ones.
-    A post counts for every theme whose words it uses.
-    """
-    columns = ["search_query", "language", "tweet_id", "sentiment", "words"]
-    documents = materialize(with_content_words(tweets).select(*columns))
-    uses = skew_join(documents.withColumn("word", F.explode("words")), word_themes(documents), ["language", "word"])
-    theme = ["search_query", "language", "theme"]
-    word_use = uses.groupBy(*theme, "word").agg(F.count_distinct("tweet_id").alias("posts"))
-    top_words = (
-        top_per_group(word_use, theme, [F.desc("posts"), "word"], words_shown)
-        .groupBy(*theme)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
-    )
-    return (
-        uses.groupBy(*theme)
-        .agg(*post_counts())
-        .join(top_words, theme)
-        .select(
-            "search_query",
-            "language",
-            F.substring_index("theme", " ", 1).alias("theme"),
-            "words",
-            "posts",
-            "positive_posts",
-            "negative_posts",
-            net_sentiment().alias("net_sentiment"),
+
+def theme_words(pairs: DataFrame, most: int, words_per_theme: int) -> DataFrame:
+    """Per search and language, up to ``most`` numbered themes with their ``words``, the most typical first."""
+
+    def factorise(group: pd.DataFrame) -> pd.DataFrame:
+        ends, vocabulary = pd.factorize(pd.concat([group.word, group.other]), sort=True)
+        observed = np.zeros((len(vocabulary), len(vocabulary)))
+        np.add.at(observed, tuple(ends.reshape(2, -1)), group.pairings.to_numpy())
+        leading = (
+            [vocabulary[at] for at in np.argsort(-factor) if factor[at] > factor.max() / 3]
+            for factor in _factors(observed + observed.T, most)
         )
-    )
+        themes = [words[:words_per_theme] for words in leading if len(words) >= MIN_THEME_WORDS]
+        found = pd.DataFrame({"theme": range(1, len(themes) + 1), "words": pd.Series(themes, dtype=object)})
+        return found.assign(**group.iloc[0][_CORPUS])
+
+    schema = "search_query string, language string, theme int, words array<string>"
+    return spread_by(pairs, *_CORPUS).groupBy(*_CORPUS).applyInPandas(factorise, schema)
+
+
+def themes_by_search(tweets: DataFrame, most: int, words_per_theme: int) -> DataFrame:
+    """Each search's themes with their words, and the number and sentiment of the posts that use any of them.
+
+    Copies of a text count once while themes are learned, so that one viral post does not become a theme.
+    """
+    documents = materialize(with_content_words(tweets.select(*_CORPUS, "text").distinct()).drop("text"))
+    themes = materialize(theme_words(pair_counts(documents), most, words_per_theme))
+    members = broadcast_if_small(themes.select(*_CORPUS, "theme", F.explode("words").alias("word")))
+    uses = tweets.withColumn("word", F.explode(prose_words(F.col("text")))).join(members, [*_CORPUS, "word"])
+    opinions = uses.groupBy(*_CORPUS, "theme").agg(*post_counts()).withColumn("net_sentiment", net_sentiment())
+    return themes.join(opinions, [*_CORPUS, "theme"])

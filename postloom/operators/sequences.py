@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.operators.lineage import materialize
+from postloom.operators.partitions import task_count
 
 
 def consecutive_rows(
@@ -19,7 +20,7 @@ def consecutive_rows(
     """
     sequence = [*keys, *order]
     row = F.struct(*rows.columns)
-    slices = slices or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = slices or task_count(rows.sparkSession)
     ranged = rows.repartitionByRange(slices, *sequence).withColumn("_range", F.spark_partition_id())
     in_range = Window.partitionBy("_range").orderBy(*sequence)
     # Range bounds come from a sample, so both readers below must see one and the same cut.

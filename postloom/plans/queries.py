@@ -15,7 +15,7 @@ from postloom.plans.sweep import Sweep
 from postloom.plans.warehouse import load_star, open_warehouse, refresh_search, select_searches
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder
-from postloom.sources.inputs import read_star, read_table, read_verified, star_folder
+from postloom.sources.inputs import read_star, read_table, read_verified, star_folder, star_tables
 from postloom.sources.schemas import STAR
 from postloom.sources.searches import read_searches
 
@@ -137,17 +137,22 @@ def search_full_refresh(
     out_dir: str | None = None,
     source: str = dataset.SOURCE,
     search_query: str = "movie",
+    models: Models = None,
 ) -> DataFrame:
     """Replace one search's stored posts by a fresh extraction, and summarise every search afterwards.
 
-    An empty posts table is first filled from the data folder's warehouse.
+    If ``out_dir`` holds a loaded warehouse, its posts are refreshed in place and the fresh ones are labelled.
+    Otherwise the job works on a copy, without labels, of the data folder's posts.
     """
+    root = output_folder(spark, "refresh", out_dir)
     searches = [search for search in read_searches(spark, data_dir) if search.query == search_query]
     flat = dataset.flatten_searches(read_verified(spark, data_dir, "raw_dataset_rows"), searches)
-    warehouse = open_warehouse(spark, output_folder(spark, "refresh", out_dir), ["tweets"], labelled=False)
-    if warehouse.is_empty("tweets"):
+    in_place = "tweets" in star_tables(spark, root)
+    warehouse = open_warehouse(spark, root, ["tweets"], labelled=in_place)
+    if not in_place and warehouse.is_empty("tweets"):
         warehouse.insert("tweets", read_table(spark, data_dir, "wh_tweets"))
-    refresh_search(warehouse, source, search_query, dataset.posts(flat, source))
+    labeller = configured_labeller(spark, data_dir, models) if in_place else None
+    refresh_search(warehouse, source, search_query, dataset.posts(flat, source), labeller)
     return (
         warehouse.table("tweets")
         .groupBy("source", "search_query")

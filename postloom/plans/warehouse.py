@@ -27,7 +27,7 @@ TABLES = {
     name: TableSpec(name, schema, partition_by=SEARCH_PARTITION if name == "tweets" else (), folder=star_folder(name))
     for name, schema in STAR.items()
 }
-UNLABELLED_POSTS = replace(TABLES["tweets"], schema=TYPED_POST)
+UNLABELLED_POSTS = replace(TABLES["tweets"], schema=TYPED_POST, folder="unlabelled_tweets")
 QUARANTINE = TableSpec("quarantine", record(fields("table_name record"), reasons=ArrayType(STRING)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, StructType
 
 from postloom.operators.actions import observe
+from postloom.sources.folders import own_staging
 from postloom.sources.schemas import STRING, record
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -42,7 +43,7 @@ class CheckedStore:
         """Store the rows; return the numbers ``accepted`` and ``rejected``, and any further aggregates."""
         counts = {ACCEPTED: F.count_if(passed()), REJECTED: F.count_if(~passed())}
         observed, observation = observe(self._routed(checked), **counts, **metrics)
-        observed.write.partitionBy("outcome").mode("append").parquet(self.path)
+        observed.write.options(**own_staging()).partitionBy("outcome").mode("append").parquet(self.path)
         return observation.get
 
     def stream_writer(self, checked: DataFrame) -> DataStreamWriter:

@@ -4,6 +4,7 @@ import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from postloom.functions.names import quoted
 from postloom.operators.actions import concurrently, observe
 from postloom.operators.joins import without_rows
-from postloom.sources.folders import Folder
+from postloom.sources.folders import Folder, own_staging
 from postloom.sources.schemas import require_schema
 
 
@@ -52,6 +53,9 @@ class Database:
         self.specs = {spec.name: spec for spec in specs}
         folder = Folder(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION :path", {"path": folder.uri})
+        registered = Folder(spark, spark.catalog.getDatabase(self.name).locationUri).uri
+        if unquote(registered) != unquote(folder.uri):
+            raise ValueError(f"Database {self.name} already exists in {registered}, not in {folder.uri}")
         for spec in self.specs.values():
             self._create_table(spec)
 
@@ -112,15 +116,23 @@ class Database:
         """The rows that the table does not hold yet, judged by the columns that ``rows`` has."""
         return rows if self.is_empty(name) else without_rows(rows, self.around(name, rows))
 
-    def _in_stored_order(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def _write(self, verb: str, spec: TableSpec, rows: DataFrame, partition: Mapping[str, str]) -> None:
         require_schema(rows, spec.schema)
         values = [name for name in spec.schema.names if name not in spec.partition_by]
-        return rows.select(*values, *spec.partition_by).sortWithinPartitions(*spec.partition_by, *spec.order_by)
+        ordered = rows.select(*values, *spec.partition_by).sortWithinPartitions(*spec.partition_by, *spec.order_by)
+        options = ", ".join(f"'{option}' = '{value}'" for option, value in own_staging().items())
+        fixed = ", ".join(f"{quoted(column)} = :{column}" for column in partition)
+        self.spark.sql(
+            f"""INSERT {verb} {self._identifier(spec.name)} WITH ({options}) {fixed and f"PARTITION ({fixed})"}
+                SELECT * FROM {{rows}}""",
+            {column: value or None for column, value in partition.items()},
+            rows=ordered.drop(*partition),
+        )
 
     def insert(self, name: str, rows: DataFrame) -> int:
         """Append the declared columns of ``rows``, matched by name, as key-ordered files; return the count."""
         observed, observation = observe(rows)
-        self._in_stored_order(self.specs[name], observed).write.insertInto(self._identifier(name))
+        self._write("INTO", self.specs[name], observed, partition={})
         return observation.get["rows"]
 
     def absorb(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -132,9 +144,4 @@ class Database:
         spec = self.specs[name]
         if set(partition) != set(spec.partition_by):
             raise ValueError(f"Name one partition of {name} by {', '.join(spec.partition_by)}")
-        clause = ", ".join(f"{quoted(column)} = :{column}" for column in partition)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self._identifier(name)} PARTITION ({clause}) SELECT * FROM {{rows}}",
-            {column: value or None for column, value in partition.items()},
-            rows=self._in_stored_order(spec, rows).drop(*partition),
-        )
+        self._write("OVERWRITE", spec, rows, partition)

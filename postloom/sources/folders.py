@@ -1,5 +1,6 @@
 """Folders on the storage that the whole cluster shares, through Hadoop's file system interface."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -63,6 +64,15 @@ class Folder:
             stream.close()
 
 
+def own_staging() -> dict[str, str]:
+    """Write options that give an append a staging folder of its own.
+
+    All appends to a folder normally stage their files in the same place, so the next one to commit would
+    also publish whatever the finished tasks of a killed job left there.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 @cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="postloom-")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from postloom.operators.actions import observe
 from postloom.operators.bounded import local_frame
 from postloom.operators.ranking import greatest_per_key
-from postloom.sources.folders import Folder
+from postloom.sources.folders import Folder, own_staging
 
 _MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"v\d{8}")
@@ -46,7 +46,7 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, version: str, metrics: Mapping[str, Column]) -> dict[str, Any]:
         observed, observation = observe(rows, **metrics)
-        writer = observed.select(*self.schema.names).write.format(self.format).options(**self.options)
+        writer = observed.select(*self.schema.names).write.format(self.format).options(**self.options, **own_staging())
         writer.partitionBy(*self.partition_by).mode("append").save(f"{self.path}/{version}")
         return observation.get
 

@@ -118,11 +118,27 @@ def test_full_refresh_empties_one_search_and_touches_no_other(spark, tmp_path):
     for _ in range(2):
         result = queries.search_full_refresh(spark, data_dir, out_dir=f"{tmp_path}/out")
         assert rows(result.select("source", "records")) == [("twitter", 2)]
-        files.append({path: os.stat(path).st_mtime_ns for path in tmp_path.glob("out/wh_tweets.parquet/*/*/*.parquet")})
+        files.append({path: os.stat(path).st_mtime_ns for path in tmp_path.glob("out/unlabelled_tweets/*/*/*.parquet")})
     assert files[0] and files[0] == files[1]
     assert rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("reasons")) == [(["bad_language"],)]
 
 
+def test_full_refresh_of_a_loaded_warehouse_labels_the_fresh_posts(spark, tmp_path):
+    searches = [{"collection_name": "raw_movie", "search_query": "movie"}]
+    first, second = (
+        write_tables(
+            tmp_path / text,
+            raw_dataset_rows=[export_row(1, "raw_movie", text, text=text)],
+            search_configs=searches,
+            label_lexicon=LEXICON,
+        )
+        for text in ("good", "bad")
+    )
+    queries.dataset_to_warehouse(spark, first, out_dir=first)
+    queries.search_full_refresh(spark, second, out_dir=first)
+    assert rows(read_table(spark, first, "wh_tweets").select("tweet_id", "sentiment")) == [("bad", "negative")]
+
+
 @pytest.mark.parametrize(
     ("job", "settled"), [(queries.users_upsert, "stored"), (queries.post_counts_upsert, "unchanged")]
 )

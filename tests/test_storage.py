@@ -37,6 +37,13 @@ def test_rows_are_inserted_by_name_and_stored_in_key_order(spark, tmp_path):
         database.insert("items", offered.withColumn("value", F.lit("many")))
 
 
+def test_a_database_name_cannot_be_reused_for_another_place(spark, tmp_path):
+    Database(spark, f"{tmp_path}/one 100%", name="taken")
+    Database(spark, f"file://{tmp_path}/one 100%/", name="taken")
+    with pytest.raises(ValueError, match="already exists"):
+        Database(spark, f"{tmp_path}/two", name="taken")
+
+
 def test_a_failed_replacement_leaves_the_old_version_current(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), record(id=LONG))
     assert not table.exists() and table.read().isEmpty()
@@ -75,3 +82,18 @@ def test_scans_read_only_the_nested_fields_and_rows_that_are_needed(spark, odd_d
     users = executed_plan(queries.dataset_latest_users(session, odd_dir))
     assert "In(collection_name" in users and "text:string" not in users
     assert "GreaterThanOrEqual(created_at" in executed_plan(filtered_dashboard(session, odd_dir))
+
+
+def test_files_left_by_a_killed_writer_never_enter_a_table(spark, tmp_path):
+    one_row = spark.createDataFrame([("k", "p", 1)], SCHEMA)
+    database = Database(spark, str(tmp_path), [TableSpec("items", SCHEMA)])
+    snapshots = SnapshotTable(spark, f"{tmp_path}/versions", SCHEMA)
+    for _ in range(2):
+        database.insert("items", one_row)
+        snapshots.append(one_row)
+        assert database.table("items").count() == snapshots.read().count()
+        for folder in ("items", "versions/v00000001"):
+            finished_task = tmp_path / folder / "_temporary/0/task_1_0001_m_000000"
+            finished_task.mkdir(parents=True)
+            pq.write_table(one_row.toArrow(), finished_task / "part-left-behind.parquet")
+    assert database.table("items").count() == 2
