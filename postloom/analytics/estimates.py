@@ -10,24 +10,34 @@ from postloom.functions.times import week_start
 from postloom.operators.bounded import local_frame
 from postloom.sources.schemas import STRING, record
 
-# 2**14 registers or samples give a standard error of about 0.8%.
+# 2**14 registers or samples give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
-RANK_ACCURACY = 10_000
-# Counters per frequent-items sketch. An estimate is then off by less than 0.04% of all rows.
+# Samples per level of a quantile sketch. A rank is then off by about 0.07% of the rows.
+QUANTILE_SAMPLES = 4096
+# Counters per frequent-items sketch. A count is then off by less than 0.04% of all rows.
 TRACKED_ITEMS = 10_000
-MERGE_GROUPS = 64
+MERGE_GROUPS = 256
 
 
-def _author() -> Column:
-    """Sketches ignore empty strings, so they are fed a hash of the id."""
-    return F.xxhash64("user_id")
+def _sketched(rows: DataFrame, keys: Sequence[str], build: Column, merge: Column) -> DataFrame:
+    """Per key: the ``sketch`` that ``build`` makes of the column ``value``, and the ``records`` that went into it.
+
+    Every input task makes a sketch per key. They are merged in two steps, so that no task has to take them all.
+    """
+    groups = rows.groupBy(*keys, F.spark_partition_id() % MERGE_GROUPS)
+    partial = groups.agg(build.alias("sketch"), F.count("value").alias("records"))
+    return partial.groupBy(*keys).agg(merge.alias("sketch"), F.sum("records").alias("records"))
+
+
+def _authors(tweets: DataFrame) -> DataFrame:
+    """Sketches ignore empty strings, so the ``value`` they are fed is a hash of the author's id."""
+    return tweets.withColumn("value", F.xxhash64("user_id"))
 
 
 def daily_audiences(tweets: DataFrame) -> DataFrame:
-    """Per search and day: the ``records``, and a HyperLogLog ``sketch`` of the authors."""
-    return tweets.groupBy("search_query", F.col("created_at").cast("date").alias("day")).agg(
-        F.count("*").alias("records"), F.hll_sketch_agg(_author(), SKETCH_BITS).alias("sketch")
-    )
+    """Per search and day: a HyperLogLog ``sketch`` of the authors, and the ``records``."""
+    dated = _authors(tweets).withColumn("day", F.col("created_at").cast("date"))
+    return _sketched(dated, ["search_query", "day"], F.hll_sketch_agg("value", SKETCH_BITS), F.hll_union_agg("sketch"))
 
 
 def audience_by_period(daily: DataFrame) -> DataFrame:
@@ -43,14 +53,12 @@ def audience_by_period(daily: DataFrame) -> DataFrame:
 def audience_overlap(tweets: DataFrame) -> DataFrame:
     """For every two searches, the authors they share and the authors of either.
 
-    The report has a row for each pair of searches, but what is paired is one sketch per search.
+    The report has a row for each pair of searches, but what is numbered and paired is one sketch per search.
     """
-    sketches = (
-        tweets.groupBy("search_query")
-        .agg(F.theta_sketch_agg(_author(), SKETCH_BITS).alias("sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("search_query")))
-    )
-    later = sketches.select("search_query", "sketch", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
+    build, merge = F.theta_sketch_agg("value", SKETCH_BITS), F.theta_union_agg("sketch", SKETCH_BITS)
+    number = F.row_number().over(Window.orderBy("search_query")).alias("number")
+    sketches = _sketched(_authors(tweets), ["search_query"], build, merge).select("search_query", "sketch", number)
+    later = sketches.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
     both = sketches.toDF("query_a", "a", "number").join(later.toDF("query_b", "b", "number"), "number")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
@@ -59,31 +67,31 @@ def audience_overlap(tweets: DataFrame) -> DataFrame:
 
 def like_quantiles(tweets: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per search and sentiment, a like count that occurs at about each percentile."""
-    quantiles = F.percentile_approx("like_count", [percent / 100 for percent in percents], RANK_ACCURACY)
-    groups = tweets.groupBy("search_query", "sentiment").agg(
-        F.count("*").alias("records"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("quantiles")
+    groups = _sketched(
+        tweets.withColumn("value", F.col("like_count").cast("long")),
+        ["search_query", "sentiment"],
+        build=F.kll_sketch_agg_bigint("value", QUANTILE_SAMPLES),
+        merge=F.kll_merge_agg_bigint("sketch", QUANTILE_SAMPLES),
     )
-    listed = groups.select("*", F.explode("quantiles").alias("percent", "like_count"))
-    return listed.select("search_query", "sentiment", "percent", "records", "like_count")
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    listed = groups.select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), quantiles)))
+    return listed.selectExpr("search_query", "sentiment", "key AS percent", "records", "int(value) AS like_count")
 
 
 def heavy_tags(hashtags: DataFrame, min_share: float) -> DataFrame:
-    """Every tag with at least ``min_share`` of all uses, and possibly some that fall short by up to a fifth.
-
-    The tasks' sketches are merged in two steps, so that no single task has to take them all.
-    """
+    """Every tag with at least ``min_share`` of all uses, and possibly some that fall short by up to a fifth."""
     cut_off = 0.9 * min_share
     tracked = max(TRACKED_ITEMS, math.ceil(50 / min_share))
     # Spark cannot merge zero sketches, so one null tag, which counts for nothing, guarantees a sketch.
-    placeholder = local_frame(hashtags.sparkSession, record(tag=STRING), [(None,)])
+    placeholder = local_frame(hashtags.sparkSession, record(value=STRING), [(None,)])
+    merged = _sketched(
+        placeholder.union(hashtags.where("tag <> ''").select("tag")),
+        keys=[],
+        build=F.expr(f"approx_top_k_accumulate(value, {tracked})"),
+        merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+    )
     return (
-        hashtags.where("tag <> ''")
-        .select("tag")
-        .union(placeholder)
-        .groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(F.expr(f"approx_top_k_accumulate(tag, {tracked}) AS sketch"), F.count("tag").alias("records"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(records) AS total")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut_off)}))", "total")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut_off)}))", "records")
         .toDF("tag", "estimated_records", "total_records")
         .where(F.isnotnull("tag") & (F.col("estimated_records") >= cut_off * F.col("total_records")))
     )

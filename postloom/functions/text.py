@@ -1,4 +1,4 @@
-"""Words and phrases of a text."""
+"""The words of a text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,23 +7,19 @@ from pyspark.sql import functions as F
 _FALSE_ASCII = ("\u0130", "\u212a")
 
 
-def words(text: Column, digits: bool = False) -> Column:
-    """The runs of ASCII letters, and optionally digits, lower-cased and in order."""
+def lower_for_matching(text: Column) -> Column:
+    """The text in lower case, with every code point in its place and no ASCII letter that was not there."""
     for letter in _FALSE_ASCII:
         text = F.replace(text, F.lit(letter), F.lit(" "))
-    return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+" if digits else "[a-z]+"), 0)
+    return F.lower(text)
+
+
+def words(text: Column, digits: bool = False) -> Column:
+    """The runs of ASCII letters, and optionally digits, lower-cased and in order."""
+    return F.regexp_extract_all(lower_for_matching(text), F.lit("[a-z0-9]+" if digits else "[a-z]+"), 0)
 
 
 def prose_words(text: Column, min_length: int = 3) -> Column:
     """The lower-cased words of any script with at least ``min_length`` letters, outside links and handles."""
     pattern = rf"https?://\S+|@\w+|([\p{{L}}\p{{M}}]{{{min_length},}})"
     return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1), "")
-
-
-def phrases(tokens: Column, length: int) -> Column:
-    """Every run of ``length`` consecutive tokens, joined by single spaces."""
-    count = F.greatest(F.size(tokens) - (length - 1), F.lit(0))
-    return F.transform(
-        F.slice(tokens, 1, count),
-        lambda first, at: F.concat_ws(" ", first, *(tokens[at + step] for step in range(1, length))),
-    )

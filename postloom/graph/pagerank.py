@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import skew_join, union_all
 from postloom.operators.lineage import iterate, materialize, materialize_measured
-from postloom.sources.schemas import fields, record
+from postloom.sources.schemas import LONG, fields, record
 
-# Real nodes get a prefix, so that no id can be mistaken for the pool.
-_POOL = ""
-_PREFIX = "@"
+_POOL = -1
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -33,19 +31,24 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
-    """``src`` passes a ``share`` of its score to ``dst``, which is part of ``lump``, plus a fixed ``teleport``."""
+    """The lump ``src`` passes a ``share`` of its score, plus a fixed ``teleport``, to the node ``dst`` in ``lump``.
+
+    Every node outside the pool is a lump of its own. Lumps are numbered, which keeps the loop's rows small.
+    """
     ends = edges.selectExpr("stack(2, src, double(weight), dst, 0D) AS (node, sent)")
-    nodes, counted = materialize_measured(ends.groupBy("node").agg(F.sum("sent").alias("sent")))
+    lump = F.when(F.col("sent") > 0, F.monotonically_increasing_id()).otherwise(_POOL)
+    totals = ends.groupBy("node").agg(F.sum("sent").alias("sent"))
+    nodes, counted = materialize_measured(totals.withColumn("lump", lump))
     even_share = 1 / max(counted["rows"], 1)
 
-    lump = F.when(F.col("sent") > 0, F.concat(F.lit(_PREFIX), "node")).otherwise(_POOL)
-    targets = nodes.select("node", lump).toDF("dst", "lump")
-    shared_out = skew_join(edges, nodes.toDF("src", "sent"), ["src"]).select(
-        F.concat(F.lit(_PREFIX), "src").alias("src"), "dst", (F.col("weight") / F.col("sent")).alias("share")
+    targets = nodes.selectExpr("node AS dst", "lump")
+    shared_out = skew_join(edges.withColumnRenamed("src", "node"), nodes, ["node"]).selectExpr(
+        "lump AS src", "dst", "weight / sent AS share"
     )
     from_pool = targets.withColumns(
         {"src": F.lit(_POOL), "share": F.lit(even_share), "teleport": F.lit((1 - damping) * even_share)}
     )
     # The pool's edges also carry the teleport, so it needs a score even when no node belongs to it.
-    keep_pool = local_frame(edges.sparkSession, record(fields("src lump")), [(_POOL, _POOL)])
-    return materialize(union_all([skew_join(shared_out, targets, ["dst"]), from_pool, keep_pool]).fillna(0.0))
+    keep_pool = local_frame(edges.sparkSession, record(fields("src lump", LONG)), [(_POOL, _POOL)])
+    flows = union_all([skew_join(shared_out, targets, ["dst"]), from_pool, keep_pool])
+    return materialize(flows.fillna(0.0, ["share", "teleport"]))

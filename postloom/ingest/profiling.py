@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.names import quoted
-from postloom.functions.text import phrases, words
+from postloom.functions.text import words
 from postloom.operators.ranking import top_per_group
 from postloom.sources.schemas import PAYLOAD
 
@@ -38,15 +38,16 @@ def field_profile(raw_rows: DataFrame) -> DataFrame:
 
 def popular_terms(posts: DataFrame, longest: int, limit: int) -> DataFrame:
     """For each phrase length up to ``longest``, the terms that the most authors use."""
-    tokens = F.col("tokens")
-    by_length = F.array(*(F.array_distinct(phrases(tokens, length)) for length in range(1, longest + 1)))
+    following = [f"get(tokens, at + {step})" for step in range(longest)]
+    phrases = ", ".join(f"{size}, concat_ws(' ', {', '.join(following[:size])})" for size in range(1, longest + 1))
     uses = (
         posts.select("tweet_id", "user_id", "text")
         .dropna()
         .distinct()
         .withColumn("tokens", words(F.col("text"), digits=True))
-        .select("tweet_id", "user_id", F.posexplode(by_length).alias("at", "terms"))
-        .select("tweet_id", "user_id", (F.col("at") + 1).alias("words"), F.explode("terms").alias("term"))
+        .select("*", F.posexplode_outer("tokens").alias("at", "token"))
+        .selectExpr("*", f"stack({longest}, {phrases}) AS (words, term)")
+        .where("at + words <= size(tokens)")
     )
     reach = uses.groupBy("words", "term").agg(
         F.count_distinct("user_id").alias("authors"), F.count_distinct("tweet_id").alias("posts")

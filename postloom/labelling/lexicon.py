@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.sentiment import NEGATIVE, NEUTRAL, POSITIVE
-from postloom.functions.text import words
+from postloom.functions.text import lower_for_matching, words
 from postloom.labelling.labeller import Scorer, TextBatch
 from postloom.operators.bounded import broadcast_if_small, collect_bounded
 from postloom.operators.ranking import least_per_key
@@ -93,9 +93,15 @@ def locate_entities(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return (
         posts.select("tweet_id", F.posexplode(stretches).alias("part", "stretch"))
         .withColumn("offset", F.zeroifnull(F.sum(F.length("stretch")).over(earlier)).cast("int"))
-        .withColumn("pieces", F.split("stretch", "[^A-Za-z]"))
-        .select("*", F.posexplode_outer("pieces").alias("at", "surface"))
-        .join(broadcast_if_small(strongest), F.lower("surface") == F.col("token"))
-        .withColumn("end_pos", F.expr("offset + length(array_join(slice(pieces, 1, at + 1), ' '))"))
-        .selectExpr("tweet_id", "end_pos - length(surface) AS start_pos", "end_pos", "surface", "entity")
+        .withColumn("pieces", F.split(lower_for_matching(F.col("stretch")), "[^a-z]"))
+        .select("*", F.posexplode_outer("pieces").alias("at", "token"))
+        .join(broadcast_if_small(strongest), "token")
+        .withColumn("start", F.expr("length(array_join(slice(pieces, 1, at + 1), ' ')) - length(token)"))
+        .selectExpr(
+            "tweet_id",
+            "offset + start AS start_pos",
+            "offset + start + length(token) AS end_pos",
+            "substring(stretch, start + 1, length(token)) AS surface",
+            "entity",
+        )
     )

@@ -1,5 +1,5 @@
 """The loads and live counts as Structured Streaming jobs.
 
-Posts land days late and copies turn up at any distance, so no job drops rows behind a watermark. Each keeps
+Posts land days late and copies turn up at any distance, so by default no job uses a watermark. Each keeps
 its checkpoints and tables in one folder and resumes from there.
 """

@@ -113,8 +113,8 @@ class AggregateTable:
         return self._table.storage.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however much later its copies come.
+def first_arrivals(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
+    """The first row of each key. A key is remembered for good, or for an interval such as ``"30 days"``.
 
     On a stream, ``dropDuplicates`` has no step before its shuffle, so every copy of a hot key would go to
     one task. Copies that sit in the same Arrow batch are therefore dropped where they are read.
@@ -126,4 +126,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
             yield batch.take(firsts["_at_min"].to_numpy())
 
-    return stream.mapInArrow(without_near_copies, stream.schema).dropDuplicates(list(keys))
+    thinned = stream.mapInArrow(without_near_copies, stream.schema)
+    if forget_after is None:
+        return thinned.dropDuplicates(list(keys))
+    # The watermark follows the time of arrival, so it expires keys but never finds a row too late.
+    stamped = thinned.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", forget_after)
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("_arrived")

@@ -82,16 +82,20 @@ class CurrentProfiles(StreamJob):
 
 
 class UniquePosts(StreamJob):
-    """Rows of the export into a table that gets each post once per collection."""
+    """Rows of the export into a table that gets each post once per collection.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``forget_after`` bounds the state, at the price of passing on a copy that comes later than that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, forget_after: str | None = None):
         super().__init__(spark, path)
+        self.forget_after = forget_after
         schema = record(fields("collection_name tweet_id raw_id user_id text"), like_count=INT)
         self.posts = AppendTable(spark, f"{path}/posts", schema)
 
     def writers(self, raw_rows: DataFrame) -> dict[str, DataStreamWriter]:
         posts = dataset.flatten(raw_rows).where("tweet_id IS NOT NULL").select(*self.posts.schema.names)
-        return {"posts": self.posts.writer(first_arrivals(posts, ["collection_name", "tweet_id"]))}
+        return {"posts": self.posts.writer(first_arrivals(posts, ["collection_name", "tweet_id"], self.forget_after))}
 
     def read(self) -> DataFrame:
         return self.posts.read()

@@ -7,27 +7,37 @@ from pyspark.sql.types import DateType
 
 from postloom.cleaning import dataset
 from postloom.functions.sentiment import dominant_label
-from postloom.functions.times import day_and_hour, hour_start, parse_time, seconds_between
+from postloom.functions.times import day_and_hour, hour_number, hour_start, parse_time, seconds_between
 from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.joins import without_rows
 from postloom.sources.schemas import LANDED_AT, LONG, STRING, TIME, fields, record
 from postloom.sources.snapshots import SnapshotTable, UpsertTable
 from postloom.streaming.job import AggregateTable, AppendTable, StreamJob, first_arrivals
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
 class LabelWindows(StreamJob):
-    """Records per search and sentiment. State holds one count per hour; days are summed from their hours."""
+    """Records per search and sentiment. State holds one count per hour; days are summed from their hours.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``close_after``, hours that far behind the newest post leave the state and take no more rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, close_after: str | None = None):
         super().__init__(spark, path)
+        self.close_after = close_after
         keys = record({"hour": TIME}, fields("search_query sentiment"))
         self.hourly = AggregateTable(spark, f"{path}/hourly", keys, record(records=LONG))
 
     def writers(self, tweets: DataFrame) -> dict[str, DataStreamWriter]:
-        groups = tweets.groupBy(hour_start(F.col("created_at")).alias("hour"), "search_query", "sentiment")
-        return {"hourly": self.hourly.writer(groups.agg(F.count("*").alias("records")))}
+        keys = [hour_start(F.col("created_at")).alias("hour"), "search_query", "sentiment"]
+        if self.close_after:
+            # A watermark needs a time with a zone.
+            instant = F.timestamp_seconds(hour_number(F.col("created_at")).cast("long") * SECONDS_PER_HOUR)
+            tweets = tweets.withColumn("instant", instant).withWatermark("instant", self.close_after)
+            keys.append(F.window("instant", "1 hour"))
+        return {"hourly": self.hourly.writer(tweets.groupBy(*keys).agg(F.count("*").alias("records")))}
 
     def read(self) -> DataFrame:
         windows = self.hourly.read().select("*", day_and_hour(F.col("hour"), "window_start"))

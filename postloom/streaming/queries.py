@@ -42,15 +42,19 @@ def stream_user_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     return job.catch_up(stream_table(spark, data_dir, "raw_api_pages")).read()
 
 
-def stream_dedupe_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_dedupe_posts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, forget_after: str | None = None
+) -> DataFrame:
     """Pass on each post of the export once per collection, dropping copies that come at any later time."""
-    job = UniquePosts(spark, output_folder(spark, "unique_posts", out_dir))
+    job = UniquePosts(spark, output_folder(spark, "unique_posts", out_dir), forget_after)
     return job.catch_up(stream_table(spark, data_dir, "raw_dataset_rows")).read()
 
 
-def stream_label_windows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def stream_label_windows(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, close_after: str | None = None
+) -> DataFrame:
     """Live counts of records per search and sentiment, in hourly and daily windows of posting time."""
-    job = LabelWindows(spark, output_folder(spark, "label_windows", out_dir))
+    job = LabelWindows(spark, output_folder(spark, "label_windows", out_dir), close_after)
     return job.catch_up(stream_table(spark, data_dir, "wh_tweets")).read()
 
 

@@ -1,4 +1,6 @@
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -19,3 +21,8 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit):
         cli.main([name, "--help"])
     assert inspect.getdoc(all_jobs()[name]).split()[0] in capsys.readouterr().out
+
+
+def test_the_job_list_names_every_job():
+    listing = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_jobs())

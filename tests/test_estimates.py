@@ -67,6 +67,12 @@ def test_like_quantiles(spark, data_dir):
         assert sum(each <= value for each in likes) >= (percent / 100 - 0.005) * records
 
 
+def test_like_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    tweets = spark.range(1_000_000).selectExpr("'' AS search_query", "'' AS sentiment", "int(id) AS like_count")
+    result = rows(estimates.like_quantiles(tweets, [50, 90, 99]).select("like_count"))
+    assert sorted(value for (value,) in result) == pytest.approx([500_000, 900_000, 990_000], abs=2_500)
+
+
 def assert_heavy(result, counts):
     total, reported = counts.total(), {tag: found for tag, *found in rows(result)}
     assert {tag for tag, count in counts.items() if count >= 0.005 * total} <= set(reported)

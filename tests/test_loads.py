@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from postloom.catalog import all_jobs
 from postloom.cleaning import queries as cleaning
 from postloom.labelling.labeller import Labeller
 from postloom.plans import duckdb_sql, loads, queries
@@ -107,6 +108,12 @@ def test_cleaning_fails_before_writing_without_the_declared_schema(spark, odd_di
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("name", ["dataset_clean_star", "keyword_subsets", "sweep_restart_report"])
+def test_jobs_by_search_give_nothing_without_searches(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, raw_dataset_rows=[export_row(1, "a", "1")], search_configs=[])
+    assert all_jobs()[name](spark, data_dir).isEmpty()
+
+
 def test_full_refresh_empties_one_search_and_touches_no_other(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

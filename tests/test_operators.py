@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from postloom.functions.text import words
+from postloom.functions.text import lower_for_matching, words
 from postloom.operators.actions import concurrently
 from postloom.operators.bounded import broadcast_if_small, collect_bounded
 from postloom.operators.cooccurrence import repeated_pairs
@@ -85,3 +85,4 @@ def test_only_ascii_letters_make_words(spark):
     others = "".join(chr(point) for point in range(128, 0x20000) if not 0xD800 <= point <= 0xDFFF)
     texts = spark.createDataFrame([(f"It's{others}A1",)], ["text"])
     assert rows(texts.select(words(F.col("text")))) == [(["it", "s", "a"],)]
+    assert texts.where(F.length(lower_for_matching(F.col("text"))) == F.length("text")).count() == 1

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import datetime
 
 import pytest
 
@@ -92,6 +93,22 @@ def test_streams_quarantine_what_they_cannot_read(spark, tmp_path):
     assert rows(times.select("created_at", "reason")) == [("soon", "bad_posting_time")]
 
 
+def test_closed_hours_take_no_more_rows(spark, tmp_path):
+    for days in ([1, 9], [1, 9]):
+        data_dir = write_tables(tmp_path, wh_tweets=[tweet("1", created_at=datetime(2023, 4, day)) for day in days])
+        windows = queries.stream_label_windows(spark, data_dir, out_dir=f"{tmp_path}/out", close_after="2 days")
+    daily = windows.where("grain = 'day'").select("window_start", "records")
+    assert rows(daily) == [(datetime(2023, 4, 1), 1), (datetime(2023, 4, 9), 2)]
+
+
+@pytest.mark.parametrize(("forget_after", "passed_on"), [("1 day", "12"), ("1 millisecond", "112")])
+def test_a_forgotten_post_is_passed_on_again(spark, tmp_path, forget_after, passed_on):
+    for number, post in enumerate("121"):
+        data_dir = write_tables(tmp_path, raw_dataset_rows=[export_row(number, "a", post)])
+        result = queries.stream_dedupe_posts(spark, data_dir, out_dir=f"{tmp_path}/out", forget_after=forget_after)
+    assert rows(result.select("tweet_id")) == [(post,) for post in passed_on]
+
+
 def test_an_author_is_published_only_on_change(spark, tmp_path):
     job = AuthorSentiment(spark, f"{tmp_path}/out")
     for delivery in ([tweet("1", "same"), tweet("2", "moved")], [tweet("1", "same"), tweet("3", "moved")]):
