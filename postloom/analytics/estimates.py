@@ -7,8 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.times import week_start
-from postloom.operators.bounded import local_frame
-from postloom.sources.schemas import STRING, record
 
 # 2**14 registers or samples give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -82,16 +80,15 @@ def heavy_tags(hashtags: DataFrame, min_share: float) -> DataFrame:
     """Every tag with at least ``min_share`` of all uses, and possibly some that fall short by up to a fifth."""
     cut_off = 0.9 * min_share
     tracked = max(TRACKED_ITEMS, math.ceil(50 / min_share))
-    # Spark cannot merge zero sketches, so one null tag, which counts for nothing, guarantees a sketch.
-    placeholder = local_frame(hashtags.sparkSession, record(value=STRING), [(None,)])
+    # Without a key, Spark would also merge where there is no sketch at all, which this kind does not allow.
     merged = _sketched(
-        placeholder.union(hashtags.where("tag <> ''").select("tag")),
-        keys=[],
+        hashtags.where("tag <> ''").selectExpr("tag AS value", "'all' AS scope"),
+        keys=["scope"],
         build=F.expr(f"approx_top_k_accumulate(value, {tracked})"),
         merge=F.expr(f"approx_top_k_combine(sketch, {tracked})"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / cut_off)}))", "records")
         .toDF("tag", "estimated_records", "total_records")
-        .where(F.isnotnull("tag") & (F.col("estimated_records") >= cut_off * F.col("total_records")))
+        .where(F.col("estimated_records") >= cut_off * F.col("total_records"))
     )

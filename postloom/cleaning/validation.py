@@ -19,7 +19,7 @@ CHECKED_POST = record(TYPED_POST, raw_created_at=STRING)
 
 def reasons(faults: Mapping[str, Column]) -> Column:
     """The names of the conditions that hold, in order."""
-    return F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
+    return F.array_remove(F.array(*(F.when(fault, name).otherwise("") for name, fault in faults.items())), "")
 
 
 def check_posts(posts: DataFrame) -> DataFrame:

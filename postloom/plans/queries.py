@@ -12,7 +12,7 @@ from postloom.labelling.registry import Models, configured_labeller
 from postloom.plans import loads, upkeep
 from postloom.plans.merges import CurrentCounts, CurrentUsers
 from postloom.plans.sweep import Sweep
-from postloom.plans.warehouse import load_star, open_warehouse, refresh_search, select_searches
+from postloom.plans.warehouse import flat_search, load_star, open_warehouse, refresh_search
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import read_star, read_table, read_verified, star_folder, star_tables
@@ -102,7 +102,7 @@ def search_star_load(
     root = output_folder(spark, "search_load", out_dir)
     star = dataset.clean_star(read_verified(spark, data_dir, "raw_dataset_rows"), read_searches(spark, data_dir))
     clean = loads.store_clean(star, f"{root}/clean_dataset", dataset.CLEAN_TABLES)
-    selected = select_searches(clean, source, [search_query], last_child_only=True)
+    selected = flat_search(clean, source, search_query)
     mart = open_warehouse(spark, f"{root}/search_mart", selected, labelled=False)
     load_star(mart, selected)
     return (

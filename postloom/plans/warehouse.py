@@ -82,21 +82,28 @@ def load_star(
     return inserted
 
 
-def select_searches(clean: Star, source: str, queries: Sequence[str], last_child_only: bool = False) -> Star:
-    """The part of the export's shared clean tables that belongs to some searches.
+def select_searches(clean: Star, source: str, queries: Sequence[str]) -> Star:
+    """What some searches put in the export's clean tables: posts, one profile per author, distinct children."""
+    own = {table: rows.where(F.col("search_query").isin(list(queries))) for table, rows in clean.items()}
+    return {
+        "tweets": own["tweets"].where(F.col("source") == source),
+        "users": latest_profiles(own["users"].drop("search_query")),
+        **{table: own[table].select(*STAR[table].names).distinct() for table in dataset.CHILD_TABLES},
+    }
 
-    That is their posts, one profile per author, and the posts' distinct mentions, hashtags and links. With
-    ``last_child_only`` a post keeps just the last one seen of each, for tools that cannot join one to many.
+
+def flat_search(clean: Star, source: str, query: str) -> Star:
+    """One search's posts with one row of everything else, for tools that cannot join one to many.
+
+    That is each author's latest profile and each post's last mention, hashtag and link, whichever search saw them.
     """
-    posts = clean["tweets"].where((F.col("source") == source) & F.col("search_query").isin(list(queries)))
+    posts = clean["tweets"].where((F.col("source") == source) & (F.col("search_query") == query))
     authors = having_key_in(clean["users"].drop("search_query"), posts, ["user_id"])
-    selected = {"tweets": posts, "users": latest_profiles(authors)}
-    for table in dataset.CHILD_TABLES:
-        children = having_key_in(clean[table], posts, ["tweet_id"])
-        if last_child_only:
-            children = greatest_per_key(children, ["tweet_id"], RAW_LOCATION.names)
-        selected[table] = children.select(*STAR[table].names).distinct()
-    return selected
+    last_children = {
+        table: greatest_per_key(having_key_in(clean[table], posts, ["tweet_id"]), ["tweet_id"], RAW_LOCATION.names)
+        for table in dataset.CHILD_TABLES
+    }
+    return {"tweets": posts, "users": latest_profiles(authors), **last_children}
 
 
 def refresh_search(

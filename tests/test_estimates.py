@@ -81,9 +81,12 @@ def assert_heavy(result, counts):
         assert total_records == total
 
 
-def test_heavy_hashtags(spark, data_dir):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_heavy_hashtags(spark, data_dir, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
     counts = Counter(each["tag"] for each in read_records(data_dir, "wh_hashtags") if each["tag"])
-    assert_heavy(queries.approx_heavy_hashtags(spark, data_dir), counts)
+    assert_heavy(queries.approx_heavy_hashtags(session, data_dir), counts)
 
 
 def test_heavy_hashtags_under_a_tail_far_longer_than_the_sketch(spark):

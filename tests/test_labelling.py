@@ -69,6 +69,12 @@ def test_reused_posts_reach_no_classifier(posts):
     assert counts == {"reused": 2, "classified": 0}
 
 
+def test_relabelling_changes_nothing_but_labels(spark, odd_dir, tmp_path):
+    queries.relabel_warehouse(spark, odd_dir, out_dir=str(tmp_path))
+    undone = spark.read.parquet(f"{tmp_path}/v*").drop(*TASKS).select("*", "previous.*").drop("previous")
+    assert rows(undone) == rows(run_sql(odd_dir, "FROM wh_tweets"))
+
+
 def test_a_sample_is_exact_in_size_even_and_independent_of_layout(spark):
     numbers = spark.range(30_010).withColumn("group", F.col("id") < 30_000)
     sample = rows(sample_per_group(numbers, "group", 2000))

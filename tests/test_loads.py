@@ -2,6 +2,8 @@
 
 import json
 import os
+from datetime import datetime
+from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +21,18 @@ from postloom.sources.schemas import PAYLOAD, USER, SchemaMismatch
 from postloom.sources.searches import Search, read_searches
 from tests.classifiers import BrokenClassifier
 from tests.odd_tables import LEXICON
-from tests.support import api_post, api_user, assert_same_rows, export_row, page, rows, run_sql, tweet, write_tables
+from tests.support import (
+    api_post,
+    api_user,
+    assert_same_rows,
+    export_row,
+    page,
+    read_records,
+    rows,
+    run_sql,
+    tweet,
+    write_tables,
+)
 
 
 def stored(spark, location):
@@ -108,6 +121,44 @@ def test_cleaning_fails_before_writing_without_the_declared_schema(spark, odd_di
     assert not (tmp_path / "out").exists()
 
 
+def test_a_single_search_load_takes_only_its_own_authors(spark, tmp_path):
+    landed = [
+        export_row(1, "wanted", "1", hashtags="a b"),
+        export_row(2, "other", "1", hashtags="c a", statuses_count=9),
+        export_row(3, "other", "2", hashtags="d", user_id="stranger"),
+    ]
+    searches = [{"collection_name": name, "search_query": name} for name in ("wanted", "other")]
+    data_dir = write_tables(tmp_path, raw_dataset_rows=landed, search_configs=searches)
+    queries.search_star_load(spark, data_dir, out_dir=data_dir, search_query="wanted")
+    mart = f"{data_dir}/search_mart"
+    assert [(user["user_id"], user["tweet_count"]) for user in read_records(mart, "wh_users")] == [("u1", 9)]
+    assert read_records(mart, "wh_hashtags") == [{"tweet_id": "1", "tag": "a"}]
+
+
+def test_validation_stores_typed_posts_and_raw_rejects_and_reports_reasons(spark, tmp_path, caplog):
+    pages = [page(1, [api_post("1"), api_post("2", created_at="soon", lang="und")])]
+    data_dir = write_tables(tmp_path, raw_api_pages=pages, raw_dataset_rows=[], search_configs=[])
+    with caplog.at_level("INFO", "postloom"):
+        cleaning.validate_and_quarantine(spark, data_dir, out_dir=f"{tmp_path}/out")
+    [good], [bad] = (pq.read_table(tmp_path / f"out/outcome={side}").to_pylist() for side in ("accepted", "rejected"))
+    assert good["created_at"] == datetime(2023, 5, 1, 10)
+    assert (bad["raw_created_at"], bad["language"], bad["reasons"]) == ("soon", "und", ["bad_time", "bad_language"])
+    assert "'missing_count': 0, 'bad_time': 1" in caplog.text
+
+
+def test_sources_integrate_in_either_order(spark, tmp_path):
+    sources = {"raw_api_pages": [page(1, [api_post("1")])], "raw_dataset_rows": [export_row(1, "a", "2")]}
+    searches = [{"collection_name": "a", "search_query": "A"}]
+    results = []
+    for order in permutations(sources):
+        data_dir = write_tables(tmp_path / order[0], search_configs=searches, **dict.fromkeys(sources, []))
+        for table in order:
+            write_tables(data_dir, **{table: sources[table]})
+            posts = cleaning.integrate_sources(spark, data_dir, out_dir=data_dir)
+        results.append(rows(posts))
+    assert results[0] == results[1] and len(results[0]) == 2
+
+
 @pytest.mark.parametrize("name", ["dataset_clean_star", "keyword_subsets", "sweep_restart_report"])
 def test_jobs_by_search_give_nothing_without_searches(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, raw_dataset_rows=[export_row(1, "a", "1")], search_configs=[])
