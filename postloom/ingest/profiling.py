@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postloom.functions.names import quoted
 from postloom.functions.text import words
+from postloom.operators.partitions import spread
 from postloom.operators.ranking import top_per_group
 from postloom.sources.schemas import PAYLOAD
 
@@ -41,9 +42,7 @@ def popular_terms(posts: DataFrame, longest: int, limit: int) -> DataFrame:
     following = [f"get(tokens, at + {step})" for step in range(longest)]
     phrases = ", ".join(f"{size}, concat_ws(' ', {', '.join(following[:size])})" for size in range(1, longest + 1))
     uses = (
-        posts.select("tweet_id", "user_id", "text")
-        .dropna()
-        .distinct()
+        spread(posts.select("tweet_id", "user_id", "text").dropna().distinct())
         .withColumn("tokens", words(F.col("text"), digits=True))
         .select("*", F.posexplode_outer("tokens").alias("at", "token"))
         .selectExpr("*", f"stack({longest}, {phrases}) AS (words, term)")

@@ -16,7 +16,7 @@ from postloom.labelling import lexicon, runs
 from postloom.labelling.registry import Models, configured_labeller, load_labeller
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize
-from postloom.operators.partitions import spread_by
+from postloom.operators.partitions import spread
 from postloom.operators.ranking import least_per_key
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import read_table
@@ -104,7 +104,7 @@ def pretrained_model_labels(spark: SparkSession, data_dir: str, *, model_dir: st
         .dropna()
         .distinct()
     )
-    labels = labeller.label(spread_by(posts.select("text").distinct(), "text"))
+    labels = labeller.label(spread(posts.select("text").distinct()))
     return skew_join(posts, labels, ["text"]).select("source", "tweet_id", "text", *TASKS)
 
 

@@ -15,7 +15,7 @@ from postloom.functions.sentiment import net_sentiment, post_counts
 from postloom.functions.text import prose_words
 from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.lineage import materialize
-from postloom.operators.partitions import spread_by
+from postloom.operators.partitions import task_count
 from postloom.operators.ranking import top_per_group
 
 VOCABULARY_SIZE = 1000
@@ -95,7 +95,10 @@ def _factors(observed: np.ndarray, most: int) -> list[np.ndarray]:
 
 
 def theme_words(pairs: DataFrame, most: int, words_per_theme: int) -> DataFrame:
-    """Per search and language, up to ``most`` numbered themes with their ``words``, the most typical first."""
+    """Per search and language, up to ``most`` numbered themes with their ``words``, the most typical first.
+
+    A group has at most two rows per pair of vocabulary words, however many posts lie behind it.
+    """
 
     def factorise(group: pd.DataFrame) -> pd.DataFrame:
         ends, vocabulary = pd.factorize(pd.concat([group.word, group.other]), sort=True)
@@ -110,7 +113,8 @@ def theme_words(pairs: DataFrame, most: int, words_per_theme: int) -> DataFrame:
         return found.assign(**group.iloc[0][_CORPUS])
 
     schema = "search_query string, language string, theme int, words array<string>"
-    return spread_by(pairs, *_CORPUS).groupBy(*_CORPUS).applyInPandas(factorise, schema)
+    by_corpus = pairs.repartition(task_count(pairs.sparkSession), *_CORPUS)
+    return by_corpus.groupBy(*_CORPUS).applyInPandas(factorise, schema)
 
 
 def themes_by_search(tweets: DataFrame, most: int, words_per_theme: int) -> DataFrame:

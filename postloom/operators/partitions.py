@@ -8,6 +8,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores by key. Adaptive execution would pack a few costly rows into a few tasks."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly to all cores. Adaptive execution would pack a few costly rows into a few tasks."""
+    return rows.repartition(task_count(rows.sparkSession))

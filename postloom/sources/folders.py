@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -10,6 +10,7 @@ from postloom.operators.actions import concurrently
 from postloom.operators.bounded import broadcast_if_small, collect_bounded
 from postloom.operators.cooccurrence import repeated_pairs
 from postloom.operators.joins import skew_join
+from postloom.operators.partitions import spread
 from postloom.operators.ranking import top_per_group
 from postloom.operators.sequences import consecutive_rows
 from tests.support import assert_same_rows, executed_plan, rows
@@ -74,6 +75,11 @@ def test_predecessors_are_found_across_ranges(spark, slices):
     assert_same_rows(result, [(key, *step) for key, times in sequences.items() for step in pairwise(times)])
 
 
+def test_a_few_costly_rows_reach_every_core(spark):
+    tasks = spread(spark.range(500).selectExpr("string(id)").distinct()).select(F.spark_partition_id()).distinct()
+    assert tasks.count() >= spark.sparkContext.defaultParallelism
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     done = []
     with pytest.raises(ZeroDivisionError):
