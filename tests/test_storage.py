@@ -1,3 +1,4 @@
+import os
 import re
 from types import SimpleNamespace
 
@@ -67,10 +68,13 @@ def test_outputs_default_to_the_shared_folder(spark):
     assert output_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
+    def session(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert os.path.isdir(shared_root(session("local[2]")))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        shared_root(session("yarn"))
 
 
 def test_scans_read_only_the_nested_fields_and_rows_that_are_needed(spark, odd_dir):
