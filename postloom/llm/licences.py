@@ -115,7 +115,7 @@ class _Templates:
 
 
 def _reported(matches: Column) -> Column:
-    """The matches that are no part of a longer and at least as close one, those with the most evidence first."""
+    """Each licence's best match, most evidence first. A part of a longer, at least as close match is none."""
 
     def is_part(match: Column) -> Column:
         def covers(other: Column) -> Column:
@@ -129,13 +129,17 @@ def _reported(matches: Column) -> Column:
         reported = F.struct(*(value.alias(name) for name, value in shown.items()))
         return F.struct(-match["shared"], match["minus_dice"], reported.alias("match"))
 
-    return F.array_sort(F.transform(F.filter(matches, lambda match: ~is_part(match)), ranked))["match"]
+    def first_per_licence(ordered: Column) -> Column:
+        return F.filter(ordered, lambda match, at: F.array_position(ordered["license"], match["license"]) == at + 1)
+
+    whole = F.filter(matches, lambda match: ~is_part(match))
+    return _let(F.array_sort(F.transform(whole, ranked))["match"], first_per_licence)
 
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice_percent: int = MIN_DICE_PERCENT
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``matches`` (``license``, ``dice``, ``passage``) and the first one's two values.
+    """Per row: ``doc_id``, ``matches`` (``license``, ``dice``, ``passage``; one per licence) and the first one's values.
 
     ``templates`` are pairs of a licence's name and a wording. The passages of a text are the whole, each
     paragraph, line and sentence, and each run of lines in the wording of a licence. Size bounds rule templates
