@@ -1,7 +1,7 @@
 """Run any set of text classifiers over a batch or stream of posts, in one pass and without a shuffle."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Protocol
 
@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from postloom.functions.scores import best_label
+from postloom.operators.workers import once_per_worker
 from postloom.sources.schemas import DOUBLE, record
 
-# The input size of the stock classifiers, in code points.
-MODEL_INPUT_CHARS = 512
-
 
 class TextBatch:
     """Texts without nulls. They are split into words once, however many classifiers ask."""
@@ -43,49 +41,53 @@ class Classifier(Protocol):
     labels: Sequence[str]
 
     def load(self) -> Scorer:
-        """Called once per Spark task. The scorer returns a row per text and a column per label; highest wins."""
+        """Called once per Python worker. The scorer returns a row per text and a column per label; highest wins."""
 
 
 @dataclass(frozen=True)
 class Labeller:
-    """One classifier per task, applied to the column ``text``.
+    """One classifier per task, applied to the column ``text``. A null text has null scores and labels.
 
-    Classifiers see at most ``max_chars`` code points, so no text can overflow a model's input; ``None``
-    shows them whole texts. The column itself is never shortened. A null text has null scores and labels.
+    Classifiers see whole texts, unless ``max_chars`` gives their task a number of code points to stop after.
+    The column itself is never shortened.
     """
 
     classifiers: Mapping[str, Classifier]
-    max_chars: int | None = MODEL_INPUT_CHARS
+    max_chars: Mapping[str, int] = field(default_factory=dict)
 
     def only(self, *tasks: str) -> "Labeller":
         return replace(self, classifiers={task: self.classifiers[task] for task in tasks})
 
     def truncated(self) -> Column:
-        """Whether a text is longer than what the classifiers see."""
-        if self.max_chars is None:
-            return F.lit(False)
-        return F.coalesce(F.length("text") > self.max_chars, F.lit(False))
+        """Whether a text is longer than what some classifier sees."""
+        limit = min((self.max_chars[task] for task in self.classifiers if task in self.max_chars), default=None)
+        return F.coalesce(F.length("text") > F.lit(limit), F.lit(False))
 
     def with_scores(self, posts: DataFrame) -> DataFrame:
         """Add one label column per task, and the struct ``scores`` with each task's score for every label."""
-        text = F.col("text") if self.max_chars is None else F.substring("text", 1, self.max_chars)
         labels = {task: best_label(F.col("scores")[task], model.labels) for task, model in self.classifiers.items()}
-        return posts.withColumn("scores", _scoring_function(dict(self.classifiers))(text)).withColumns(labels)
+        return posts.withColumn("scores", self._scoring_function("text")).withColumns(labels)
 
     def label(self, posts: DataFrame) -> DataFrame:
         """Add, or replace, one label column per task."""
         return self.with_scores(posts).drop("scores")
 
-
-def _scoring_function(classifiers: Mapping[str, Classifier]) -> Callable[[Column], Column]:
-    def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorers = {task: classifier.load() for task, classifier in classifiers.items()}
-        for texts in batches:
-            batch = TextBatch(texts.fill_null(""))
-            scores = [_as_lists(score(batch), absent=texts.is_null()) for score in scorers.values()]
-            yield pa.StructArray.from_arrays(scores, list(scorers))
-
-    return F.arrow_udf(score_texts, record(dict.fromkeys(classifiers, ArrayType(DOUBLE))))
+    @cached_property
+    def _scoring_function(self) -> Callable[[str], Column]:
+        scorers = {task: once_per_worker(f"classifier {task}", model.load) for task, model in self.classifiers.items()}
+        limits = {task: self.max_chars.get(task) for task in scorers}
+
+        def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                whole = texts.fill_null("")
+                shown = {
+                    limit: TextBatch(whole if limit is None else pc.utf8_slice_codeunits(whole, 0, limit))
+                    for limit in set(limits.values())
+                }
+                scores = [_as_lists(scorers[task]()(shown[limits[task]]), texts.is_null()) for task in scorers]
+                yield pa.StructArray.from_arrays(scores, list(scorers))
+
+        return F.arrow_udf(score_texts, record(dict.fromkeys(scorers, ArrayType(DOUBLE))))
 
 
 def _as_lists(matrix: np.ndarray, absent: pa.Array) -> pa.ListArray:

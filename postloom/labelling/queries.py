@@ -1,11 +1,11 @@
 """Jobs that label the posts of a data folder.
 
 ``models`` maps a task to the name of its classifier (see :mod:`postloom.labelling.registry`). Tasks left out
-use the folder's lexicon.
+use the folder's lexicon, which reads the first ``lexicon_chars`` code points of a text, or with ``None`` all of
+it. Named models always read whole texts.
 """
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from postloom.cleaning import api, dataset
 from postloom.functions.scores import label_scores
 from postloom.labelling import lexicon, runs
-from postloom.labelling.registry import Models, configured_labeller, load_labeller
+from postloom.labelling.registry import LEXICON_CHARS, Models, configured_labeller, load_labeller
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize
 from postloom.operators.partitions import spread
@@ -26,9 +26,16 @@ from postloom.sources.snapshots import publish
 log = logging.getLogger(__name__)
 
 
-def label_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None) -> DataFrame:
+def label_posts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
+) -> DataFrame:
     """Label every row of the export for all four tasks, flagging texts that exceed the classifiers' input."""
-    labeller = configured_labeller(spark, data_dir, models)
+    labeller = configured_labeller(spark, data_dir, models, lexicon_chars)
     labelled = labeller.label(dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows")))
     stored, counts = publish(
         labelled.select("raw_id", "tweet_id", *TASKS, labeller.truncated().alias("truncated")),
@@ -41,45 +48,63 @@ def label_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 
 def label_whole_texts(spark: SparkSession, data_dir: str, *, models: Models = None) -> DataFrame:
-    """Label every text of the export from start to end, for classifiers that have no limit on their input."""
-    labeller = replace(configured_labeller(spark, data_dir, models), max_chars=None)
+    """Label every text of the export from start to end, with the stock lexicon too."""
+    labeller = configured_labeller(spark, data_dir, models)
     posts = dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows")).where("text IS NOT NULL")
     return labeller.label(posts).select("raw_id", "tweet_id", *TASKS)
 
 
 def label_tasks_merged(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
 ) -> DataFrame:
     """Label the English API posts as four separately stored tasks, then merge labels and winning margins.
 
     After a failure, run it again with the same ``out_dir``: finished tasks are not repeated.
     """
-    labeller = configured_labeller(spark, data_dir, models)
+    labeller = configured_labeller(spark, data_dir, models, lexicon_chars)
     run = runs.TaskRun(spark, output_folder(spark, "label_tasks", out_dir), labeller)
     log.info("Ran tasks: %s", run.run(api.post_texts(read_table(spark, data_dir, "raw_api_pages"))))
     return run.merged().select("tweet_id", *TASKS, *(F.col(f"{task}_margin").cast("long") for task in TASKS))
 
 
-def label_new_posts_only(spark: SparkSession, data_dir: str, *, models: Models = None) -> DataFrame:
+def label_new_posts_only(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
+) -> DataFrame:
     """Label the English API posts, classifying only those that the warehouse lacks or that were edited."""
     labels, counts = runs.label_reusing(
         api.post_texts(read_table(spark, data_dir, "raw_api_pages")),
         read_table(spark, data_dir, "wh_tweets"),
-        configured_labeller(spark, data_dir, models),
+        configured_labeller(spark, data_dir, models, lexicon_chars),
     )
-    log.info("Reused the labels of %(reused)d posts; %(classified)d go to the classifiers", counts)
-    return labels
+    stored, _ = publish(labels, output_folder(spark, "new_labels", out_dir))
+    log.info("Reused the labels of %(reused)d posts and classified %(classified)d", counts)
+    return stored
 
 
 def relabel_warehouse(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
 ) -> DataFrame:
     """Store the warehouse posts with fresh labels, and report how records moved from label to label.
 
     The old labels are kept beside the new ones in ``previous``, so that a model swap can be traced or undone.
     """
     posts = read_table(spark, data_dir, "wh_tweets").withColumn("previous", F.struct(*TASKS))
-    relabelled = configured_labeller(spark, data_dir, models).label(posts)
+    relabelled = configured_labeller(spark, data_dir, models, lexicon_chars).label(posts)
     stored, _ = publish(relabelled, output_folder(spark, "relabelled", out_dir))
 
     per_task = ", ".join(f"'{task}', previous.{task}, {task}" for task in TASKS)
@@ -95,7 +120,7 @@ def pretrained_model_labels(spark: SparkSession, data_dir: str, *, model_dir: st
     Inference costs far more than a shuffle. Each distinct text is therefore classified once, whole, and the
     texts are dealt out evenly to all cores.
     """
-    labeller = load_labeller(spark, {task: f"onnx:{model_dir}/{task}" for task in TASKS}, max_chars=None)
+    labeller = load_labeller(spark, {task: f"onnx:{model_dir}/{task}" for task in TASKS})
     from_api = api.post_snapshots(read_table(spark, data_dir, "raw_api_pages"))
     from_export = dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows"))
     posts = materialize(
@@ -114,9 +139,11 @@ def lexicon_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.polarity(posts, read_table(spark, data_dir, "label_lexicon"), ["raw_id", "tweet_id"])
 
 
-def multi_topic_labels(spark: SparkSession, data_dir: str, *, min_share_of_best: float = 0.5) -> DataFrame:
+def multi_topic_labels(
+    spark: SparkSession, data_dir: str, *, min_share_of_best: float = 0.5, lexicon_chars: int | None = LEXICON_CHARS
+) -> DataFrame:
     """Each warehouse post's best topic, and every further topic whose positive score comes close to it."""
-    labeller = configured_labeller(spark, data_dir, tasks=["topic"])
+    labeller = configured_labeller(spark, data_dir, lexicon_chars=lexicon_chars, tasks=["topic"])
     scored = labeller.with_scores(_warehouse_texts(spark, data_dir))
     scores, score = F.col("scores.topic"), F.col("score")
     topics = scored.withColumn("best_score", F.array_max(scores)).select(
@@ -136,12 +163,17 @@ def entity_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_sentiment_share(
-    spark: SparkSession, data_dir: str, *, sample_size: int = 2000, models: Models = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_size: int = 2000,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
 ) -> DataFrame:
     """Preview each collection's sentiment from a repeatable random sample, before paying to label it all."""
     flat = dataset.flatten(read_table(spark, data_dir, "raw_dataset_rows"))
     posts = flat.select("collection_name", "tweet_id", "text").dropna()
-    labeller = configured_labeller(spark, data_dir, models, ["sentiment"])
+    labeller = configured_labeller(spark, data_dir, models, lexicon_chars, ["sentiment"])
     return runs.sampled_shares(posts, "collection_name", labeller, "sentiment", sample_size)
 
 

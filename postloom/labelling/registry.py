@@ -10,10 +10,11 @@ Add an entry to :data:`LOADERS` for a further kind.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.labelling.labeller import MODEL_INPUT_CHARS, Classifier, Labeller
+from postloom.labelling.labeller import Classifier, Labeller
 from postloom.labelling.lexicon import lexicon_classifiers
 from postloom.labelling.neural import OnnxClassifier
 from postloom.operators.actions import concurrently
@@ -21,6 +22,8 @@ from postloom.sources.inputs import table_path
 from postloom.sources.schemas import DOUBLE, INPUTS, TASKS, record
 from postloom.sources.snapshots import SnapshotTable
 
+# The input size, in code points, of the models that a data folder's stock lexicon stands in for.
+LEXICON_CHARS = 512
 LEARNED_WEIGHTS = record(INPUTS["label_lexicon"], weight=DOUBLE)
 
 Models = Mapping[str, str] | None
@@ -50,9 +53,7 @@ def save_model(weights: DataFrame, path: str) -> str:
     return f"learned:{path}"
 
 
-def load_labeller(
-    spark: SparkSession, models: Mapping[str, str], max_chars: int | None = MODEL_INPUT_CHARS
-) -> Labeller:
+def load_labeller(spark: SparkSession, models: Mapping[str, str]) -> Labeller:
     """A labeller from a model name per task. A model that serves several tasks is read once."""
 
     def load(name: str) -> Mapping[str, Classifier]:
@@ -66,14 +67,22 @@ def load_labeller(
         return classifiers
 
     loaded = concurrently(spark, load, set(models.values()))
-    return Labeller({task: loaded[name][task] for task, name in models.items()}, max_chars)
+    return Labeller({task: loaded[name][task] for task, name in models.items()})
 
 
 def configured_labeller(
-    spark: SparkSession, data_dir: str, models: Models = None, tasks: Sequence[str] = TASKS
+    spark: SparkSession,
+    data_dir: str,
+    models: Models = None,
+    lexicon_chars: int | None = None,
+    tasks: Sequence[str] = TASKS,
 ) -> Labeller:
-    """The data folder's lexicon for each of the tasks, except where ``models`` names another classifier."""
-    stock = f"lexicon:{table_path(data_dir, 'label_lexicon')}"
-    if unknown := set(models or ()) - set(TASKS):
+    """The data folder's lexicon for each of the tasks, except where ``models`` names another classifier.
+
+    With ``lexicon_chars`` that lexicon reads only so many code points of a text. Named models always read all.
+    """
+    named, stock = models or {}, f"lexicon:{table_path(data_dir, 'label_lexicon')}"
+    if unknown := set(named) - set(TASKS):
         raise ValueError(f"Unknown tasks {sorted(unknown)}; the tasks are {', '.join(TASKS)}")
-    return load_labeller(spark, {task: (models or {}).get(task, stock) for task in tasks})
+    limits = {task: lexicon_chars for task in tasks if task not in named and lexicon_chars is not None}
+    return replace(load_labeller(spark, {task: named.get(task, stock) for task in tasks}), max_chars=limits)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.ingest.landing import JsonFormat
-from postloom.labelling.registry import Models, configured_labeller
+from postloom.labelling.registry import LEXICON_CHARS, Models, configured_labeller
 from postloom.sources.checked_store import ACCEPTED, REJECTED
 from postloom.sources.folders import output_folder
 from postloom.sources.inputs import stream_table
@@ -28,10 +28,16 @@ def stream_json_landing(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 
 def stream_api_to_warehouse(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, models: Models = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
 ) -> DataFrame:
     """Flatten, validate and label API posts as their pages land, keeping one current row per post."""
-    job = CurrentPosts(spark, output_folder(spark, "live_posts", out_dir), configured_labeller(spark, data_dir, models))
+    labeller = configured_labeller(spark, data_dir, models, lexicon_chars)
+    job = CurrentPosts(spark, output_folder(spark, "live_posts", out_dir), labeller)
     posts = job.catch_up(stream_table(spark, data_dir, "raw_api_pages")).read()
     return posts.select("tweet_id", "user_id", "created_at", "like_count", *TASKS)
 

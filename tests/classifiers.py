@@ -1,6 +1,8 @@
 """Toy classifiers that Python workers can run."""
 
+import os
 import sys
+import time
 
 import numpy as np
 from pyspark import cloudpickle
@@ -27,3 +29,13 @@ class BrokenClassifier:
             raise RuntimeError("the model is out of order")
 
         return fail
+
+
+class LoadTellingClassifier:
+    """Scores every text with the process that loaded it and the time at which it did."""
+
+    labels = ("process", "time")
+
+    def load(self):
+        stamp = [os.getpid(), time.monotonic()]
+        return lambda batch: np.tile(stamp, (len(batch), 1))

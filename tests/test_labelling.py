@@ -9,7 +9,7 @@ from postloom.labelling.labeller import Labeller
 from postloom.labelling.neural import OnnxClassifier
 from postloom.labelling.runs import TaskRun, label_reusing, sample_per_group
 from postloom.sources.schemas import TASKS
-from tests.classifiers import BrokenClassifier, LengthClassifier
+from tests.classifiers import BrokenClassifier, LengthClassifier, LoadTellingClassifier
 from tests.odd_tables import LEXICON
 from tests.support import api_post, export_row, page, rows, run_sql, write_tables
 
@@ -43,13 +43,32 @@ def test_a_wrong_model_name_is_refused(spark, odd_dir, models, complaint):
         registry.configured_labeller(spark, odd_dir, models)
 
 
-@pytest.mark.parametrize(("max_chars", "seen"), [(512, 512), (None, 600)])
+@pytest.mark.parametrize(("max_chars", "seen"), [({"size": 512}, 512), ({}, 600)])
 def test_classifiers_see_their_input_size_and_the_text_stays_whole(spark, max_chars, seen):
     texts = spark.createDataFrame([("🔥" * 600,)], "text string")
     [scored] = Labeller({"size": LengthClassifier()}, max_chars).with_scores(texts).collect()
     assert (scored.scores["size"][1], len(scored.text)) == (seen, 600)
 
 
+def test_only_the_stock_lexicon_stops_early_and_only_if_told_to(spark, tmp_path):
+    landed = [export_row(1, "a", "1", text="good" + " " * 600 + "bad bad")]
+    data_dir = write_tables(tmp_path, raw_dataset_rows=landed, label_lexicon=LEXICON)
+    named = {"sentiment": f"lexicon:{data_dir}/label_lexicon.parquet"}
+    for options, expected in [
+        ({}, ("positive", "joy", True)),
+        ({"models": named}, ("negative", "joy", True)),
+        ({"lexicon_chars": None}, ("negative", "anger", False)),
+    ]:
+        labels = queries.label_posts(spark, data_dir, **options)
+        assert rows(labels.select("sentiment", "emotion", "truncated")) == [expected]
+
+
+def test_a_worker_loads_a_model_once_for_all_its_tasks(spark):
+    texts = spark.range(0, 200, 1, 200).selectExpr("'x' AS text")
+    loads = rows(Labeller({"load": LoadTellingClassifier()}).with_scores(texts).select("scores.load").distinct())
+    assert len(loads) == len({worker for [(worker, _)] in loads}) < 200
+
+
 def test_only_a_failed_task_is_redone(spark, posts, tmp_path):
     failing = TaskRun(spark, str(tmp_path), Labeller({"one": LengthClassifier(), "two": BrokenClassifier()}))
     with pytest.raises(Exception, match="out of order"):
@@ -147,7 +166,7 @@ def test_a_neural_model_reads_a_long_text_window_by_window(spark, tmp_path):
     write_counting_model(tmp_path / "model")
     model = OnnxClassifier.from_folder(spark, f"{tmp_path}/model", max_tokens=4, windows_per_call=2)
     texts = spark.createDataFrame([("up up",), ("up up up down down down",), ("",), (None,)], "text string")
-    scored = Labeller({"trend": model}, max_chars=None).with_scores(texts.coalesce(1))
+    scored = Labeller({"trend": model}).with_scores(texts.coalesce(1))
     assert dict(rows(scored.select("text", "scores.trend"))) == {
         "up up": [1, 2, 0],
         "up up up down down down": [1, 1.5, 1.5],
