@@ -1,55 +1,71 @@
-"""Forecast hourly record counts as a search's recent weekly volume times its weekly rhythm."""
+"""Forecast hourly record counts as a search's recent level times its weekly rhythm."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postloom.functions.times import HOURS_PER_WEEK
+from postloom.functions.times import HOURS_PER_DAY, HOURS_PER_WEEK
 
-# Each week weighs this much relative to the next; beyond HISTORY_WEEKS the weights are negligible.
+# In the level, each week weighs this much relative to the next.
 WEEKLY_DECAY = 0.7
-HISTORY_WEEKS = 26
-# The records after which a search's own rhythm counts as much as the rhythm of all searches together.
-SHARED_RHYTHM_RECORDS = 20_000
+# The records in one hour of the week after which a search's own rhythm counts as much as that of all searches,
+OWN_RHYTHM_RECORDS = 120
+# and after which that hour's count over all searches counts as much as the same hour of the other days.
+WEEKLY_RHYTHM_RECORDS = 5
 
 
 def next_week(hourly: DataFrame, start: Column) -> DataFrame:
     """From ``records`` per ``search_query`` and numbered ``hour``: a ``forecast`` for 168 hours from ``start``.
 
-    Hours from ``start`` on are never read. One-off bursts are capped near the usual count for their hour of
-    the week. A quiet search borrows its rhythm from all searches. The forecast is the median of a Poisson
-    count with the expected rate, which has the least absolute error.
+    All hours from a search's first record up to ``start`` count, and no others. One-off bursts are capped near
+    the usual count for their hour of the week (``slot``). A rhythm says how a slot compares with an average
+    hour. Where a search has few records in a slot, or has not lived through it yet, it leans on all searches,
+    and these in turn on the hour of the day. The forecast is the median of a Poisson count with the expected
+    rate, which has the least absolute error.
     """
-    slot = Window.partitionBy("search_query", "slot")
-    usual = F.median("records").over(slot)
-    recency = F.pow(F.lit(WEEKLY_DECAY), "weeks_ago")
+    search = Window.partitionBy("search_query")
+    usual = F.median("records").over(Window.partitionBy("search_query", "slot"))
     slots = (
-        _whole_weeks(hourly.where(F.col("hour") < start), start)
-        .withColumn("calm", F.least("records", usual + 3 * F.sqrt(usual) + 3))
+        _hours(hourly.where(F.col("hour") < start), start)
+        .withColumn("calm", F.when(F.col("records").isNotNull(), F.least("records", usual + 3 * F.sqrt(usual) + 3)))
         .groupBy("search_query", "slot")
-        .agg(F.sum("calm").alias("own"), (F.sum(F.col("calm") * recency) / F.sum(recency)).alias("recent"))
-        .withColumn("shared", F.sum("own").over(Window.partitionBy("slot")))
+        .agg(
+            F.count("calm").alias("hours"),
+            F.zeroifnull(F.sum("calm")).alias("seen"),
+            F.sum(F.col("calm") * F.col("recency")).alias("recent"),
+            F.sum("recency").alias("recency"),
+        )
+        .withColumn("if_even", F.col("hours") * F.sum("seen").over(search) / F.sum("hours").over(search))
     )
-    search = Window.partitionBy("search_query")
-    borrowed = SHARED_RHYTHM_RECORDS * F.zeroifnull(F.try_divide("shared", F.sum("shared").over(search)))
-    rhythm = (F.col("own") + borrowed) / (F.sum("own").over(search) + SHARED_RHYTHM_RECORDS)
-    rate = F.sum("recent").over(search) * rhythm
-    return slots.select(
-        "search_query", (start + F.col("slot")).alias("hour"), F.floor(rate + 1 / 3).cast("double").alias("forecast")
+
+    def pooled(key: Column, prior: Column) -> Column:
+        seen, if_even = (F.sum(name).over(Window.partitionBy(key)) for name in ("seen", "if_even"))
+        return (seen + WEEKLY_RHYTHM_RECORDS * prior) / (if_even + WEEKLY_RHYTHM_RECORDS)
+
+    rhythm = (F.col("seen") + OWN_RHYTHM_RECORDS * F.col("weekly")) / (F.col("if_even") + OWN_RHYTHM_RECORDS)
+    level = F.sum("recent").over(search) / F.sum(rhythm * F.col("recency")).over(search)
+    return (
+        slots.withColumn("daily", pooled(F.col("slot") % HOURS_PER_DAY, F.lit(1)))
+        .withColumn("weekly", pooled(F.col("slot"), F.col("daily")))
+        .select(
+            "search_query",
+            (start + F.col("slot")).alias("hour"),
+            F.floor(level * rhythm + 1 / 3).cast("double").alias("forecast"),
+        )
     )
 
 
-def _whole_weeks(past: DataFrame, start: Column) -> DataFrame:
-    """Each search's weeks since its first record, with every hour of the week (``slot``), silent ones as 0."""
-    weeks = F.least(F.ceil((start - F.min("hour")) / HOURS_PER_WEEK), F.lit(HISTORY_WEEKS)).cast("int")
+def _hours(past: DataFrame, start: Column) -> DataFrame:
+    """Each search's hours since its first record, silent ones with 0 ``records``, and the coming week with null."""
+    is_past = F.col("hour") < start
     return (
         past.groupBy("search_query")
-        .agg((start - weeks * HOURS_PER_WEEK).alias("first_hour"))
-        .select("search_query", F.explode(F.sequence("first_hour", start - 1)).alias("hour"))
+        .agg(F.min("hour").alias("first_hour"))
+        .select("search_query", F.explode(F.sequence("first_hour", start + HOURS_PER_WEEK - 1)).alias("hour"))
         .join(past, ["search_query", "hour"], "left")
         .select(
             "search_query",
             F.pmod(F.col("hour") - start, F.lit(HOURS_PER_WEEK)).alias("slot"),
-            F.floor((start - 1 - F.col("hour")) / HOURS_PER_WEEK).alias("weeks_ago"),
-            F.zeroifnull("records").alias("records"),
+            F.when(is_past, F.pow(F.lit(WEEKLY_DECAY), (start - F.col("hour")) / HOURS_PER_WEEK)).alias("recency"),
+            F.when(is_past, F.zeroifnull("records")).alias("records"),
         )
     )

@@ -1,6 +1,7 @@
 """Jobs that learn from the warehouse tables of a data folder.
 
 Text classifiers are saved in ``<out_dir>/<task>``. Any labelling job takes one as ``learned:<out_dir>/<task>``.
+They are fitted on all labelled posts, or on a random sample of ``max_examples`` where there are more.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from postloom.functions.times import hour_from_number, hour_number
 from postloom.labelling.labeller import Labeller
 from postloom.labelling.registry import load_labeller, save_model
 from postloom.learning import forecast, segments, text_models, themes
+from postloom.learning.text_models import MAX_EXAMPLES
 from postloom.operators.actions import concurrently
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import lacking_key_in
@@ -28,11 +30,16 @@ HOLD_OUT_FROM = "2023-04-20"
 
 
 def learn_sentiment(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hold_out_from: str = HOLD_OUT_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hold_out_from: str = HOLD_OUT_FROM,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Train and save a sentiment classifier on older posts, and predict the newer ones with a confidence."""
     older, newer = _split_by_time(_english(spark, data_dir), "sentiment", hold_out_from)
-    labeller = _train_and_reload(older, ["sentiment"], out_dir)
+    labeller = _train_and_reload(older, ["sentiment"], out_dir, max_examples)
     if labeller is None:
         return local_frame(spark, record(fields("tweet_id actual predicted"), confidence=DOUBLE))
     scores = F.col("scores.sentiment")
@@ -51,10 +58,11 @@ def learn_topic_ranking(
     out_dir: str | None = None,
     hold_out_from: str = HOLD_OUT_FROM,
     limit: int = 3,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Train and save a topic classifier on older posts, and give each newer post its likeliest topics."""
     older, newer = _split_by_time(_english(spark, data_dir), "topic", hold_out_from)
-    labeller = _train_and_reload(older, ["topic"], out_dir)
+    labeller = _train_and_reload(older, ["topic"], out_dir, max_examples)
     if labeller is None:
         return local_frame(spark, record(tweet_id=STRING, rank=INT, actual=STRING, topic=STRING, probability=DOUBLE))
     scores = F.col("scores.topic")
@@ -65,24 +73,32 @@ def learn_topic_ranking(
     return top_per_group(topics, ["tweet_id"], [F.desc("score"), "topic"], limit).drop("score")
 
 
-def learn_and_label_new_posts(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def learn_and_label_new_posts(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, max_examples: int = MAX_EXAMPLES
+) -> DataFrame:
     """Train all four classifiers on the warehouse, save them, and label the landed API posts with the saved models.
 
     Posts that are to be labelled are kept out of the training.
     """
     targets = api.post_texts(read_table(spark, data_dir, "raw_api_pages"))
-    labeller = _train_and_reload(lacking_key_in(_english(spark, data_dir), targets, ["tweet_id"]), TASKS, out_dir)
+    examples = lacking_key_in(_english(spark, data_dir), targets, ["tweet_id"])
+    labeller = _train_and_reload(examples, TASKS, out_dir, max_examples)
     if labeller is None:
         return local_frame(spark, record(dict.fromkeys(("tweet_id", *TASKS), STRING)))
     return labeller.label(targets).drop("text")
 
 
 def classifier_evaluation(
-    spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = ("emotion", "entity"), folds: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tasks: Sequence[str] = ("emotion", "entity"),
+    folds: int = 3,
+    max_examples: int = MAX_EXAMPLES,
 ) -> DataFrame:
     """Cross-validate learned classifiers and report precision and recall per label, before a model goes live."""
     examples = _earliest(_english(spark, data_dir), tasks)
-    return text_models.quality_by_label(text_models.cross_predict(examples, tasks, folds))
+    return text_models.quality_by_label(text_models.cross_predict(examples, tasks, folds, max_examples))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, *, week_from: str = "2023-04-24") -> DataFrame:
@@ -105,9 +121,18 @@ def author_segments(spark: SparkSession, data_dir: str, *, kinds: int = 5) -> Da
     return segments.segment(profiles, USER_COUNTS, kinds)
 
 
-def topic_discovery(spark: SparkSession, data_dir: str, *, most: int = 16, words_per_theme: int = 10) -> DataFrame:
-    """Discover each search's themes from the texts alone, with each theme's words, posts and sentiment."""
-    return themes.themes_by_search(read_table(spark, data_dir, "wh_tweets"), most, words_per_theme)
+def topic_discovery(spark: SparkSession, data_dir: str, *, words_per_theme: int = 10) -> DataFrame:
+    """Discover each search's themes from the texts alone, with each theme's words, posts and sentiment.
+
+    Languages are kept apart, because mixed together they would themselves be the themes. Theme 0 holds the
+    posts without a theme.
+    """
+    return themes.theme_report(read_table(spark, data_dir, "wh_tweets"), ["search_query", "language"], words_per_theme)
+
+
+def search_themes(spark: SparkSession, data_dir: str, *, words_per_theme: int = 10) -> DataFrame:
+    """Discover the themes of the searches whose labelled posts lie outside the warehouse, in ``themed_posts``."""
+    return themes.theme_report(read_table(spark, data_dir, "themed_posts"), ["search_query"], words_per_theme)
 
 
 def _english(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +151,14 @@ def _split_by_time(records: DataFrame, task: str, cut: str) -> tuple[DataFrame,
     return _earliest(records.where(early), [task]), _earliest(later, [task]).withColumnRenamed(task, "actual")
 
 
-def _train_and_reload(examples: DataFrame, tasks: Sequence[str], out_dir: str | None) -> Labeller | None:
+def _train_and_reload(
+    examples: DataFrame, tasks: Sequence[str], out_dir: str | None, max_examples: int
+) -> Labeller | None:
     """Train and save a model per task, then load them by name as a later job would. None without examples."""
     spark = examples.sparkSession
-    weights, found = materialize_measured(text_models.train(examples, tasks))
+    weights, found = materialize_measured(text_models.train(examples, tasks, max_examples))
     if not found["rows"]:
         return None
     root = output_folder(spark, "models", out_dir)
     names = concurrently(spark, lambda task: save_model(weights.where(F.col("task") == task), f"{root}/{task}"), tasks)
-    return load_labeller(spark, names, max_chars=None)
+    return load_labeller(spark, names)

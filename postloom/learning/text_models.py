@@ -13,15 +13,18 @@ from postloom.functions.text import words
 from postloom.labelling.labeller import Labeller
 from postloom.labelling.lexicon import lexicon_classifiers
 from postloom.operators.bounded import broadcast_if_small
-from postloom.operators.lineage import materialize
+from postloom.operators.joins import union_all
+from postloom.operators.lineage import materialize, materialize_measured
 
+# A model must fit on every executor. Past this many labelled posts it is fitted on a random sample of that size.
+MAX_EXAMPLES = 500_000
 MIN_EXAMPLES_PER_WORD = 2
-# A word needs this fraction of all word occurrences, which bounds a model's vocabulary on any corpus.
-MIN_WORD_SHARE = 1 / 200_000
 # A word is kept if its chi-square against the labels exceeds this many times its degrees of freedom.
 NOISE_LEVEL = 1.5
 MIN_SMOOTHING = 2.0
 
+_LOTS = 1 << 52
+
 
 def word_counts(examples: DataFrame, tasks: Sequence[str], *by: str) -> DataFrame:
     """Per ``task``, ``label`` and ``token``: the ``examples`` holding it. The empty token counts them all.
@@ -55,7 +58,6 @@ def weights_from_counts(counts: DataFrame) -> DataFrame:
             "task",
             "label",
             (F.col("mass") / F.sum("mass").over(task)).alias("share"),
-            (F.sum("mass").over(task) * MIN_WORD_SHARE).alias("min_total"),
             (F.count("*").over(task) - 1).alias("freedom"),
         )
     )
@@ -70,8 +72,8 @@ def weights_from_counts(counts: DataFrame) -> DataFrame:
             F.sum("examples").alias("total"),
             F.map_from_entries(F.collect_list(F.struct("label", "examples"))).alias("by_label"),
         )
+        .where(total >= MIN_EXAMPLES_PER_WORD)
         .join(label_shares, "task")
-        .where(total >= F.greatest("min_total", F.lit(MIN_EXAMPLES_PER_WORD)))
         .withColumn("signal", chi_square - NOISE_LEVEL * freedom)
         .where("signal > 0")
         .select("task", "label", "token", F.log((observed / share + smoothing) / (total + smoothing)).alias("weight"))
@@ -80,32 +82,41 @@ def weights_from_counts(counts: DataFrame) -> DataFrame:
     return word_weights.union(priors)
 
 
-def train(examples: DataFrame, tasks: Sequence[str]) -> DataFrame:
+def _sample(examples: DataFrame, available: int, max_examples: int) -> DataFrame:
+    """About ``max_examples`` of the ``available`` examples, or all of them, drawn by a hash of their text."""
+    return examples.where(F.pmod(F.xxhash64(F.lit("sample"), "text"), _LOTS) / _LOTS * available < max_examples)
+
+
+def train(examples: DataFrame, tasks: Sequence[str], max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Word weights that predict each of the label columns ``tasks`` from ``text``."""
-    return weights_from_counts(word_counts(examples, tasks))
+    examples, found = materialize_measured(examples.select("text", *tasks))
+    return weights_from_counts(word_counts(_sample(examples, found["rows"], max_examples), tasks))
 
 
-def cross_predict(examples: DataFrame, tasks: Sequence[str], folds: int) -> DataFrame:
+def cross_predict(examples: DataFrame, tasks: Sequence[str], folds: int, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """``task``, ``actual`` and ``guess`` for every example, guessed by a model that never saw its fold.
 
     Folds follow a hash of the text, so copies of a text cannot leak from training into testing.
     """
-    placed = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int"))
+    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold")
+    placed, found = materialize_measured(examples.select("text", *tasks, fold).sortWithinPartitions("fold"))
     other_folds = (
-        word_counts(placed, tasks, "fold")
+        word_counts(_sample(placed, found["rows"], max_examples), tasks, "fold")
         .withColumn("held_out", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))))
         .groupBy(F.concat_ws("_without_", "task", "held_out").alias("task"), "label", "token")
         .agg(F.sum("examples").alias("examples"))
     )
     models = lexicon_classifiers(weights_from_counts(other_folds))
-    labelled = Labeller(models, max_chars=None).label(placed) if models else placed
 
-    def guesses(task: str) -> str:
-        names = (f"{task}_without_{fold}" for fold in range(folds))
-        return "array(" + ", ".join(name if name in models else "string(NULL)" for name in names) + ")"
+    def guesses(held_out: int) -> DataFrame:
+        names = {task: f"{task}_without_{held_out}" for task in tasks}
+        own_models = {name: models[name] for name in names.values() if name in models}
+        rows = placed.where(F.col("fold") == held_out)
+        per_task = ", ".join(f"'{task}', {task}, {names[task] if own_models else 'string(NULL)'}" for task in tasks)
+        labelled = Labeller(own_models).label(rows) if own_models else rows
+        return labelled.selectExpr(f"stack({len(tasks)}, {per_task}) AS (task, actual, guess)")
 
-    per_task = ", ".join(f"'{task}', {task}, {guesses(task)}[fold]" for task in tasks)
-    return labelled.selectExpr(f"stack({len(tasks)}, {per_task}) AS (task, actual, guess)")
+    return union_all(map(guesses, range(folds)))
 
 
 def quality_by_label(predictions: DataFrame) -> DataFrame:

@@ -1,130 +1,172 @@
 """Discover themes as groups of words that turn up together more often than chance would have it.
 
 Posts are too short for models that fit a mixture to each document: two or three telling words sit among
-twenty that say nothing. So the corpus is first reduced to counts of word pairs, a table whose size the
-vocabulary bounds, and the themes are the factors of that table that stand out from its noise.
+twenty that say nothing. Themes are therefore found among the words, in three steps that are all joins and counts:
+
+1. Word pairs that share surprisingly many posts form a graph, whose communities are the seeds.
+2. Seeds that share surprisingly many posts merge.
+3. Every word joins the theme that the other words of its posts point to most surprisingly.
+
+Each *corpus*, such as one search in one language, is judged on its own posts alone. What counts as surprising
+rises with its vocabulary, so that chance makes no themes; a corpus with too few posts to tell has none.
 """
 
-import numpy as np
-import pandas as pd
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.sentiment import net_sentiment, post_counts
 from postloom.functions.text import prose_words
-from postloom.operators.bounded import broadcast_if_small
+from postloom.graph.grouping import label_propagation
+from postloom.operators.cooccurrence import repeated_pairs
+from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize
-from postloom.operators.partitions import task_count
-from postloom.operators.ranking import top_per_group
-
-VOCABULARY_SIZE = 1000
-MIN_POSTS_PER_WORD = 5
-# Each word is paired with this many that follow it, so the work is linear in a text's length.
-NEIGHBOURHOOD = 12
-# A search adds to its own pairs those of the other searches, scaled down to at most this many posts.
-BORROWED_POSTS = 20_000
-# Standard deviations above chance at which a pair starts to count, and beyond which it counts no more.
-DEVIATION_RANGE = (1.5, 4.5)
-# How much stronger than the strongest factor of random counts a theme must be.
-NOISE_MARGIN = 1.15
-MIN_THEME_WORDS = 3
-ROTATION_STEPS = 50
+from postloom.operators.ranking import greatest_per_key, top_per_group
 
-# Each language has themes of its own; mixed together, the languages themselves would be the themes.
-_CORPUS = ["search_query", "language"]
+MIN_POSTS_PER_WORD = 3
+MIN_THEME_WORDS = 3
+# In a large corpus the slightest leaning is surprising, so a count must also be this multiple of its expectation.
+MIN_LIFT = 1.5
+# A pair must be this many times less likely than a word's tie to a theme, as there are far more pairs to try.
+PAIR_CAUTION = 5
+SEED_VOTES = 5
+NO_THEME = 0
+
+
+def _surprise() -> Column:
+    """Minus the log of the Poisson chance of ``observed`` where ``expected`` is due; 0 without enough lift."""
+    observed, expected = F.col("observed"), F.col("expected")
+    surprise = observed * F.log(observed / expected) - observed + expected + F.log(2 * math.pi * observed) / 2
+    return F.when(observed >= MIN_LIFT * expected, surprise).otherwise(0)
+
+
+def _terms(corpus: Sequence[str]) -> Column:
+    """A post's distinct words, less links, handles, stop words and its keyword, each marked with its corpus."""
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    words = F.array_except(prose_words(F.col("text")), F.concat(prose_words(F.col("search_query")), stop_words))
+    return F.transform(words, lambda word: F.concat_ws(":", word, F.xxhash64(*corpus)))
+
+
+def _vocabulary(uses: DataFrame) -> DataFrame:
+    """Each usable ``term`` with its ``posts`` and ``partners``, and the totals and the ``bar`` of its corpus."""
+    partners = F.sum(F.col("size") - 1).alias("partners")
+    terms = materialize(uses.groupBy("corpus", "term").agg(F.count("*").alias("posts"), partners))
+    usable = F.col("posts") >= MIN_POSTS_PER_WORD
+    corpora = terms.groupBy("corpus").agg(
+        F.sum("posts").alias("all_uses"),
+        F.sum("partners").alias("all_partners"),
+        F.log(F.count_if(usable)).alias("bar"),
+    )
+    return skew_join(terms.where(usable), corpora, ["corpus"])
 
 
-def with_content_words(posts: DataFrame) -> DataFrame:
-    """Add each post's distinct ``words``, less links, handles and the search's own keyword."""
-    return posts.withColumn("words", F.array_except(prose_words(F.col("text")), prose_words(F.col("search_query"))))
+def _seeds(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``term`` and ``theme`` from the communities of surprising pairs."""
+    pairs = repeated_pairs(uses.selectExpr("post AS basket", "term AS item")).toDF("src", "dst", "observed")
+    pairs = skew_join(pairs, vocabulary.selectExpr("term AS src", "partners / all_partners AS share", "bar"), ["src"])
+    pairs = skew_join(pairs, vocabulary.selectExpr("term AS dst", "partners"), ["dst"])
+    edges = pairs.withColumn("expected", F.col("share") * F.col("partners")).where(
+        _surprise() >= F.col("bar") + math.log(PAIR_CAUTION)
+    )
+    return label_propagation(edges.withColumn("weight", F.lit(1)), SEED_VOTES).toDF("term", "theme")
 
 
-def pair_counts(documents: DataFrame) -> DataFrame:
-    """Per search and language, the ``pairings`` of each frequent ``word`` with an ``other`` soon after it.
+def _attraction(uses: DataFrame, vocabulary: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``term`` and ``theme``: the posts ``observed`` to hold the term and another of the theme.
 
-    A small search has too few posts to show a pattern, so it borrows from the rest of its language. A large
-    search outweighs what it borrows.
+    ``share`` is how often that happens to any word of the corpus. The term's row of the vocabulary follows.
     """
-    placed = documents.select("*", F.posexplode("words").alias("at", "word"))
-    usage = placed.groupBy("language", "word").count()
-    candidates = usage.where(
-        (F.col("count") >= MIN_POSTS_PER_WORD) & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    frequent = top_per_group(candidates, ["language"], [F.desc("count"), "word"], VOCABULARY_SIZE)
-    vocabulary = broadcast_if_small(frequent.select("language", "word"))
-    own = materialize(
-        placed.join(vocabulary, ["language", "word"])
-        .withColumn("other", F.explode(F.slice("words", F.col("at") + 2, NEIGHBOURHOOD)))
-        .join(vocabulary.toDF("language", "other"), ["language", "other"])
-        .groupBy(*_CORPUS, F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
-        .agg(F.count("*").alias("pairings"))
+    marked = skew_join(uses, members.toDF("term", "own"), ["term"], "left")
+    present = marked.where("own IS NOT NULL").groupBy("post", F.col("own").alias("theme")).count()
+    besides = skew_join(marked, present, ["post"]).where("count > int(own <=> theme)")
+    counts = materialize(besides.groupBy("term", "theme").agg(F.count("*").alias("observed")))
+    reach = counts.groupBy("theme").agg(F.sum("observed").alias("reach"))
+    described = skew_join(skew_join(counts, reach, ["theme"]), vocabulary, ["term"])
+    return described.withColumn("share", F.col("reach") / F.col("all_uses"))
+
+
+def _merged(uses: DataFrame, vocabulary: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each seed takes the name of the most widespread seed that attracts its words, which may be itself."""
+    seeds = seeds.toDF("term", "seed")
+    sizes = seeds.join(vocabulary, "term").groupBy("seed").agg(F.sum("posts").alias("uses"))
+    between = (
+        skew_join(_attraction(uses, vocabulary, seeds), seeds, ["term"])
+        .groupBy("seed", "theme", "share", "bar")
+        .agg(F.sum("observed").alias("observed"))
+        .join(sizes, "seed")
+        .withColumn("expected", F.col("share") * F.col("uses"))
+        .where((_surprise() >= F.col("bar")) | (F.col("seed") == F.col("theme")))
     )
+    names = greatest_per_key(between.select("seed", "share", "theme"), ["seed"])
+    return skew_join(seeds, names, ["seed"]).select("term", "theme")
+
 
-    scale = F.least(F.lit(1.0), BORROWED_POSTS / F.sum("count").over(Window.partitionBy("language")))
-    corpora = broadcast_if_small(documents.groupBy(*_CORPUS).count().select(*_CORPUS, scale.alias("scale")))
-    pooled = own.groupBy("language", "word", "other").agg(F.sum("pairings").alias("pairings"))
-    pair = [*_CORPUS, "word", "other"]
-    scaled_pool = pooled.join(corpora, "language").selectExpr(*pair, "pairings * scale AS pairings")
-    return scaled_pool.union(own.join(corpora, _CORPUS).where("scale < 1").selectExpr(*pair, "pairings * (1 - scale)"))
-
-
-def _attraction(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """How far each pair lies above chance, less what its two words attract in general."""
-    # The square root gives counts of any size the same spread (Anscombe, 1948).
-    deviations = 2 * (np.sqrt(observed + 3 / 8) - np.sqrt(expected + 3 / 8))
-    excess = deviations.clip(*DEVIATION_RANGE) - DEVIATION_RANGE[0]
-    totals = excess.sum(axis=1)
-    return excess - np.outer(totals, totals) / max(totals.sum(), 1)
-
-
-def _factors(observed: np.ndarray, most: int) -> list[np.ndarray]:
-    """Each word's part in each factor that beats those of random counts (Horn, 1965), strongest first."""
-    totals = observed.sum(axis=1)
-    expected = np.outer(totals, totals) / totals.sum()
-    by_chance = np.triu(np.random.default_rng(0).poisson(expected), 1)
-    noise = np.linalg.eigvalsh(_attraction(by_chance + by_chance.T, expected))[-1]
-    values, vectors = np.linalg.eigh(_attraction(observed, expected))
-    strong = np.flatnonzero(values > NOISE_MARGIN * max(noise, 1))[-most:]
-    loadings = rotated = vectors[:, strong] * np.sqrt(values[strong])
-    # Varimax turns the factors until few words carry each.
-    for _ in range(ROTATION_STEPS if len(strong) > 1 else 0):
-        left, _, right = np.linalg.svd(loadings.T @ (rotated**3 - rotated * (rotated**2).mean(axis=0)))
-        rotated = loadings @ left @ right
-    return sorted((factor * np.sign(np.sum(factor**3)) for factor in rotated.T), key=np.linalg.norm, reverse=True)
-
-
-def theme_words(pairs: DataFrame, most: int, words_per_theme: int) -> DataFrame:
-    """Per search and language, up to ``most`` numbered themes with their ``words``, the most typical first.
-
-    A group has at most two rows per pair of vocabulary words, however many posts lie behind it.
+def _grown(uses: DataFrame, vocabulary: DataFrame, members: DataFrame) -> DataFrame:
+    """``corpus``, ``bar``, ``term``, ``theme`` and ``surprise`` for each term that a theme attracts."""
+    drawn = _attraction(uses, vocabulary, members).withColumn("expected", F.col("share") * F.col("posts"))
+    strong = drawn.withColumn("surprise", _surprise()).where("surprise >= bar AND surprise > 0")
+    return greatest_per_key(strong.select("corpus", "bar", "term", "theme", "surprise"), ["term"], ["surprise"])
+
+
+def _numbered(members: DataFrame) -> DataFrame:
+    """``theme``, ``n_words`` and a ``number`` within its corpus for each theme that chance does not explain.
+
+    Among all the ways to pick a few words, some are bound to look like a theme. The evidence, in which every
+    meeting of two words counts twice, must therefore outweigh the log of the number of those ways.
     """
+    size, evidence = F.count("*").alias("n_words"), F.round(F.sum("surprise") / 2, 6).alias("evidence")
+    themes = members.groupBy("corpus", "bar", "theme").agg(size, evidence)
+    real = themes.where(f"n_words >= {MIN_THEME_WORDS} AND evidence >= n_words * (bar - ln(n_words) + 1)")
+    strongest_first = Window.partitionBy("corpus").orderBy(F.desc("evidence"), "theme")
+    return real.select("theme", "n_words", F.row_number().over(strongest_first).alias("number"))
+
 
-    def factorise(group: pd.DataFrame) -> pd.DataFrame:
-        ends, vocabulary = pd.factorize(pd.concat([group.word, group.other]), sort=True)
-        observed = np.zeros((len(vocabulary), len(vocabulary)))
-        np.add.at(observed, tuple(ends.reshape(2, -1)), group.pairings.to_numpy())
-        leading = (
-            [vocabulary[at] for at in np.argsort(-factor) if factor[at] > factor.max() / 3]
-            for factor in _factors(observed + observed.T, most)
-        )
-        themes = [words[:words_per_theme] for words in leading if len(words) >= MIN_THEME_WORDS]
-        found = pd.DataFrame({"theme": range(1, len(themes) + 1), "words": pd.Series(themes, dtype=object)})
-        return found.assign(**group.iloc[0][_CORPUS])
+def theme_terms(posts: DataFrame) -> DataFrame:
+    """From each post's ``corpus`` and ``terms``: the ``theme`` of each ``term`` that has one, and its ``surprise``.
 
-    schema = "search_query string, language string, theme int, words array<string>"
-    by_corpus = pairs.repartition(task_count(pairs.sparkSession), *_CORPUS)
-    return by_corpus.groupBy(*_CORPUS).applyInPandas(factorise, schema)
+    A corpus's themes are numbered from 1, the most pronounced first. Posts with the same terms count once, so
+    that one viral post does not become a theme.
+    """
+    distinct = posts.select("corpus", F.array_sort("terms").alias("terms")).distinct()
+    numbered = materialize(distinct.withColumn("post", F.monotonically_increasing_id()))
+    every_use = numbered.select("corpus", "post", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    vocabulary = materialize(_vocabulary(every_use))
+    uses = every_use.select("post", "term")
+
+    seeds = _seeds(materialize(skew_join(uses, vocabulary, ["term"], "left_semi")), vocabulary)
+    members = materialize(_grown(uses, vocabulary, materialize(_merged(uses, vocabulary, seeds))))
+    return skew_join(members, _numbered(members), ["theme"]).drop("theme", "bar").withColumnRenamed("number", "theme")
 
 
-def themes_by_search(tweets: DataFrame, most: int, words_per_theme: int) -> DataFrame:
-    """Each search's themes with their words, and the number and sentiment of the posts that use any of them.
+def theme_report(posts: DataFrame, corpus: Sequence[str], words_per_theme: int) -> DataFrame:
+    """Per ``corpus`` and ``theme``: its most typical ``words``, ``n_words`` in all, and its posts and their sentiment.
 
-    Copies of a text count once while themes are learned, so that one viral post does not become a theme.
+    A post belongs to the theme of which it has the most words, whether shown or not; ties take the lowest
+    number. Posts with none make up theme 0, so every post of every corpus is accounted for.
     """
-    documents = materialize(with_content_words(tweets.select(*_CORPUS, "text").distinct()).drop("text"))
-    themes = materialize(theme_words(pair_counts(documents), most, words_per_theme))
-    members = broadcast_if_small(themes.select(*_CORPUS, "theme", F.explode("words").alias("word")))
-    uses = tweets.withColumn("word", F.explode(prose_words(F.col("text")))).join(members, [*_CORPUS, "word"])
-    opinions = uses.groupBy(*_CORPUS, "theme").agg(*post_counts()).withColumn("net_sentiment", net_sentiment())
-    return themes.join(opinions, [*_CORPUS, "theme"])
+    marked = posts.select(F.struct(*corpus).alias("corpus"), "tweet_id", "sentiment", _terms(corpus).alias("terms"))
+    marked = materialize(marked.distinct().withColumn("post", F.monotonically_increasing_id()))
+    members = materialize(theme_terms(marked))
+
+    uses = marked.select("*", F.explode_outer("terms").alias("term"))
+    hits = skew_join(uses, members.select("term", "theme"), ["term"], "left")
+    tallies = hits.groupBy("corpus", "post", "tweet_id", "sentiment", "theme").agg(F.count("theme").alias("words"))
+    theme = F.coalesce(F.min(F.struct(-F.col("words"), "theme"))["theme"], F.lit(NO_THEME)).alias("theme")
+    assigned = tallies.groupBy("corpus", "post", "tweet_id", "sentiment").agg(theme)
+    opinions = assigned.groupBy("corpus", "theme").agg(*post_counts()).withColumn("net_sentiment", net_sentiment())
+
+    typical = top_per_group(members, ["corpus", "theme"], [F.desc("surprise"), "term"], words_per_theme)
+    word = F.substring_index("term", ":", 1).alias("word")
+    shown = typical.groupBy("corpus", "theme", "n_words").agg(
+        F.array_sort(F.collect_list(F.struct("rank", word)))["word"].alias("words")
+    )
+    return opinions.join(shown, ["corpus", "theme"], "left").select(
+        "corpus.*",
+        "theme",
+        F.coalesce("words", F.array()).alias("words"),
+        F.zeroifnull("n_words").alias("n_words"),
+        *opinions.columns[2:],
+    )

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -53,7 +54,7 @@ LANDED_AT = "_airbyte_emitted_at"
 RAW_LOCATION = record(raw_id=STRING, position=INT)
 
 
-def envelope(payload: StructType, **labels: DataType) -> StructType:
+def envelope(payload: DataType, **labels: DataType) -> StructType:
     return record({RAW_ID: STRING}, labels, {PAYLOAD: payload, PAYLOAD_HASH: STRING, LANDED_AT: STRING})
 
 
@@ -115,6 +116,9 @@ API_PAGE = record(
     data=ArrayType(_API_POST), includes=record(users=ArrayType(_API_USER), places=ArrayType(_API_PLACE))
 )
 
+# A record of a source that declares no columns: each filled field's text by its name.
+NAMED_FIELDS = MapType(STRING, STRING)
+
 # The star: posts are the facts, users hang on user_id and the five child tables on tweet_id.
 CLEAN_POST = record(
     fields("tweet_id source search_query user_id created_at language text"), dict.fromkeys(POST_COUNTS, INT)
@@ -135,8 +139,11 @@ INPUTS = {
     "search_configs": record(fields("collection_name search_query")),
     "label_lexicon": record(fields("task label token"), weight=INT),
     "source_records": record(record_id=LONG, sync_no=INT, source_format=STRING, body=STRING),
+    "source_files": record({"file_id": LONG}, fields("source file_format collection_name content")),
+    "themed_posts": record({"row_id": LONG}, fields("tweet_id search_query text sentiment")),
     "raw_dataset_rows": envelope(EXPORT_ROW, collection_name=STRING),
     "raw_api_pages": envelope(API_PAGE),
+    "raw_named_fields": envelope(NAMED_FIELDS, collection_name=STRING),
     **{f"wh_{name}": schema for name, schema in STAR.items()},
 }
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -82,9 +83,8 @@ def test_a_saved_model_handles_odd_texts_and_serves_other_jobs(spark, tmp_path):
     ]
     texts = ["ICE", "", "🔥 unheard", "ice " * 50_000]
     newer = [tweet(str(at), text=text, sentiment="unseen", created_at=LATER) for at, text in enumerate(texts)]
-    data_dir = write_tables(
-        tmp_path, wh_tweets=older + newer, raw_dataset_rows=[export_row(1, "a", "9", text="ice")], label_lexicon=LEXICON
-    )
+    landed = [export_row(1, "a", "9", text="sun" + " " * 600 + "ice ice ice")]
+    data_dir = write_tables(tmp_path, wh_tweets=older + newer, raw_dataset_rows=landed, label_lexicon=LEXICON)
     result = rows(queries.learn_sentiment(spark, data_dir, out_dir=f"{tmp_path}/models"))
     assert [row[2] for row in result] == ["cold", "warm", "warm", "cold"]
     assert [row[3] for row in result[1:]] == pytest.approx([0.6, 0.6, 1.0])
@@ -93,20 +93,48 @@ def test_a_saved_model_handles_odd_texts_and_serves_other_jobs(spark, tmp_path):
     assert rows(labels.select("sentiment")) == [("cold",)]
 
 
+def test_a_model_fitted_on_a_sample_still_judges_every_post(spark, sample_dir, tmp_path):
+    whole = rows(queries.learn_sentiment(spark, sample_dir, out_dir=f"{tmp_path}/whole"))
+    sampled = rows(queries.learn_sentiment(spark, sample_dir, out_dir=f"{tmp_path}/sampled", max_examples=500))
+    assert [row[:2] for row in sampled] == [row[:2] for row in whole]
+    priors = spark.read.parquet(f"{tmp_path}/sampled/sentiment/v*").where("token = ''")
+    assert 300 < sum(math.exp(weight) for (weight,) in rows(priors.select("weight"))) < 600
+
+
 def test_nothing_is_predicted_without_training_posts(spark, tmp_path):
     data_dir = write_tables(tmp_path, wh_tweets=[tweet("1", created_at=LATER)])
     assert queries.learn_sentiment(spark, data_dir).isEmpty()
     assert queries.learn_topic_ranking(spark, data_dir).isEmpty()
 
 
-def test_forecast_beats_repeating_last_week(spark, realistic_dir):
-    records = read_records(realistic_dir, "wh_tweets")
+def forecast_error_against_last_week(spark, data_dir) -> float:
+    records = read_records(data_dir, "wh_tweets")
     counts = Counter((each["search_query"], each["created_at"].replace(minute=0, second=0)) for each in records)
-    result = rows(queries.volume_forecast(spark, realistic_dir))
+    result = rows(queries.volume_forecast(spark, data_dir))
     assert len({row[:2] for row in result}) == len(result) == 168 * len({search for search, _ in counts})
     assert all(actual == counts[search, hour] for search, hour, actual, _ in result)
     error = sum(abs(actual - forecast) for *_, actual, forecast in result)
-    assert error < 0.8 * sum(abs(actual - counts[search, hour - timedelta(7)]) for search, hour, actual, _ in result)
+    return error / sum(abs(actual - counts[search, hour - timedelta(7)]) for search, hour, actual, _ in result)
+
+
+def test_forecast_beats_repeating_last_week(spark, realistic_dir):
+    assert forecast_error_against_last_week(spark, realistic_dir) < 0.8
+
+
+@pytest.mark.parametrize("first_day", [14, 16])
+def test_forecast_beats_last_week_after_a_partial_first_week(spark, large_dir, tmp_path, first_day):
+    recent = [each for each in read_records(large_dir, "wh_tweets") if each["created_at"] >= datetime(2023, 4, first_day)]
+    assert forecast_error_against_last_week(spark, write_tables(tmp_path, wh_tweets=recent)) < 0.9
+
+
+def test_a_steady_search_is_forecast_at_its_rate_however_young(spark, tmp_path):
+    posts = [
+        tweet("1", search_query=f"{days} days old", created_at=datetime(2023, 4, 24) - timedelta(hours=hour + 1))
+        for days in (3, 8)
+        for hour in range(24 * days)
+    ]
+    result = queries.volume_forecast(spark, write_tables(tmp_path, wh_tweets=posts * 40))
+    assert Counter(rows(result.select("forecast"))) == {(40.0,): 2 * 168}
 
 
 def test_forecast_ignores_the_week_it_predicts(spark, odd_dir, tmp_path):
@@ -140,21 +168,45 @@ def test_segments_are_all_used_on_few_distinct_points(spark, tmp_path, distinct)
     assert rows(result.select("segment").distinct()) == [(segment,) for segment in range(min(distinct, 5))]
 
 
-def test_planted_themes_are_found_under_noise(spark, tmp_path):
-    dice = random.Random(1)
-    filler = ["".join(dice.choices("bdgklmnprst", k=6)) for _ in range(300)]
-    planted = {"positive": ["dragon", "flame", "scales", "wings"], "negative": ["frost", "snow", "wall", "winter"]}
-    posts = []
-    for number in range(1500):
+def themed_search(search: str, size: int, filler_words: int, planted: dict[str, list[str]]) -> list[dict]:
+    """Made-up posts, half of which use three words of the theme that goes with their sentiment."""
+    dice, posts = random.Random(size), []
+    filler = ["".join(dice.choices("bdgklmnprst", k=6)) for _ in range(filler_words)]
+    for number in range(size):
         sentiment = dice.choice([*planted, "neutral", "neutral"])
         words = dice.choices(filler, k=8) + (dice.sample(planted[sentiment], 3) if sentiment in planted else [])
-        text = "the movie " + " ".join(dice.sample(words, len(words))) + " https://site.example/page"
-        posts.append(tweet(str(number), text=text, sentiment=sentiment))
+        text = f"the {search} " + " ".join(dice.sample(words, len(words))) + " https://site.example/page"
+        posts.append(tweet(str(number), text=text, sentiment=sentiment, search_query=search))
+    return posts
+
+
+def test_each_search_gets_its_own_planted_themes_whatever_its_size(spark, tmp_path):
+    planted = {
+        "movie": {"positive": ["dragon", "flame", "scales", "wings"], "negative": ["frost", "snow", "wall", "winter"]},
+        "book": {"positive": ["ink", "page", "quill", "wings"], "negative": ["delay", "late", "wait", "winter"]},
+    }
+    posts = themed_search("movie", 9000, 3000, planted["movie"]) + themed_search("book", 300, 300, planted["book"])
+    posts += themed_search("noise", 600, 200, {})
     themes = queries.topic_discovery(spark, write_tables(tmp_path, wh_tweets=posts)).collect()
-    assert sorted((theme.net_sentiment, sorted(theme.words)) for theme in themes) == [
-        (-1.0, planted["negative"]),
-        (1.0, planted["positive"]),
-    ]
+    expected = [(search, 0.0, []) for search in ("movie", "book", "noise")]
+    for search, words in planted.items():
+        expected += [(search, -1.0, words["negative"]), (search, 1.0, words["positive"])]
+    assert sorted((each.search_query, each.net_sentiment, sorted(each.words)) for each in themes) == sorted(expected)
+
+
+def test_posts_and_sentiment_per_theme_equal_a_plain_count(spark, sample_dir):
+    themes = queries.search_themes(spark, sample_dir, words_per_theme=1000).collect()
+    assert sum(theme.theme > 0 for theme in themes) >= 10 and all(len(each.words) == each.n_words for each in themes)
+    posts = defaultdict(set)
+    for post in read_records(sample_dir, "themed_posts"):
+        words = set(re.findall("[a-z]+", post["text"].lower()))
+        own = [theme for theme in themes if theme.search_query == post["search_query"]]
+        best = min(own, key=lambda theme: (-len(words.intersection(theme.words)), theme.theme))
+        for sentiment in ("any", post["sentiment"]):
+            posts[best.search_query, best.theme, sentiment].add(post["tweet_id"])
+    for theme in themes:
+        counted = [len(posts[theme.search_query, theme.theme, kind]) for kind in ("any", "positive", "negative")]
+        assert [theme.posts, theme.positive_posts, theme.negative_posts] == counted
 
 
 @pytest.mark.parametrize(
