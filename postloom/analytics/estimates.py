@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.functions.times import week_start
+from postloom.operators.lineage import materialize
+from postloom.operators.partitions import spread
 
 # 2**14 registers or samples give distinct counts a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -51,13 +53,15 @@ def audience_by_period(daily: DataFrame) -> DataFrame:
 def audience_overlap(tweets: DataFrame) -> DataFrame:
     """For every two searches, the authors they share and the authors of either.
 
-    The report has a row for each pair of searches, but what is numbered and paired is one sketch per search.
+    The report has a row for each pair of searches. Only their names are numbered and paired; the pairs are then
+    dealt out to all tasks, and each fetches the sketches of its own.
     """
     build, merge = F.theta_sketch_agg("value", SKETCH_BITS), F.theta_union_agg("sketch", SKETCH_BITS)
-    number = F.row_number().over(Window.orderBy("search_query")).alias("number")
-    sketches = _sketched(_authors(tweets), ["search_query"], build, merge).select("search_query", "sketch", number)
-    later = sketches.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
-    both = sketches.toDF("query_a", "a", "number").join(later.toDF("query_b", "b", "number"), "number")
+    sketches = materialize(_sketched(_authors(tweets), ["search_query"], build, merge).drop("records"))
+    names = sketches.select("search_query", F.row_number().over(Window.orderBy("search_query")).alias("number"))
+    later = spread(names).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("number") - 1)))
+    pairs = spread(names.toDF("query_a", "number").join(later.toDF("query_b", "number"), "number"))
+    both = pairs.join(sketches.toDF("query_a", "a"), "query_a").join(sketches.toDF("query_b", "b"), "query_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return both.select("query_a", "query_b", shared.alias("shared_authors"), either.alias("either_authors"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from postloom.functions.names import quoted
 from postloom.functions.text import words
+from postloom.operators.bounded import broadcast_if_small
+from postloom.operators.joins import skew_join
+from postloom.operators.lineage import materialize
 from postloom.operators.partitions import spread
 from postloom.operators.ranking import top_per_group
 from postloom.sources.schemas import PAYLOAD
@@ -38,19 +41,25 @@ def field_profile(raw_rows: DataFrame) -> DataFrame:
 
 
 def popular_terms(posts: DataFrame, longest: int, limit: int) -> DataFrame:
-    """For each phrase length up to ``longest``, the terms that the most authors use."""
+    """For each phrase length up to ``longest``, the terms that the most authors use.
+
+    Only authors are counted for every term. Posts merely settle ties, so they are counted for the finalists.
+    """
     following = [f"get(tokens, at + {step})" for step in range(longest)]
     phrases = ", ".join(f"{size}, concat_ws(' ', {', '.join(following[:size])})" for size in range(1, longest + 1))
     uses = (
-        spread(posts.select("tweet_id", "user_id", "text").dropna().distinct())
+        spread(materialize(posts.select("tweet_id", "user_id", "text").dropna().distinct()))
         .withColumn("tokens", words(F.col("text"), digits=True))
         .select("*", F.posexplode_outer("tokens").alias("at", "token"))
         .selectExpr("*", f"stack({longest}, {phrases}) AS (words, term)")
         .where("at + words <= size(tokens)")
     )
-    reach = uses.groupBy("words", "term").agg(
-        F.count_distinct("user_id").alias("authors"), F.count_distinct("tweet_id").alias("posts")
-    )
+    term = ["words", "term"]
+    audiences = uses.groupBy(*term).agg(F.count_distinct("user_id").alias("authors"))
+    place = F.rank().over(Window.partitionBy("words").orderBy(F.desc("authors")))
+    finalists = materialize(audiences.withColumn("place", place).where(F.col("place") <= limit).drop("place"))
+    final_uses = skew_join(uses, broadcast_if_small(finalists), term)
+    reach = final_uses.groupBy(*term, "authors").agg(F.count_distinct("tweet_id").alias("posts"))
     return top_per_group(reach, ["words"], [F.desc("authors"), F.desc("posts"), "term"], limit)
 
 

@@ -6,16 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from postloom.cleaning import dataset
-from postloom.functions.sentiment import dominant_label
 from postloom.functions.times import day_and_hour, hour_number, hour_start, parse_time, seconds_between
-from postloom.operators.bounded import broadcast_if_small
-from postloom.operators.joins import without_rows
 from postloom.sources.schemas import LANDED_AT, LONG, STRING, TIME, fields, record
 from postloom.sources.snapshots import SnapshotTable, UpsertTable
 from postloom.streaming.job import AggregateTable, AppendTable, StreamJob, first_arrivals
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+TAG_SALTS = 8
+# An author's tally is a frequent-items sketch, which counts exactly until it holds several times this many labels.
+MAX_LABELS = 1000
 
 
 class LabelWindows(StreamJob):
@@ -91,19 +91,26 @@ class TagSentiment(StreamJob):
 
     Either side waits in the join's state for the other. Both are made distinct first, so each match comes
     out exactly once and the batches' counts simply add up.
+
+    Spark cannot split a hot key of a join of streams. A post's tags are therefore dealt to ``salts`` keys, and
+    its narrow row waits under each of them. A checkpoint must keep the number that it began with.
     """
 
     _GROUP = record({"day": DateType()}, fields("tag sentiment"))
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, salts: int = TAG_SALTS):
         super().__init__(spark, path)
+        self.salts = salts
         storage = SnapshotTable(spark, f"{path}/increments", record(self._GROUP, batch_id=LONG, posts=LONG))
         self.increments = UpsertTable(storage, [*self._GROUP.names, "batch_id"], ["posts"])
 
     def writers(self, tweets: DataFrame, hashtags: DataFrame) -> dict[str, DataStreamWriter]:
         posts = tweets.select("tweet_id", F.col("created_at").cast("date").alias("day"), "sentiment")
         tags = hashtags.where("tag <> ''")
-        matches = first_arrivals(posts, posts.columns).join(first_arrivals(tags, tags.columns), "tweet_id")
+        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
+        posts = first_arrivals(posts, posts.columns).withColumn("salt", every_salt)
+        tags = first_arrivals(tags, tags.columns).withColumn("salt", F.pmod(F.hash("tag"), self.salts))
+        matches = posts.join(tags, ["tweet_id", "salt"])
         return {"increments": matches.writeStream.foreachBatch(self._count)}
 
     def _count(self, matches: DataFrame, batch_id: int) -> None:
@@ -115,13 +122,13 @@ class TagSentiment(StreamJob):
 
 
 class AuthorSentiment(StreamJob):
-    """Each author's dominant sentiment, where a post votes once per label however often it is delivered."""
+    """Each author's dominant sentiment, where a post votes once per label however often it is delivered.
+
+    State holds one tally per author, so a batch publishes the authors that it changed without reading any table.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.tallies = AggregateTable(
-            spark, f"{path}/tallies", record(fields("user_id sentiment")), record(votes=LONG, last_at=TIME)
-        )
         self.authors = AggregateTable(
             spark,
             f"{path}/authors",
@@ -133,26 +140,29 @@ class AuthorSentiment(StreamJob):
         vote = ["user_id", "tweet_id", "sentiment"]
         votes = first_arrivals(tweets.select(*vote), vote)
         # A repeated delivery casts no vote, but its time may still be the author's latest.
-        events = votes.unionByName(tweets.select("user_id", "sentiment", "created_at"), allowMissingColumns=True)
-        tallies = events.groupBy("user_id", "sentiment").agg(
-            F.count("tweet_id").alias("votes"), F.max("created_at").alias("last_at")
+        events = votes.unionByName(tweets.select("user_id", "created_at"), allowMissingColumns=True)
+        # All rows of a batch see the same current time, and see it again if the batch is replayed.
+        stamped = events.withColumn("batch", F.unix_micros(F.current_timestamp()))
+        is_vote = "FILTER (WHERE tweet_id IS NOT NULL)"
+        tallies = stamped.groupBy("user_id").agg(
+            F.expr(f"approx_top_k(sentiment, {MAX_LABELS + 1}, {10 * MAX_LABELS}) {is_vote} AS tally"),
+            F.count("tweet_id").alias("votes"),
+            F.expr(f"max(batch) {is_vote} AS voted_in"),
+            F.expr("max(struct(created_at, -batch AS minus_batch)) AS latest"),
+            F.max("batch").alias("seen_in"),
         )
-        return {"authors": tallies.writeStream.outputMode("update").foreachBatch(self._publish)}
-
-    def _publish(self, tallies: DataFrame, batch_id: int) -> None:
-        self.tallies.store(tallies, batch_id)
-        touched = broadcast_if_small(self.tallies.written_in(batch_id).select("user_id").distinct())
-        states = (
-            self.tallies.read(only=touched)
-            .groupBy("user_id")
-            .agg(
-                dominant_label("votes"),
-                F.max("votes").alias("sentiment_votes"),
-                F.sum("votes").alias("votes"),
-                F.max("last_at").alias("last_at"),
-            )
+        winner = F.expr(
+            f"""if(size(tally) > {MAX_LABELS}, raise_error('An author has over {MAX_LABELS} sentiment labels'),
+                   array_min(transform(tally, entry -> struct(-entry.count AS minus_votes, entry.item AS label))))"""
+        )
+        changed = tallies.where("seen_in IN (voted_in, -latest.minus_batch)").select(
+            "user_id",
+            winner["label"].alias("sentiment"),
+            (-winner["minus_votes"]).alias("sentiment_votes"),
+            "votes",
+            F.col("latest.created_at").alias("last_at"),
         )
-        self.authors.store(without_rows(states, self.authors.read(only=touched)), batch_id)
+        return {"authors": self.authors.writer(changed)}
 
     def read(self) -> DataFrame:
         return self.authors.read()

@@ -5,12 +5,13 @@ from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from postloom.sources.inputs import stream_table
 from postloom.sources.schemas import PAYLOAD, RAW_ID
 from postloom.streaming import duckdb_sql, queries
 from postloom.streaming.job import STATE_SETTINGS
-from postloom.streaming.monitors import AuthorSentiment, LabelWindows
+from postloom.streaming.monitors import AuthorSentiment, LabelWindows, TagSentiment
 from tests import brute_force
 from tests.odd_tables import LEXICON
 from tests.support import api_post, assert_same_rows, export_row, page, read_records, rows, run_sql, tweet, write_tables
@@ -116,6 +117,34 @@ def test_an_author_is_published_only_on_change(spark, tmp_path):
     assert rows(job.authors.written_in(1).select("user_id", "votes")) == [("moved", 2)]
 
 
+def test_a_batch_of_votes_does_not_read_what_earlier_batches_published(spark, tmp_path):
+    job = AuthorSentiment(spark, f"{tmp_path}/out")
+    first = [tweet(str(number), f"author {number}") for number in range(3000)]
+    job.catch_up(stream_table(spark, write_tables(tmp_path, wh_tweets=first), "wh_tweets"))
+    published = {path: path.read_bytes() for path in tmp_path.glob("out/authors/*/*.parquet")}
+    # Deliberately ruined files make any read fail.
+    for path, content in published.items():
+        path.write_bytes(bytes(len(content)))
+    job.catch_up(stream_table(spark, write_tables(tmp_path, wh_tweets=[tweet("new", "author 1")]), "wh_tweets"))
+    for path, content in published.items():
+        path.write_bytes(content)
+    assert rows(job.read().where("votes > 1").select("user_id", "votes")) == [("author 1", 2)]
+
+
+def test_the_tags_of_a_hot_post_are_matched_in_several_tasks(spark, tmp_path):
+    shares = []
+
+    class Watched(TagSentiment):
+        def _count(self, matches, batch_id):
+            shares.extend(count for _, count in rows(matches.groupBy(F.spark_partition_id()).count()))
+
+    tags = [{"tweet_id": "1", "tag": str(number)} for number in range(1000)]
+    data_dir = write_tables(tmp_path, wh_tweets=[tweet("1")], wh_hashtags=tags)
+    streams = (stream_table(spark, data_dir, name) for name in ("wh_tweets", "wh_hashtags"))
+    Watched(spark, f"{tmp_path}/out").catch_up(*streams)
+    assert sum(shares) == 1000 and max(shares) < 700
+
+
 def test_a_running_stream_takes_new_files_and_leaves_the_session_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, wh_tweets=[])
     job = LabelWindows(spark, f"{tmp_path}/out")
