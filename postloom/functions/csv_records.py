@@ -4,8 +4,6 @@
 that starts with ``#`` for a comment, and drops some control characters. Records are cut by a pattern instead.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType, StringType, StructField, StructType
@@ -24,10 +22,15 @@ def csv_cells(body: Column) -> Column:
     return F.regexp_extract_all(F.concat(body, F.lit(f",{_END},")), F.lit(_CELL), 1)
 
 
-def as_cells(columns: Sequence[str]) -> Column:
-    """Text columns that a file reader has already cut apart, in the form of :func:`csv_cells`."""
-    cells = (f"""replace(nvl({quoted(name)}, ''), '"', '""')""" for name in columns)
-    return F.expr(f"array({', '.join(cells)}, '{_END}')")
+def cell_values(cells: str) -> Column:
+    """The texts that the :func:`csv_cells` of a well-quoted record stand for."""
+    return F.expr(f"""transform(slice({cells}, 1, size({cells}) - 1), cell -> replace(cell, '""', '"'))""")
+
+
+def as_cells(values: Column) -> Column:
+    """Texts in the form of :func:`csv_cells`; null is an empty cell."""
+    doubled = F.transform(values, lambda value: F.replace(F.coalesce(value, F.lit("")), F.lit('"'), F.lit('""')))
+    return F.array_append(doubled, _END)
 
 
 def has_all_fields(cells: str, schema: StructType) -> Column:

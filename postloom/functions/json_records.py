@@ -1,31 +1,65 @@
 """Strict parsing of one JSON document held in a string."""
 
-from pyspark.sql import Column
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.functions.deep_json import DeepDecoder, pruned
+
+# No schema declares anything this far down.
+DECLARED_DEPTH = 100
+
 
-def parse_json(body: Column) -> Column:
-    """Parse a document; pass the result to :func:`json_members`.
+def _members(body: Column) -> Column:
+    """The document's members by name, or null unless Spark reads it as one strictly valid JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The document is therefore parsed
     as the first element of an array whose second element is its hash. No text contains its own hash, so the
     hash turns up in second place only when the document is exactly one value.
     """
-    seal = F.sha2(body, 256)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
-    return F.struct(sealed.alias("elements"), seal.alias("seal"))
+
+    def unsealed(seal: Column) -> Column:
+        def first(elements: Column) -> Column:
+            intact = F.try_variant_get(elements, "$[1]", "string") == seal
+            return F.when(intact, F.try_variant_get(elements, "$[0]", "map<string,variant>"))
+
+        sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
+        return F.transform(F.array(sealed), first)[0]
+
+    return F.transform(F.array(F.sha2(body, 256)), unsealed)[0]
 
 
-def json_members(parsed: Column) -> Column:
-    """The document's members by name, or null unless it is one strictly valid JSON object."""
-    intact = F.try_variant_get(parsed["elements"], "$[1]", "string") == parsed["seal"]
-    return F.when(intact, F.try_variant_get(parsed["elements"], "$[0]", "map<string,variant>"))
+def _within_limits(bodies: pa.Array) -> pa.Array:
+    decoder = DeepDecoder()
 
+    def rewritten(body: str | None) -> str | None:
+        try:
+            return body and json.dumps(pruned(decoder.decode(body), DECLARED_DEPTH))
+        except ValueError:
+            return None
 
-def json_type(value: Column) -> Column:
-    """The JSON Schema name of a variant's type; an absent value counts as ``null``."""
-    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
-    names = F.str_to_map(
-        F.lit("VOID:null,STRING:string,BOOLEAN:boolean,BIGINT:integer,ARRAY:array,OBJECT:object")
+    return pa.array(map(rewritten, bodies.to_pylist()), pa.string())
+
+
+def with_json_members(records: DataFrame) -> DataFrame:
+    """Add the ``members`` of each ``body`` by name, as variants; null unless it is one strictly valid JSON object.
+
+    Spark's parser also refuses valid documents that nest very deeply or hold a very long number. What it
+    refuses, and only that, gets a second reading in Python and comes back within those limits.
+    """
+    refused = F.when(F.isnull("members"), F.col("body"))
+    return (
+        records.withColumn("members", _members(F.col("body")))
+        .withColumn("reread", F.arrow_udf(_within_limits, "string")(refused))
+        .withColumn("members", F.coalesce("members", _members(F.col("reread"))))
+        .drop("reread")
     )
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+
+
+def json_type(value: str) -> str:
+    """SQL for the JSON Schema name of a variant's type; an absent value counts as ``null``."""
+    return f"""CASE nvl(substring_index(schema_of_variant({value}), '<', 1), 'VOID')
+        WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'integer'
+        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""

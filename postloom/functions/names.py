@@ -4,3 +4,8 @@
 def quoted(*parts: str) -> str:
     """A dotted SQL identifier that is safe whatever characters its parts hold."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def literal(text: str) -> str:
+    """A SQL string constant that is safe whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

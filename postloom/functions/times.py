@@ -21,6 +21,13 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_SOURCE_FORMATS), F.substring(text, 1, 19).try_cast("timestamp_ntz"))
 
 
+def parse_time_as(text: Column, pattern: str) -> Column:
+    """Read a real time of the years 1 to 9999, written exactly in a Spark pattern without a zone, to the second."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.when(F.year(time).between(1, 9999), time)
+
+
 def utc_text(instant: Column) -> Column:
     """An instant written like ``2023-05-01T06:00:00.007Z``. Unlike ``date_format``, JSON output takes a zone."""
     options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}

@@ -1,6 +1,5 @@
 """Learn the schema of a JSON source from all its records, and how it changes from sync to sync."""
 
-import json
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -8,12 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-_COUNTS = pa.schema({"sync_no": pa.int32(), "path": pa.string(), "json_type": pa.string(), "records": pa.int64()})
-
+from postloom.functions.deep_json import DeepDecoder
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+_COUNTS = pa.schema({"sync_no": pa.int32(), "path": pa.string(), "json_type": pa.string(), "records": pa.int64()})
 
 
 def _typed_paths(document: dict) -> set[tuple[str | None, str]]:
@@ -22,7 +19,7 @@ def _typed_paths(document: dict) -> set[tuple[str | None, str]]:
     pending = list(document.items())
     while pending:
         path, value = pending.pop()
-        found.add((path, _TYPE_NAMES[type(value)]))
+        found.add((path, _TYPE_NAMES.get(type(value), "number")))
         if isinstance(value, dict):
             pending.extend((f"{path}.{key}", inner) for key, inner in value.items())
         elif isinstance(value, list):
@@ -31,13 +28,13 @@ def _typed_paths(document: dict) -> set[tuple[str | None, str]]:
 
 
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
+    decoder = DeepDecoder()
     for batch in batches:
         counts = Counter()
         for sync_no, body in zip(batch["sync_no"].to_pylist(), batch["body"].to_pylist(), strict=True):
             try:
                 document = decoder.decode(body)
-            except (ValueError, RecursionError):
+            except ValueError:
                 continue
             if isinstance(document, dict):
                 counts.update((sync_no, *typed) for typed in _typed_paths(document))

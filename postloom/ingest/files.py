@@ -2,74 +2,100 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.functions.csv_records import as_cells
-from postloom.functions.names import quoted
-from postloom.ingest.landing import CsvFormat, JsonFormat, in_envelopes
+from postloom.ingest.csv_files import CsvFiles, filled_fields
+from postloom.ingest.landing import CsvFormat, JsonFormat, RecordFormat, in_envelopes, json_schema_of
 from postloom.ingest.raw_table import RawTable, SyncReport
 from postloom.operators.lineage import materialize_measured
+from postloom.operators.partitions import spread
 from postloom.sources.checked_store import passed
 from postloom.sources.folders import own_staging
 from postloom.sources.inputs import table_path
-from postloom.sources.schemas import API_PAGE, STRING, envelope, record, require_schema
+from postloom.sources.schemas import API_PAGE, NAMED_FIELDS, PAYLOAD, PAYLOAD_HASH, SchemaMismatch, envelope
 
-_UNSPLIT = "_unsplit"
-_CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
-_PAGE_SCHEMA = {
-    "type": "object",
-    "properties": {"data": {"type": ["null", "array"]}, "includes": {"type": ["null", "object"]}},
-}
 
+def _own_reasons() -> Column:
+    return F.array_compact(F.array("fault"))
 
-class CsvFiles(CsvFormat):
-    """CSV files whose header names the declared columns, in any order and among others.
 
-    Texts hold line breaks, so a file cannot be split: deliver a large export as many files.
+class ExportFiles(CsvFormat):
+    """Records of CSV files whose headers name the declared columns, in any order and among others.
+
+    A declared column that a file lacks is null; only the first, the id, must be there. The values of undeclared
+    columns are kept in ``body``, as a JSON object.
     """
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        # Left to detect the line ending itself, the reader would also rewrite it inside quoted texts.
-        first_line = spark.read.text(path, lineSep="\n").first()
-        dialect = {**_CSV_DIALECT, "lineSep": "\r\n" if first_line and first_line.value.endswith("\r") else "\n"}
-        header = spark.read.csv(path, **dialect)
-        require_schema(header, record(dict.fromkeys(self.schema.names, STRING)))
-        with_unsplit = record(header.schema, {_UNSPLIT: STRING})
-        rows = spark.read.csv(path, with_unsplit, columnNameOfCorruptRecord=_UNSPLIT, **dialect)
-        rewritten = F.to_csv(F.expr(f"struct({', '.join(map(quoted, header.columns))})"), {"escape": '"'})
-        return rows.withColumn("body", F.coalesce(_UNSPLIT, rewritten))
+    def read(self, files: CsvFiles) -> DataFrame:
+        declared, id_column = F.lit(self.schema.names), self.schema.names[0]
+        has_id = F.array_contains("header", id_column)
+        if files.headers.agg(F.bool_or(has_id)).first()[0] is False:
+            raise SchemaMismatch(f"{id_column} is missing from every file")
+        per_file = {
+            "places": F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1),
+            "undeclared": F.array_except("header", declared),
+            "fault": F.coalesce("fault", F.when(~has_id, f"missing_{id_column}")),
+        }
+        return files.records(files.headers.withColumns(per_file))
 
     def cells(self) -> Column:
-        return F.when(F.isnull(_UNSPLIT), as_cells(self.schema.names))
+        return F.when(F.isnull("fault"), as_cells(F.transform("places", lambda place: F.get("values", place))))
+
+    def check(self, records: DataFrame) -> DataFrame:
+        others = F.map_filter(filled_fields(), lambda name, _: F.array_contains("undeclared", name))
+        kept = F.coalesce("body", F.when(F.size("undeclared") > 0, F.to_json(others)))
+        reasons = F.when(F.isnull("fault"), F.col("reasons")).otherwise(_own_reasons())
+        return super().check(records).withColumns({"body": kept, "reasons": reasons})
+
+
+class NamedFields:
+    """Records of CSV files with any columns. The payload maps each filled column's name to its text."""
+
+    name = "csv"
+    schema = NAMED_FIELDS
+
+    def check(self, records: DataFrame) -> DataFrame:
+        in_name_order = F.to_json(F.array_sort(F.map_entries(PAYLOAD)))
+        checked = records.withColumns({PAYLOAD: filled_fields(), "reasons": _own_reasons()})
+        return checked.withColumns({PAYLOAD_HASH: F.sha2(in_name_order, 256), "body": F.when(~passed(), F.col("body"))})
 
 
-class ApiPageFiles(JsonFormat):
-    """Text files with one page of search results on each line."""
+class ApiPages(JsonFormat):
+    """Lines that each hold one page of search results. An error reply is an object too, but no page."""
 
     def __init__(self) -> None:
-        super().__init__(_PAGE_SCHEMA, API_PAGE)
+        super().__init__(json_schema_of(API_PAGE), API_PAGE)
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.text(path).selectExpr("value AS body")
+    def faults(self) -> dict[str, Column]:
+        names = F.map_keys("members")
+        foreign = F.size(F.array_except(names, F.lit(["includes", "meta"]))) > 0
+        return super().faults() | {"not_a_page": foreign & ~F.array_contains(names, "data")}
 
 
-def land_files(
-    source: CsvFiles | ApiPageFiles, path: str, table: RawTable, incremental: bool, **labels: str
-) -> SyncReport:
-    """Sync files into a raw table with constant ``labels``. Bad records go to the folder's ``rejected_records``."""
+def lines_of(files: DataFrame) -> DataFrame:
+    """``file`` and ``body`` of the lines in rows of ``file_id`` and ``content``, dealt out to all tasks."""
+    return spread(files.selectExpr("string(file_id) AS file", r"explode(split(content, '\r?\n')) AS body"))
+
+
+def numbered(records: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """Records of files with what :func:`in_envelopes` needs."""
     # Envelope ids count in seconds. The millisecond in the top bits keeps two quick syncs apart and in order.
     record_id = F.expr("shiftleft(unix_millis(current_timestamp()) % 1000, 54) | monotonically_increasing_id()")
-    records = source.read(table.spark, path).withColumns(
-        {"record_id": record_id, "source_format": F.lit(source.name), "file": F.input_file_name()}
-    )
+    return records.withColumns({"record_id": record_id, "source_format": F.lit(record_format.name)})
+
+
+def land_records(records: DataFrame, record_format: RecordFormat, table: RawTable, incremental: bool) -> SyncReport:
+    """Sync records of files into a raw table. Bad ones go, with their text, to the folder's ``rejected_records``."""
+    origin = [name for name in ("file", "collection_name") if name in records.columns]
+    enveloped = in_envelopes(numbered(records, record_format), record_format)
     checked, counts = materialize_measured(
-        in_envelopes(records, source).select(*envelope(source.schema).names, "file", "body", "reasons"),
+        enveloped.select(*envelope(record_format.schema).names, *origin, "body", "reasons"),
         rejected=F.count_if(~passed()),
     )
     run_no = table.next_run_no()
     if counts["rejected"]:
         rejected = checked.where(~passed()).select(F.lit(run_no).alias("run_no"), "file", "body", "reasons")
         rejected.write.options(**own_staging()).mode("append").parquet(table_path(table.data_dir, "rejected_records"))
-    landed = checked.where(passed()).withColumns({name: F.lit(value) for name, value in labels.items()})
-    return replace(table.sync(landed, run_no, incremental), rejected=counts["rejected"])
+    return replace(table.sync(checked.where(passed()), run_no, incremental), rejected=counts["rejected"])

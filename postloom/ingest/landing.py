@@ -9,7 +9,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from postloom.cleaning.validation import reasons
 from postloom.functions.csv_records import csv_cells, csv_payload, fits_types, has_all_fields
-from postloom.functions.json_records import json_members, json_type, parse_json
+from postloom.functions.json_records import json_type, with_json_members
+from postloom.functions.names import literal
 from postloom.functions.times import utc_text
 from postloom.sources.checked_store import CheckedStore, passed
 from postloom.sources.schemas import (
@@ -44,7 +45,7 @@ class RecordFormat(Protocol):
     """How one kind of source record is read."""
 
     name: str
-    schema: StructType
+    schema: DataType
 
     def check(self, records: DataFrame) -> DataFrame:
         """Add the payload, its hash and the ``reasons`` to reject the record."""
@@ -72,7 +73,7 @@ class CsvFormat:
 
 
 class JsonFormat:
-    """JSON objects whose top-level fields have the types that a JSON Schema declares.
+    """JSON objects whose fields, at any depth, have the types that a JSON Schema declares. Nothing is coerced.
 
     The payload holds the declared fields, typed by ``schema`` if one is given. The body is kept as well, so
     undeclared fields are not lost.
@@ -84,21 +85,42 @@ class JsonFormat:
         self.json_schema = json_schema
         self.schema = schema or spark_type(json_schema)
 
-    def check(self, records: DataFrame) -> DataFrame:
-        members = F.col("members")
-        faults = {"not_a_json_object": members.isNull()}
-        values = []
+    def faults(self) -> dict[str, Column]:
+        """The conditions, by name, under which a record with the ``members`` is rejected."""
+        faults = {"not_a_json_object": F.isnull("members")}
         for name, declared in self.json_schema["properties"].items():
-            value = F.try_element_at(members, F.lit(name))
-            faults[f"wrong_type_{name}"] = members.isNotNull() & ~json_type(value).isin(_allowed_types(declared))
-            values.append(value.try_cast(self.schema[name].dataType).alias(name))
-        return (
-            records.withColumn("parsed", parse_json(F.col("body")))
-            .withColumns({"members": json_members(F.col("parsed")), PAYLOAD_HASH: F.col("parsed.seal")})
-            .withColumns({PAYLOAD: F.struct(*values), "reasons": reasons(faults)})
+            fits = _fits(f"try_element_at(members, {literal(name)})", declared, self.schema[name].dataType)
+            faults[f"wrong_type_{name}"] = F.expr(f"members IS NOT NULL AND NOT {fits}")
+        return faults
+
+    def check(self, records: DataFrame) -> DataFrame:
+        values = (
+            F.try_element_at("members", F.lit(field.name)).try_cast(field.dataType).alias(field.name)
+            for field in self.schema
+        )
+        return with_json_members(records).withColumns(
+            {PAYLOAD: F.struct(*values), PAYLOAD_HASH: F.sha2("body", 256), "reasons": reasons(self.faults())}
         )
 
 
+def _fits(value: str, declared: JsonSchema, kind: DataType, depth: int = 0) -> str:
+    """SQL for whether a variant is as declared, down to its last field, and ``kind`` can hold it unchanged."""
+    allowed, inner = _allowed_types(declared), f"inner_{depth}"
+    if isinstance(kind, StructType):
+        fields = " AND ".join(
+            _fits(f"try_element_at({inner}, {literal(name)})", field, kind[name].dataType, depth + 1)
+            for name, field in declared["properties"].items()
+        )
+        test = f"exists(array(try_cast({value} AS map<string,variant>)), {inner} -> {inner} IS NOT NULL AND {fields})"
+    elif isinstance(kind, ArrayType):
+        items = _fits(inner, declared["items"], kind.elementType, depth + 1) if "items" in declared else "true"
+        test = f"nvl(forall(try_cast({value} AS array<variant>), {inner} -> {items}), false)"
+    else:
+        holds = f"try_cast({value} AS {kind.simpleString()}) IS NOT NULL"
+        test = f"{json_type(value)} IN ({', '.join(map(literal, allowed))}) AND {holds}"
+    return f"if({value} IS NULL OR is_variant_null({value}), {'null' in allowed}, {test})"
+
+
 def _allowed_types(declared: JsonSchema) -> list[str]:
     names = [declared["type"]] if isinstance(declared["type"], str) else list(declared["type"])
     return [*names, "integer"] if "number" in names else names
@@ -121,6 +143,16 @@ def spark_type(declared: JsonSchema) -> DataType:
             return STRING
 
 
+def json_schema_of(kind: DataType) -> JsonSchema:
+    """The JSON Schema for a Spark type. Any value may be null or absent."""
+    if isinstance(kind, StructType):
+        return {"type": ["null", "object"], "properties": {each.name: json_schema_of(each.dataType) for each in kind}}
+    if isinstance(kind, ArrayType):
+        return {"type": ["null", "array"], "items": json_schema_of(kind.elementType)}
+    names = {STRING: "string", BOOLEAN: "boolean", INT: "integer", LONG: "integer", DOUBLE: "number"}
+    return {"type": ["null", names[kind]]}
+
+
 def in_envelopes(records: DataFrame, record_format: RecordFormat) -> DataFrame:
     """The batch or stream of records of one format, checked. Rejected ones have an empty envelope.
 

@@ -1,6 +1,7 @@
 """Jobs that land, export and explore the source records and raw documents of a data folder."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +9,25 @@ from pyspark.sql import functions as F
 from postloom.cleaning import api, dataset
 from postloom.ingest import discovery, profiling
 from postloom.ingest.csv_destination import CsvDestination
-from postloom.ingest.files import ApiPageFiles, CsvFiles, land_files
+from postloom.ingest.csv_discovery import CsvConnection
+from postloom.ingest.csv_files import CsvFiles
+from postloom.ingest.files import ApiPages, ExportFiles, land_records, lines_of
 from postloom.ingest.landing import POST_STREAM_SCHEMA, CsvFormat, JsonFormat, RecordFormat, in_envelopes, raw_store
 from postloom.ingest.raw_table import RawTable
 from postloom.operators.bounded import collect_bounded
 from postloom.operators.lineage import materialize
 from postloom.sources.checked_store import ACCEPTED
 from postloom.sources.folders import output_folder
-from postloom.sources.inputs import read_table, read_verified
+from postloom.sources.inputs import delivered_files, read_table, read_verified
 from postloom.sources.schemas import API_PAGE, LANDED_AT, PAYLOAD, PAYLOAD_HASH, RAW_ID
 from postloom.sources.searches import read_searches
 from postloom.sources.snapshots import publish
 
 log = logging.getLogger(__name__)
 
+# The export leaves this column almost empty, so its few values are no guide to its type.
+EXPORT_OVERRIDES = {"quoted_verified": "string"}
+
 
 def csv_source_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Land the export's CSV records in the raw store, and list each record with its fate and main fields.
@@ -46,24 +52,71 @@ def json_source_sync(spark: SparkSession, data_dir: str, *, out_dir: str | None
 
 
 def csv_files_sync(
-    spark: SparkSession, data_dir: str, *, files: str, collection: str, incremental: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    collection: str | None = None,
+    out_dir: str | None = None,
+    incremental: bool = True,
 ) -> DataFrame:
-    """Land the export's CSV files as one collection of the data folder's raw rows, and return that table.
+    """Land the export's CSV files, however their columns and line ends differ, in the raw rows; returns that table.
 
-    Columns are found by the header. An ``incremental`` sync skips payloads that the collection already holds.
+    ``files`` are landed as one ``collection`` of the data folder itself. Without them, the export's rows of
+    ``source_files`` are landed in ``out_dir``. An ``incremental`` sync skips payloads that a collection holds.
     """
-    table = RawTable(spark, data_dir, "raw_dataset_rows")
-    log.info("%s", land_files(CsvFiles(), files, table, incremental, collection_name=collection))
+    root = output_folder(spark, "raw_store", out_dir or files and data_dir)
+    table, export = RawTable(spark, root, "raw_dataset_rows"), ExportFiles()
+    records = export.read(CsvFiles.of_source(spark, data_dir, dataset.SOURCE, files, collection))
+    log.info("%s", land_records(records, export, table, incremental))
     return table.read()
 
 
-def json_files_sync(spark: SparkSession, data_dir: str, *, files: str, incremental: bool = True) -> DataFrame:
-    """Land files with one API page per line in the data folder's raw pages, and return that table."""
-    table = RawTable(spark, data_dir, "raw_api_pages")
-    log.info("%s", land_files(ApiPageFiles(), files, table, incremental))
+def json_files_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    out_dir: str | None = None,
+    incremental: bool = True,
+) -> DataFrame:
+    """Land files with one API page per line in the raw pages, changing and losing nothing; returns that table.
+
+    A page lands with its text in ``body`` if all its declared fields have their types, and is rejected otherwise.
+    ``files`` are landed in the data folder itself. Without them, ``source_files`` is landed in ``out_dir``.
+    """
+    table = RawTable(spark, output_folder(spark, "raw_store", out_dir or files and data_dir), "raw_api_pages")
+    if files:
+        lines = spark.read.text(files).selectExpr("_metadata.file_path AS file", "value AS body")
+    else:
+        lines = lines_of(delivered_files(spark, data_dir, "jsonl", api.SOURCE))
+    log.info("%s", land_records(lines.where(F.col("body").rlike(r"\S")), ApiPages(), table, incremental))
     return table.read()
 
 
+def csv_schema_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files: str | None = None,
+    collection: str | None = None,
+    out_dir: str | None = None,
+    overrides: Mapping[str, str] = EXPORT_OVERRIDES,
+    rediscover: bool = False,
+) -> DataFrame:
+    """Discover and save the column types of CSV sources, sync by the saved types, and profile each landed column.
+
+    ``overrides`` fixes the type of a column by its name. A later run with the same ``out_dir`` syncs by the
+    schema saved there, unless told to ``rediscover``. Without ``files``, all CSV rows of ``source_files`` are read.
+    """
+    delivered = CsvFiles.of_source(spark, data_dir, None, files, collection)
+    connection = CsvConnection(spark, output_folder(spark, "csv_connection", out_dir))
+    if rediscover or not connection.schema.exists():
+        connection.discover(delivered, overrides)
+    log.info("Landed %(accepted)d records and set %(rejected)d aside", connection.sync(delivered))
+    return connection.profile()
+
+
 def incremental_sync(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, first_run_before: str = "2023-05-08"
 ) -> DataFrame:

@@ -9,9 +9,10 @@ from postloom.operators.actions import observe
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import lacking_key_in
 from postloom.operators.ranking import least_per_key
-from postloom.sources.folders import Folder, own_staging
+from postloom.sources.folders import Folder
+from postloom.sources.formats import PARQUET, FileFormat
 from postloom.sources.inputs import table_path
-from postloom.sources.schemas import INPUTS, INT, PAYLOAD_HASH, RAW_ID, record
+from postloom.sources.schemas import INPUTS, INT, PAYLOAD_HASH, RAW_ID, STRING, record
 
 
 @dataclass(frozen=True)
@@ -23,19 +24,23 @@ class SyncReport:
 
 
 class RawTable:
-    """Whole envelopes, each with the ``run_no`` that appended it. Stored rows never change."""
+    """Whole envelopes, each with the ``run_no`` that appended it. Stored rows never change.
 
-    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+    Where a source sent more than the declared payload can hold, ``body`` keeps that as JSON.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, storage: FileFormat = PARQUET):
         self.spark = spark
         self.data_dir = data_dir
-        self._path = table_path(data_dir, name)
-        self._schema = record(INPUTS[name], run_no=INT)
+        self._storage = storage
+        self._path = table_path(data_dir, name, storage)
+        self._schema = record(INPUTS[name], run_no=INT, body=STRING)
         self._identity = [column for column in ("collection_name", PAYLOAD_HASH) if column in self._schema.names]
 
     def read(self) -> DataFrame:
         if not any(Folder(self.spark, self._path).names()):
             return local_frame(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(self._path)
+        return self._storage.read(self.spark, self._path, self._schema)
 
     def next_run_no(self) -> int:
         [last] = self.read().agg(F.max("run_no")).first()
@@ -44,8 +49,9 @@ class RawTable:
     def sync(self, delivered: DataFrame, run_no: int, incremental: bool = True) -> SyncReport:
         """Append the envelopes; if ``incremental``, only the earliest of each payload that its collection lacks."""
         new_rows = self._unseen(delivered) if incremental else delivered
-        observed, observation = observe(new_rows.withColumn("run_no", F.lit(run_no)).select(*self._schema.names))
-        observed.write.options(**own_staging()).mode("append").parquet(self._path)
+        added = {"run_no": F.lit(run_no)} | ({} if "body" in new_rows.columns else {"body": F.lit(None).cast(STRING)})
+        observed, observation = observe(new_rows.withColumns(added).select(*self._schema.names))
+        self._storage.append(observed, self._path)
         appended = observation.get["rows"]
         return SyncReport(run_no, appended, skipped=delivered.count() - appended)
 

@@ -1,29 +1,56 @@
 """Read the tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.operators.bounded import local_frame
 from postloom.sources.folders import Folder
+from postloom.sources.formats import PARQUET, FileFormat
 from postloom.sources.schemas import INPUTS, STAR, require_schema
 
 MAX_BYTES_PER_BATCH = 256 << 30
 
-Star = dict[str, DataFrame]
+Star = Mapping[str, DataFrame]
+
+
+class LazyStar(Star):
+    """All tables of the star, each opened only when it is first asked for. Listing a large table takes time."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open_table = cache(open_table)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._open_table(name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(STAR)
 
+    def __len__(self) -> int:
+        return len(STAR)
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
 
+def table_path(data_dir: str, name: str, storage: FileFormat = PARQUET) -> str:
+    return f"{data_dir}/{name}.{storage.name}"
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, data_dir: str, name: str, storage: FileFormat = PARQUET) -> DataFrame:
     """A table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(INPUTS[name]).parquet(table_path(data_dir, name))
+    return storage.read(spark, table_path(data_dir, name, storage), INPUTS[name])
+
+
+def read_verified(spark: SparkSession, data_dir: str, name: str, storage: FileFormat = PARQUET) -> DataFrame:
+    """Like :func:`read_table`, but fail if the files' own schema lacks a declared field, which would read as null."""
+    if storage.states_schema:
+        require_schema(storage.read(spark, table_path(data_dir, name, storage)), INPUTS[name])
+    return read_table(spark, data_dir, name, storage)
 
 
-def read_verified(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but fail if the files lack a declared field, which would read as null."""
-    require_schema(spark.read.parquet(table_path(data_dir, name)), INPUTS[name])
-    return read_table(spark, data_dir, name)
+def delivered_files(spark: SparkSession, data_dir: str, file_format: str, source: str | None = None) -> DataFrame:
+    """The rows of ``source_files``, each a whole file, in one format and from one source or from all."""
+    files = read_table(spark, data_dir, "source_files")
+    return files.where(files.file_format == file_format).where("true" if source is None else files.source == source)
 
 
 def star_folder(name: str) -> str:
@@ -39,11 +66,12 @@ def star_tables(spark: SparkSession, data_dir: str) -> list[str]:
 
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The seven warehouse tables by their short names. Any but the posts may be absent, and is then empty."""
-    present = {"tweets", *star_tables(spark, data_dir)}
-    return {
-        name: read_table(spark, data_dir, f"wh_{name}") if name in present else local_frame(spark, schema)
-        for name, schema in STAR.items()
-    }
+
+    def open_table(name: str) -> DataFrame:
+        is_there = name == "tweets" or Folder(spark, data_dir).has(star_folder(name))
+        return read_table(spark, data_dir, f"wh_{name}") if is_there else local_frame(spark, STAR[name])
+
+    return LazyStar(open_table)
 
 
 def stream_table(

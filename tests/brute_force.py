@@ -4,7 +4,9 @@ import json
 import re
 from collections import Counter, defaultdict
 
-from postloom.sources.schemas import BOOLEAN, EXPORT_ROW, INT
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from postloom.sources.schemas import BOOLEAN, DOUBLE, EXPORT_ROW, INT, STRING
 
 
 def csv_cells(body: str) -> list[str] | None:
@@ -24,14 +26,34 @@ def csv_cells(body: str) -> list[str] | None:
     return None if state == "quoted" else [*cells, cell]
 
 
+def csv_file(content: str | None) -> list[list[str]] | None:
+    """The header and the records of a file; None if its quoting is broken or its header repeats a name."""
+    bodies, in_quotes = [""], False
+    for character in (content or "").removeprefix("\ufeff"):
+        in_quotes ^= character == '"'
+        if character in "\r\n" and not in_quotes:
+            bodies.append("")
+        else:
+            bodies[-1] += character
+    records = [csv_cells(body) for body in bodies if body]
+    return None if None in records or records and len(set(records[0])) < len(records[0]) else records
+
+
+def integer(text: str) -> int | None:
+    return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31 else None
+
+
 def csv_payload(body: str | None) -> dict | None:
-    cells = None if body is None else csv_cells(body)
+    return typed_payload(None if body is None else csv_cells(body))
+
+
+def typed_payload(cells: list[str] | None) -> dict | None:
     if cells is None or len(cells) != len(EXPORT_ROW):
         return None
     payload = {}
     for field, cell in zip(EXPORT_ROW, cells):
         if cell and field.dataType == INT:
-            if not re.fullmatch("[+-]?[0-9]+", cell) or not -(2**31) <= int(cell) < 2**31:
+            if integer(cell) is None:
                 return None
             payload[field.name] = int(cell)
         elif cell and field.dataType == BOOLEAN:
@@ -59,6 +81,19 @@ def json_post(body: str | None) -> dict | None:
     return None
 
 
+def fits(value, kind: DataType) -> bool:
+    """Whether a JSON value is null or has the Spark type, at every depth."""
+    if value is None:
+        return True
+    if isinstance(kind, StructType):
+        return isinstance(value, dict) and all(fits(value.get(field.name), field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return isinstance(value, list) and all(fits(item, kind.elementType) for item in value)
+    if kind == INT:
+        return type(value) is int and integer(str(value)) is not None
+    return type(value) in {STRING: [str], BOOLEAN: [bool], DOUBLE: [int, float]}[kind]
+
+
 def json_paths(value, path: str | None = None) -> set[tuple[str, str]]:
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     found = set() if path is None else {(path, names.get(type(value), "number"))}

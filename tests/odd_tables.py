@@ -7,7 +7,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from postloom.sources.schemas import BOOLEAN, EXPORT_ROW, INT, LANDED_AT, PAYLOAD_HASH, POST_COUNTS, USER_COUNTS
+from postloom.sources.schemas import BOOLEAN, EXPORT_ROW, INPUTS, INT, LANDED_AT, PAYLOAD_HASH, POST_COUNTS, USER_COUNTS
 from tests.support import envelope
 
 SEARCH_CONFIGS = [
@@ -58,6 +58,26 @@ _LANDINGS = ["2023-05-02T10:00:00.9Z", "2023-05-02T10:00:01.0Z", "2023-05-09T00:
 BROKEN_JSON = [None, "", " ", "null", "[]", "7", '"text"', '{"id":"1"', '{"id":"1"} x', '{"id":"1"}{"id":"2"}']
 BROKEN_JSON += ['{"id":"1"}]', '{"id":"1"},{}', "{'id':'1'}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"x\ny"}']
 
+_EXPORT_COLUMNS = {
+    "status_id": _POST_IDS,
+    "text": _WORDS,
+    "Text": ["-0", "2.50", "2.5", "9" * 19],
+    "favorite_count": ["1.0", "", "007", "7"],
+    "is_quote": ["", "TRUE", "true", "False"],
+    "quoted_verified": ["TRUE", "true"],
+    'a.b, "c"': ["", "-0", "0"],
+}
+_FORUM_COLUMNS = {
+    "Entry No": _POST_IDS[:12],
+    "member.id": _USER_IDS[:5],
+    "posted": ["30/02/2023 10:00:00", "1/05/2023 10:00:00", "01/05/2023 24:00:00", "12/03/2023 02:30:00"],
+    "locale": ["und", "🔥🔥", "en"],
+    "body": ["", 'good, "a"\r\nb', "bad"],
+    "upvotes": ["2147483648", "-3", "07", "7"],
+    "answers": [" 1", "0", "0", "1"],
+    "keywords": ["", ";", "a;A;;É", " b;🔥;ｚ"],
+}
+
 
 class _Dice(random.Random):
     def maybe(self, value, null: float = 0.06):
@@ -147,6 +167,15 @@ class _Dice(random.Random):
         cells = [cell(field.dataType) for field in EXPORT_ROW]
         return self.pick([",".join(cells)] * 12 + [",".join(cells[1:]), ",".join(EXPORT_ROW.names), ""])
 
+    def csv_file(self, pools: dict[str, list[str]]) -> str | None:
+        def line(cells: list[str]) -> str:
+            quoted = ('"' + cell.replace('"', '""') + '"' if set(cell) & set('",\r\n') else cell for cell in cells)
+            return ",".join(quoted) + self.choice(["\n", "\r\n", "\r", "\n\n"] * 5 + [",\n"])
+
+        header = self.sample(list(pools), len(pools) - self.choice([0, 0, 1]))
+        content = "".join(map(line, [header, *([self.hot(pools[name]) for name in header] for _ in range(30))]))
+        return self.pick([content] * 5 + ["\ufeff" + content, content[: self.randrange(len(content))], content + '"', ""])
+
     def json_value(self, depth: int = 0):
         simple = [None, True, 1, 2.5, 10**30, "1", "", "é\n"]
         if depth > 3 or self.random() < 0.5:
@@ -199,6 +228,14 @@ def generate(seed: int) -> dict[str, list[dict]]:
         names = {name: dice.choice(_TAGS) for name in ("name", "username", "description")}
         return {"user_id": dice.choice(_USER_IDS[:-6]), **names, **{name: dice.randint(0, 1) for name in USER_COUNTS}}
 
+    def source_files() -> list[dict]:
+        files = [("dataset", "csv", f"raw_{number % 2}", dice.csv_file(_EXPORT_COLUMNS)) for number in range(12)]
+        files += [("forum", "csv", "raw_forum", dice.csv_file(_FORUM_COLUMNS)) for _ in range(12)]
+        lines = [*(json.dumps(api_page()) for _ in range(20)), *(dice.json_body() or "" for _ in range(20))]
+        files.append(("twitter", "jsonl", "raw_api", "\r\n".join(lines + lines[:3])))
+        columns = INPUTS["source_files"].names
+        return [dict(zip(columns, (number, *file))) for number, file in enumerate(files + files[::5])]
+
     collections = [config["collection_name"] for config in SEARCH_CONFIGS[:-1]] + ["raw_unconfigured"]
     bodies = [("csv", body) for body in repeated(dice.csv_body, 200)]
     bodies += [("json", body) for body in repeated(dice.json_body, 200)]
@@ -221,4 +258,6 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "wh_urls": children(display_url=_LINKS),
         "wh_annotations": children(type=_TAGS[:3], annotation=_TAGS),
         "wh_context_annotations": children(domain=_TAGS[:3], entity=_TAGS),
+        "source_files": source_files(),
+        "themed_posts": [post | {"row_id": number} for number, post in enumerate(repeated(dice.tweet, 200))],
     }
