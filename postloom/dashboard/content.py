@@ -72,3 +72,10 @@ def assemble_posts(star: Star) -> DataFrame:
         "followers_count",
         *(F.coalesce(name, F.array()).alias(name) for name in _POST_LISTS),
     )
+
+
+def with_tags(posts: DataFrame, hashtags: DataFrame) -> DataFrame:
+    """Add ``tags``: the sorted, distinct hashtags of each row's post, possibly none."""
+    lists = hashtags.groupBy("tweet_id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
+    tagged = skew_join(posts, lists, ["tweet_id"], "left")
+    return tagged.select(*posts.columns, F.coalesce("tags", F.array()).alias("tags"))

@@ -151,6 +151,53 @@ FILTERED_DASHBOARD = """
     GROUP BY ALL
 """
 
+SIDE_FILTERS_ALL_VIEWS = f"""
+    WITH followed AS (
+        SELECT wh_tweets.*, followers_count FROM wh_tweets JOIN {_PROFILES} USING (user_id)
+        WHERE search_query IN ('movie', 'Kel') AND created_at >= '2023-03-20' AND followers_count >= 100),
+    upset AS (FROM followed WHERE emotion IN ('anger', 'sadness')),
+    authors AS (
+        SELECT user_id, followers_count, sentiment FROM upset GROUP BY user_id, followers_count, sentiment
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, sentiment) = 1),
+    posts AS (SELECT tweet_id, max(like_count) AS likes FROM upset GROUP BY ALL),
+    edges AS (
+        SELECT DISTINCT tweet_id, upset.user_id AS author, wh_mentions.user_id AS mentioned, likes
+        FROM upset JOIN wh_mentions USING (tweet_id) JOIN posts USING (tweet_id))
+    SELECT 'hourly' AS chart, strftime(created_at, '%Y-%m-%d %H') AS item, emotion AS detail, count(*)::DOUBLE AS value
+    FROM followed GROUP BY ALL
+    UNION ALL SELECT 'user_stats', sentiment, '', avg(followers_count) FROM authors GROUP BY ALL
+    UNION ALL (SELECT 'top_users', user_id, '', followers_count FROM authors ORDER BY 4 DESC, 2 LIMIT 20)
+    UNION ALL (SELECT 'top_posts', tweet_id, '', likes FROM posts ORDER BY 4 DESC, 2 LIMIT 20)
+    UNION ALL (
+        SELECT 'interactions', author, mentioned, sum(likes) FROM edges GROUP BY ALL ORDER BY 4 DESC, 2, 3 LIMIT 50)
+    UNION ALL SELECT 'annotations', type, annotation, count(*)
+              FROM wh_annotations SEMI JOIN upset USING (tweet_id) GROUP BY ALL
+    UNION ALL SELECT 'contexts', domain, entity, count(*)
+              FROM wh_context_annotations SEMI JOIN posts USING (tweet_id) GROUP BY ALL
+"""
+
+CUSTOM_CHARTS = """
+    WITH measured (chart, period_start, dimension_1, dimension_2, metrics, measures) AS (
+        SELECT 'engagement', date_trunc('week', created_at)::TIMESTAMP, search_query, sentiment,
+               ['records', 'authors', 'likes', 'mean_retweets'],
+               [count(*), count(DISTINCT user_id), sum(like_count), avg(retweet_count)]
+        FROM wh_tweets WHERE language = 'en' GROUP BY 2, 3, 4
+        UNION ALL
+        SELECT 'topics', date_trunc('month', created_at), topic, NULL, ['records', 'median_likes'],
+               [count(*), median(like_count)]
+        FROM wh_tweets WHERE like_count BETWEEN 1 AND 1000 GROUP BY 2, 3
+        UNION ALL
+        SELECT 'audience', NULL, NULL, NULL, ['min_followers', 'max_followers'],
+               [min(followers_count), max(followers_count)]
+        FROM wh_users HAVING count(*) > 0
+        UNION ALL
+        SELECT 'tags', date_trunc('day', created_at), tag, emotion, ['records'],
+               [count(DISTINCT (tweet_id, created_at))]
+        FROM wh_tweets JOIN wh_hashtags USING (tweet_id)
+        WHERE tag <> '' AND emotion IN ('anger', 'joy') GROUP BY 2, 3, 4)
+    SELECT * EXCLUDE (metrics, measures), unnest(metrics) AS metric, unnest(measures) AS value FROM measured
+"""
+
 _PERIODS = {grain: f"date_trunc('{grain}', created_at)" for grain in ("day", "hour")}
 DASHBOARD_REFRESH = " UNION ALL ".join(
     f"SELECT '{chart}' AS chart, count(DISTINCT ({groups})) AS points, count(*) AS records FROM {rows}"

@@ -1,6 +1,7 @@
-"""Side-panel filters on the posts table, each scoped to some or all of the charts."""
+"""Side-panel filters, each scoped to some or all of the charts."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -9,9 +10,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postloom.cleaning.profiles import latest_profiles
 from postloom.operators.joins import having_key_in, union_all
-from postloom.sources.inputs import Star
-from postloom.sources.schemas import TASKS
+from postloom.sources.inputs import LazyStar, Star
+from postloom.sources.schemas import CHILDREN, STAR, TASKS, USER_COUNTS
+
+# Filters as jobs take them: each by the fields of :class:`Filter`.
+FilterSettings = Sequence[Mapping[str, Any]]
 
 # Charts that count posts-table rows, with the value they count by.
 POST_CHARTS = {
@@ -22,11 +27,13 @@ POST_CHARTS = {
 CHILD_CHARTS = {"hashtags": ("hashtags", "tag"), "links": ("urls", "display_url")}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Filter:
-    """A column that ``equals`` a value, is ``one_of`` a list, or lies ``between`` two bounds, both included.
+    """A column that ``equals`` a value, is ``one_of`` a list, or lies ``between`` two bounds.
 
-    It applies to the ``charts`` named, by default all, less those in ``except_charts``.
+    Bounds are included, and ``None`` leaves one open. The filter applies to the ``charts`` named, by default all,
+    less those in ``except_charts``. With the ``dataset`` ``users`` it tests the current profile of a post's
+    author, and with a child table it asks for some child of the post that passes.
     """
 
     column: str
@@ -35,10 +42,13 @@ class Filter:
     between: Sequence[Any] | None = None
     charts: Collection[str] | None = None
     except_charts: Collection[str] = ()
+    dataset: str = "tweets"
 
     def __post_init__(self) -> None:
         if sum(test is not None for test in (self.equals, self.one_of, self.between)) != 1:
             raise ValueError(f"The filter on {self.column} needs exactly one of equals, one_of and between")
+        if self.dataset not in STAR:
+            raise ValueError(f"Unknown dataset {self.dataset}; the datasets are {', '.join(STAR)}")
 
     def applies_to(self, chart: str) -> bool:
         return (self.charts is None or chart in self.charts) and chart not in self.except_charts
@@ -46,27 +56,75 @@ class Filter:
     def condition(self) -> Column:
         column = F.col(self.column)
         if self.between is not None:
-            return column.between(*self.between)
+            low, high = self.between
+            return F.lit(True if low is None else column >= low) & F.lit(True if high is None else column <= high)
         return column == self.equals if self.one_of is None else column.isin(list(self.one_of))
 
 
-def passes(filters: Sequence[Filter], chart: str) -> Column:
-    """The condition that a chart's rows meet; apply it to the posts before any view of this package."""
-    return reduce(and_, (each.condition() for each in filters if each.applies_to(chart)), F.lit(True))
+def parse_filters(settings: FilterSettings) -> list[Filter]:
+    return [Filter(**each) for each in settings]
+
+
+def all_hold(filters: Iterable[Filter]) -> Column:
+    return reduce(and_, (each.condition() for each in filters), F.lit(True))
+
+
+def by_filters(charts: Iterable[str], filters: Sequence[Filter]) -> dict[tuple[Filter, ...], list[str]]:
+    """The charts grouped by the filters that apply to them, so that a group can share its rows."""
+    groups = defaultdict(list)
+    for chart in charts:
+        groups[tuple(each for each in filters if each.applies_to(chart))].append(chart)
+    return groups
+
+
+def passing_posts(star: Star, filters: Sequence[Filter]) -> DataFrame:
+    """The rows of the posts table that pass all the filters; those on its own columns reach the scan."""
+    tweets = star["tweets"]
+    for dataset in STAR:
+        own = [each for each in filters if each.dataset == dataset]
+        if own and dataset == "tweets":
+            tweets = tweets.where(all_hold(own))
+        elif own and dataset == "users":
+            columns = dict.fromkeys(["user_id", "username", *USER_COUNTS, *(each.column for each in own)])
+            profiles = latest_profiles(star["users"].select(*columns))
+            tweets = having_key_in(tweets, profiles.where(all_hold(own)), ["user_id"])
+        elif own:
+            tweets = having_key_in(tweets, star[dataset].where(all_hold(own)), ["tweet_id"])
+    return tweets
+
+
+def around_posts(star: Star, tweets: DataFrame) -> Star:
+    """The star with only these posts and their children, which are never multiplied."""
+
+    def table(name: str) -> DataFrame:
+        if name in CHILDREN:
+            return having_key_in(star[name], tweets, ["tweet_id"])
+        return tweets if name == "tweets" else star[name]
+
+    return LazyStar(table)
+
+
+def filtered_star(star: Star, settings: FilterSettings, chart: str) -> Star:
+    """The star as one chart sees it. Without filters for the chart, that includes children whose post is missing."""
+    filters = [each for each in parse_filters(settings) if each.applies_to(chart)]
+    return around_posts(star, passing_posts(star, filters)) if filters else star
 
 
 def filtered_charts(star: Star, charts: Sequence[str], filters: Sequence[Filter]) -> DataFrame:
-    """``chart``, ``value`` and ``records`` for several charts. All charts on posts share one filtered scan."""
+    """``chart``, ``value`` and ``records`` for several charts. Those on posts share their filtered scans."""
     if not charts or set(charts) - {*POST_CHARTS, *CHILD_CHARTS}:
         raise ValueError(f"Choose charts among {', '.join([*POST_CHARTS, *CHILD_CHARTS])}")
-    tweets = star["tweets"]
+    own = [each for each in filters if each.dataset == "tweets"]
+    foreign = [each for each in filters if each not in own]
     points = []
-    if on_posts := {chart: passes(filters, chart) for chart in charts if chart in POST_CHARTS}:
-        values = (F.when(shown, F.expr(POST_CHARTS[chart])).alias(chart) for chart, shown in on_posts.items())
-        wanted = tweets.where(reduce(or_, on_posts.values())).select(*values)
-        points.append(wanted.unpivot([], list(on_posts), "chart", "value").where("value IS NOT NULL"))
-    for chart, (table, column) in CHILD_CHARTS.items():
-        if chart in charts:
-            children = having_key_in(star[table], tweets.where(passes(filters, chart)), ["tweet_id"])
-            points.append(children.select(F.lit(chart), column).toDF("chart", "value").where("value <> ''"))
+    for joined, group in by_filters(filter(POST_CHARTS.get, charts), foreign).items():
+        shown = {chart: all_hold(each for each in own if each.applies_to(chart)) for chart in group}
+        values = (F.when(shown[chart], F.expr(POST_CHARTS[chart])).alias(chart) for chart in group)
+        wanted = passing_posts(star, joined).where(reduce(or_, shown.values())).select(*values)
+        points.append(wanted.unpivot([], group, "chart", "value").where("value IS NOT NULL"))
+    for applying, group in by_filters(filter(CHILD_CHARTS.get, charts), filters).items():
+        seen = around_posts(star, passing_posts(star, applying))
+        for chart in group:
+            table, column = CHILD_CHARTS[chart]
+            points.append(seen[table].select(F.lit(chart), column).toDF("chart", "value").where("value <> ''"))
     return union_all(points).groupBy("chart", "value").agg(F.count("*").alias("records"))

@@ -1,18 +1,24 @@
-"""The dashboard's queries over the warehouse tables of a data folder."""
+"""The dashboard's queries over the warehouse tables of a data folder.
+
+Every chart takes the side panel's ``filters``, each given by the fields of
+:class:`postloom.dashboard.filters.Filter`. In a filter's scope, a job that draws one chart goes by its own name.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postloom.dashboard import content, people, records
-from postloom.dashboard.filters import Filter, filtered_charts
+from postloom.dashboard import content, panel, people, records
+from postloom.dashboard.charts import Chart, ChartLibrary
+from postloom.dashboard.filters import FilterSettings, filtered_charts, filtered_star, parse_filters
 from postloom.dashboard.records import TREND_TASKS
 from postloom.dashboard.refresh import chart_store, refresh_charts
 from postloom.dashboard.workbench import Workbench
+from postloom.operators.joins import union_all
 from postloom.sources.database import Database
-from postloom.sources.folders import output_folder
-from postloom.sources.inputs import read_star, read_table, star_tables, table_path
+from postloom.sources.folders import Folder, output_folder
+from postloom.sources.inputs import read_star, star_tables, table_path
 from postloom.sources.schemas import STAR
 
 # A month of negative English posts from two searches. The sentiment chart stays whole, for comparison.
@@ -23,6 +29,52 @@ NEGATIVE_MONTH = (
     {"column": "sentiment", "equals": "negative", "except_charts": ["sentiment"]},
 )
 
+# Angry and sad posts by authors with some following. The trend keeps all emotions, for comparison.
+UPSET_FOLLOWED_AUTHORS = (
+    {"column": "search_query", "one_of": ["movie", "Kel"]},
+    {"column": "created_at", "between": ["2023-03-20 00:00:00", None]},
+    {"column": "followers_count", "between": [100, None], "dataset": "users"},
+    {"column": "emotion", "one_of": ["anger", "sadness"], "except_charts": ["hourly"]},
+)
+
+STARTER_CHARTS = {
+    "engagement": {
+        "dataset": "tweets",
+        "filters": [{"column": "language", "equals": "en"}],
+        "grain": "week",
+        "dimensions": ["search_query", "sentiment"],
+        "metrics": {
+            "records": ["count", "*"],
+            "authors": ["count_distinct", "user_id"],
+            "likes": ["sum", "like_count"],
+            "mean_retweets": ["mean", "retweet_count"],
+        },
+    },
+    "topics": {
+        "dataset": "tweets",
+        "filters": [{"column": "like_count", "between": [1, 1000]}],
+        "grain": "month",
+        "dimensions": ["topic"],
+        "metrics": {"records": ["count", "*"], "median_likes": ["median", "like_count"]},
+    },
+    "audience": {
+        "dataset": "users",
+        "metrics": {"min_followers": ["min", "followers_count"], "max_followers": ["max", "followers_count"]},
+    },
+    "tags": {
+        "dataset": "tagged_posts",
+        "filters": [{"column": "emotion", "one_of": ["anger", "joy"]}],
+        "grain": "day",
+        "dimensions": ["tag", "emotion"],
+        "metrics": {"records": ["count", "*"]},
+    },
+}
+TAGGED_POSTS = """
+    SELECT tweet_id, created_at, emotion, tag
+    FROM (SELECT DISTINCT tweet_id, created_at, emotion FROM tweets)
+    JOIN (SELECT DISTINCT tweet_id, tag FROM hashtags WHERE tag <> '') USING (tweet_id)
+"""
+
 LINKED_SITES = """
     SELECT DISTINCT search_query, host, tweet_id, sentiment
     FROM (SELECT DISTINCT search_query, tweet_id, sentiment FROM tweets)
@@ -39,76 +91,92 @@ SENTIMENT_BY_SITE = """
 """
 
 
-def records_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_overview(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """How many records and posts the warehouse holds, and their earliest and latest time."""
-    return records.overview(read_table(spark, data_dir, "wh_tweets"))
+    star = filtered_star(read_star(spark, data_dir), filters, "records_overview")
+    return records.overview(star["tweets"])
 
 
-def records_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_timeline(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Records per day and per hour."""
-    return records.timeline(read_table(spark, data_dir, "wh_tweets"))
+    star = filtered_star(read_star(spark, data_dir), filters, "records_timeline")
+    return records.timeline(star["tweets"])
 
 
-def sentiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_overview(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """The numbers of positive, neutral and negative records, and their mean score between -1 and 1."""
-    return records.sentiment_totals(read_table(spark, data_dir, "wh_tweets"))
+    star = filtered_star(read_star(spark, data_dir), filters, "sentiment_overview")
+    return records.sentiment_totals(star["tweets"])
 
 
-def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_counts(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Records per sentiment, emotion, topic and entity."""
-    return records.label_totals(read_table(spark, data_dir, "wh_tweets"))
+    star = filtered_star(read_star(spark, data_dir), filters, "label_counts")
+    return records.label_totals(star["tweets"])
 
 
-def label_timeline(spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS) -> DataFrame:
+def label_timeline(
+    spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS, filters: FilterSettings = ()
+) -> DataFrame:
     """Records per sentiment and per emotion, by day and by hour."""
-    return records.label_timeline(read_table(spark, data_dir, "wh_tweets"), tasks)
+    star = filtered_star(read_star(spark, data_dir), filters, "label_timeline")
+    return records.label_timeline(star["tweets"], tasks)
 
 
-def label_daily_rhythm(spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS) -> DataFrame:
+def label_daily_rhythm(
+    spark: SparkSession, data_dir: str, *, tasks: Sequence[str] = TREND_TASKS, filters: FilterSettings = ()
+) -> DataFrame:
     """Records and shares per sentiment and per emotion for each of the 24 hours of the day."""
-    return records.labels_by_hour_of_day(read_table(spark, data_dir, "wh_tweets"), tasks)
+    star = filtered_star(read_star(spark, data_dir), filters, "label_daily_rhythm")
+    return records.labels_by_hour_of_day(star["tweets"], tasks)
 
 
-def label_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_cube(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Exact records, posts and authors for every combination of search, sentiment, emotion and topic filters."""
-    return records.cube(read_table(spark, data_dir, "wh_tweets"), ["search_query", "sentiment", "emotion", "topic"])
+    star = filtered_star(read_star(spark, data_dir), filters, "label_cube")
+    return records.cube(star["tweets"], ["search_query", "sentiment", "emotion", "topic"])
 
 
-def dominant_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def dominant_sentiment(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """The sentiment on most of each author's records, and the share of them that it has."""
-    return people.dominant_sentiment(read_table(spark, data_dir, "wh_tweets"))
+    star = filtered_star(read_star(spark, data_dir), filters, "dominant_sentiment")
+    return people.dominant_sentiment(star["tweets"])
 
 
-def user_stats_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_stats_by_sentiment(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Mean followers, followed accounts, posts and listings of authors, by their dominant sentiment."""
-    return people.profile_means(read_table(spark, data_dir, "wh_tweets"), read_table(spark, data_dir, "wh_users"))
+    star = filtered_star(read_star(spark, data_dir), filters, "user_stats_by_sentiment")
+    return people.profile_means(star["tweets"], star["users"])
 
 
-def top_users(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+def top_users(spark: SparkSession, data_dir: str, *, limit: int = 20, filters: FilterSettings = ()) -> DataFrame:
     """The most followed authors of each search, with their profile and their posts and likes in it."""
-    return people.top_authors(read_table(spark, data_dir, "wh_tweets"), read_table(spark, data_dir, "wh_users"), limit)
+    star = filtered_star(read_star(spark, data_dir), filters, "top_users")
+    return people.top_authors(star["tweets"], star["users"], limit)
 
 
-def top_posts(spark: SparkSession, data_dir: str, *, limit: int = 20) -> DataFrame:
+def top_posts(spark: SparkSession, data_dir: str, *, limit: int = 20, filters: FilterSettings = ()) -> DataFrame:
     """The most liked posts of each search, each shown by its record with the highest counts."""
-    return people.top_posts(read_table(spark, data_dir, "wh_tweets"), limit)
+    star = filtered_star(read_star(spark, data_dir), filters, "top_posts")
+    return people.top_posts(star["tweets"], limit)
 
 
-def word_clouds(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+def word_clouds(spark: SparkSession, data_dir: str, *, limit: int = 50, filters: FilterSettings = ()) -> DataFrame:
     """The most used hashtags and the most posted links."""
-    hashtags = read_table(spark, data_dir, "wh_hashtags")
-    return content.word_clouds(hashtags, read_table(spark, data_dir, "wh_urls"), limit)
+    star = filtered_star(read_star(spark, data_dir), filters, "word_clouds")
+    return content.word_clouds(star["hashtags"], star["urls"], limit)
 
 
-def annotation_sunbursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotation_sunbursts(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Annotations by type and name, and contexts by domain and entity, with subtotals and shares."""
-    annotations = read_table(spark, data_dir, "wh_annotations")
-    return content.sunbursts(annotations, read_table(spark, data_dir, "wh_context_annotations"))
+    star = filtered_star(read_star(spark, data_dir), filters, "annotation_sunbursts")
+    return content.sunbursts(star["annotations"], star["context_annotations"])
 
 
-def post_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_detail(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Each post on one row, with its author's profile and its mentions, hashtags, links and annotations."""
-    return content.assemble_posts(read_star(spark, data_dir))
+    star = filtered_star(read_star(spark, data_dir), filters, "post_detail")
+    return content.assemble_posts(star)
 
 
 def filtered_dashboard(
@@ -116,13 +184,46 @@ def filtered_dashboard(
     data_dir: str,
     *,
     charts: Sequence[str] = ("sentiment", "emotion", "day", "hashtags"),
-    filters: Sequence[Mapping[str, Any]] = NEGATIVE_MONTH,
+    filters: FilterSettings = NEGATIVE_MONTH,
+) -> DataFrame:
+    """Several count charts under side-panel filters, each filter affecting only the charts it is scoped to."""
+    return filtered_charts(read_star(spark, data_dir), charts, parse_filters(filters))
+
+
+def side_filters_all_views(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    charts: Sequence[str] = tuple(panel.CHARTS),
+    filters: FilterSettings = UPSET_FOLLOWED_AUTHORS,
 ) -> DataFrame:
-    """Several charts under side-panel filters, each filter affecting only the charts it is scoped to.
+    """The hourly trend, user statistics, top tables, interaction graph and sunbursts under one panel of filters."""
+    return panel.panel_points(read_star(spark, data_dir), charts, parse_filters(filters))
 
-    A filter is given by the fields of :class:`postloom.dashboard.filters.Filter`.
+
+def custom_charts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    charts: Mapping[str, Mapping[str, Any]] | None = None,
+    datasets: Mapping[str, str] | None = None,
+    run: Sequence[str] | None = None,
+) -> DataFrame:
+    """Save charts defined by dataset, dimensions, time grain, metrics and filters, and compute them by name.
+
+    ``charts`` gives the fields of :class:`postloom.dashboard.charts.Chart` by name, and ``datasets`` the SQL of
+    virtual datasets. ``run`` names the charts to compute, by default all saved in ``out_dir``. Where nothing is
+    given or saved, four starter charts are.
     """
-    return filtered_charts(read_star(spark, data_dir), charts, [Filter(**settings) for settings in filters])
+    root = output_folder(spark, "charts", out_dir)
+    library = ChartLibrary(_workbench(spark, data_dir, root), Folder(spark, f"{root}/definitions"))
+    if not charts and not library.charts:
+        charts, datasets = STARTER_CHARTS, {"tagged_posts": TAGGED_POSTS, **(datasets or {})}
+    if charts or datasets:
+        library.save({name: Chart(**fields) for name, fields in (charts or {}).items()}, datasets or {})
+    points = union_all(map(library.run, run or library.charts))
+    return points.select(*points.drop("metric", "value").columns, "metric", "value")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -143,9 +244,14 @@ def sql_virtual_dataset(
     The tables are named ``tweets``, ``users``, ``mentions``, ``hashtags``, ``urls``, ``annotations`` and
     ``context_annotations``.
     """
-    workbench = Workbench(Database(spark, output_folder(spark, "workbench", out_dir)))
-    for name in star_tables(spark, data_dir):
-        workbench.attach(name, table_path(data_dir, f"wh_{name}"), STAR[name])
+    workbench = _workbench(spark, data_dir, output_folder(spark, "workbench", out_dir))
     for name, definition in ({"linked_sites": LINKED_SITES} if datasets is None else datasets).items():
         workbench.save(name, definition)
     return workbench.query(sql)
+
+
+def _workbench(spark: SparkSession, data_dir: str, location: str) -> Workbench:
+    workbench = Workbench(Database(spark, location))
+    for name in star_tables(spark, data_dir):
+        workbench.attach(name, table_path(data_dir, f"wh_{name}"), STAR[name])
+    return workbench

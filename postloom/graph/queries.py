@@ -4,23 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.cleaning import dataset
+from postloom.dashboard.filters import FilterSettings, filtered_star
 from postloom.graph import mentions
 from postloom.graph.grouping import connected_components, label_propagation
 from postloom.graph.pagerank import pagerank
 from postloom.graph.paths import nearest_seed, tree_roots
 from postloom.operators.joins import having_key_in, with_group_size
 from postloom.operators.lineage import materialize
-from postloom.sources.inputs import read_table
+from postloom.sources.inputs import read_star, read_table
 
 
-def top_interactions(spark: SparkSession, data_dir: str, *, limit: int = 50) -> DataFrame:
+def top_interactions(spark: SparkSession, data_dir: str, *, limit: int = 50, filters: FilterSettings = ()) -> DataFrame:
     """The most liked pairs of author and mentioned user: the edges that the dashboard draws."""
-    return mentions.most_liked_pairs(mentions.liked_interactions(*_tables(spark, data_dir)), limit)
+    star = filtered_star(read_star(spark, data_dir), filters, "top_interactions")
+    return mentions.most_liked_pairs(mentions.liked_interactions(star["tweets"], star["mentions"]), limit)
 
 
-def interaction_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_nodes(spark: SparkSession, data_dir: str, *, filters: FilterSettings = ()) -> DataFrame:
     """Every user in the mention graph, with degrees and the likes earned as author and as mentioned user."""
-    return mentions.node_sizes(mentions.liked_interactions(*_tables(spark, data_dir)))
+    star = filtered_star(read_star(spark, data_dir), filters, "interaction_nodes")
+    return mentions.node_sizes(mentions.liked_interactions(star["tweets"], star["mentions"]))
 
 
 def influence_rank(spark: SparkSession, data_dir: str, *, iterations: int = 20) -> DataFrame:

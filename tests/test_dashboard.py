@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 
 import pytest
@@ -6,9 +7,10 @@ from postloom.dashboard import queries
 from postloom.dashboard.filters import Filter
 from postloom.dashboard.refresh import chart_store
 from postloom.dashboard.workbench import Workbench
+from postloom.graph.queries import top_interactions
 from postloom.plans.warehouse import open_warehouse
-from postloom.sources.schemas import CHILDREN
-from tests.support import rows, tweet, write_tables
+from postloom.sources.schemas import CHILDREN, USER_COUNTS
+from tests.support import executed_plan, rows, tweet, write_tables
 
 
 def test_filters_affect_only_their_charts(spark, tmp_path):
@@ -30,6 +32,60 @@ def test_filters_affect_only_their_charts(spark, tmp_path):
     ]
 
 
+def test_every_view_follows_filters_on_profiles_and_children(spark, tmp_path):
+    def profile(user_id, posts, followers):
+        counts = dict.fromkeys(USER_COUNTS, followers) | {"tweet_count": posts}
+        return {"user_id": user_id, "name": "", "username": "", "description": "", **counts}
+
+    data_dir = write_tables(
+        tmp_path,
+        wh_tweets=[tweet("1", "risen"), tweet("2", "fallen"), tweet("3", "risen")],
+        wh_users=[profile("risen", 1, 5), profile("risen", 2, 500), profile("fallen", 1, 500), profile("fallen", 2, 5)],
+        wh_hashtags=[{"tweet_id": post, "tag": "a"} for post in "112"],
+        wh_mentions=[{"tweet_id": post, "user_id": f"seen in {post}", "username": ""} for post in "123"],
+        wh_annotations=[{"tweet_id": post, "type": "Person", "annotation": post} for post in "1123"],
+    )
+    filters = [
+        {"dataset": "users", "column": "followers_count", "between": [100, None]},
+        {"dataset": "hashtags", "column": "tag", "equals": "a", "except_charts": ["top_posts"]},
+    ]
+
+    def shown(job, *columns, **options):
+        return rows(job(spark, data_dir, filters=filters, **options).select(*columns))
+
+    assert shown(queries.records_overview, "records") == [(1,)]
+    assert shown(queries.filtered_dashboard, "records", charts=["topic"]) == [(1,)]
+    assert shown(queries.top_users, "user_id", "posts") == [("risen", 1)]
+    assert shown(queries.top_posts, "tweet_id") == [("1",), ("3",)]
+    assert shown(top_interactions, "mentioned_id") == [("seen in 1",)]
+    assert shown(queries.annotation_sunbursts, "records") == [(2,)] * 3
+
+
+def test_a_saved_chart_runs_by_name_and_its_filters_reach_the_scan(spark, tmp_path):
+    liked = [(2, 1), (2, 2), (2, 10), (2, 99), (3, 4), (9, 7), (9, 0)]
+    posts = [tweet("1", created_at=datetime(2023, 4, day), like_count=likes) for day, likes in liked]
+    data_dir, out_dir = write_tables(tmp_path, wh_tweets=posts), f"{tmp_path}/charts"
+    chart = {
+        "dataset": "likes",
+        "grain": "week",
+        "time_column": "at",
+        "metrics": {"middle": ["median", "likes"], "all": ["sum", "likes"]},
+        "filters": [{"column": "likes", "between": [1, 10]}],
+    }
+    datasets = {"likes": "SELECT created_at AS at, like_count AS likes FROM tweets"}
+    queries.custom_charts(spark, data_dir, out_dir=out_dir, charts={"weekly": chart}, datasets=datasets)
+
+    # A copy of the folder stands for a new session, whose catalog knows no virtual dataset.
+    points = queries.custom_charts(spark, data_dir, out_dir=shutil.copytree(out_dir, f"{out_dir}2"), run=["weekly"])
+    assert "PushedFilters: [IsNotNull(like_count), GreaterThanOrEqual(like_count,1)" in executed_plan(points)
+    assert rows(points) == [
+        ("weekly", datetime(2023, 3, 27), "all", 13.0),
+        ("weekly", datetime(2023, 3, 27), "middle", 2.0),
+        ("weekly", datetime(2023, 4, 3), "all", 11.0),
+        ("weekly", datetime(2023, 4, 3), "middle", 5.5),
+    ]
+
+
 @pytest.mark.parametrize("tests", [{}, {"equals": 1, "one_of": [1]}])
 def test_a_filter_needs_exactly_one_test(tests):
     with pytest.raises(ValueError, match="exactly one"):
