@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postloom.cleaning.profiles import latest_profiles, with_blank_description
@@ -106,3 +106,18 @@ def clean_star(raw_rows: DataFrame, searches: Sequence[Search], source: str = SO
         for name, rows in child_sightings(flat, "search_query").items()
     }
     return {"tweets": posts(flat, source), "users": users(flat), **children}
+
+
+def with_lists_split(star: Star) -> Star:
+    """One row per mentioned user and per link, where the export joins all those of a post with spaces.
+
+    Ids and names are paired by position; an id without a name gets an empty one.
+    """
+
+    def pieces(column: str) -> Column:
+        return F.array_remove(F.split(column, " "), "").alias(column)
+
+    mentions = star["mentions"].select("tweet_id", F.inline(F.arrays_zip(pieces("user_id"), pieces("username"))))
+    urls = star["urls"].select("tweet_id", F.explode(pieces("display_url")).alias("display_url"))
+    named = mentions.where("user_id IS NOT NULL").fillna("", ["username"])
+    return {**star, "mentions": named.distinct(), "urls": urls.distinct()}

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from postloom.cleaning import api, dataset
 from postloom.cleaning.validation import CHECKED_POST, check_posts, reason_counts
-from postloom.operators.bounded import local_frame
+from postloom.operators.bounded import collect_bounded, local_frame
 from postloom.operators.joins import union_all
 from postloom.sources.checked_store import CheckedStore
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder
+from postloom.sources.formats import FileFormat
 from postloom.sources.inputs import read_table, read_verified
 from postloom.sources.schemas import CLEAN_POST, LONG, RAW_LOCATION, STRING, fields, record
 from postloom.sources.searches import read_searches, search_frame
@@ -27,14 +28,20 @@ def api_clean_star(
     out_dir: str | None = None,
     source: str = api.SOURCE,
     search_query: str = api.SEARCH_QUERY,
+    source_format: str = "parquet",
+    source_options: Mapping[str, str] | None = None,
+    sink_format: str = "parquet",
+    sink_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Clean the API pages into the seven tables of the star, and report the rows written to each.
 
-    Rows that a table already holds are not written again.
+    Rows that a table already holds are not written again. The pages lie in ``raw_api_pages.<source_format>``.
     """
-    star = api.clean_star(read_verified(spark, data_dir, "raw_api_pages"), source, search_query)
-    written = Database(spark, output_folder(spark, "clean_api", out_dir), api.CLEAN_TABLES).absorb(star)
-    report = [(f"clean_{name}", rows) for name, rows in written.items()]
+    pages = read_verified(spark, data_dir, "raw_api_pages", FileFormat(source_format, source_options or {}))
+    sink = FileFormat(sink_format, sink_options or {})
+    clean = Database(spark, output_folder(spark, "clean_api", out_dir), api.CLEAN_TABLES, storage=sink)
+    written = clean.absorb(api.clean_star(pages, source, search_query))
+    report = [(f"clean_{name}", table.count) for name, table in written.items()]
     return local_frame(spark, record(table_name=STRING, row_count=LONG), report)
 
 
@@ -46,23 +53,22 @@ def dataset_clean_star(
     source: str = dataset.SOURCE,
     searches: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Clean each search's collections into five shared tables, and report each search's rows in each.
+    """Clean each search's collections into five shared tables, and report the rows it wrote to each.
 
     ``searches`` maps a search query to its collections; by default all configured searches run, in one pass.
     """
     chosen = read_searches(spark, data_dir, searches)
     star = dataset.clean_star(read_verified(spark, data_dir, "raw_dataset_rows"), chosen, source)
     clean = Database(spark, output_folder(spark, "clean_dataset", out_dir), dataset.CLEAN_TABLES)
-    clean.absorb(star)
-
-    stored = union_all(
-        rows.select("search_query", F.lit(f"clean_{name}").alias("table_name"))
-        for name, rows in clean.tables().items()
+    written = union_all(
+        table.inserted.select("search_query", F.lit(f"clean_{name}").alias("table_name"))
+        for name, table in clean.absorb(star).items()
     )
-    counts = stored.groupBy("search_query", "table_name").agg(F.count("*").alias("row_count"))
-    cells = [(search.query, f"clean_{name}") for search in chosen for name in star]
-    report = local_frame(spark, record(fields("search_query table_name")), cells)
-    return report.join(counts, ["search_query", "table_name"], "left").fillna(0)
+    counts = {(search.query, f"clean_{name}"): 0 for search in chosen for name in star}
+    for cell in collect_bounded(written.groupBy(*written.columns).count(), len(counts), "counts").to_pylist():
+        counts[cell["search_query"], cell["table_name"]] = cell["count"]
+    report = [(*cell, count) for cell, count in counts.items()]
+    return local_frame(spark, record(fields("search_query table_name"), row_count=LONG), report)
 
 
 def api_latest_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Check rows against the warehouse types. A bad row gets ``reasons``; it never fails its batch."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -22,10 +22,10 @@ def reasons(faults: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*(F.when(fault, name).otherwise("") for name, fault in faults.items())), "")
 
 
-def check_posts(posts: DataFrame) -> DataFrame:
+def check_posts(posts: DataFrame, read_time: Callable[[Column], Column] = parse_time) -> DataFrame:
     """Posts of either source with the warehouse types, the time as written in ``raw_created_at``, and ``reasons``."""
     typed = with_absent_counts(posts).withColumns(
-        {"raw_created_at": F.col("created_at"), "created_at": parse_time(F.col("created_at"))}
+        {"raw_created_at": F.col("created_at"), "created_at": read_time(F.col("created_at"))}
     )
     faults = (
         F.isnull("tweet_id"),

@@ -37,9 +37,14 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal none of ``others`` in the columns of ``rows``; nulls count as equal."""
-    same = [F.col(f"kept.{name}").eqNullSafe(F.col(f"other.{name}")) for name in rows.columns]
-    return rows.alias("kept").join(others.select(*rows.columns).alias("other"), same, "left_anti")
+    """The rows that equal none of ``others`` in the columns of ``rows``; nulls count as equal.
+
+    Rows are compared by a digest, which is all that is shuffled of ``others``.
+    """
+    exact_times = {name: "yyyy-MM-dd HH:mm:ss.SSSSSS" for name in ("timestampFormat", "timestampNTZFormat")}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*rows.columns), exact_times | {"timeZone": "UTC"}), 256))
+    known = others.select(digest.alias("_digest"))
+    return rows.withColumn("_digest", digest).join(known, "_digest", "left_anti").drop("_digest")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

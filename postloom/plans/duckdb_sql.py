@@ -1,6 +1,7 @@
 """What the load and upkeep jobs return, stated plainly in DuckDB SQL. The tests compare the jobs with it."""
 
 from postloom.cleaning.duckdb_sql import (
+    API_ELEMENTS,
     API_POSTS,
     API_USERS,
     EXPORT_ROWS,
@@ -107,3 +108,14 @@ STAR_INTEGRITY_AUDIT = " UNION ALL ".join(
         ("mentioned_users", "mentions", "user_id", "users"),
     )
 )
+
+LOAD_ACROSS_FORMATS = f"""
+    WITH posts AS (SELECT DISTINCT * EXCLUDE (raw_id, position, source, search_query) FROM {API_POSTS}),
+    listed AS (
+        SELECT tweet_id, list(DISTINCT tag ORDER BY tag) AS tags
+        FROM (SELECT post.id AS tweet_id, unnest(post.entities.hashtags).tag AS tag FROM {API_ELEMENTS})
+        WHERE tag IS NOT NULL GROUP BY ALL)
+    SELECT unnest(['json', 'orc']) AS source_format, unnest(['orc', 'json']) AS sink_format,
+           posts.*, coalesce(tags, []) AS tags
+    FROM posts LEFT JOIN listed USING (tweet_id)
+"""

@@ -26,14 +26,9 @@ class Load:
 
 
 def store_clean(star: Star, location: str, specs: Sequence[TableSpec]) -> Star:
-    """Add freshly cleaned rows to the stored clean tables, and return the part of each that holds them.
-
-    That part, not all that earlier runs left, is what the load then reads.
-    """
-    clean = Database(star["tweets"].sparkSession, location, specs)
-    has_history = {name: not clean.is_empty(name) for name in star}
-    clean.absorb(star)
-    return {name: clean.around(name, rows) if has_history[name] else clean.table(name) for name, rows in star.items()}
+    """Add freshly cleaned rows to the stored clean tables, and return them, not all that earlier runs left."""
+    absorbed = Database(star["tweets"].sparkSession, location, specs).absorb(star)
+    return {name: table.offered for name, table in absorbed.items()}
 
 
 def load_api(
@@ -60,10 +55,13 @@ def load_dataset(
     source: str = dataset.SOURCE,
     database: str | None = None,
     max_rejected_share: float | None = None,
+    split_lists: bool = False,
 ) -> Load:
     """Load the export's rows for all the searches at once, in every language."""
     star = dataset.clean_star(raw_rows, searches, source)
     clean = store_clean(star, f"{root}/clean_dataset", dataset.CLEAN_TABLES)
     selected = select_searches(clean, source, [search.query for search in searches])
+    if split_lists:
+        selected = dataset.with_lists_split(selected)
     warehouse = open_warehouse(raw_rows.sparkSession, root, selected, database)
     return Load(warehouse, load_star(warehouse, selected, labeller, max_rejected_share))

@@ -7,20 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.cleaning import api, dataset
+from postloom.dashboard.content import with_tags
 from postloom.dashboard.refresh import chart_store, refresh_charts
-from postloom.labelling.registry import Models, configured_labeller
+from postloom.ingest.csv_files import CsvFiles
+from postloom.ingest.files import NamedFields, land_records
+from postloom.ingest.raw_table import RawTable
+from postloom.labelling.registry import LEXICON_CHARS, Models, configured_labeller
+from postloom.operators.actions import concurrently
+from postloom.operators.joins import union_all
 from postloom.plans import loads, upkeep
+from postloom.plans.backlog import unloaded_rows
+from postloom.plans.mapped_source import SourceMapping
 from postloom.plans.merges import CurrentCounts, CurrentUsers
 from postloom.plans.sweep import Sweep
 from postloom.plans.warehouse import flat_search, load_star, open_warehouse, refresh_search
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder
+from postloom.sources.formats import FileFormat
 from postloom.sources.inputs import read_star, read_table, read_verified, star_folder, star_tables
 from postloom.sources.schemas import STAR
 from postloom.sources.searches import read_searches
 
 log = logging.getLogger(__name__)
 
+# The columns of a post as the forum's export names them.
+FORUM_COLUMNS = {
+    "tweet_id": "Entry No",
+    "user_id": "member.id",
+    "created_at": "posted",
+    "language": "locale",
+    "text": "body",
+    "like_count": "upvotes",
+    "reply_count": "answers",
+    "tags": "keywords",
+}
+
 
 def api_to_warehouse(
     spark: SparkSession,
@@ -30,20 +51,17 @@ def api_to_warehouse(
     database: str | None = None,
     search_query: str = api.SEARCH_QUERY,
     models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
     max_rejected_share: float | None = None,
 ) -> DataFrame:
     """Clean the API pages, label the English posts and load all seven warehouse tables; returns the posts table.
 
-    Rows that do not fit the warehouse types go to its quarantine. Running again loads nothing twice.
+    Rows that do not fit the warehouse types go to its quarantine. Running again reads only the files that have
+    landed since, and loads nothing twice. The stock lexicon reads ``lexicon_chars`` code points of a text.
     """
-    load = loads.load_api(
-        read_verified(spark, data_dir, "raw_api_pages"),
-        output_folder(spark, "load", out_dir),
-        configured_labeller(spark, data_dir, models),
-        search_query,
-        database=database,
-        max_rejected_share=max_rejected_share,
-    )
+    root, labeller = output_folder(spark, "load", out_dir), configured_labeller(spark, data_dir, models, lexicon_chars)
+    with unloaded_rows(spark, data_dir, "raw_api_pages", root, search_query) as pages:
+        load = loads.load_api(pages, root, labeller, search_query, api.LANGUAGE, database, max_rejected_share)
     return load.warehouse.table("tweets")
 
 
@@ -56,21 +74,19 @@ def dataset_to_warehouse(
     source: str = dataset.SOURCE,
     searches: Mapping[str, Sequence[str]] | None = None,
     models: Models = None,
+    lexicon_chars: int | None = LEXICON_CHARS,
     max_rejected_share: float | None = None,
+    split_lists: bool = False,
 ) -> DataFrame:
     """Clean and label the export for every search and load five warehouse tables; returns the posts table.
 
-    ``searches`` maps a search query to its collections; by default all configured searches are loaded.
+    ``searches`` maps a search query to its collections; by default all configured searches are loaded. The export
+    joins a post's mentions, and its links, with spaces; ``split_lists`` gives each a row of its own.
     """
-    load = loads.load_dataset(
-        read_verified(spark, data_dir, "raw_dataset_rows"),
-        read_searches(spark, data_dir, searches),
-        output_folder(spark, "load", out_dir),
-        configured_labeller(spark, data_dir, models),
-        source,
-        database,
-        max_rejected_share,
-    )
+    root, labeller = output_folder(spark, "load", out_dir), configured_labeller(spark, data_dir, models, lexicon_chars)
+    chosen = read_searches(spark, data_dir, searches)
+    with unloaded_rows(spark, data_dir, "raw_dataset_rows", root, source, chosen, split_lists) as raw_rows:
+        load = loads.load_dataset(raw_rows, chosen, root, labeller, source, database, max_rejected_share, split_lists)
     return load.warehouse.table("tweets")
 
 
@@ -79,14 +95,71 @@ def raw_to_dashboard(
 ) -> DataFrame:
     """The whole platform in one run: load both sources into one warehouse, then refresh the dashboard from it.
 
-    Returns each chart's stored points and records.
+    Texts are labelled whole, and every mention and link counts on its own. Returns each chart's stored points
+    and records.
     """
     root = output_folder(spark, "platform", out_dir)
-    api_to_warehouse(spark, data_dir, out_dir=root, models=models)
-    dataset_to_warehouse(spark, data_dir, out_dir=root, models=models)
+    api_to_warehouse(spark, data_dir, out_dir=root, models=models, lexicon_chars=None)
+    dataset_to_warehouse(spark, data_dir, out_dir=root, models=models, lexicon_chars=None, split_lists=True)
     return refresh_charts(read_star(spark, root), chart_store(spark, f"{root}/dashboard"))
 
 
+def new_source_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    files: str | None = None,
+    source: str = "forum",
+    search_query: str = "reviews",
+    columns: Mapping[str, str] = FORUM_COLUMNS,
+    time_format: str = "dd/MM/yyyy HH:mm:ss",
+    list_separator: str = ";",
+    models: Models = None,
+) -> DataFrame:
+    """Land, map, label and load a further CSV source from its description alone; returns its posts with their tags.
+
+    The files are those in ``files``, or else the source's rows of ``source_files``. Running again changes nothing.
+    """
+    mapping = SourceMapping(source, search_query, columns, time_format, list_separator)
+    root, labeller = output_folder(spark, "load", out_dir), configured_labeller(spark, data_dir, models)
+    raw = RawTable(spark, f"{root}/sources/{source}", "raw_named_fields")
+    records = CsvFiles.of_source(spark, data_dir, source, files, f"raw_{source}").records()
+    log.info("%s", land_records(records, NamedFields(), raw, incremental=True))
+    warehouse = open_warehouse(spark, root, ["tweets", "hashtags"])
+    with unloaded_rows(spark, raw.data_dir, "raw_named_fields", root, mapping) as landed:
+        mapping.load(landed, warehouse, labeller)
+    return with_tags(warehouse.table("tweets").where(F.col("source") == source), warehouse.table("hashtags"))
+
+
+def load_across_formats(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    runs: Sequence[Sequence[str]] = (("json", "orc"), ("orc", "json")),
+    options: Mapping[str, Mapping[str, str]] | None = None,
+) -> DataFrame:
+    """Store the API pages in one format and clean them into tables of another; returns the posts read back.
+
+    Each of the ``runs`` names a source format and a sink format. ``options`` holds Spark's options by format.
+    """
+    pages, root = read_verified(spark, data_dir, "raw_api_pages"), output_folder(spark, "formats", out_dir)
+
+    def run(formats: tuple[str, str]) -> DataFrame:
+        source, sink = (FileFormat(name, (options or {}).get(name, {})) for name in formats)
+        folder = f"{root}/{source.name}_to_{sink.name}"
+        raw = RawTable(spark, folder, "raw_api_pages", source)
+        raw.sync(pages, raw.next_run_no(), incremental=False)
+        clean = Database(spark, f"{folder}/clean_api", api.CLEAN_TABLES, storage=sink)
+        written = clean.absorb(api.clean_star(raw.read()))
+        log.info("Rows written to %s: %s", clean.location, {name: table.count for name, table in written.items()})
+        posts = with_tags(clean.table("tweets").drop("source", "search_query"), clean.table("hashtags"))
+        return posts.select(F.lit(source.name).alias("source_format"), F.lit(sink.name).alias("sink_format"), "*")
+
+    return union_all(concurrently(spark, run, dict.fromkeys(map(tuple, runs))).values())
+
+
 def search_star_load(
     spark: SparkSession,
     data_dir: str,

@@ -68,16 +68,22 @@ def load_star(
         [share] = checked["tweets"].agg(F.avg((~passed()).cast("int"))).first()
         if (share or 0) > max_rejected_share:
             raise ValueError(f"{share:.1%} of the posts would be quarantined; {max_rejected_share:.1%} are allowed")
+    return load_checked(warehouse, checked, labeller)
+
+
+def load_checked(warehouse: Database, checked: Star, labeller: Labeller | None = None) -> dict[str, int]:
+    """Load the rows without ``reasons`` against them, quarantine the others, and count what each table gained."""
 
     def load(table: str) -> int:
         if table == QUARANTINE.name:
             offered = union_all(quarantined(name, rows) for name, rows in checked.items())
         else:
-            offered = checked[table].where(passed()).drop("reasons", "raw_created_at")
+            declared = [name for name in warehouse.specs[table].schema.names if name in checked[table].columns]
+            offered = checked[table].where(passed()).select(*declared)
         new_rows = warehouse.unseen(table, offered)
         return warehouse.insert(table, labeller.label(new_rows) if labeller and table == "tweets" else new_rows)
 
-    inserted = concurrently(warehouse.spark, load, [*clean, QUARANTINE.name])
+    inserted = concurrently(warehouse.spark, load, [*checked, QUARANTINE.name])
     log.info("Rows inserted into %s: %s", warehouse.name, inserted)
     return inserted
 

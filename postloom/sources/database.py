@@ -1,4 +1,4 @@
-"""Typed, key-ordered Parquet tables in a database of the Spark catalog."""
+"""Typed, key-ordered tables in a database of the Spark catalog."""
 
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postloom.functions.names import quoted
+from postloom.functions.names import literal, quoted
 from postloom.operators.actions import concurrently, observe
 from postloom.operators.joins import without_rows
+from postloom.operators.lineage import materialize
 from postloom.sources.folders import Folder, own_staging
+from postloom.sources.formats import PARQUET, FileFormat
 from postloom.sources.schemas import require_schema
 
 
@@ -37,6 +39,15 @@ class TableSpec:
             raise ValueError(f"Table {self.name} does not declare {', '.join(sorted(undeclared))}")
 
 
+@dataclass(frozen=True)
+class Absorbed:
+    """The rows ``offered`` to a table, those of them that were ``inserted``, and the ``count`` of these."""
+
+    offered: DataFrame
+    inserted: DataFrame
+    count: int
+
+
 class Database:
     """A database and its tables, created if missing.
 
@@ -45,9 +56,15 @@ class Database:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, specs: Iterable[TableSpec] = (), name: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        specs: Iterable[TableSpec] = (),
+        name: str | None = None,
+        storage: FileFormat = PARQUET,
     ):
         self.spark = spark
+        self.storage = storage
         self.location = location
         self.name = name or f"postloom_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         self.specs = {spec.name: spec for spec in specs}
@@ -69,8 +86,10 @@ class Database:
         folder = self._folder(spec.name)
         folder.create()
         partitions = ", ".join(map(quoted, spec.partition_by))
+        options = ", ".join(f"{literal(name)} = {literal(value)}" for name, value in self.storage.options.items())
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._identifier(spec.name)} ({spec.schema.toDDL()}) USING parquet
+            f"""CREATE TABLE IF NOT EXISTS {self._identifier(spec.name)} ({spec.schema.toDDL()})
+                USING {quoted(self.storage.name)} {options and f"OPTIONS ({options})"}
                 {f"PARTITIONED BY ({partitions})" if partitions else ""}
                 LOCATION :path TBLPROPERTIES ('key' = :key, 'order_by' = :order_by)""",
             {"path": folder.uri, "key": spec.key, "order_by": ",".join(spec.order_by)},
@@ -135,9 +154,21 @@ class Database:
         self._write("INTO", self.specs[name], observed, partition={})
         return observation.get["rows"]
 
-    def absorb(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Insert into several tables the rows that they lack, so that a repeated run adds nothing twice."""
-        return concurrently(self.spark, lambda name: self.insert(name, self.unseen(name, tables[name])), tables)
+    def absorb(self, tables: Mapping[str, DataFrame]) -> dict[str, Absorbed]:
+        """Insert into several tables the rows that they lack, so that a repeated run adds nothing twice.
+
+        Each frame is computed once; what is returned for it reads stored files.
+        """
+
+        def absorb_one(name: str) -> Absorbed:
+            if self.is_empty(name):
+                count = self.insert(name, tables[name])
+                return Absorbed(self.table(name), self.table(name), count)
+            offered = materialize(tables[name].select(*self.specs[name].schema.names))
+            inserted = materialize(self.unseen(name, offered))
+            return Absorbed(offered, inserted, self.insert(name, inserted))
+
+        return concurrently(self.spark, absorb_one, tables)
 
     def replace_partition(self, name: str, partition: Mapping[str, str], rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, even if there are none, and touch no other."""

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from postloom.catalog import all_jobs
+from postloom.cleaning import api
 from postloom.cleaning import queries as cleaning
 from postloom.labelling.labeller import Labeller
 from postloom.plans import duckdb_sql, loads, queries
 from postloom.plans.merges import CurrentUsers
 from postloom.plans.sweep import Sweep
 from postloom.plans.warehouse import open_warehouse
+from postloom.sources.formats import FileFormat
 from postloom.sources.inputs import read_table
 from postloom.sources.schemas import PAYLOAD, USER, SchemaMismatch
 from postloom.sources.searches import Search, read_searches
@@ -97,6 +99,41 @@ def test_a_failed_load_is_completed_by_running_it_again(spark, odd_dir, tmp_path
     assert stored(spark, tmp_path / "resumed") == stored(spark, tmp_path / "straight")
 
 
+def test_a_later_load_cleans_only_what_landed_since(spark, tmp_path, monkeypatch):
+    cleaned, clean_star = [], api.clean_star
+
+    def counting(pages, **settings):
+        cleaned.append(pages.count())
+        return clean_star(pages, **settings)
+
+    monkeypatch.setattr(api, "clean_star", counting)
+    data_dir = write_tables(tmp_path, label_lexicon=LEXICON)
+    first, second = [page(5, [api_post("1")]), page(6, [api_post("2")])], [page(1, [api_post("2"), api_post("3")])]
+    for landed in (first, second, None):
+        write_tables(data_dir, **({"raw_api_pages": landed} if landed else {}))
+        posts = queries.api_to_warehouse(spark, data_dir, out_dir=data_dir)
+    assert cleaned == [2, 1, 0]
+    assert rows(posts.select("tweet_id")) == [("1",), ("2",), ("3",)]
+
+
+def test_cleaning_reports_the_rows_that_each_run_wrote(spark, tmp_path):
+    for landed, written in ((["1", "2"], 2), (["2", "3"], 1), ([], 0)):
+        data_dir = write_tables(tmp_path, raw_dataset_rows=[export_row(int(post), "a", post) for post in landed])
+        report = cleaning.dataset_clean_star(spark, data_dir, out_dir=f"{tmp_path}/out", searches={"A": ["a"]})
+        assert rows(report.where("table_name = 'clean_tweets'")) == [("A", "clean_tweets", written)]
+
+
+def test_pages_and_clean_tables_survive_other_formats(spark, odd_dir, tmp_path):
+    queries.load_across_formats(spark, odd_dir, out_dir=str(tmp_path), options={"json": {"compression": "gzip"}})
+    pages = read_table(spark, odd_dir, "raw_api_pages")
+    for source, sink in [("json", "orc"), ("orc", "json")]:
+        copy = read_table(spark, f"{tmp_path}/{source}_to_{sink}", "raw_api_pages", FileFormat(source))
+        assert_same_rows(copy, pages)
+    assert len({path.parent for path in tmp_path.glob("orc_to_json/clean_api/*/*.json.gz")}) == 7
+    report = cleaning.api_clean_star(spark, f"{tmp_path}/orc_to_json", source_format="orc", sink_format="orc")
+    assert rows(report) == rows(cleaning.api_clean_star(spark, odd_dir))
+
+
 def test_a_load_takes_its_source_and_searches_as_parameters(spark, tmp_path):
     landed = [export_row(1, "a", "1", hashtags="x y"), export_row(2, "b", "2", user_id="u2", hashtags="z")]
     data_dir = write_tables(tmp_path, raw_dataset_rows=landed, label_lexicon=LEXICON)

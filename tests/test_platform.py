@@ -7,6 +7,7 @@ import pytest
 
 from postloom.dashboard import duckdb_sql
 from postloom.dashboard import queries as dashboard
+from postloom.dashboard.refresh import chart_store
 from postloom.ingest import queries as ingest
 from postloom.plans import queries as plans
 from postloom.sources.schemas import EXPORT_ROW, PAYLOAD, RAW_ID, SchemaMismatch
@@ -66,6 +67,26 @@ def test_the_whole_run_reports_what_its_warehouse_holds(spark, odd_dir, tmp_path
     assert_same_rows(charts, run_sql(str(tmp_path), duckdb_sql.DASHBOARD_REFRESH))
 
 
+def test_each_mention_and_link_of_an_export_post_counts_on_its_own(spark, tmp_path):
+    lists = {"mentions_user_id": "u2  u3", "mentions_screen_name": "bo cy ", "urls_url": "a.example b.example"}
+    lake = write_tables(
+        tmp_path,
+        search_configs=[{"collection_name": "c", "search_query": "Kel"}],
+        raw_dataset_rows=[export_row(1, "c", "1", text="good" + " " * 600 + "bad bad", **lists)],
+        raw_api_pages=[],
+        label_lexicon=LEXICON,
+    )
+    plans.raw_to_dashboard(spark, lake, out_dir=lake)
+    points = chart_store(spark, f"{lake}/dashboard").read().where("chart IN ('interactions', 'links', 'sentiment')")
+    assert rows(points.select("chart", "category", "name")) == [
+        ("interactions", "u1", "u2"),
+        ("interactions", "u1", "u3"),
+        ("links", "a.example", None),
+        ("links", "b.example", None),
+        ("sentiment", "negative", None),
+    ]
+
+
 def test_a_full_sync_appends_everything_under_later_ids(spark, tmp_path):
     export = write_export(tmp_path / "export.csv", [payload("1"), payload("1")])
     for _ in range(2):
