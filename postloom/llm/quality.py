@@ -22,6 +22,7 @@ from postloom.operators.lineage import materialize
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+PHRASE_WINDOW = 4
 SHORT_WORD_BYTES = 3
 SYMBOLS = b"#*$%&|<>"
 SCORE_STEPS = 1000
@@ -40,6 +41,9 @@ STATISTICS = {
     "n_short_words": "n_words",
     "n_letterless_words": "n_words",
     "n_symbol_words": "n_words",
+    "n_phrase_repeat_words": "n_words",
+    "n_stutter_words": "n_words",
+    "n_echo_words": "n_words",
 }
 
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -56,12 +60,21 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return counts[0], counts[1]
 
 
-def _count_repeat_words(words: Words) -> np.ndarray:
+def _count_echoes(words: Words, distance: int) -> np.ndarray:
+    """Per text: the words that equal one of the ``distance`` words before them."""
+    marked = words.hashes + words.owners.astype(np.uint64)
+    echoes = np.zeros(len(marked), bool)
+    for step in range(1, distance + 1):
+        echoes[step:] |= marked[step:] == marked[:-step]
+    return run_sums(echoes, words.offsets)
+
+
+def _count_repeat_words(words: Words, width: int) -> np.ndarray:
     """Per text: the words inside windows that it holds twice or more."""
-    first, hashes = words.windows(REPEAT_WINDOW)
+    first, hashes = words.windows(width)
     windows = dense_ids(hashes + words.owners[first].astype(np.uint64))
     repeated = first[np.bincount(windows)[windows] > 1]
-    up_to_next = np.minimum(np.diff(repeated, append=len(words.starts)), REPEAT_WINDOW)
+    up_to_next = np.minimum(np.diff(repeated, append=len(words.starts)), width)
     return run_sums(up_to_next, np.searchsorted(repeated, words.offsets))
 
 
@@ -81,7 +94,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "word_chars": run_sums(words.lengths, words.offsets) - count_bytes(words.bytes_among(_CONTINUATION_BYTES)),
         "n_symbols": count_bytes(symbols),
         "n_dup_lines": duplicate_lines,
-        "n_repeat_words": _count_repeat_words(words),
+        "n_repeat_words": _count_repeat_words(words, REPEAT_WINDOW),
         "n_lines": lines,
         "n_upper": count_bytes(words.bytes_among(string.ascii_uppercase.encode())),
         "n_digits": count_bytes(words.bytes_among(string.digits.encode())),
@@ -89,6 +102,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_short_words": run_sums(words.lengths <= SHORT_WORD_BYTES, words.offsets),
         "n_letterless_words": words.counts - count_words_with(words.bytes_among(_LETTER_BYTES)),
         "n_symbol_words": count_words_with(symbols),
+        "n_phrase_repeat_words": _count_repeat_words(words, PHRASE_WINDOW),
+        "n_stutter_words": _count_echoes(words, 1),
+        "n_echo_words": _count_echoes(words, REPEAT_WINDOW),
     }
     return pa.StructArray.from_arrays([pa.array(counts[name], pa.int64()) for name in STATISTICS], list(STATISTICS))
 

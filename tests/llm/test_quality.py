@@ -28,7 +28,8 @@ def base_statistics(text: str | None) -> tuple:
 def junk(seed: int) -> str:
     """Deliberately spoilt text, made up for the test."""
     words = prose(seed, 80).split()
-    return [" ".join(words).upper(), "### ".join(words), " | ".join(words)][seed % 3]
+    stuttering = " ".join(word for word in words for _ in range(5))
+    return [" ".join(words).upper(), "### ".join(words), " | ".join(words), stuttering][seed % 4]
 
 
 def test_statistics_equal_a_plain_count(spark):
