@@ -1,22 +1,23 @@
 """Main-text extraction by tag ratios (Weninger, Hsu and Han, 2010).
 
 Every line gets the ratio of its text to its tags. The ratios are smoothed along the page with a Gaussian kernel
-and split into a high and a low cluster by a threshold. The high lines locate the content. Its region is then
-the element that holds them, so that an article keeps its short lines and gains none of its neighbours.
+and split by a threshold into a cluster of *dense* lines and the rest. The dense lines locate the content. Its
+region then snaps to the element that holds them, so that an article keeps its short lines and gains none of its
+neighbours.
 """
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postloom.llm.html_lines import HEADINGS, Element, Line, LineParser
 from postloom.llm.texts import text_function
 
 SMOOTHING_LINES = 1.0
-# Where a page marks its article, text outside it counts this much; an element with the title counts this much more.
+# What text counts for outside the article, where a page marks one, and in the element that the title introduces.
 OUTSIDE_ARTICLE_WEIGHT = 0.02
 TITLE_WEIGHT = 4
 
@@ -24,6 +25,7 @@ TITLE_WEIGHT = 4
 _PIECES = HEADINGS | frozenset(
     "p pre blockquote ul ol li dl dt dd figure details header hgroup table thead tbody tr".split()
 )
+_ARTICLE_HEADER = re.compile(r"(?:article|post|entry|story)[-_]*header", re.IGNORECASE)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -33,100 +35,137 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     return (np.convolve(values, kernel) / np.convolve(np.ones(len(values)), kernel))[radius:-radius]
 
 
-def high_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values reach the threshold that leaves the least variance in the two clusters (Otsu, 1979)."""
+def cluster_threshold(values: np.ndarray) -> float:
+    """The least value of the higher of the two clusters that leave the least variance within (Otsu, 1979)."""
     ordered = np.sort(values)
     below = np.arange(1, len(ordered))
     separation = (np.cumsum(ordered - ordered.mean())[:-1] ** 2) / (below * below[::-1])
-    return values >= ordered[separation.argmax() + 1 if separation.any() else 0]
+    return ordered[separation.argmax() + 1 if separation.any() else 0]
 
 
-def _inside(elements: list[Element], lines: int) -> np.ndarray:
-    """For each line, whether one of the elements holds it."""
-    steps = np.zeros(lines + 1, int)
-    for element in elements:
-        steps[element.first_line] += 1
-        steps[element.end_line] -= 1
-    return np.cumsum(steps[:-1]) > 0
+class _Totals:
+    """Sums of a value per line over the lines of any element."""
+
+    def __init__(self, values: np.ndarray):
+        self._before = [0, *np.cumsum(values).tolist()]
+
+    def __getitem__(self, element: Element) -> float:
+        return self._before[element.end_line] - self._before[element.first_line]
+
+
+def _kind(element: Element) -> tuple[str, str]:
+    return element.tag, element.classes
 
 
 class _Page:
     def __init__(self, lines: list[Line], elements: list[Element]):
-        self.lines, self.elements = lines, elements
+        self.lines, self.elements = lines, [element for element in elements if element.lines]
+        self.children = defaultdict(list)
+        # An element's container is the innermost one around it, or itself, that could be a whole text.
+        self.container = {elements[0]: elements[0]}
+        for element in self.elements[1:]:
+            self.children[element.parent.block].append(element)
+            is_whole = element.is_article or element.tag not in _PIECES and len(element.lines) > 1
+            self.container[element] = element if is_whole else self.container[element.parent.block]
         counts = np.array([(len(line.text), line.link_chars, line.tags) for line in lines])
         self.chars, self.link_chars, self.tags = counts.T
         self.is_heading = np.array([line.block.tag in HEADINGS for line in lines])
         self.is_title = np.array([line.block.tag == "h1" for line in lines])
-        self.in_article = _inside([element for element in elements if element.is_article], len(lines))
+        self.in_article = self._inside([element for element in self.elements if element.is_article])
         self.eligible = ~self._furniture()
 
+    def _inside(self, elements: list[Element]) -> np.ndarray:
+        """For each line, whether one of the elements holds it."""
+        inside = np.zeros(len(self.lines), bool)
+        for element in elements:
+            inside[element.first_line : element.end_line] = True
+        return inside
+
     def _furniture(self) -> np.ndarray:
         """The lines that the markup itself sets apart from the article."""
-        chars_before = np.append(0, np.cumsum(self.chars))
-        titles_before = np.append(0, np.cumsum(self.is_title))
+        chars, titles = _Totals(self.chars), _Totals(self.is_title)
 
-        def wraps_the_page(element: Element) -> bool:
-            first, end = element.first_line, element.end_line
-            most_text = 2 * (chars_before[end] - chars_before[first]) > chars_before[-1]
-            has_title = titles_before[end] > titles_before[first]
-            return most_text and has_title and end - first > 2 and element.tag != "header"
+        def wraps_the_article(element: Element) -> bool:
+            most_text = 2 * chars[element] > chars[self.elements[0]] and len(element.lines) > 2
+            return titles[element] > 0 and (element.is_article or most_text and element.tag != "header")
 
-        def heads_an_article(element: Element) -> bool:
-            is_header = element.tag == "header" or "header" in element.classes
-            return is_header and self.in_article[element.first_line]
+        def heads_the_article(element: Element) -> bool:
+            is_inner_header = element.tag == "header" and self.in_article[element.first_line]
+            return is_inner_header or bool(_ARTICLE_HEADER.search(element.classes))
 
-        marked = [each for each in self.elements if each.is_furniture and each.end_line > each.first_line]
-        apart = [each for each in marked if not heads_an_article(each) and not wraps_the_page(each)]
-        article_headers = [each for each in marked if heads_an_article(each)]
-        return _inside(apart, len(self.lines)) | _inside(article_headers, len(self.lines)) & ~self.is_heading
+        marked = [each for each in self.elements if each.is_furniture and not wraps_the_article(each)]
+        apart = self._inside([each for each in marked if not heads_the_article(each)])
+        return apart | self._inside(marked) & ~self.is_heading
 
-    def content(self, sigma: float) -> list[str]:
+    def _weighed_text(self) -> np.ndarray:
+        """Each line's characters outside links, weighed by what the markup says about its place."""
         text = (self.chars - self.link_chars).clip(0) * self.eligible.astype(float)
         if text[self.in_article].any():
             text[~self.in_article] *= OUTSIDE_ARTICLE_WEIGHT
+        title = (text * self.is_title).argmax()
+        following = title + np.flatnonzero((text * ~self.is_heading)[title:])
+        if self.is_title[title] and text[title] and len(following):
+            introduced = self.container[self.lines[following[0]].block]
+            text[[self.container[line.block] is introduced for line in self.lines]] *= TITLE_WEIGHT
+        return text
+
+    def content(self, sigma: float) -> list[str]:
+        text = self._weighed_text()
         ratios = text / np.maximum(self.tags, 1)
         if not ratios.any():
             return []
         # Square roots keep one very long paragraph from forming the high cluster all by itself.
         density = np.where(ratios > 0, np.sqrt(smoothed(ratios, sigma)), 0)
-        region = self._region(np.flatnonzero(high_cluster(density)), text)
+        threshold = cluster_threshold(density)
+        dense = density >= threshold
+        region = self._region(text * dense, dense_alone=_Totals(np.sqrt(ratios) >= threshold))
 
         # A lone link may be part of the text; several in a row are a menu.
-        is_link = np.pad((2 * self.link_chars > self.chars) & ~self.is_heading & self.eligible, 1)
-        in_menu = is_link[1:-1] & (is_link[:-2] | is_link[2:])
-        kept = self.eligible & ~in_menu
-        return [line.text for line, keep in zip(self.lines[region], kept[region]) if keep]
-
-    def _region(self, dense_lines: np.ndarray, text: np.ndarray) -> slice:
-        """The lines of the element whose dense lines hold the most text, with its sibling sections and its title."""
-        votes = Counter()
-        for number in dense_lines:
-            votes[self._container(self.lines[number].block)] += text[number]
-        titles_before = np.append(0, np.cumsum(self.is_title & self.eligible))
-
-        def has_title(element: Element) -> bool:
-            return titles_before[element.end_line] > titles_before[element.first_line]
-
-        best = max(votes, key=lambda element: votes[element] * (TITLE_WEIGHT if has_title(element) else 1))
-        article = best
+        is_link = np.pad((2 * self.link_chars > self.chars) & ~self.is_heading & self.eligible & ~dense, 1)
+        kept = self.eligible & ~(is_link[1:-1] & (is_link[:-2] | is_link[2:]))
+        return [self.lines[number].text for number in region if kept[number]]
+
+    def _region(self, dense_text: np.ndarray, dense_alone: _Totals) -> range:
+        """The lines of the element with the most dense text, or of the article or the sections that it is one of."""
+        containers = np.array([self.container[line.block] for line in self.lines])
+        votes, titles = Counter(), _Totals(self.is_title & self.eligible)
+        for number in np.flatnonzero(dense_text):
+            votes[containers[number]] += dense_text[number]
+        article = best = max(votes, key=votes.get)
         while article and not (article.is_article and article.tag != "main"):
             article = article.parent
-        if article or has_title(best) or not best.parent:
-            return slice((article or best).first_line, (article or best).end_line)
-
-        sections, kind = [best], (best.parent, best.tag, best.classes)
-        if best.tag == "section" or best.classes:
-            sections = [each for each in self.elements if (each.parent, each.tag, each.classes) == kind]
-        first = sections[0].first_line
-        return slice(first - (first > 0 and self.is_title[first - 1]), sections[-1].end_line)
 
-    @staticmethod
-    def _container(element: Element) -> Element:
-        while element.parent and not element.is_article:
-            if element.tag not in _PIECES and element.end_line - element.first_line > 1:
-                break
-            element = element.parent.block
-        return element
+        sections = [article or best]
+        if not article and not titles[best] and (best.tag == "section" or best.classes):
+            sections = [each for each in self.children[best.parent.block] if _kind(each) == _kind(best)]
+        first, end = sections[0].first_line, sections[-1].end_line
+        if len(sections) == 1:
+            winning_text = _Totals(dense_text * (containers == best))
+            first, end = self._without_margins(sections[0], dense_alone, winning_text)
+        follows_title = first > 0 and self.is_title[first - 1] and not titles[sections[0]]
+        return range(first - follows_title, end)
+
+    def _without_margins(self, region: Element, dense_alone: _Totals, winning_text: _Totals) -> tuple[int, int]:
+        """Cut off the boxes at a region's ends that have no line dense by itself, or a thread of reader comments."""
+        parts = self.children[region]
+        main_kinds = {_kind(part) for part in parts if winning_text[part]}
+
+        def is_margin(part: Element) -> bool:
+            lines = slice(part.first_line, part.end_line)
+            if not self.eligible[lines].any():
+                return True
+            if part.tag in _PIECES or _kind(part) in main_kinds or self.is_title[lines].any():
+                return False
+            entries = [_kind(each) for each in self.children[part] if self.container[each] is each]
+            is_text = dense_alone[part] or not part.classes and (region.is_article or part.tag == "section")
+            return not is_text or len(set(entries)) < len(entries)
+
+        first, end = region.first_line, region.end_line
+        for part in parts:
+            first = part.end_line if part.first_line == first and is_margin(part) else first
+        for part in reversed(parts):
+            end = part.first_line if part.end_line == end and is_margin(part) else end
+        return first, end
 
 
 def main_text(html: str | None, smoothing_lines: float = SMOOTHING_LINES) -> str:
@@ -140,7 +179,8 @@ def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
     out, and character references are decoded. A ``<br>`` ends a line. The text is empty for null or empty HTML
-    and for a page without an article. Every page is parsed whole and on its own, whatever its size or depth.
+    and for a page without an article; of two equally dense regions the first wins. Every row is parsed whole and
+    on its own, whatever its size or depth, so repeated rows and null ids are like any other.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

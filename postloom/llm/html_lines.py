@@ -59,6 +59,10 @@ class Element:
     is_furniture: bool = False
     is_article: bool = False
 
+    @property
+    def lines(self) -> range:
+        return range(self.first_line, self.end_line)
+
 
 @dataclass(slots=True)
 class Line:

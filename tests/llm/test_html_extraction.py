@@ -31,6 +31,10 @@ LAYOUTS = {
     "divs": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{BODY.replace('p>', 'div>')}</div><div>{prose(8, 10)}</div>",
     "sections": f"<div>{MENU}</div><div><h1>{TITLE}</h1><section>{'</section><section>'.join(HALVES)}</section></div>",
     "in a form": f"<form><div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}{MENU}<button>Send</button></div></form>",
+    "flat": f"<div>{prose(7, 9)}</div><div>{MENU}</div><h1>{TITLE}</h1>{BODY}<div>{REMARKS}</div><div>{prose(8, 9)}",
+    "boxed": f"""<article class="comments-open"><div class="a"><h1>{TITLE}</h1></div><div class="b">{BODY}</div>
+        <div class="c">Liked it?</div><div class="d">{REMARKS}</div></article><div>{REMARKS * 3}</div>""",
+    "title apart": f"""<div class="post-header"><h1>{TITLE}</h1></div><div class="x">{BODY}</div><div>{CHATTER}""",
     "unclosed": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1>{BODY.replace('</p>', '<b>')}</article><p>{CHATTER}",
 }
 
