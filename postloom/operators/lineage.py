@@ -7,20 +7,29 @@ estimates carried through a loop of joins grow without limit.
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from postloom.operators.actions import observe
-from postloom.sources.folders import temporary_folder
+from postloom.sources.folders import scratch_scope, temporary_folder
 
 STEPS_PER_WRITE = 5
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for several readers or as the start of a new plan."""
-    spark = rows.sparkSession
-    path = f"{temporary_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, temporary_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free all the tables that it materialized on the way."""
+    folder = temporary_folder(spark)
+    with scratch_scope(spark):
+        return _stored(compute(), folder)
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -4,10 +4,13 @@ import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
 
+_SCOPE_FOLDER = "postloom.scratchFolder"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, for the small files that sit beside tables."""
@@ -63,6 +66,10 @@ class Folder:
         finally:
             stream.close()
 
+    def remove(self, name: str) -> None:
+        """Delete an entry that this run made."""
+        self._files.delete(self._child(name), True)
+
 
 def own_staging() -> dict[str, str]:
     """Write options that give an append a staging folder of its own.
@@ -95,7 +102,21 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 def temporary_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named folder in the shared folder; it is removed when the application ends."""
-    folder = Folder(spark, output_folder(spark, "intermediate"))
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or shared_root(spark)
+    folder = Folder(spark, f"{parent}/intermediate-{uuid.uuid4().hex}")
     folder.create()
     folder._files.deleteOnExit(folder._root)
     return folder.path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary folders that this thread makes inside the ``with`` block as soon as it ends."""
+    parent, _, name = temporary_folder(spark).rpartition("/")
+    outer = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER)
+    spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, f"{parent}/{name}")
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCOPE_FOLDER, outer)
+        Folder(spark, parent).remove(name)

@@ -19,13 +19,19 @@ from postloom.operators.bounded import local_frame
 from postloom.operators.ranking import greatest_per_key
 from postloom.sources.folders import Folder, own_staging
 
+KEEP_VERSIONS = "spark.postloom.keepVersions"
+
 _MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"v\d{8}")
 
 
 @dataclass
 class SnapshotTable:
-    """A folder of numbered versions; readers see the newest complete one."""
+    """A folder of numbered versions; readers see the newest complete one.
+
+    If the session sets ``spark.postloom.keepVersions``, only that many of the versions published through this
+    very object are kept, which bounds the storage of a long-running stream. Versions of other runs always stay.
+    """
 
     spark: SparkSession
     path: str
@@ -33,6 +39,7 @@ class SnapshotTable:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _own_versions: list[str] = field(default_factory=list, init=False, repr=False)
 
     @cached_property
     def _folder(self) -> Folder:
@@ -67,6 +74,10 @@ class SnapshotTable:
         version = f"v{number:08d}"
         values = self._write(rows, version, metrics)
         self._folder.write_new(f"{version}/{_MARKER}", str(self._folder.size(version)).encode())
+        self._own_versions.append(version)
+        keep = self.spark.conf.get(KEEP_VERSIONS, None)
+        while keep and len(self._own_versions) > max(int(keep), 1):
+            self._folder.remove(self._own_versions.pop(0))
         return values
 
     def append(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:

@@ -1,6 +1,7 @@
 import os
 import re
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 
 from postloom.cleaning import api, queries
 from postloom.dashboard.queries import filtered_dashboard
+from postloom.operators.lineage import materialize, materialize_result
 from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder, shared_root
 from postloom.sources.inputs import read_table
 from postloom.sources.schemas import LONG, STRING, SchemaMismatch, record
-from postloom.sources.snapshots import SnapshotTable, UpsertTable
+from postloom.sources.snapshots import KEEP_VERSIONS, SnapshotTable, UpsertTable
 from tests.support import executed_plan, rows
 
 SCHEMA = record(key=STRING, part=STRING, value=LONG)
@@ -64,6 +66,30 @@ def test_upserts_keep_the_newest_row_and_shed_the_others(spark, tmp_path):
     assert table.storage.read().count() <= 2
 
 
+def test_retention_removes_only_versions_of_the_same_run(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEEP_VERSIONS, "2")
+    for replacements in (1, 3):
+        table = SnapshotTable(session, str(tmp_path), record(id=LONG))
+        for size in range(replacements):
+            table.replace(session.range(size))
+    assert sorted(path.name[-1] for path in tmp_path.iterdir()) == ["1", "3", "4"]
+    assert table.read().count() == 2
+
+
+def test_intermediate_tables_go_once_their_result_is_stored(spark):
+    def exists(table):
+        return os.path.exists(urlparse(table.inputFiles()[0]).path)
+
+    def compute():
+        steps.append(materialize(earlier.where("id > 0")))
+        return steps[0]
+
+    earlier, steps = materialize(spark.range(3)), []
+    assert rows(materialize_result(spark, compute)) == [(1,), (2,)]
+    assert exists(earlier) and not exists(steps[0])
+
+
 def test_outputs_default_to_the_shared_folder(spark):
     assert output_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
