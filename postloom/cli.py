@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from postloom.catalog import Job, all_jobs
 from postloom.session import build_session
@@ -32,10 +32,10 @@ def _add_job(commands, name: str, job: Job) -> None:
     parser.set_defaults(job=job)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="postloom", description="Social-media analytics jobs on Spark.")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="postloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         _add_job(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
