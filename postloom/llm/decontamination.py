@@ -7,7 +7,6 @@ of consecutive words of an item; an item with fewer words, but not none, is one
 
 import math
 import string
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from postloom.llm.texts import Words, text_function
 from postloom.llm.wu_manber import WuManber
 from postloom.operators.joins import skew_join, union_all
 from postloom.operators.lineage import materialize
+from postloom.operators.workers import once_per_worker
 
 SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 WINDOW_WORDS = 13
@@ -72,16 +72,20 @@ class _WindowIndex:
         return as_lists(np.searchsorted(text, np.arange(len(words.offsets))), self.item_ids.take(item))
 
 
-def _searches(items: DataFrame, width: int, index_bytes: int) -> Iterator[tuple[Column, bool]]:
-    """Per block of about ``index_bytes`` of items: what it finds in ``text``, and whether it is the last."""
-    items = items.select(F.col("item_id").cast("string"), "text")
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(total_bytes / index_bytes)
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        index = _WindowIndex(*(column.combine_chunks() for column in table.columns), width)
-        shared = items.sparkSession.sparkContext.broadcast(index)
-        yield text_function(lambda texts, shared=shared: shared.value.find(texts), _FOUND)("text"), block == blocks - 1
+def _blocks(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items in one or more blocks of about ``index_bytes``."""
+    items = items.select(F.col("item_id").cast("string"), "text").distinct()
+    total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
+    count = math.ceil(total_bytes / index_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block) for block in range(count)]
+
+
+def _searched(rows: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """Add what one block of items finds in each ``text``, and the text's ``digest``."""
+    shared = rows.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in block.toArrow().columns])
+    index = once_per_worker("benchmark", lambda: _WindowIndex(*shared.value, width))
+    found = rows.withColumn("found", text_function(lambda texts: index().find(texts), _FOUND)("text"))
+    return found.select(*rows.columns, "found.*", F.md5("text").alias("digest"))
 
 
 def _merged(spans: Column) -> Column:
@@ -98,14 +102,13 @@ def _merged(spans: Column) -> Column:
 
 
 def _with_overlaps(rows: DataFrame, items: DataFrame, width: int, min_hit_percent: int, index_bytes: int) -> DataFrame:
-    earlier = []
-    for search, is_last in _searches(items, width, index_bytes):
-        found = rows.withColumn("found", search).select(*rows.columns, "found.*", F.md5("text").alias("digest"))
-        if not is_last:
-            earlier.append(materialize(found.where("size(spans) > 0").select("digest", "spans", "item_ids").distinct()))
-    if earlier:
+    first_block, *other_blocks = _blocks(items, index_bytes)
+    found = _searched(rows, first_block, width)
+    if other_blocks:
+        searched = (_searched(rows.select("text"), block, width).where("size(spans) > 0") for block in other_blocks)
+        hits = union_all(materialize(each.select("digest", "spans", "item_ids").distinct()) for each in searched)
         gathered = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in ("spans", "item_ids"))
-        found = skew_join(found, union_all(earlier).groupBy("digest").agg(*gathered), ["digest"], "left").withColumns(
+        found = skew_join(found, hits.groupBy("digest").agg(*gathered), ["digest"], "left").withColumns(
             {
                 "spans": F.coalesce(_merged(F.concat("spans", "more_spans")), "spans"),
                 "item_ids": F.coalesce(F.concat("item_ids", "more_item_ids"), "item_ids"),

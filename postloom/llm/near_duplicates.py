@@ -162,24 +162,26 @@ class NearDuplicates:
 
     def _confirmed(self, cells: DataFrame, contents: DataFrame) -> DataFrame:
         """Links between nodes that are in the same ``cell`` on different ``side``s."""
+        hasher, width, min_percent = self._hasher, self.shingle_words, self.min_percent
 
         def link(cell: pa.Table) -> pa.Table:
-            return self._link_cell(cell)
+            return _spanning_links(cell, hasher, width, min_percent)
 
         filled = cells.join(contents, "node").repartition(task_count(cells.sparkSession), "cell")
         return filled.groupBy("cell").applyInArrow(link, "src long, dst long")
 
-    def _link_cell(self, cell: pa.Table) -> pa.Table:
-        hasher, sides = self._hasher, cell["side"].to_numpy()
-        plausible = hasher.estimates(cell["signature"].combine_chunks()) >= hasher.least_estimate
-        plausible &= sides[:, None] != sides
-        involved = np.flatnonzero(plausible.any(axis=1))
-        sets = ShingleSets.of(cell["text"].take(involved).combine_chunks(), self.shingle_words)
-        shared = _intersection_sizes(sets)
-        similar = 100 * shared >= self.min_percent * (sets.sizes[:, None] + sets.sizes - shared)
-        nodes = cell["node"].to_numpy()[involved]
-        roots = nodes[_lowest_reachable(similar)]
-        return pa.table({"src": roots[roots != nodes], "dst": nodes[roots != nodes]})
+
+def _spanning_links(cell: pa.Table, hasher: MinHasher, width: int, min_percent: int) -> pa.Table:
+    """Estimate, confirm, and return a star for each group of nodes that the confirmed links connect."""
+    sides = cell["side"].to_numpy()
+    estimates = hasher.estimates(cell["signature"].combine_chunks())
+    involved = np.flatnonzero(((estimates >= hasher.least_estimate) & (sides[:, None] != sides)).any(axis=1))
+    sets = ShingleSets.of(cell["text"].take(involved).combine_chunks(), width)
+    shared = _intersection_sizes(sets)
+    similar = 100 * shared >= min_percent * (sets.sizes[:, None] + sets.sizes - shared)
+    nodes = cell["node"].to_numpy()[involved]
+    roots = nodes[_lowest_reachable(similar)]
+    return pa.table({"src": roots[roots != nodes], "dst": nodes[roots != nodes]})
 
 
 def _identity() -> Column:

@@ -17,7 +17,7 @@ from postloom.llm.isolation_forest import IsolationForest
 from postloom.llm.texts import Words, text_function
 from postloom.operators.bounded import collect_bounded
 from postloom.operators.joins import skew_join
-from postloom.operators.lineage import materialize
+from postloom.operators.lineage import materialize_measured
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -49,6 +49,7 @@ STATISTICS = {
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _LETTER_BYTES = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
 _ROWS_PER_SCORING = 256
+_LOTS = 1 << 52
 
 
 def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -142,46 +143,19 @@ class QualityFilter:
     forest: IsolationForest | None = None
     threshold: float = float("inf")
 
-    @classmethod
-    def fit(
-        cls,
-        statistics: DataFrame,
-        labels: DataFrame,
-        max_training_rows: int = 25_600,
-        resolution: float = 0.02,
-        seed: int = 0,
-    ) -> "QualityFilter":
-        """Learn from :func:`rule_statistics` and ``labels`` (``doc_id``; ``quality`` 1 for good, 0 for bad).
-
-        The forest grows on a random sample of at most ``max_training_rows`` good rows; shares that differ by
-        less than ``resolution`` look alike to it. The threshold is the one that misjudges the fewest of all
-        labelled rows. Rows that fail the fixed rules, null ids and null labels teach nothing, and a document
-        labelled both ways is bad. Fewer than two good rows give a filter without a forest.
-        """
-        verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
-        labelled = materialize(skew_join(statistics.where("NOT base_failed"), verdicts, ["doc_id"]))
-        sample = labelled.where("good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), *STATISTICS)
-        training = sample.select(F.struct(*STATISTICS)).limit(max_training_rows).toArrow()
-        if training.num_rows < 2:
-            return cls()
-        forest = IsolationForest.fit(_shares(training.column(0).combine_chunks()), resolution, seed=seed)
-        return cls(forest, _best_threshold(labelled.withColumn("score", cls(forest)._score_column())))
-
     def _scores(self, counts: pa.StructArray) -> np.ndarray:
         if self.forest is None:
             return np.zeros(len(counts))
         blocks = np.array_split(_shares(counts), len(counts) // _ROWS_PER_SCORING + 1)
         return np.concatenate([self.forest.scores(block) for block in blocks])
 
-    def _score_column(self) -> Column:
+    def judge(self, statistics: DataFrame) -> DataFrame:
+        """Add ``anomaly_score`` and ``kept`` to :func:`rule_statistics`."""
+
         def score(counts: pa.Array) -> pa.Array:
             return pa.array(self._scores(counts))
 
-        return F.arrow_udf(score, "double")(F.struct(*STATISTICS))
-
-    def judge(self, statistics: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``kept`` to :func:`rule_statistics`."""
-        scored = statistics.withColumn("anomaly_score", self._score_column())
+        scored = statistics.withColumn("anomaly_score", F.arrow_udf(score, "double")(F.struct(*STATISTICS)))
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < self.threshold))
 
     def keep(self, docs: DataFrame) -> DataFrame:
@@ -195,9 +169,36 @@ class QualityFilter:
         return docs.where(text_function(passes, "boolean")("text"))
 
 
+def fit_quality_filter(
+    statistics: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = 25_600,
+    resolution: float = 0.02,
+    seed: int = 0,
+) -> QualityFilter:
+    """Learn from :func:`rule_statistics` and ``labels`` (``doc_id``; ``quality`` 1 for good, 0 for bad).
+
+    The forest grows on a random sample of at most ``max_training_rows`` good rows; shares that differ by
+    less than ``resolution`` look alike to it. The threshold is the one that misjudges the fewest of all
+    labelled rows. Rows that fail the fixed rules, null ids and null labels teach nothing, and a document
+    labelled both ways is bad. Fewer than two good rows give a filter without a forest.
+    """
+    verdicts = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
+    passing = skew_join(statistics.where("NOT base_failed"), verdicts, ["doc_id"])
+    labelled, counted = materialize_measured(passing, good=F.count_if("good"))
+    # The lowest lots win. All but about twice the sample is ruled out before rows leave their tasks.
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), _LOTS) / _LOTS
+    drawn = labelled.where(F.col("good") & (lot * counted["good"] < 2 * max_training_rows))
+    training = drawn.orderBy(lot, *STATISTICS).limit(max_training_rows).select(F.struct(*STATISTICS)).toArrow()
+    if training.num_rows < 2:
+        return QualityFilter()
+    forest = IsolationForest.fit(_shares(training.column(0).combine_chunks()), resolution, seed=seed)
+    return QualityFilter(forest, _best_threshold(QualityFilter(forest).judge(labelled)))
+
+
 def _best_threshold(scored: DataFrame) -> float:
     """The score from which rejecting rows contradicts the fewest labels; of several, the middle one."""
-    step = F.floor(F.col("score") * SCORE_STEPS).alias("step")
+    step = F.floor(F.col("anomaly_score") * SCORE_STEPS).alias("step")
     surplus = F.sum(F.when(F.col("good"), 1).otherwise(-1)).alias("surplus")
     histogram = collect_bounded(scored.groupBy(step).agg(surplus), SCORE_STEPS + 1, "score steps")
     # Raising the threshold past a step wins its good rows and loses its bad ones.

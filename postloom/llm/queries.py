@@ -11,7 +11,7 @@ from postloom.llm.html_extraction import extract_main_text
 from postloom.llm.licences import scan_licences
 from postloom.llm.line_templates import LineTemplates
 from postloom.llm.near_duplicates import NearDuplicates
-from postloom.llm.quality import QualityFilter, rule_statistics
+from postloom.llm.quality import fit_quality_filter, rule_statistics
 from postloom.llm.tables import read_corpus_table
 from postloom.llm.tokenizing import ID_BYTES, vocabulary_file
 from postloom.llm.url_filters import judge_urls, rule_table
@@ -30,7 +30,7 @@ URL_RULES = (
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by fixed rules and by an isolation forest calibrated on the labelled ones."""
     statistics = materialize(rule_statistics(read_corpus_table(spark, data_dir, "documents")))
-    judged = QualityFilter.fit(statistics, read_corpus_table(spark, data_dir, "labels")).judge(statistics)
+    judged = fit_quality_filter(statistics, read_corpus_table(spark, data_dir, "labels")).judge(statistics)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 

@@ -6,7 +6,7 @@ import pytest
 
 from postloom.llm import queries
 from postloom.llm.isolation_forest import IsolationForest
-from postloom.llm.quality import QualityFilter, rule_statistics
+from postloom.llm.quality import fit_quality_filter, rule_statistics
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, read_records, rows
 
@@ -52,7 +52,7 @@ def test_the_filter_judges_unlabelled_texts_and_unseen_kinds_of_junk(spark):
     labelled = [(number, int(number % 5 > 0)) for number in range(200)] + [(None, 1), (201, None), (5, 1)]
     docs = with_clashes(documents(spark, given), "kept score")
     statistics = rule_statistics(docs)
-    fitted = QualityFilter.fit(statistics, spark.createDataFrame(labelled, "doc_id long, quality int"))
+    fitted = fit_quality_filter(statistics, spark.createDataFrame(labelled, "doc_id long, quality int"))
 
     clean = [(number,) for number, _ in given if number < 400 and number % 5]
     assert_same_rows(fitted.judge(statistics).where("kept").select("doc_id"), clean)
@@ -63,7 +63,7 @@ def test_the_filter_judges_unlabelled_texts_and_unseen_kinds_of_junk(spark):
 @pytest.mark.parametrize("given", [[], [(1, prose(1, 50)), (2, junk(2)), (3, "short")]], ids=["empty", "unlabelled"])
 def test_without_labels_only_the_fixed_rules_apply(spark, given):
     statistics = rule_statistics(documents(spark, given))
-    judged = QualityFilter.fit(statistics, spark.createDataFrame([], "doc_id long, quality int")).judge(statistics)
+    judged = fit_quality_filter(statistics, spark.createDataFrame([], "doc_id long, quality int")).judge(statistics)
     assert rows(judged.select("doc_id", "kept")) == [(doc_id, doc_id < 3) for doc_id, _ in given]
 
 
