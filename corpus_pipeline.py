@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before
 the ``labels`` and ``benchmark`` tables. All but the last return documents with the columns they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from postloom.llm import packing
 from postloom.llm.decontamination import drop_contaminated
 from postloom.llm.line_templates import LineTemplates
 from postloom.llm.near_duplicates import NearDuplicates
-from postloom.llm.quality import QualityFilter, rule_statistics
+from postloom.llm.quality import fit_quality_filter, rule_statistics
 from postloom.llm.tables import read_corpus_table
 from postloom.llm.tokenizing import vocabulary_file
-from postloom.operators.lineage import materialize
+from postloom.operators.lineage import materialize_result
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -22,7 +24,7 @@ END_ID = 0
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the fixed rules or that the isolation forest finds anomalous."""
-    return QualityFilter.fit(rule_statistics(docs), read_corpus_table(spark, sf_dir, "labels")).keep(docs)
+    return fit_quality_filter(rule_statistics(docs), read_corpus_table(spark, sf_dir, "labels")).keep(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
