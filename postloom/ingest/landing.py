@@ -104,7 +104,10 @@ class JsonFormat:
 
 
 def _fits(value: str, declared: JsonSchema, kind: DataType, depth: int = 0) -> str:
-    """SQL for whether a variant is as declared, down to its last field, and ``kind`` can hold it unchanged."""
+    """SQL for whether a variant is as declared, down to its last field, and ``kind`` can hold it unchanged.
+
+    An absent top-level field counts as null. Further down, any field may be absent.
+    """
     allowed, inner = _allowed_types(declared), f"inner_{depth}"
     if isinstance(kind, StructType):
         fields = " AND ".join(
@@ -118,7 +121,8 @@ def _fits(value: str, declared: JsonSchema, kind: DataType, depth: int = 0) -> s
     else:
         holds = f"try_cast({value} AS {kind.simpleString()}) IS NOT NULL"
         test = f"{json_type(value)} IN ({', '.join(map(literal, allowed))}) AND {holds}"
-    return f"if({value} IS NULL OR is_variant_null({value}), {'null' in allowed}, {test})"
+    nullable = "null" in allowed
+    return f"if({value} IS NULL, {nullable or depth > 0}, if(is_variant_null({value}), {nullable}, {test}))"
 
 
 def _allowed_types(declared: JsonSchema) -> list[str]:

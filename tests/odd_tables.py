@@ -174,7 +174,8 @@ class _Dice(random.Random):
 
         header = self.sample(list(pools), len(pools) - self.choice([0, 0, 1]))
         content = "".join(map(line, [header, *([self.hot(pools[name]) for name in header] for _ in range(30))]))
-        return self.pick([content] * 5 + ["\ufeff" + content, content[: self.randrange(len(content))], content + '"', ""])
+        cut_off = content[: self.randrange(len(content))]
+        return self.pick([content] * 5 + ["\ufeff" + content, cut_off, content + '"', ""])
 
     def json_value(self, depth: int = 0):
         simple = [None, True, 1, 2.5, 10**30, "1", "", "é\n"]

@@ -123,7 +123,8 @@ def test_forecast_beats_repeating_last_week(spark, realistic_dir):
 
 @pytest.mark.parametrize("first_day", [14, 16])
 def test_forecast_beats_last_week_after_a_partial_first_week(spark, large_dir, tmp_path, first_day):
-    recent = [each for each in read_records(large_dir, "wh_tweets") if each["created_at"] >= datetime(2023, 4, first_day)]
+    start = datetime(2023, 4, first_day)
+    recent = [each for each in read_records(large_dir, "wh_tweets") if each["created_at"] >= start]
     assert forecast_error_against_last_week(spark, write_tables(tmp_path, wh_tweets=recent)) < 0.9
 
 

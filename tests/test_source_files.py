@@ -54,7 +54,7 @@ def test_files_are_cut_as_by_a_strict_reader_wherever_blocks_end(spark, tmp_path
 def test_one_large_file_is_cut_by_several_tasks(spark, tmp_path):
     records = [[str(number), "line\r\n" * (number % 5) + '"'] for number in range(20_000)]
     lines = (f'{number},"{text}""\r\n' for number, text in records)
-    (tmp_path / "large.csv").write_bytes(("﻿status_id,text\r\n" + "".join(lines)).encode())
+    (tmp_path / "large.csv").write_bytes(("\ufeffstatus_id,text\r\n" + "".join(lines)).encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
