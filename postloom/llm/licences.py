@@ -139,7 +139,7 @@ def _reported(matches: Column) -> Column:
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice_percent: int = MIN_DICE_PERCENT
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``matches`` (``license``, ``dice``, ``passage``; one per licence) and the first one's values.
+    """Per row: ``doc_id``, ``matches`` (``license``, ``dice``, ``passage``; one a licence) and the first's values.
 
     ``templates`` are pairs of a licence's name and a wording. The passages of a text are the whole, each
     paragraph, line and sentence, and each run of lines in the wording of a licence. Size bounds rule templates

@@ -79,7 +79,8 @@ def test_overlaps_equal_a_plain_search(spark, index_bytes):
         f"{prose(4, 100_000)} {other}",
     ]
     given = [*enumerate(texts), (9, texts[9]), (None, other)]
-    docs, benchmark = with_clashes(documents(spark, given), "n_hit found digest"), table(spark, items, "item_id", "text")
+    docs = with_clashes(documents(spark, given), "n_hit found digest")
+    benchmark = table(spark, items, "item_id", "text")
     expected = plain_overlaps(given, items)
     assert_same_rows(benchmark_overlaps(docs, benchmark, index_bytes=index_bytes).drop("spans"), expected)
     kept = drop_contaminated(docs, benchmark, index_bytes=index_bytes)
@@ -100,7 +101,8 @@ def test_empty_tables_have_no_overlaps(spark):
 
 
 def test_the_job_equals_a_plain_search(spark, sample_dir):
-    docs, items = ([tuple(row.values())[:2] for row in read_records(sample_dir, name)] for name in ("documents", "benchmark"))
+    docs = [(doc["doc_id"], doc["text"]) for doc in read_records(sample_dir, "documents")]
+    items = [(item["item_id"], item["text"]) for item in read_records(sample_dir, "benchmark")]
     expected = [
         (*counts, len(listed), hashlib.sha256(",".join(listed).encode()).hexdigest(), contaminated)
         for *counts, listed, contaminated in plain_overlaps(docs, items)

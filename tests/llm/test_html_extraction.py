@@ -23,7 +23,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header><h1>{TITLE}</h1><p>By Ann</p>
         </header>{BODY}<footer>Tags</footer></article><section>{REMARKS}</section></main><aside>{CHATTER}</aside>""",
     "named": f"""<body class="has-sidebar"><div class="cookieBar">{CHATTER}</div><div class="page with-comments">
-        <h1>{TITLE}</h1>{HALVES[0]}<div class="inline-ad">{CHATTER}</div>{HALVES[1]}<div id="comments">{REMARKS}</div>""",
+        <h1>{TITLE}</h1>{HALVES[0]}<div class="inline-ad">{CHATTER}</div>{HALVES[1]}
+        <div id="comments">{REMARKS}</div>""",
     "unnamed": f"""<div>{MENU}</div><div><p>{prose(8, 20)}</p></div><div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><h3>Said</h3>{REMARKS}</div></div><div><p>{CHATTER}</p>{MENU}</div>""",
     "table": f"""<table><tr><td>{MENU}<td><h2>{TITLE}</h2>{"<br><br>".join(PARAGRAPHS)}<td>{prose(8, 12)}
@@ -69,7 +70,7 @@ def test_shuffled_markup_never_fails():
 
 def test_odd_rows_keep_their_columns(spark):
     long = [prose(seed, 20) for seed in range(5000)]
-    given = [(1, None, None), (2, "u", ""), (None, "u", "<p>a"), (None, "u", "<p>a"), (3, "u", "<p>" + "<p>".join(long))]
+    given = [(1, None, None), (2, "u", ""), (None, "u", "<p>a"), (None, "u", "<p>a"), (3, "u", "<p>".join(long))]
     found = extract_main_text(with_clashes(pages(spark, given), "text")).select("page_id", "text", "row")
     texts = [(1, ""), (2, ""), (None, "a"), (None, "a"), (3, "\n".join(long))]
     assert_same_rows(found, [(*row, "theirs") for row in texts])

@@ -25,7 +25,7 @@ def test_layout_spelling_and_small_changes_do_not_hide_a_licence(spark):
     commented = textwrap.indent(textwrap.fill(APACHE_HEADER, 60), "# ")
     texts = {
         f"{commented}\nimport os\n{prose(1, 400, 8)}": ["Apache-2.0"],
-        f"Copyright (c) 2021 Ann. All rights reserved.\n\n{edited(MIT, 1, 3)}": ["MIT", "LicenseRef-All-Rights-Reserved"],
+        f"(c) 2021 Ann. All rights reserved.\n\n{edited(MIT, 1, 3)}": ["MIT", "LicenseRef-All-Rights-Reserved"],
         f"{prose(2, 50_000)} RELEASED UNDER THE MIT LICENCE. {prose(3, 20)}": ["MIT"],
         "This work is licensed under the Imaginary License.": [],
         "We argued about the MIT License and were released under the old bridge.": [],
@@ -40,10 +40,10 @@ def test_size_bounds_lose_no_match(spark):
     words = prose(1, 300).replace(".", "").split()
     templates = [(f"own-{size}", " ".join(words[:size])) for size in (7, 31, 61, 121)]
     given = [(size, " ".join(words[size % 3 : size])) for size in range(4, 200)]
-    closest = [min((-dice(text, wording), name) for name, wording in templates) for _, text in given]
-    expected = [
-        (size, name, -score) if -score >= 0.8 else (size, None, None) for (size, _), (score, name) in zip(given, closest)
-    ]
+    expected = []
+    for size, text in given:
+        minus_dice, name = min((-dice(text, wording), name) for name, wording in templates)
+        expected.append((size, name, -minus_dice) if -minus_dice >= 0.8 else (size, None, None))
     assert_same_rows(scan_licences(documents(spark, given), templates).drop("matches"), expected)
 
 

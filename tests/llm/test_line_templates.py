@@ -51,8 +51,9 @@ def test_lines_with_variable_fields_go_and_prose_stays(spark):
 
 
 def test_odd_rows_equal_a_plain_count(spark):
-    texts = [*ODD_TEXTS, *(f"{text}\nShare  this\tpage\r" for text in ODD_TEXTS), "again\n" * 20_000 + "Share this page"]
-    given = [*enumerate(texts), *((100 + copy, "only copies have this line") for copy in range(5)), (None, "one\n"), (3, "one")]
+    texts = [*ODD_TEXTS, *(f"{text}\nShare  this\tpage\r" for text in ODD_TEXTS)]
+    texts += ["again\n" * 20_000 + "Share this page", *["only copies have this line"] * 5]
+    given = [*enumerate(texts), (None, "one\n"), (3, "one")]
     found = LineTemplates(min_docs=3).deduplicate(with_clashes(documents(spark, given), "digest lines dropped"))
     assert_same_rows(found.select("doc_id", "text"), plain_deduplication(given, 3))
 

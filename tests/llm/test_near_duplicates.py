@@ -55,7 +55,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block_docs):
     texts += [edited(original, seed, seed % 6) for seed in range(120)]
     texts += [" ".join(prose(4, 600).split()[start : start + 200]) for start in range(0, 400, 14)]
     texts += [" ".join(words), " ".join(words[:89]), " ".join(words[16:])]
-    given = [*((1000 - number, text) for number, text in enumerate(texts)), (None, original), (None, "alone"), (997, "one")]
+    given = [(1000 - number, text) for number, text in enumerate(texts)]
+    given += [(None, original), (None, "alone"), (997, "one")]
     found = NearDuplicates(85, block_docs=block_docs).groups(with_clashes(documents(spark, given), "node identity"))
     assert_same_rows(found, plain_groups(given, 85))
 

@@ -47,7 +47,8 @@ def test_fragments_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_FRAGMENTS", 500)
     encoder, chance = Encoder(Path(vocabulary_file(vocabulary)).read_text(), 7), random.Random(1)
     assert encoder.by_fragments
-    for texts in [ODD_TEXTS, [None], *(["".join(chance.choices(AWKWARD, k=30)) for _ in range(1000)] for _ in range(4))]:
+    jumbles = (["".join(chance.choices(AWKWARD, k=30)) for _ in range(1000)] for _ in range(4))
+    for texts in [ODD_TEXTS, [None], *jumbles]:
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == plain_ids(vocabulary, texts, 7)
 
 
@@ -103,7 +104,8 @@ def test_the_export_job_reads_back_what_the_tokenizer_gives(spark, sample_dir):
 @pytest.mark.parametrize("seed", range(30))
 def test_no_combination_is_fuller_than_the_one_found(seed):
     chance = random.Random(seed)
-    available, room = {length: chance.randint(0, 5) for length in chance.sample(range(3, 60), 4)}, chance.randint(0, 150)
+    available = {length: chance.randint(0, 5) for length in chance.sample(range(3, 60), 4)}
+    room = chance.randint(0, 150)
     choices = product(*(range(0, length * count + 1, length) for length, count in available.items()))
     found = packing.fullest_combination(available, room)
     assert found <= Counter(available)
@@ -123,7 +125,8 @@ def test_packing_beats_best_fit_and_sets_impossible_rows_aside(spark):
 
 def test_sequences_hold_all_pieces_of_all_documents(spark):
     given = [*enumerate([*ODD_TEXTS, " a" * 31, " a" * 32, " a" * 63, prose(1, 3000)]), (3, "one"), (None, "no id")]
-    pieces = packing.cut_into_pieces(with_clashes(documents(spark, given), "ids piece"), vocabulary_file(BYTE_BPE), 0, 32)
+    docs = with_clashes(documents(spark, given), "ids piece")
+    pieces = packing.cut_into_pieces(docs, vocabulary_file(BYTE_BPE), 0, 32)
     expected = []
     for (doc_id, _), ids in zip(given, plain_ids(BYTE_BPE, [text for _, text in given], 0)):
         expected += [(doc_id, as_bytes(ids[max(end - 32, 0) : end])) for end in range(len(ids), 0, -32)]

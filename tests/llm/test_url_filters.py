@@ -42,7 +42,8 @@ def test_scores_equal_a_dense_power_iteration(spark):
     for source, target in edges:
         adjacent[source, target] = source != target
     weights = np.array([[host % 7 == 1, (host % 5 == 0) / 2] for host in range(30)])
-    seeds = spark.createDataFrame([(str(host), *weights[host].tolist()) for host in range(30)], ["host", "trust", "distrust"])
+    weighted = [(str(host), *weights[host].tolist()) for host in range(30)]
+    seeds = spark.createDataFrame(weighted, ["host", "trust", "distrust"])
     named = spark.createDataFrame([*((str(a), str(b)) for a, b in edges), (None, "1")], ["src", "dst"])
     found = np.zeros((30, 2))
     for host, *scores in rows(propagate(seeds, named, damping=0.4, iterations=9)):

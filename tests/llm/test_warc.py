@@ -23,11 +23,12 @@ def local(address: str) -> Path:
 def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, whole_stream):
     # The tricky payload imitates the end of a record and the start of another.
     enough, tricky, long = "é" * 50, "HTTP/1.1\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 3, prose(1, 200_000)
-    payloads = [(9, enough, 4), (4, enough, None), (4, enough, None), (None, enough, 4), (5, "x" * 99, None)]
-    payloads += [(6, "x" * 99, None), (7, None, None), (8, "", None), (-1, tricky, None), (2, tricky, -1), (3, long, None)]
+    payloads = [(9, enough, 4), (4, enough, None), (4, enough, None), (None, enough, 4), (7, None, None), (8, "", None)]
+    payloads += [(5, "x" * 99, None), (6, "x" * 99, None), (-1, tricky, None), (2, tricky, -1), (3, long, None)]
     urls = {9: None, 5: "http://a.org/\r\nWARC-Type: revisit"}
     given = pages(spark, [(page_id, urls.get(page_id, "http://a.org/ü"), html) for page_id, html, _ in payloads])
-    archives = warc.write_archives(with_clashes(given, "digest payload"), f"{tmp_path}/a", whole_stream, file_bytes=1500)
+    given = with_clashes(given, "digest payload")
+    archives = warc.write_archives(given, f"{tmp_path}/a", whole_stream, file_bytes=1500)
     if whole_stream:
         archives = warc.normalise_archives(archives, f"{tmp_path}/b")
 
@@ -39,7 +40,8 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path, who
 
 
 def test_each_record_becomes_a_member_that_the_sidecar_finds(spark, tmp_path):
-    records = [made_up_record("warcinfo", b""), *(made_up_record("resource", prose(n, 9000).encode()) for n in range(4))]
+    records = [made_up_record("warcinfo", b"")]
+    records += [made_up_record("resource", prose(seed, 9000).encode()) for seed in range(4)]
     stream = gzip.compress(b"".join(records))
     # All but the first two are deliberately damaged or empty.
     sources = {
@@ -71,6 +73,8 @@ def test_an_empty_table_gives_no_archives(spark, tmp_path):
 
 def test_the_job_archives_every_page(spark, sample_dir):
     stored = warc.read_records(warc.read_index(queries.archive_pages(spark, sample_dir)))
-    given = read_records(sample_dir, "pages")
-    expected = [(page["page_id"], page["url"], f"sha256:{hashlib.sha256(page['html'].encode()).hexdigest()}") for page in given]
+    expected = [
+        (page["page_id"], page["url"], f"sha256:{hashlib.sha256(page['html'].encode()).hexdigest()}")
+        for page in read_records(sample_dir, "pages")
+    ]
     assert_same_rows(stored.select("page_id", "url", "payload_digest"), expected)
