@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postloom.llm.rows import wrapped
-from postloom.llm.tokenizing import ID_BYTES, token_ids
+from postloom.llm.tokenizing import ID_BYTES, encode_documents
 from postloom.operators.bounded import collect_bounded, local_frame
 from postloom.operators.lineage import materialize
 from postloom.operators.partitions import task_count
@@ -31,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     as little-endian 32-bit integers. The first piece takes what is left over and all others are full. A null or
     empty text is the end id alone. Repeated rows and null ids are cut like any other; other columns are ignored.
     """
-    encoded = docs.select("doc_id", token_ids(docs.sparkSession, "text", tokenizer_file, end_id).alias("ids"))
+    encoded = encode_documents(docs, tokenizer_file, end_id)
     total = F.expr(f"octet_length(ids) DIV {ID_BYTES}")
     head = (total - 1) % capacity + 1
     numbers = F.sequence(F.lit(0), ((total - head) / capacity).cast("int"))

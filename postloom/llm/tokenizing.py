@@ -7,21 +7,22 @@ of encoding the whole text. Tokenizers for which that is not certain are given w
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
 from postloom.llm.arrays import as_lists, as_strings, bytes_of
-from postloom.llm.texts import WHITE_SPACE, text_function
+from postloom.llm.texts import WHITE_SPACE, chunks
 from postloom.operators.workers import once_per_worker
+from postloom.sources.schemas import record
 
-CHUNK_BYTES = 4 << 20
-REMEMBERED_FRAGMENTS = 750_000
-REMEMBERED_BYTES = 48 << 20
+CHUNK_BYTES = 1 << 20
+REMEMBERED_BYTES = 16 << 20
 FRAGMENTS_PER_CALL = 4096
 ID_BYTES = 4
 
@@ -107,15 +108,21 @@ class Encoder:
         return pa.concat_arrays(parts)
 
     def _recall(self, fragments: pa.Array) -> pa.ListArray:
-        """The ids of each fragment. Encoded after the known ones, new fragments come last in the dictionary."""
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._known, fragments]))
-        known = len(self._known)
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(encoded.dictionary[known:])])
+        """The ids of each fragment. Only the chunk's fragments go into a hash table; the many known ones probe it."""
+        encoded = pc.dictionary_encode(fragments)
+        distinct = encoded.dictionary
+        met = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1, np.int32)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        unknown = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(unknown))
+        known = pa.concat_arrays([self._known, unknown])
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(unknown)])
         # Frequent fragments turn up early, so a full memory forgets the latest ones.
-        fullness = max(len(ids) / REMEMBERED_FRAGMENTS, (encoded.dictionary.nbytes + ids.nbytes) / REMEMBERED_BYTES)
+        fullness = (known.nbytes + ids.nbytes) / REMEMBERED_BYTES
         remembered = len(ids) if fullness <= 1 else int(len(ids) / fullness * 0.9)
-        self._known, self._known_ids = encoded.dictionary[:remembered], ids[:remembered]
-        return ids.take(encoded.indices[known:])
+        self._known, self._known_ids = known[:remembered], ids[:remembered]
+        return ids.take(places[encoded.indices.to_numpy()])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         offsets, data = bytes_of(texts)
@@ -129,6 +136,8 @@ class Encoder:
             encoded = self._encode_each(as_strings(offsets, data))
             offsets = encoded.offsets.to_numpy()
         closed = np.insert(encoded.flatten().to_numpy(), offsets[1:], self.end_id)
+        # Arrow's allocator would hold on to every outgrown copy of the memory, beside the executor's own heap.
+        pa.default_memory_pool().release_unused()
         return as_lists(offsets + np.arange(len(offsets)), closed)
 
 
@@ -146,7 +155,17 @@ def packed_ids(ids: pa.ListArray) -> pa.Array:
     return as_strings(ID_BYTES * (offsets - offsets[0]), values, pa.large_binary()).cast(pa.binary())
 
 
-def token_ids(spark: SparkSession, text: Column | str, tokenizer_file: str, end_id: int) -> Column:
-    """A text's ids and the ``end_id``, as :func:`packed_ids`."""
-    encoder = shared_encoder(spark, tokenizer_file, end_id)
-    return text_function(lambda texts: packed_ids(encoder().encode(texts)), "binary", CHUNK_BYTES)(text)
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """Per row: ``doc_id``, and its text's ``ids`` and the ``end_id``, as :func:`packed_ids`.
+
+    Ids take more room than their text, so they go back to Spark chunk by chunk and not a whole batch at once.
+    """
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], CHUNK_BYTES):
+                ids = packed_ids(encoder().encode(batch["text"][chunk]))
+                yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "ids": ids})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, record(docs.select("doc_id").schema, ids=BinaryType()))

@@ -44,7 +44,7 @@ def assert_gapless(places: list[tuple], capacity: int) -> int:
 
 @pytest.mark.parametrize("vocabulary", [WORD_BPE, BYTE_BPE])
 def test_fragments_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_FRAGMENTS", 500)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 15_000)
     encoder, chance = Encoder(Path(vocabulary_file(vocabulary)).read_text(), 7), random.Random(1)
     assert encoder.by_fragments
     jumbles = (["".join(chance.choices(AWKWARD, k=30)) for _ in range(1000)] for _ in range(4))
