@@ -7,8 +7,9 @@ is everything reachable by links. Shingles are compared by their 64-bit hashes.
 1. Equal sets collapse into one *node*.
 2. Bands of minima put nodes in *buckets*; nodes that share a bucket are candidates.
 3. Candidates are not listed pair by pair. Nodes are dealt into *blocks* of bounded size, and two blocks that
-   share a bucket meet in a *cell*. A task estimates all similarities of a cell from the packed signatures,
-   confirms the plausible ones on the full sets, and returns only enough links to span them.
+   share a bucket meet in a *cell*. First only the packed signatures travel, and a task estimates all of a
+   cell's similarities. Nodes with a plausible partner then bring their texts, links are confirmed on the full
+   sets, and only enough of them come back to span the groups.
 4. Families too large for a block are first linked within random blocks. What that connects is never compared
    again, so a huge group of near copies costs time in proportion to its size.
 """
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from postloom.graph.grouping import connected_components
@@ -109,12 +110,18 @@ class NearDuplicates:
         candidates = materialize(
             nodes.select("node", "identity", "signature", weight).join(anchors.hint("shuffle_hash"), "node")
         )
-        fetched = _lookup(docs.select(_identity(), "text"), candidates.select("identity", "node", "signature"), "inner")
-        contents = materialize(fetched.select("node", "signature", "text").dropDuplicates(["node"]))
+        fetched = _lookup(docs.select(_identity(), "text"), candidates.select("identity", "node"), "inner")
+        texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]))
 
-        early = materialize(self._confirmed(self._mixing_cells(candidates), contents))
-        known = materialize(_with_component(candidates.select("node", "weight", "lowest"), early))
-        return early.unionByName(materialize(self._confirmed(self._remaining_cells(members, known), contents)))
+        def linked(cells: DataFrame) -> DataFrame:
+            return materialize(self._confirmed(self._plausible(cells, candidates), texts))
+
+        known = candidates.select("node", "weight", "lowest")
+        mixing, found = materialize_measured(self._mixing_cells(candidates))
+        if not found["rows"]:
+            return linked(self._remaining_cells(members, known.withColumn("component", F.col("node"))))
+        early = linked(mixing)
+        return early.unionByName(linked(self._remaining_cells(members, materialize(_with_component(known, early)))))
 
     def _blocks_per(self, nodes: DataFrame, *keys: str) -> DataFrame:
         """The number of ``blocks`` that the nodes with the same keys fill."""
@@ -160,28 +167,36 @@ class NearDuplicates:
         side = F.when(F.col("block") == F.col("other"), F.col("component")).otherwise(F.col("block"))
         return visits.select(cell.alias("cell"), "node", side.alias("side"))
 
-    def _confirmed(self, cells: DataFrame, contents: DataFrame) -> DataFrame:
-        """Links between nodes that are in the same ``cell`` on different ``side``s."""
-        hasher, width, min_percent = self._hasher, self.shingle_words, self.min_percent
+    def _plausible(self, cells: DataFrame, signatures: DataFrame) -> DataFrame:
+        """``cell`` and ``node`` where a node on another ``side`` of the cell is estimated to be similar enough."""
+        hasher = self._hasher
+
+        def with_partner(cell: pa.Table) -> pa.Table:
+            sides = cell["side"].to_numpy()
+            close = hasher.estimates(cell["signature"].combine_chunks()) >= hasher.least_estimate
+            return cell.select(["cell", "node"]).filter((close & (sides[:, None] != sides)).any(axis=1))
+
+        signed = cells.join(signatures.select("node", "signature"), "node")
+        return _by_cell(signed).applyInArrow(with_partner, "cell long, node long")
+
+    def _confirmed(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
+        """A star of links, ``src`` to ``dst``, for each group that the full sets connect within a cell."""
+        width, min_percent = self.shingle_words, self.min_percent
 
-        def link(cell: pa.Table) -> pa.Table:
-            return _spanning_links(cell, hasher, width, min_percent)
+        def stars(cell: pa.Table) -> pa.Table:
+            sets = ShingleSets.of(cell["text"].combine_chunks(), width)
+            shared = _intersection_sizes(sets)
+            similar = 100 * shared >= min_percent * (sets.sizes[:, None] + sets.sizes - shared)
+            nodes = cell["node"].to_numpy()
+            roots = nodes[_lowest_reachable(similar)]
+            return pa.table({"src": roots[roots != nodes], "dst": nodes[roots != nodes]})
 
-        filled = cells.join(contents, "node").repartition(task_count(cells.sparkSession), "cell")
-        return filled.groupBy("cell").applyInArrow(link, "src long, dst long")
+        return _by_cell(materialize(cells).join(texts, "node")).applyInArrow(stars, "src long, dst long")
 
 
-def _spanning_links(cell: pa.Table, hasher: MinHasher, width: int, min_percent: int) -> pa.Table:
-    """Estimate, confirm, and return a star for each group of nodes that the confirmed links connect."""
-    sides = cell["side"].to_numpy()
-    estimates = hasher.estimates(cell["signature"].combine_chunks())
-    involved = np.flatnonzero(((estimates >= hasher.least_estimate) & (sides[:, None] != sides)).any(axis=1))
-    sets = ShingleSets.of(cell["text"].take(involved).combine_chunks(), width)
-    shared = _intersection_sizes(sets)
-    similar = 100 * shared >= min_percent * (sets.sizes[:, None] + sets.sizes - shared)
-    nodes = cell["node"].to_numpy()[involved]
-    roots = nodes[_lowest_reachable(similar)]
-    return pa.table({"src": roots[roots != nodes], "dst": nodes[roots != nodes]})
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """Cells differ greatly in size. Ranges give each task as many rows as the next, which hashing would not."""
+    return rows.repartitionByRange(task_count(rows.sparkSession), "cell").groupBy("cell")
 
 
 def _identity() -> Column:
