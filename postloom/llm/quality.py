@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postloom.llm.arrays import dense_ids, run_sums
 from postloom.llm.isolation_forest import IsolationForest
 from postloom.llm.texts import Words, text_function
-from postloom.operators.bounded import collect_bounded
+from postloom.operators.bounded import broadcast_if_small, collect_bounded
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize_measured
 
@@ -169,6 +169,12 @@ class QualityFilter:
         return docs.where(text_function(passes, "boolean")("text"))
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that have a label, which are all that fitting needs to measure."""
+    labelled_ids = broadcast_if_small(labels.select("doc_id"))
+    return skew_join(docs.select("doc_id", "text"), labelled_ids, ["doc_id"], "left_semi")
+
+
 def fit_quality_filter(
     statistics: DataFrame,
     labels: DataFrame,
