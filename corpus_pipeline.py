@@ -13,7 +13,7 @@ from postloom.llm import packing
 from postloom.llm.decontamination import drop_contaminated
 from postloom.llm.line_templates import LineTemplates
 from postloom.llm.near_duplicates import NearDuplicates
-from postloom.llm.quality import fit_quality_filter, rule_statistics
+from postloom.llm.quality import fit_quality_filter, labelled_documents, rule_statistics
 from postloom.llm.tables import read_corpus_table
 from postloom.llm.tokenizing import vocabulary_file
 from postloom.operators.lineage import materialize_result
@@ -24,7 +24,8 @@ END_ID = 0
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the fixed rules or that the isolation forest finds anomalous."""
-    return fit_quality_filter(rule_statistics(docs), read_corpus_table(spark, sf_dir, "labels")).keep(docs)
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return fit_quality_filter(rule_statistics(labelled_documents(docs, labels)), labels).keep(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
