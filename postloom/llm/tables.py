@@ -2,9 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postloom.sources.folders import Folder
 from postloom.sources.inputs import table_path
 
+# Work on texts is costly, so this little is worth a task of its own.
+TASK_BYTES = 2 << 20
+ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``labels`` or ``benchmark``, with whatever further columns its files have."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """``documents``, ``pages``, ``labels`` or ``benchmark``, with whatever further columns its files have.
+
+    A table that is one small file may be a single row group, which only one task can read. It is dealt out.
+    """
+    rows, folder, file = spark.read.parquet(table_path(data_dir, name)), Folder(spark, data_dir), f"{name}.parquet"
+    size = folder.size(file) if folder.has_file(file) else 0
+    tasks = min(size // TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size < ROW_GROUP_BYTES else rows
