@@ -81,8 +81,9 @@ def own_staging() -> dict[str, str]:
 
 
 @cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="postloom-")
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="postloom-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -92,7 +93,7 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    return _local_root()
+    return _local_root().name
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
