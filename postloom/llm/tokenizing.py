@@ -7,6 +7,7 @@ of encoding the whole text. Tokenizers for which that is not certain are given w
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +22,9 @@ from postloom.llm.texts import WHITE_SPACE, chunks
 from postloom.operators.workers import once_per_worker
 from postloom.sources.schemas import record
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 2 << 20
 REMEMBERED_BYTES = 16 << 20
-FRAGMENTS_PER_CALL = 4096
+FRAGMENTS_AT_A_TIME = 512
 ID_BYTES = 4
 
 # Steps of a tokenizer that treat fragments as they treat whole texts: the GPT-2 and CLIP families.
@@ -34,6 +35,9 @@ _SAFE_NORMALIZERS = [
 ]
 _SAFE_SPLIT_PATTERNS = [r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"]
 
+# Latin, Greek and Cyrillic end here. No normalizer combines two of their letters.
+_ALPHABETS_END = 0x530
+
 _OTHER, _SPACE, _LETTER, _STOP = range(4)
 _BYTE_KINDS = bytes(
     _SPACE if code in WHITE_SPACE else _LETTER if bytes([code]).isalpha() else _STOP if code in b".,;:!?" else _OTHER
@@ -83,12 +87,23 @@ def _allows_fragments(definition: dict) -> bool:
     )
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the tokenizer's first steps make of each letter that stays one letter, and of a blank before a word."""
+
+    def normalized(text: str) -> str:
+        return tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+
+    def spelt(text: str) -> str:
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized(text)))
+
+    letters = (each for each in map(chr, range(_ALPHABETS_END)) if each.isalpha() and normalized(each).isalpha())
+    return {letter: spelt(letter) for letter in letters} | {" ": spelt(" a").removesuffix(spelt("a"))}
+
+
 class Encoder:
     """Gives each text its ids, without added special tokens, followed by ``end_id``. Null counts as empty."""
 
     def __init__(self, definition: str, end_id: int):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -96,15 +111,24 @@ class Encoder:
         self.by_fragments = _allows_fragments(json.loads(definition))
         largest_id = max(end_id, *self.tokenizer.get_vocab().values())
         self.id_type = pa.uint16() if largest_id < 1 << 16 else pa.uint32()
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = self._encode_each(self._known)
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(self.id_type))
+        if self.by_fragments:
+            spellings = _spellings(self.tokenizer)
+            self._spelling = str.maketrans(spellings)
+            self._is_word = re.compile(f" ?[{''.join(spellings.keys() - {' '})}]+").fullmatch
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(self.id_type))]
-        for start in range(0, len(texts), FRAGMENTS_PER_CALL):
-            batch = texts[start : start + FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        """A plain word is a single piece of known spelling, so it can go straight to the tokenizer's model."""
+        split_word, parts = self.tokenizer.model.tokenize, [self._known_ids[:0]]
+
+        def ids_of(text: str) -> list[int]:
+            if self.by_fragments and self._is_word(text):
+                return [token.id for token in split_word(text.translate(self._spelling))]
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+        for start in range(0, len(texts), FRAGMENTS_AT_A_TIME):
+            batch = texts[start : start + FRAGMENTS_AT_A_TIME].to_numpy(zero_copy_only=False)
+            parts.append(pa.array(list(map(ids_of, batch)), parts[0].type))
         return pa.concat_arrays(parts)
 
     def _recall(self, fragments: pa.Array) -> pa.ListArray:

@@ -48,7 +48,8 @@ def test_fragments_give_the_ids_of_whole_texts(vocabulary, monkeypatch):
     encoder, chance = Encoder(Path(vocabulary_file(vocabulary)).read_text(), 7), random.Random(1)
     assert encoder.by_fragments
     jumbles = (["".join(chance.choices(AWKWARD, k=30)) for _ in range(1000)] for _ in range(4))
-    for texts in [ODD_TEXTS, [None], *jumbles]:
+    alphabets = [f"{letter} a{letter}{letter}b {letter}Σ" for letter in map(chr, range(0x600))]
+    for texts in [ODD_TEXTS, [None], *jumbles, alphabets]:
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == plain_ids(vocabulary, texts, 7)
 
 
