@@ -36,7 +36,7 @@ def as_strings(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType = pa.lar
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the UTF-8 bytes of strings; null counts as empty."""
-    strings = strings.fill_null("").cast(pa.large_string())
+    strings = strings.cast(pa.large_string()).fill_null("")
     _, offsets, data = strings.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
     return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
