@@ -120,12 +120,15 @@ class LineTemplates:
         )
 
     def _tokens(self, line: Column) -> Column:
-        def split(text: Column) -> Column:
-            return F.array_remove(F.split(text, r"\s+"), "")
+        """Most lines have no digit and no white space but blanks. One scan finds that out and spares them the rest."""
+
+        def split(text: Column, separator: str = r"\s+") -> Column:
+            return F.array_remove(F.split(text, separator), "")
 
         masked = split(F.regexp_replace(line, _TOKEN_WITH_DIGIT, VARIABLE))
-        maskable = line.rlike(r"\d") & (100 * _literal_count(masked) >= self.min_literal_percent * F.size(masked))
-        return F.when(maskable, masked).otherwise(split(line))
+        maskable = 100 * _literal_count(masked) >= self.min_literal_percent * F.size(masked)
+        is_plain = line.rlike(r"\A[^\d\t-\r]*+\z")
+        return F.when(is_plain, split(line, " ")).otherwise(F.when(maskable, masked).otherwise(split(line)))
 
     def _cut(self, tokens: Column) -> list[Column]:
         """The leading tokens, and then each part."""
