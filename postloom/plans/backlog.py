@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from postloom.operators.bounded import collect_bounded, local_frame
+from postloom.sources.folders import Folder
 from postloom.sources.inputs import table_path
 from postloom.sources.schemas import INPUTS, LONG, fields, record, require_schema
 from postloom.sources.snapshots import SnapshotTable
@@ -29,8 +30,10 @@ def unloaded_rows(spark: SparkSession, data_dir: str, name: str, root: str, *set
     )
     new_files = collect_bounded(listed.join(loaded.read(), _FILE.names, "left_anti"), MAX_NEW_FILES, "new raw files")
     if paths := new_files["path"].to_pylist():
-        require_schema(spark.read.parquet(*paths), INPUTS[name])
-        yield spark.read.schema(INPUTS[name]).parquet(*paths)
+        # With the table's folder as their base, the files keep the columns that they are partitioned by.
+        base = {} if Folder(spark, data_dir).has_file(f"{name}.parquet") else {"basePath": table_path(data_dir, name)}
+        require_schema(spark.read.options(**base).parquet(*paths), INPUTS[name])
+        yield spark.read.options(**base).schema(INPUTS[name]).parquet(*paths)
         loaded.append(spark.createDataFrame(new_files, _FILE).coalesce(1))
     else:
         yield local_frame(spark, INPUTS[name])

@@ -116,6 +116,15 @@ def test_a_later_load_cleans_only_what_landed_since(spark, tmp_path, monkeypatch
     assert rows(posts.select("tweet_id")) == [("1",), ("2",), ("3",)]
 
 
+def test_a_raw_table_may_be_partitioned_by_collection(spark, tmp_path):
+    landed = write_tables(tmp_path / "flat", raw_dataset_rows=[export_row(1, "a", "1"), export_row(2, "b", "2")])
+    data_dir = write_tables(tmp_path, label_lexicon=LEXICON)
+    raw_rows = read_table(spark, landed, "raw_dataset_rows")
+    raw_rows.write.partitionBy("collection_name").parquet(f"{data_dir}/raw_dataset_rows.parquet")
+    posts = queries.dataset_to_warehouse(spark, data_dir, searches={"A": ["a"]})
+    assert rows(posts.select("tweet_id", "search_query")) == [("1", "A")]
+
+
 def test_cleaning_reports_the_rows_that_each_run_wrote(spark, tmp_path):
     for landed, written in ((["1", "2"], 2), (["2", "3"], 1), ([], 0)):
         data_dir = write_tables(tmp_path, raw_dataset_rows=[export_row(int(post), "a", post) for post in landed])
