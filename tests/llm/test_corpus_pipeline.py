@@ -1,3 +1,8 @@
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -51,3 +56,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    data_dir = write_corpus(tmp_path, [(1, TEST_ITEM), (2, prose(2, 50))])
+    program = f"import runpy, sys; sys.path.insert(0, {str(Path(__file__).parents[2])!r}); "
+    program += "runpy.run_module('postloom.llm', run_name='__main__')"
+    command = [sys.executable, "-c", program, "benchmark_contamination", data_dir, "--save", "found"]
+    subprocess.run(command, cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True, timeout=300)
+    assert rows(pq.read_table(tmp_path / "found", columns=["doc_id", "contaminated"])) == [(1, True), (2, False)]
