@@ -34,7 +34,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Dropping such lines everywhere would also empty every member of a large group of near copies.
     """
     remaining = LineTemplates(keep_first=True).drop_lines(docs)
-    return remaining.withColumns({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
+    if "n_chars" not in docs.columns:
+        return remaining
+    return remaining.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
