@@ -43,17 +43,22 @@ def _surprise() -> Column:
     return F.when(observed >= MIN_LIFT * expected, surprise).otherwise(0)
 
 
-def _terms(corpus: Sequence[str]) -> Column:
-    """A post's distinct words, less links, handles, stop words and its keyword, each marked with its corpus."""
+def _content_words() -> Column:
+    """A post's distinct words, less links, handles, stop words and its search's keyword."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    words = F.array_except(prose_words(F.col("text")), F.concat(prose_words(F.col("search_query")), stop_words))
-    return F.transform(words, lambda word: F.concat_ws(":", word, F.xxhash64(*corpus)))
+    return F.array_except(prose_words(F.col("text")), F.concat(prose_words(F.col("search_query")), stop_words))
+
+
+def _uses(posts: DataFrame) -> DataFrame:
+    """A row per ``word`` of a post, or one with null. Its ``term`` is a number for that word in that corpus."""
+    used = posts.select("*", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
+    return used.withColumn("term", F.xxhash64("corpus", "word")).drop("words")
 
 
 def _vocabulary(uses: DataFrame) -> DataFrame:
     """Each usable ``term`` with its ``posts`` and ``partners``, and the totals and the ``bar`` of its corpus."""
     partners = F.sum(F.col("size") - 1).alias("partners")
-    terms = materialize(uses.groupBy("corpus", "term").agg(F.count("*").alias("posts"), partners))
+    terms = materialize(uses.groupBy("corpus", "term", "word").agg(F.count("*").alias("posts"), partners))
     usable = F.col("posts") >= MIN_POSTS_PER_WORD
     corpora = terms.groupBy("corpus").agg(
         F.sum("posts").alias("all_uses"),
@@ -105,10 +110,11 @@ def _merged(uses: DataFrame, vocabulary: DataFrame, seeds: DataFrame) -> DataFra
 
 
 def _grown(uses: DataFrame, vocabulary: DataFrame, members: DataFrame) -> DataFrame:
-    """``corpus``, ``bar``, ``term``, ``theme`` and ``surprise`` for each term that a theme attracts."""
+    """The ``theme`` that attracts each term most, if any does, and the ``surprise`` of that."""
     drawn = _attraction(uses, vocabulary, members).withColumn("expected", F.col("share") * F.col("posts"))
     strong = drawn.withColumn("surprise", _surprise()).where("surprise >= bar AND surprise > 0")
-    return greatest_per_key(strong.select("corpus", "bar", "term", "theme", "surprise"), ["term"], ["surprise"])
+    described = strong.select("corpus", "bar", "term", "word", "theme", "surprise")
+    return greatest_per_key(described, ["term"], ["surprise"])
 
 
 def _numbered(members: DataFrame) -> DataFrame:
@@ -125,14 +131,14 @@ def _numbered(members: DataFrame) -> DataFrame:
 
 
 def theme_terms(posts: DataFrame) -> DataFrame:
-    """From each post's ``corpus`` and ``terms``: the ``theme`` of each ``term`` that has one, and its ``surprise``.
+    """From each post's ``corpus`` and ``words``: the ``theme`` of each ``term`` that has one, and its ``surprise``.
 
-    A corpus's themes are numbered from 1, the most pronounced first. Posts with the same terms count once, so
+    A corpus's themes are numbered from 1, the most pronounced first. Posts with the same words count once, so
     that one viral post does not become a theme.
     """
-    distinct = posts.select("corpus", F.array_sort("terms").alias("terms")).distinct()
+    distinct = posts.select("corpus", F.array_sort("words").alias("words")).where("size(words) > 0").distinct()
     numbered = materialize(distinct.withColumn("post", F.monotonically_increasing_id()))
-    every_use = numbered.select("corpus", "post", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    every_use = _uses(numbered)
     vocabulary = materialize(_vocabulary(every_use))
     uses = every_use.select("post", "term")
 
@@ -147,21 +153,19 @@ def theme_report(posts: DataFrame, corpus: Sequence[str], words_per_theme: int)
     A post belongs to the theme of which it has the most words, whether shown or not; ties take the lowest
     number. Posts with none make up theme 0, so every post of every corpus is accounted for.
     """
-    marked = posts.select(F.struct(*corpus).alias("corpus"), "tweet_id", "sentiment", _terms(corpus).alias("terms"))
+    marked = posts.select(F.struct(*corpus).alias("corpus"), "tweet_id", "sentiment", _content_words().alias("words"))
     marked = materialize(marked.distinct().withColumn("post", F.monotonically_increasing_id()))
     members = materialize(theme_terms(marked))
 
-    uses = marked.select("*", F.explode_outer("terms").alias("term"))
-    hits = skew_join(uses, members.select("term", "theme"), ["term"], "left")
+    hits = skew_join(_uses(marked), members.select("term", "theme"), ["term"], "left")
     tallies = hits.groupBy("corpus", "post", "tweet_id", "sentiment", "theme").agg(F.count("theme").alias("words"))
     theme = F.coalesce(F.min(F.struct(-F.col("words"), "theme"))["theme"], F.lit(NO_THEME)).alias("theme")
     assigned = tallies.groupBy("corpus", "post", "tweet_id", "sentiment").agg(theme)
     opinions = assigned.groupBy("corpus", "theme").agg(*post_counts()).withColumn("net_sentiment", net_sentiment())
 
-    typical = top_per_group(members, ["corpus", "theme"], [F.desc("surprise"), "term"], words_per_theme)
-    word = F.substring_index("term", ":", 1).alias("word")
+    typical = top_per_group(members, ["corpus", "theme"], [F.desc("surprise"), "word"], words_per_theme)
     shown = typical.groupBy("corpus", "theme", "n_words").agg(
-        F.array_sort(F.collect_list(F.struct("rank", word)))["word"].alias("words")
+        F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("words")
     )
     return opinions.join(shown, ["corpus", "theme"], "left").select(
         "corpus.*",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize, materialize_measured
+from postloom.operators.partitions import spread
 from postloom.operators.ranking import greatest_per_key
 
 SMALL_BASKET = 64
@@ -38,7 +39,7 @@ def _pairs_in_small(members: DataFrame) -> DataFrame:
     contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     merged = contents.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("baskets"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    return merged.select("*", F.posexplode("items").alias("at", "item_a")).select(
+    return spread(merged).select("*", F.posexplode("items").alias("at", "item_a")).select(
         "item_a", F.explode(later_items).alias("item_b"), "baskets"
     )
 
