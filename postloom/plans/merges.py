@@ -12,7 +12,7 @@ from postloom.operators.joins import union_all
 from postloom.operators.ranking import greatest_per_key
 from postloom.sources.checked_store import passed
 from postloom.sources.schemas import ENGAGEMENT, INT, RAW_LOCATION, STRING, USER, fields, record
-from postloom.sources.snapshots import SnapshotTable
+from postloom.sources.snapshots import MergeTable, SnapshotTable
 
 STORED = "stored"
 
@@ -21,19 +21,19 @@ class CurrentUsers:
     """Each user's most recent complete profile, with the ``origin`` that supplied it in the last merge."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, f"{path}/users", record(USER, origin=STRING))
+        self.table = MergeTable(spark, f"{path}/users", record(USER, origin=STRING), "user_id", {"origin": STORED})
         self.rejected = SnapshotTable(spark, f"{path}/rejected", record(USER, origin=STRING, reasons=ArrayType(STRING)))
 
     def seed(self, snapshots: DataFrame) -> None:
         """Start the table from earlier snapshots, unless it exists."""
-        if not self.table.exists():
-            self.table.replace(latest_profiles(snapshots).withColumn("origin", F.lit(STORED)))
+        self.table.seed(latest_profiles(snapshots))
 
     def merge(self, arrivals: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Merge snapshots by origin; return the numbers ``inserted``, ``updated`` and ``rejected``.
+        """Merge snapshots by origin; return the table's ``rows`` and those ``inserted``, ``updated`` and ``rejected``.
 
         The highest number of posts wins. On a tie the stored profile stays, and among arrivals the origin
-        listed first is trusted more. One aggregation decides, so a prolific user is reduced in every task.
+        listed first is trusted more. A prolific user is reduced in every task, only two columns of the stored
+        table are read to decide, and only winners are written.
         """
         checked = union_all(
             check_complete(with_blank_description(snapshots), USER).withColumn("origin", F.lit(origin))
@@ -41,19 +41,14 @@ class CurrentUsers:
         )
         rejected = self.rejected.append(checked.where(~passed()))["rows"]
 
-        stored = self.table.read().withColumn("origin", F.lit(STORED))
-        candidates = stored.unionByName(checked.where(passed()).drop("reasons"))
-        trust = -F.array_position(F.lit([STORED, *arrivals]), F.col("origin"))
-        ranking = F.struct(RECENCY[0], trust.alias("trust"), *RECENCY[1:], "name", "username", "description", "origin")
-        merged = candidates.groupBy("user_id").agg(
-            F.max(ranking).alias("winner"), F.bool_or(F.col("origin") == STORED).alias("known")
-        )
-        counts = self.table.replace(
-            merged.select("user_id", "known", "winner.*"),
-            inserted=F.count_if(~F.col("known")),
-            updated=F.count_if(F.col("known") & (F.col("origin") != STORED)),
-        )
-        return {**counts, "rejected": rejected}
+        trust = -F.array_position(F.lit(list(arrivals)), F.col("origin"))
+        offered = checked.where(passed()).drop("reasons").withColumn("trust", trust)
+        order = [RECENCY[0], "trust", *RECENCY[1:], "name", "username", "description"]
+        stored = self.table.read().select("user_id", F.col(RECENCY[0]).alias("to_beat"), F.lit(True).alias("known"))
+        compared = greatest_per_key(offered, ["user_id"], order).join(stored, "user_id", "left")
+        winners = compared.where(F.isnull("to_beat") | (F.col(RECENCY[0]) > F.col("to_beat")))
+        counts = self.table.merge(winners, inserted=F.count_if(F.isnull("known")), updated=F.count("known"))
+        return {**counts, "rows": self.table.read().count(), "rejected": rejected}
 
 
 class CurrentCounts:
@@ -61,25 +56,20 @@ class CurrentCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = record(fields("tweet_id"), dict.fromkeys(ENGAGEMENT, INT), action=STRING)
-        self.table = SnapshotTable(spark, path, schema)
+        self.table = MergeTable(spark, path, schema, "tweet_id", {"action": "unchanged"})
 
     def seed(self, posts: DataFrame) -> None:
         """Start the table, unless it exists, from loaded posts. Their order is unknown, so the highest counts win."""
-        if not self.table.exists():
-            highest = greatest_per_key(posts.select("tweet_id", *ENGAGEMENT), ["tweet_id"])
-            self.table.replace(highest.withColumn("action", F.lit("inserted")))
+        self.table.seed(greatest_per_key(posts.select("tweet_id", *ENGAGEMENT), ["tweet_id"]))
 
     def merge(self, snapshots: DataFrame) -> dict[str, int]:
         """Merge each post's last fetched counts, even lower ones; return the numbers ``inserted`` and ``updated``."""
         complete = snapshots.select("tweet_id", *RAW_LOCATION.names, *ENGAGEMENT).dropna()
         latest = greatest_per_key(complete, ["tweet_id"], RAW_LOCATION.names)
         stored = self.table.read().select("tweet_id", F.struct(*ENGAGEMENT).alias("old"))
-        both = stored.join(latest.select("tweet_id", F.struct(*ENGAGEMENT).alias("new")), "tweet_id", "full")
-
-        old, new = F.col("old"), F.col("new")
-        action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-        merged = both.select("tweet_id", F.coalesce(new, old).alias("counts"), action.alias("action"))
-        return self.table.replace(
-            merged.select("tweet_id", "counts.*", "action"),
+        differing = latest.join(stored, "tweet_id", "left").where(~F.struct(*ENGAGEMENT).eqNullSafe(F.col("old")))
+        action = F.when(F.isnull("old"), "inserted").otherwise("updated")
+        return self.table.merge(
+            differing.select("tweet_id", *ENGAGEMENT, action.alias("action")),
             **{name: F.count_if(F.col("action") == name) for name in ("inserted", "updated")},
         )

@@ -4,6 +4,7 @@ import hashlib
 import json
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from postloom.cleaning import dataset
 from postloom.cleaning.validation import CHECKED_POST, check_posts
 from postloom.operators.actions import concurrently
-from postloom.operators.bounded import local_frame
+from postloom.operators.bounded import collect_bounded, local_frame
 from postloom.operators.joins import union_all
 from postloom.sources.checked_store import ACCEPTED, REJECTED, VERDICT, with_outcome
 from postloom.sources.folders import Folder
 from postloom.sources.schemas import CLEAN_POST, INPUTS, fields, record
-from postloom.sources.searches import Search, in_collections
+from postloom.sources.searches import Search, in_collections, with_search_query
 from postloom.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,10 @@ class Sweep:
         journal = self._journal(search)
         return [Outcome(**json.loads(journal.read(name))) for name in sorted(journal.names())]
 
+    def _record(self, search: Search, outcome: Outcome) -> None:
+        journal = self._journal(search)
+        journal.write_new(f"{len(list(journal.names())):06d}.json", json.dumps(asdict(outcome)).encode())
+
     def compute(self, search: Search, stage: str, raw_rows: DataFrame) -> DataFrame:
         """The rows of a stage, from the stored output of the stage before."""
         if stage == "land":
@@ -78,17 +83,40 @@ class Sweep:
         except Exception as error:
             log.exception("Stage %s failed for search %r", stage, search.query)
             outcome = Outcome(stage, "failed", error=str(error))
-        journal = self._journal(search)
-        journal.write_new(f"{len(list(journal.names())):06d}.json", json.dumps(asdict(outcome)).encode())
+        self._record(search, outcome)
         return outcome
 
+    def _land_together(self, searches: Sequence[Search], raw_rows: DataFrame) -> None:
+        """Land the searches in one scan of the raw table. After a failure each is left to try on its own."""
+        name = f"landing-{uuid.uuid4().hex}"
+        staging = f"{self.path}/{name}"
+        numbered = [Search(str(number), search.collections) for number, search in enumerate(searches)]
+        try:
+            with_search_query(raw_rows, numbered).write.partitionBy("search_query").parquet(staging)
+            written = self.spark.read.schema(record(STAGES["land"], fields("search_query"))).parquet(staging)
+            sizes = collect_bounded(written.groupBy("search_query").count(), len(searches), "searches")
+            rows = dict(zip(*sizes.to_pydict().values()))
+            for search, number in zip(searches, numbered):
+                part = Folder(self.spark, f"{staging}/search_query={number.query}")
+                part.create()
+                self.output(search, "land").adopt(part.path)
+                self._record(search, Outcome("land", "succeeded", rows=rows.get(number.query, 0)))
+        except Exception:
+            log.exception("Landing %d searches together failed", len(searches))
+        finally:
+            Folder(self.spark, self.path).remove(name)
+
     def run(
         self, raw_rows: DataFrame, stop_before: Callable[[Search, str], bool] = lambda search, stage: False
     ) -> dict[Search, Outcome]:
         """Run all unfinished stages, searches side by side; return the failures, which stop only their search.
 
-        ``stop_before`` is asked before each stage, for instance to end a sweep at a deadline.
+        ``stop_before`` is asked before each stage, for instance to end a sweep at a deadline. All searches that
+        have yet to land share one scan of ``raw_rows``.
         """
+        unlanded = (search for search in self.searches if not self.output(search, "land").exists())
+        if due := [search for search in unlanded if not stop_before(search, "land")]:
+            self._land_together(due, raw_rows)
 
         def advance(search: Search) -> Outcome | None:
             for stage in STAGES:

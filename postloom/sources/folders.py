@@ -66,6 +66,12 @@ class Folder:
         finally:
             stream.close()
 
+    def take(self, source: str, name: str) -> None:
+        """Move in an entry that this run made on the same storage, under a ``name`` that is still free."""
+        self.create()
+        if self.has(name) or not self._files.rename(self._path_type(source), self._child(name)):
+            raise OSError(f"Cannot move {source} to {self.path}/{name}")
+
     def remove(self, name: str) -> None:
         """Delete an entry that this run made."""
         self._files.delete(self._child(name), True)

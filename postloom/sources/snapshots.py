@@ -12,14 +12,17 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postloom.operators.actions import observe
 from postloom.operators.bounded import local_frame
+from postloom.operators.lineage import materialize_measured
 from postloom.operators.ranking import greatest_per_key
 from postloom.sources.folders import Folder, own_staging
 
 KEEP_VERSIONS = "spark.postloom.keepVersions"
+MAX_OVERLAY_SHARE = 0.1
 
 _MARKER = "_PUBLISHED"
 _VERSION = re.compile(r"v\d{8}")
@@ -57,9 +60,24 @@ class SnapshotTable:
         writer.partitionBy(*self.partition_by).mode("append").save(f"{self.path}/{version}")
         return observation.get
 
+    def _next_version(self) -> str:
+        return f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:08d}"
+
+    def _publish(self, version: str) -> None:
+        self._folder.write_new(f"{version}/{_MARKER}", str(self._folder.size(version)).encode())
+        self._own_versions.append(version)
+        keep = self.spark.conf.get(KEEP_VERSIONS, None)
+        while keep and len(self._own_versions) > max(int(keep), 1):
+            self._folder.remove(self._own_versions.pop(0))
+
     def exists(self) -> bool:
         return self._current() is not None
 
+    def size(self) -> int:
+        """The bytes of the current version, or 0 without one."""
+        version = self._current()
+        return self._folder.size(version) if version else 0
+
     def read(self) -> DataFrame:
         version = self._current()
         if version is None:
@@ -70,16 +88,17 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Publish ``rows``, which may derive from :meth:`read`, as the whole table; return their measures."""
-        number = max((int(name[1:]) for name in self._versions()), default=0) + 1
-        version = f"v{number:08d}"
+        version = self._next_version()
         values = self._write(rows, version, metrics)
-        self._folder.write_new(f"{version}/{_MARKER}", str(self._folder.size(version)).encode())
-        self._own_versions.append(version)
-        keep = self.spark.conf.get(KEEP_VERSIONS, None)
-        while keep and len(self._own_versions) > max(int(keep), 1):
-            self._folder.remove(self._own_versions.pop(0))
+        self._publish(version)
         return values
 
+    def adopt(self, written: str) -> None:
+        """Publish a folder of files that this run has ``written`` as the whole table, by moving it in."""
+        version = self._next_version()
+        self._folder.take(written, version)
+        self._publish(version)
+
     def append(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Add ``rows`` to the current version; return their measures."""
         version = self._current()
@@ -124,3 +143,41 @@ class UpsertTable:
         if offered and self.storage.growth() >= 2:
             self.storage.replace(self.read())
         return offered
+
+
+class MergeTable:
+    """One row per non-null ``key``, kept as a base and a small overlay of the rows that have changed since.
+
+    A merge replaces only the overlay, in one atomic step. The base is rewritten once the overlay has outgrown
+    ``MAX_OVERLAY_SHARE`` of it. Rows that the last merge left alone show the column values in ``settled``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, settled: Mapping[str, str]):
+        self.base = SnapshotTable(spark, path, schema)
+        self.overlay = SnapshotTable(spark, f"{path}/overlay", schema)
+        self._key = key
+        self._settled = {name: F.lit(value) for name, value in settled.items()}
+
+    def _covered(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        untouched = older.join(newer.select(self._key), self._key, "left_anti")
+        return newer.unionByName(untouched.withColumns(self._settled))
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table from ``rows``, one per key, unless it has been started."""
+        if not self.base.exists() and not self.overlay.exists():
+            self.base.replace(rows.withColumns(self._settled))
+
+    def read(self) -> DataFrame:
+        return self._covered(self.base.read(), self.overlay.read())
+
+    def merge(self, changes: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Insert or replace the rows in ``changes``, one per key; return their measures."""
+        changes, values = materialize_measured(changes, **metrics)
+        changes = changes.select(*self.base.schema.names)
+        if self.overlay.size() > MAX_OVERLAY_SHARE * self.base.size():
+            # A stop between these two steps is harmless: the old overlay only repeats what the new base holds.
+            self.base.replace(self.read())
+            self.overlay.replace(changes)
+        else:
+            self.overlay.replace(self._covered(self.overlay.read(), changes))
+        return values

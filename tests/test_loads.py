@@ -295,3 +295,37 @@ def test_sweep_isolates_a_failure_and_repeats_no_finished_stage(spark, tmp_path)
     attempts = {search: [outcome.stage for outcome in sweep.history(search)] for search in searches}
     assert attempts[a] == attempts[c] == ["land", "clean", "load"]
     assert attempts[b] == ["land", "clean", "clean", "load"]
+
+
+def test_sweep_lands_all_searches_in_one_scan(spark, tmp_path):
+    landed = [export_row(number, name, str(number)) for number, name in enumerate("aabc")]
+    raw_rows = read_table(spark, write_tables(tmp_path, raw_dataset_rows=landed), "raw_dataset_rows")
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    searches = [Search("a/=%", ("a",)), Search("", ("a", "b")), Search("c", ("c",)), Search("none", ("z",))]
+    sweep = Sweep(spark, f"{tmp_path}/sweep", searches)
+    assert sweep.run(raw_rows.mapInArrow(counting, raw_rows.schema), lambda _, stage: stage == "clean") == {}
+    assert scanned.value == len(landed)
+    assert [[outcome.rows for outcome in sweep.history(search)] for search in searches] == [[2], [3], [1], [0]]
+    assert_same_rows(sweep.output(searches[1], "land").read(), raw_rows.where("collection_name <> 'c'"))
+    assert sweep.output(searches[3], "land").read().isEmpty()
+    assert not list(tmp_path.glob("sweep/landing-*"))
+
+
+def test_an_unreadable_collection_keeps_no_other_search_from_landing(spark, tmp_path):
+    landed = write_tables(tmp_path / "flat", raw_dataset_rows=[export_row(1, "a", "1")])
+    table = tmp_path / "raw_dataset_rows.parquet"
+    read_table(spark, landed, "raw_dataset_rows").write.partitionBy("collection_name").parquet(str(table))
+    # A deliberately corrupt file, made up for the test.
+    (table / "collection_name=b").mkdir()
+    (table / "collection_name=b/part.parquet").write_text("not a table at all")
+
+    searches = [Search(name, (name,)) for name in "ab"]
+    sweep = Sweep(spark, f"{tmp_path}/sweep", searches)
+    assert list(sweep.run(read_table(spark, str(tmp_path), "raw_dataset_rows"))) == searches[1:]
+    assert rows(sweep.report()) == [("a", 1, 1, 1, 0), ("b", 0, 0, 0, 0)]

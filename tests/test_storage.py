@@ -14,7 +14,7 @@ from postloom.sources.database import Database, TableSpec
 from postloom.sources.folders import output_folder, shared_root
 from postloom.sources.inputs import read_table
 from postloom.sources.schemas import LONG, STRING, SchemaMismatch, record
-from postloom.sources.snapshots import KEEP_VERSIONS, SnapshotTable, UpsertTable
+from postloom.sources.snapshots import KEEP_VERSIONS, MergeTable, SnapshotTable, UpsertTable
 from tests.support import executed_plan, rows
 
 SCHEMA = record(key=STRING, part=STRING, value=LONG)
@@ -127,3 +127,22 @@ def test_files_left_by_a_killed_writer_never_enter_a_table(spark, tmp_path):
             finished_task.mkdir(parents=True)
             pq.write_table(one_row.toArrow(), finished_task / "part-left-behind.parquet")
     assert database.table("items").count() == 2
+
+
+def test_merges_rewrite_the_base_only_after_the_overlay_has_grown(spark, tmp_path):
+    def batch(start, end, name):
+        return spark.range(start, end, 1, 1).selectExpr("id", f"md5(id || '{name}') AS value", "'new' AS state")
+
+    def base_versions():
+        return len(list(tmp_path.glob("v*")))
+
+    first = batch(0, 5000, "first")
+    table = MergeTable(spark, str(tmp_path), first.schema, "id", {"state": "old"})
+    table.seed(first)
+    expected = {key: value for key, value, _ in rows(first)}
+    for start, end, versions in [(4998, 5002, 1), (5001, 5003, 1), (0, 0, 1), (0, 2000, 1), (1, 3, 2), (2, 4, 2)]:
+        changes = batch(start, end, f"from {start}")
+        assert table.merge(changes) == {"rows": end - start}
+        expected |= {key: value for key, value, _ in rows(changes)}
+        marked = [(key, value, "new" if start <= key < end else "old") for key, value in expected.items()]
+        assert (rows(table.read()), base_versions()) == (rows(marked), versions)
