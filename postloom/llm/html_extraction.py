@@ -8,6 +8,7 @@ neighbours.
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ _PIECES = HEADINGS | frozenset(
     "p pre blockquote ul ol li dl dt dd figure details header hgroup table thead tbody tr".split()
 )
 _ARTICLE_HEADER = re.compile(r"(?:article|post|entry|story)[-_]*header", re.IGNORECASE)
+# What pages write above their readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ )?(?:reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:reply|replies|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -71,23 +78,51 @@ class _Page:
         self.chars, self.link_chars, self.tags = counts.T
         self.is_heading = np.array([line.block.tag in HEADINGS for line in lines])
         self.is_title = np.array([line.block.tag == "h1" for line in lines])
-        self.in_article = self._inside([element for element in self.elements if element.is_article])
-        self.eligible = ~self._furniture()
+        self.articles = self._articles()
+        self.in_article = self._inside(self.articles)
+        self.eligible = ~self._furniture() & ~self._headed_comments()
 
-    def _inside(self, elements: list[Element]) -> np.ndarray:
+    def _inside(self, elements: Iterable[Element]) -> np.ndarray:
         """For each line, whether one of the elements holds it."""
         inside = np.zeros(len(self.lines), bool)
         for element in elements:
             inside[element.first_line : element.end_line] = True
         return inside
 
+    def _articles(self) -> set[Element]:
+        """The elements marked as articles, but for teasers: several side by side that each begin with a link."""
+        marked, titles = [element for element in self.elements if element.is_article], _Totals(self.is_title)
+        is_link = 2 * self.link_chars > self.chars
+        linking = [element for element in marked if is_link[element.first_line] and not titles[element]]
+        series = Counter(self.container[element.parent.block] for element in linking)
+        return set(marked) - {element for element in linking if series[self.container[element.parent.block]] > 1}
+
+    def _headed_comments(self) -> np.ndarray:
+        """The lines from a heading that announces comments to the end of the element that it stands in.
+
+        A heading without a count that plain paragraphs follow is one of the article's own.
+        """
+        apart = np.zeros(len(self.lines), bool)
+        for parent, parts in self.children.items():
+            prose_follows = False
+            for part in reversed(parts):
+                prose_follows |= part.tag in ("p", "pre") and not part.is_furniture
+                words = self.lines[part.first_line].text
+                if part.tag in HEADINGS and part.tag != "h1" and _COMMENTS_HEADING.fullmatch(words):
+                    apart[part.first_line : parent.end_line] |= not prose_follows or any(map(str.isdigit, words))
+        return apart
+
     def _furniture(self) -> np.ndarray:
         """The lines that the markup itself sets apart from the article."""
-        chars, titles = _Totals(self.chars), _Totals(self.is_title)
+        page, chars, titles = self.elements[0], _Totals(self.chars), _Totals(self.is_title)
+        in_main = _Totals(self._inside(each for each in self.articles if each.tag == "main"))
+        in_article = _Totals(self._inside(each for each in self.articles if not each.is_furniture))
 
         def wraps_the_article(element: Element) -> bool:
-            most_text = 2 * chars[element] > chars[self.elements[0]] and len(element.lines) > 2
-            return titles[element] > 0 and (element.is_article or most_text and element.tag != "header")
+            most_text = 2 * chars[element] > chars[page] and len(element.lines) > 2 and element.tag != "header"
+            if titles[element]:
+                return element.is_article or most_text or 0 < in_main[page] == in_main[element]
+            return most_text and not titles[page] and 0 < in_article[page] == in_article[element]
 
         def heads_the_article(element: Element) -> bool:
             is_inner_header = element.tag == "header" and self.in_article[element.first_line]
@@ -132,18 +167,45 @@ class _Page:
         for number in np.flatnonzero(dense_text):
             votes[containers[number]] += dense_text[number]
         article = best = max(votes, key=votes.get)
-        while article and not (article.is_article and article.tag != "main"):
+        while article and not (article in self.articles and article.tag != "main"):
             article = article.parent
 
-        sections = [article or best]
-        if not article and not titles[best] and (best.tag == "section" or best.classes):
-            sections = [each for each in self.children[best.parent.block] if _kind(each) == _kind(best)]
+        sections = [article] if article else self._sections(best, titles, containers)
         first, end = sections[0].first_line, sections[-1].end_line
         if len(sections) == 1:
             winning_text = _Totals(dense_text * (containers == best))
             first, end = self._without_margins(sections[0], dense_alone, winning_text)
-        follows_title = first > 0 and self.is_title[first - 1] and not titles[sections[0]]
-        return range(first - follows_title, end)
+        return range(first if titles[sections[0]] else self._opening(sections[0], first), end)
+
+    def _sections(self, best: Element, titles: _Totals, containers: np.ndarray) -> list[Element]:
+        """The element and those of its kind beside it. One with a title is only continued by plain paragraphs."""
+        if best.tag != "section" and not best.classes:
+            return [best]
+        beside = self.children[best.parent.block]
+        if not titles[best]:
+            return [each for each in beside if _kind(each) == _kind(best)]
+        sections, shown = [best], _Totals(self.chars * self.eligible)
+        for each in (each for each in beside if each.first_line >= best.end_line and shown[each]):
+            is_prose = self.lines[each.first_line].block.tag == "p" and containers[each.first_line] is each
+            if _kind(each) != _kind(best) or not is_prose or 2 * shown[each] < shown[best]:
+                break
+            sections.append(each)
+        return sections
+
+    def _opening(self, body: Element, first: int) -> int:
+        """The line of the title above a body that lacks one, if only lead paragraphs part them; else ``first``."""
+        if first > 0 and self.is_title[first - 1]:
+            return first - 1
+        around = self.container[body.parent.block] if body.parent else body
+        if around.tag in ("", "html", "body") or self.is_heading[first : first + 1].any():
+            return first
+        for number in reversed(range(around.first_line, first)):
+            block = self.lines[number].block
+            if self.eligible[number] and self.is_title[number]:
+                return number
+            if self.eligible[number] and (block.tag != "p" or self.container[block] is not around):
+                break
+        return first
 
     def _without_margins(self, region: Element, dense_alone: _Totals, winning_text: _Totals) -> tuple[int, int]:
         """Cut off the boxes at a region's ends that have no line dense by itself, or a thread of reader comments."""

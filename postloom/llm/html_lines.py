@@ -36,10 +36,16 @@ FURNITURE_WORDS = frozenset(
     related recommended share sharing social cookie cookies consent gdpr notice popup modal overlay newsletter
     subscribe signup login comment comments reply replies discussion disqus""".split()
 )
+# Words that authors write together with those, before and after, as in "topnav" or "commentlist".
+PLACES = "main top bottom left right side site user".split()
+SHAPES = "area bar block box container form links list section slot unit wrap wrapper".split()
 # A name that starts like this describes the element's surroundings or subject, as in "has-sidebar" or "tag-ads".
 QUALIFIERS = frozenset("has with no not without tag category".split())
 
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_FURNITURE_WORD = re.compile(
+    f"(?:{'|'.join(PLACES)})?(?:{'|'.join(sorted(FURNITURE_WORDS))}){{1,2}}(?:{'|'.join(SHAPES)})?"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -77,11 +83,26 @@ class Line:
 def _named_as_furniture(names: str) -> bool:
     for name in names.split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if QUALIFIERS.isdisjoint(words[:-1]) and not FURNITURE_WORDS.isdisjoint(words):
+        if QUALIFIERS.isdisjoint(words[:-1]) and any(map(_FURNITURE_WORD.fullmatch, words)):
             return True
     return False
 
 
+def _marked_as_furniture(element: Element, attributes: dict[str, str | None]) -> bool:
+    """Whether its role, its names or its label set an element apart. A heading's id only repeats its words."""
+    if attributes.get("role") in FURNITURE_ROLES or any(f"{name}-".startswith("data-ad-") for name in attributes):
+        return True
+    naming = ["class", "itemprop"]
+    if element.tag not in HEADINGS and element.parent.block.tag not in HEADINGS:
+        naming.append("id")
+    if element.tag in BLOCKS:
+        if attributes.get("aria-hidden") == "true":
+            return True
+        if len((attributes.get("aria-label") or "").split()) <= 2:
+            naming.append("aria-label")
+    return _named_as_furniture(" ".join(attributes.get(name) or "" for name in naming))
+
+
 class LineParser(HTMLParser):
     """Collects the ``lines`` and the block ``elements`` of a page, in page order, however broken its markup is."""
 
@@ -139,8 +160,7 @@ class LineParser(HTMLParser):
             role = attributes.get("role")
             element.hidden |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
             element.is_article |= role in ("main", "article") or attributes.get("itemprop") == "articleBody"
-            names = f"{element.classes} {attributes.get('id') or ''}"
-            element.is_furniture |= role in FURNITURE_ROLES or _named_as_furniture(names)
+            element.is_furniture |= _marked_as_furniture(element, attributes)
         if tag in BLOCKS and not element.hidden:
             element.block = element
             self.elements.append(element)

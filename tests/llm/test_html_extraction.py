@@ -18,8 +18,31 @@ HALVES = BODY.replace("Yes.</p>", "Yes.</p>|").split("|")
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a>' for number in range(6)) + "</ul>"
 CHATTER = prose(9, 60)
 REMARKS = "".join(f"<div><span>Reader</span><p>{prose(seed, 50)}</p></div>" for seed in range(10, 16))
+LISTED_REMARKS = "".join(f"<li><b>Reader</b><p>{prose(seed, 40)}</p></li>" for seed in range(20, 24))
+TEASERS = "".join(f"<article><h3><a href=x>More</a></h3><p>{prose(seed, 20)}</p></article>" for seed in range(30, 34))
+INTRUDERS = {
+    "labelled advert": 'aria-label="Advertisement"',
+    "advert slot": 'data-ad-slot="12"',
+    "hidden from readers": 'aria-hidden="true"',
+    "microdata comment": 'itemprop="comment"',
+    "name in one word": 'class="cookienotice"',
+    "name with a shape": 'class="adbox"',
+}
 
 LAYOUTS = {
+    **{
+        name: f"<article><h1>{TITLE}</h1>{HALVES[0]}<div {marks}><p>{CHATTER}</p></div>{HALVES[1]}</article>"
+        for name, marks in INTRUDERS.items()
+    },
+    "comment list": f"<div>{MENU}</div><div><h1>{TITLE}</h1>{BODY}<h3>Comments</h3><ol>{LISTED_REMARKS}</ol></div>",
+    "one comment": f"<div><h1>{TITLE}</h1>{BODY}<div class=k><h3>1 Kommentar</h3><p>{CHATTER}</p></div></div>",
+    "split": f"""<div><div class=a><h1>{TITLE}</h1>{HALVES[0]}</div><div class=ad>{CHATTER}</div>
+        <div class=a>{HALVES[1]}</div><div class=a><h3>About us</h3><p>{CHATTER}</p></div></div>""",
+    "lead": f"""<nav>{MENU}</nav><main><h1>{TITLE}</h1><div class=share>{MENU}</div>
+        {HALVES[0].replace(" ", "<i></i> ")}<div>{HALVES[1]}</div></main><footer>{CHATTER}</footer>""",
+    "teasers": f"<div><h1>{TITLE}</h1>{BODY}</div><div>{TEASERS}</div>",
+    "wrapper": f"""<div class="content-sidebar-wrap"><main><article><h2>{TITLE}</h2>{BODY}</article></main>
+        <aside>{CHATTER}</aside></div>""",
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header><h1>{TITLE}</h1><p>By Ann</p>
         </header>{BODY}<footer>Tags</footer></article><section>{REMARKS}</section></main><aside>{CHATTER}</aside>""",
     "named": f"""<body class="has-sidebar"><div class="cookieBar">{CHATTER}</div><div class="page with-comments">
@@ -62,6 +85,12 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("heading", ["Comments", "Related work", "Social media"])
+def test_an_article_keeps_headings_that_sound_like_furniture(heading):
+    page = f'<article><h1>{TITLE}</h1>{HALVES[0]}<h2 id="{heading.replace(" ", "-")}">{heading}</h2>{HALVES[1]}'
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS[:2], heading, *PARAGRAPHS[2:]]
+
+
 def test_shuffled_markup_never_fails():
     chance, pieces = random.Random(1), re.findall(r"<[^>]*>|[^<]{1,20}", "".join(LAYOUTS.values()))
     for _ in range(500):
