@@ -56,7 +56,10 @@ def longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """
     valid = rules.where(F.col("verdict").isin("allow", "block"))
     known = valid.select(_lower_ascii(F.col("host")).alias("domain"), F.col("path").alias("prefix"), "verdict").dropna()
-    domains = F.expr("transform(split(host, '[.]'), (label, dots) -> substring_index(host, '.', -dots - 1))")
+    # No ending with more labels than the deepest rule can fit, and all endings of a very long host would fill a task.
+    deepest = known.agg(F.max(F.size(F.split("domain", "[.]")))).first()[0] or 1
+    depths = f"sequence(1, least({deepest}, size(split(host, '[.]'))))"
+    domains = F.expr(f"transform({depths}, labels -> substring_index(host, '.', -labels))")
     by_domain = addresses.select("host", "path", F.explode(domains).alias("domain"))
     fitting = skew_join(by_domain, broadcast_if_small(known), ["domain"])
     rule = F.concat("domain", "prefix")

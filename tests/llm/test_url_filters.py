@@ -36,6 +36,12 @@ def test_the_longest_fitting_rule_wins(spark):
     assert_same_rows(judged.drop("trust", "distrust"), [(page_id, *cases[url]) for page_id, url, _ in given])
 
 
+def test_a_host_with_very_many_labels_finds_its_rule(spark):
+    given = pages(spark, [(1, f"http://{'a.' * 200_000}example.com/en/", None)])
+    judged = judge_urls(given, rule_table(spark, queries.URL_RULES))
+    assert rows(judged.select("rule", "verdict")) == [("example.com/en/", "block")]
+
+
 def test_scores_equal_a_dense_power_iteration(spark):
     chance, adjacent = random.Random(1), np.zeros((30, 30))
     edges = [(chance.randrange(25), chance.choice([0, chance.randrange(30)])) for _ in range(90)]
