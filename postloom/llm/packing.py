@@ -9,15 +9,20 @@ half-empty sequence of its own.
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
+from postloom.llm.arrays import as_lists, expand, offsets_of
 from postloom.llm.rows import wrapped
-from postloom.llm.tokenizing import ID_BYTES, encode_documents
+from postloom.llm.texts import chunks
+from postloom.llm.tokenizing import CHUNK_BYTES, packed_ids, shared_encoder
 from postloom.operators.bounded import collect_bounded, local_frame
 from postloom.operators.lineage import materialize
 from postloom.operators.partitions import task_count
-from postloom.sources.schemas import LONG, fields, record
+from postloom.sources.schemas import INT, LONG, fields, record
 
 CAPACITY = 2048
 
@@ -31,17 +36,25 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     as little-endian 32-bit integers. The first piece takes what is left over and all others are full. A null or
     empty text is the end id alone. Repeated rows and null ids are cut like any other; other columns are ignored.
     """
-    encoded = encode_documents(docs, tokenizer_file, end_id)
-    total = F.expr(f"octet_length(ids) DIV {ID_BYTES}")
-    head = (total - 1) % capacity + 1
-    numbers = F.sequence(F.lit(0), ((total - head) / capacity).cast("int"))
-    is_first = F.col("piece") == 0
-    start = F.when(is_first, 0).otherwise(head + (F.col("piece").cast("long") - 1) * capacity)
-    length = F.when(is_first, head).otherwise(capacity)
-    ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
-    return encoded.withColumn("piece", F.explode(numbers)).select(
-        "doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids")
-    )
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["text"], CHUNK_BYTES):
+                yield _pieces(batch["doc_id"][chunk], encoder().encode(batch["text"][chunk]), capacity)
+
+    schema = record(docs.select("doc_id").schema, piece=INT, start=LONG, length=LONG, ids=BinaryType())
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+
+
+def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int) -> pa.RecordBatch:
+    """Pieces are new offsets into the same ids, so a long document is not copied once for each of its pieces."""
+    totals = ids.value_lengths().to_numpy().astype(np.int64)
+    doc, piece = expand(-(-totals // capacity))
+    ends = (totals[doc] - 1) % capacity + 1 + piece * capacity
+    lengths = np.minimum(ends, capacity)
+    places = {"doc_id": doc_ids.take(doc), "piece": piece.astype(np.int32), "start": ends - lengths, "length": lengths}
+    return pa.record_batch(places | {"ids": packed_ids(as_lists(offsets_of(lengths), ids.flatten()))})
 
 
 def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]:

@@ -8,19 +8,17 @@ of encoding the whole text. Tokenizers for which that is not certain are given w
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from postloom.llm.arrays import as_lists, as_strings, bytes_of
-from postloom.llm.texts import WHITE_SPACE, chunks
+from postloom.llm.texts import WHITE_SPACE
 from postloom.operators.workers import once_per_worker
-from postloom.sources.schemas import record
 
 CHUNK_BYTES = 2 << 20
 REMEMBERED_BYTES = 16 << 20
@@ -177,19 +175,3 @@ def packed_ids(ids: pa.ListArray) -> pa.Array:
     offsets = ids.offsets.to_numpy().astype(np.int64)
     values = ids.flatten().to_numpy().astype("<u4")
     return as_strings(ID_BYTES * (offsets - offsets[0]), values, pa.large_binary()).cast(pa.binary())
-
-
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Per row: ``doc_id``, and its text's ``ids`` and the ``end_id``, as :func:`packed_ids`.
-
-    Ids take more room than their text, so they go back to Spark chunk by chunk and not a whole batch at once.
-    """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch["text"], CHUNK_BYTES):
-                ids = packed_ids(encoder().encode(batch["text"][chunk]))
-                yield pa.record_batch({"doc_id": batch["doc_id"][chunk], "ids": ids})
-
-    return docs.select("doc_id", "text").mapInArrow(encode, record(docs.select("doc_id").schema, ids=BinaryType()))

@@ -139,6 +139,13 @@ def test_sequences_hold_all_pieces_of_all_documents(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_very_long_document_is_cut_into_all_its_pieces(spark):
+    pieces = packing.cut_into_pieces(documents(spark, [(1, " a" * 1_000_000)]), vocabulary_file(BYTE_BPE), 0, 8)
+    places = pieces.select("piece", "start", "length").toArrow().sort_by("piece")
+    assert places["length"].to_pylist() == [1] + [8] * 125_000
+    assert places["start"].to_pylist() == [0, *range(1, 1_000_000, 8)]
+
+
 def test_the_packing_job_cuts_exactly_and_wastes_next_to_nothing(spark, sample_dir):
     given, expected = read_records(sample_dir, "documents"), []
     for doc, ids in zip(given, plain_ids(BYTE_BPE, [doc["text"] for doc in given], 0)):
