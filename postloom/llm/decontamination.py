@@ -89,16 +89,17 @@ def _searched(rows: DataFrame, block: DataFrame, width: int) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap made one."""
+    """Sorted spans, with those that overlap made one.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        widened = F.array_append(
-            F.slice(merged, 1, F.size(merged) - 1), last.withField("end", F.greatest(last["end"], span["end"]))
-        )
-        return F.when(span["start"] < last["end"], widened).otherwise(F.array_append(merged, span))
+    With starts and ends sorted apart, a gap lies wherever a start does not precede the end before it.
+    """
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
 
-    return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
+    borders = F.zip_with(F.sort_array(spans["start"]), F.array_prepend(F.sort_array(spans["end"]), None), span)
+    gaps = F.filter(borders, lambda border: F.coalesce(border["start"] >= border["end"], F.lit(True)))
+    return F.zip_with(F.array_compact(gaps["start"]), F.array_compact(gaps["end"]), span)
 
 
 def _with_overlaps(rows: DataFrame, items: DataFrame, width: int, min_hit_percent: int, index_bytes: int) -> DataFrame:

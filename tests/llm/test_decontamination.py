@@ -94,6 +94,13 @@ def test_spans_name_the_hit_words(spark):
     assert rows(found.select("spans")) == [([{"start": 1, "end": 4}, {"start": 5, "end": 6}],)]
 
 
+def test_very_many_spans_from_several_blocks_are_merged(spark):
+    items = table(spark, [(1, "b c"), (2, "c d"), (3, "f"), (4, "c"), (5, "g")], "item_id", "text")
+    found = benchmark_overlaps(documents(spark, [(1, "a b c d e f g " * 20_000)]), items, index_bytes=7)
+    spans = [(at + start, at + end) for at in range(0, 140_000, 7) for start, end in [(1, 4), (5, 6), (6, 7)]]
+    assert rows(found.select("spans")) == [([{"start": start, "end": end} for start, end in spans],)]
+
+
 def test_empty_tables_have_no_overlaps(spark):
     items = table(spark, [(1, "a")], "item_id", "text")
     assert rows(benchmark_overlaps(documents(spark, []), items)) == []
