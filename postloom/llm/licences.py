@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postloom.llm.licence_templates import TEMPLATES
+from postloom.llm.rows import let
 
 MIN_DICE_PERCENT = 80
 MAX_TEMPLATE_CHARS = 2_000_000
@@ -19,11 +20,6 @@ _SENTENCE_BREAK = r"\n|(?<=[.!?;])\s+(?=\p{L})"
 _RUN_BREAK = "\x1e"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once per row; Spark would compute it again for each element that a lambda visits."""
-    return F.transform(F.array(value), body)[0]
-
-
 def bigrams(text: Column) -> Column:
     """Hashes of the distinct pairs of adjacent words.
 
@@ -35,7 +31,7 @@ def bigrams(text: Column) -> Column:
     def paired(each: Column) -> Column:
         return F.transform(F.slice(each, 2, F.size(each)), lambda word, at: F.xxhash64(each[at], word))
 
-    return F.array_distinct(_let(words, paired))
+    return F.array_distinct(let(words, paired))
 
 
 class _Templates:
@@ -71,7 +67,7 @@ class _Templates:
 
             return F.filter(self.all, reachable)
 
-        return _let(self.known(bigrams(text)), within_reach)
+        return let(self.known(bigrams(text)), within_reach)
 
     def passages(self, text: Column, candidates: Column) -> Column:
         """The text, its paragraphs, lines and sentences, and its runs of lines made mostly of candidates' words."""
@@ -81,12 +77,12 @@ class _Templates:
                 return 2 * F.size(F.array_intersect(wanted, found)) >= F.size(found)
 
             def line_or_break(line: Column) -> Column:
-                return F.when(_let(bigrams(line), mostly_wanted), line).otherwise(_RUN_BREAK)
+                return F.when(let(bigrams(line), mostly_wanted), line).otherwise(_RUN_BREAK)
 
             return F.split(F.array_join(F.transform(F.split(text, "\n"), line_or_break), "\n"), _RUN_BREAK)
 
         cuts = (F.split(text, pattern) for pattern in (_PARAGRAPH_BREAK, "\n", _SENTENCE_BREAK))
-        passages = F.concat(F.array(text), *cuts, _let(F.array_distinct(F.flatten(candidates["bigrams"])), runs))
+        passages = F.concat(F.array(text), *cuts, let(F.array_distinct(F.flatten(candidates["bigrams"])), runs))
         return F.array_distinct(F.transform(passages, lambda passage: F.btrim(passage, F.lit(" \t\r\n"))))
 
     def best_match(self, passage: Column, candidates: Column) -> Column:
@@ -111,7 +107,7 @@ class _Templates:
 
             return F.array_min(F.transform(F.filter(candidates, fits_in_size), compared))
 
-        return _let(bigrams(passage), closest)
+        return let(bigrams(passage), closest)
 
 
 def _reported(matches: Column) -> Column:
@@ -133,7 +129,7 @@ def _reported(matches: Column) -> Column:
         return F.filter(ordered, lambda match, at: F.array_position(ordered["license"], match["license"]) == at + 1)
 
     whole = F.filter(matches, lambda match: ~is_part(match))
-    return _let(F.array_sort(F.transform(whole, ranked))["match"], first_per_licence)
+    return let(F.array_sort(F.transform(whole, ranked))["match"], first_per_licence)
 
 
 def scan_licences(
@@ -153,8 +149,8 @@ def scan_licences(
     def matches(candidates: Column) -> Column:
         passages = F.when(F.size(candidates) > 0, known.passages(text, candidates)).otherwise(F.array())
         compared = F.transform(passages, lambda passage: known.best_match(passage, candidates))
-        return _let(F.array_compact(compared), _reported)
+        return let(F.array_compact(compared), _reported)
 
-    scanned = docs.select("doc_id", _let(known.candidates(text), matches).alias("matches"))
+    scanned = docs.select("doc_id", let(known.candidates(text), matches).alias("matches"))
     first = F.get("matches", 0)
     return scanned.select("doc_id", first["license"].alias("license"), first["dice"].alias("dice"), "matches")

@@ -16,7 +16,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postloom.llm.rows import unwrapped, wrapped
+from postloom.llm.rows import let, unwrapped, wrapped
 from postloom.operators.bounded import broadcast_if_small
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize
@@ -53,12 +53,13 @@ class LineTemplates:
         feeds; those without tokens always stay, and what stays is unchanged. A null text stays null and has no
         lines. Repeated rows get the same result; a null id counts as the largest. Other columns are ignored.
         """
+        described = let(F.col("lines"), lambda lines: F.transform("dropped", lambda each: self._described(lines, each)))
         return self._cleaned(docs, docs.select("doc_id", "text")).select(
             "doc_id",
             F.col("remaining").alias("text"),
             F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
             F.size("dropped").cast("long").alias("n_dropped"),
-            F.transform("dropped", self._described).alias("dropped"),
+            described.alias("dropped"),
         )
 
     def drop_lines(self, docs: DataFrame) -> DataFrame:
@@ -73,8 +74,12 @@ class LineTemplates:
         )
         joined = skew_join(rows.withColumn("digest", _digest()), per_text.hint("shuffle_hash"), ["digest"], "left")
         cut = joined.withColumns({"lines": F.split("text", "\n"), "dropped": F.coalesce("dropped", F.array())})
-        staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped.line_no"))
-        remaining = F.array_join(F.transform(staying, lambda line_no: F.col("lines")[line_no]), "\n")
+
+        def without_dropped(lines: Column) -> Column:
+            staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped.line_no"))
+            return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+
+        remaining = let(F.col("lines"), without_dropped)
         return cut.withColumn("remaining", F.when(F.size("dropped") > 0, remaining).otherwise(F.col("text")))
 
     def _recurring_lines(self, docs: DataFrame) -> DataFrame:
@@ -152,7 +157,7 @@ class LineTemplates:
         choices = (combinations(range(self.parts), count) for count in range(self.variable_parts + 1))
         return F.array(*(template(blanked) for choice in choices for blanked in choice))
 
-    def _described(self, dropped: Column) -> Column:
+    def _described(self, lines: Column, dropped: Column) -> Column:
         def rendered(tokens: Column) -> Column:
             leading, *parts = self._cut(tokens)
             shown = (
@@ -163,8 +168,8 @@ class LineTemplates:
             )
             return F.array_join(F.concat(leading, *shown), " ")
 
-        tokens = F.array(self._tokens(F.col("lines")[dropped["line_no"]]))
-        return F.struct(dropped["line_no"].alias("line_no"), F.transform(tokens, rendered)[0].alias("template"))
+        template = let(self._tokens(lines[dropped["line_no"]]), rendered)
+        return F.struct(dropped["line_no"].alias("line_no"), template.alias("template"))
 
 
 def _digest() -> Column:

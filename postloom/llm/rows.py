@@ -1,4 +1,6 @@
-"""Carry a caller's columns through an operator, whatever they are called."""
+"""Carry a caller's columns through an operator, whatever they are called, and compute a row's values once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def wrapped(rows: DataFrame, *working: Column | str) -> DataFrame:
 
 def unwrapped(rows: DataFrame) -> DataFrame:
     return rows.select("row.*")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once per row; Spark would compute it again for each element that a lambda visits."""
+    return F.transform(F.array(value), body)[0]

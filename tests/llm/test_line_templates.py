@@ -66,6 +66,12 @@ def test_the_first_text_can_keep_its_lines_and_emptied_rows_go(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(None, "z"), *given[1:3], (3, "b"), *given[5:]])
 
 
+def test_a_text_of_very_many_lines_loses_only_the_recurring_one(spark):
+    own = "\n".join(map(str, range(60_000)))
+    kept = LineTemplates(min_docs=2).drop_lines(documents(spark, [(1, f"menu\n{own}"), (2, "menu\nshort")]))
+    assert rows(kept) == [(1, own), (2, "short")]
+
+
 def test_an_empty_table_has_no_lines(spark):
     assert rows(LineTemplates().deduplicate(documents(spark, []))) == []
 
