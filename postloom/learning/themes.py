@@ -13,17 +13,21 @@ rises with its vocabulary, so that chance makes no themes; a corpus with too few
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postloom.functions.sentiment import net_sentiment, post_counts
 from postloom.functions.text import prose_words
 from postloom.graph.grouping import label_propagation
+from postloom.operators.bounded import collect_bounded, local_frame
 from postloom.operators.cooccurrence import repeated_pairs
 from postloom.operators.joins import skew_join
-from postloom.operators.lineage import materialize
+from postloom.operators.lineage import materialize, materialize_measured
+from postloom.operators.partitions import tasks_for
 from postloom.operators.ranking import greatest_per_key, top_per_group
 
 MIN_POSTS_PER_WORD = 3
@@ -34,6 +38,9 @@ MIN_LIFT = 1.5
 PAIR_CAUTION = 5
 SEED_VOTES = 5
 NO_THEME = 0
+# The term of every word that has too few posts to be in the vocabulary.
+RARE_TERM = 0
+RANGE_BITS = 10
 
 
 def _surprise() -> Column:
@@ -50,27 +57,48 @@ def _content_words() -> Column:
 
 
 def _uses(posts: DataFrame) -> DataFrame:
-    """A row per ``word`` of a post, or one with null. Its ``term`` is a number for that word in that corpus."""
+    """A row per ``word`` of a post, or one with null. Its ``key`` is a hash of that word in that corpus."""
     used = posts.select("*", F.size("words").alias("size"), F.explode_outer("words").alias("word"))
-    return used.withColumn("term", F.xxhash64("corpus", "word")).drop("words")
+    return used.withColumn("key", F.xxhash64("corpus", "word")).drop("words")
 
 
 def _vocabulary(uses: DataFrame) -> DataFrame:
     """Each usable ``term`` with its ``posts`` and ``partners``, and the totals and the ``bar`` of its corpus."""
-    partners = F.sum(F.col("size") - 1).alias("partners")
-    terms = materialize(uses.groupBy("corpus", "term", "word").agg(F.count("*").alias("posts"), partners))
-    usable = F.col("posts") >= MIN_POSTS_PER_WORD
-    corpora = terms.groupBy("corpus").agg(
+    partners, usable = F.sum(F.col("size") - 1).alias("partners"), F.col("posts") >= MIN_POSTS_PER_WORD
+    counted = uses.groupBy("corpus", "key", "word").agg(F.count("*").alias("posts"), partners)
+    words, found = materialize_measured(counted, usable=F.count_if(usable))
+    corpora = words.groupBy("corpus").agg(
         F.sum("posts").alias("all_uses"),
         F.sum("partners").alias("all_partners"),
         F.log(F.count_if(usable)).alias("bar"),
     )
-    return skew_join(terms.where(usable), corpora, ["corpus"])
+    return skew_join(_with_terms(words.where(usable), found["usable"]), corpora, ["corpus"])
 
 
-def _seeds(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _with_terms(words: DataFrame, count: int) -> DataFrame:
+    """Number the ``count`` words from 1 in the order of their keys. Such a ``term`` is far shorter to shuffle.
+
+    By their first bits, the keys fall evenly into ranges, which are numbered side by side.
+    """
+    ranged = words.withColumn("range", F.shiftright("key", 64 - RANGE_BITS))
+    sizes = collect_bounded(ranged.groupBy("range").count(), 2**RANGE_BITS, "ranges").sort_by("range").to_pydict()
+    before = zip(sizes["range"], accumulate(sizes["count"], initial=0))
+    starts = local_frame(words.sparkSession, StructType.fromDDL("range long, before long"), before)
+    term = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy("key"))
+    narrow = term.cast("int" if count < 2**31 else "long")
+    return ranged.join(F.broadcast(starts), "range").select(*words.columns, narrow.alias("term"))
+
+
+def _baskets(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each ``post`` with the ``terms`` of all its words."""
+    known = skew_join(uses.select("post", "key"), vocabulary.select("key", "term"), ["key"], "left")
+    return known.groupBy("post").agg(F.collect_list(F.coalesce("term", F.lit(RARE_TERM))).alias("terms"))
+
+
+def _seeds(baskets: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``term`` and ``theme`` from the communities of surprising pairs."""
-    pairs = repeated_pairs(uses.selectExpr("post AS basket", "term AS item")).toDF("src", "dst", "observed")
+    items = baskets.selectExpr("post AS basket", "explode(terms) AS item").where(F.col("item") != RARE_TERM)
+    pairs = repeated_pairs(items).toDF("src", "dst", "observed")
     pairs = skew_join(pairs, vocabulary.selectExpr("term AS src", "partners / all_partners AS share", "bar"), ["src"])
     pairs = skew_join(pairs, vocabulary.selectExpr("term AS dst", "partners"), ["dst"])
     edges = pairs.withColumn("expected", F.col("share") * F.col("partners")).where(
@@ -79,41 +107,38 @@ def _seeds(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return label_propagation(edges.withColumn("weight", F.lit(1)), SEED_VOTES).toDF("term", "theme")
 
 
-def _attraction(uses: DataFrame, vocabulary: DataFrame, members: DataFrame) -> DataFrame:
-    """Per ``term`` and ``theme``: the posts ``observed`` to hold the term and another of the theme.
+def _attraction(uses: DataFrame, members: DataFrame, by: str, totals: DataFrame) -> DataFrame:
+    """Per ``theme``: how often a word is ``observed`` in a post with another of the theme, and how often ``expected``.
 
-    ``share`` is how often that happens to any word of the corpus. The term's row of the vocabulary follows.
+    Words are counted ``by`` their ``term`` or their ``own`` theme, whose row of ``totals`` follows. ``share`` is
+    how often that happens to any word of the corpus. ``uses`` that are partitioned by post stay where they are.
     """
     marked = skew_join(uses, members.toDF("term", "own"), ["term"], "left")
     present = marked.where("own IS NOT NULL").groupBy("post", F.col("own").alias("theme")).count()
-    besides = skew_join(marked, present, ["post"]).where("count > int(own <=> theme)")
-    counts = materialize(besides.groupBy("term", "theme").agg(F.count("*").alias("observed")))
-    reach = counts.groupBy("theme").agg(F.sum("observed").alias("reach"))
-    described = skew_join(skew_join(counts, reach, ["theme"]), vocabulary, ["term"])
-    return described.withColumn("share", F.col("reach") / F.col("all_uses"))
+    besides = marked.hint("merge").join(present, "post").where("count > int(own <=> theme)")
+    counts = materialize(besides.groupBy(by, "theme").agg(F.count("*").alias("observed")))
+    reach = materialize(counts.groupBy("theme").agg(F.sum("observed").alias("reach")))
+    described = skew_join(skew_join(counts, reach, ["theme"]), totals, [by])
+    share = F.col("reach") / F.col("all_uses")
+    return described.withColumns({"share": share, "expected": share * F.col("posts")})
 
 
 def _merged(uses: DataFrame, vocabulary: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each seed takes the name of the most widespread seed that attracts its words, which may be itself."""
-    seeds = seeds.toDF("term", "seed")
-    sizes = seeds.join(vocabulary, "term").groupBy("seed").agg(F.sum("posts").alias("uses"))
-    between = (
-        skew_join(_attraction(uses, vocabulary, seeds), seeds, ["term"])
-        .groupBy("seed", "theme", "share", "bar")
-        .agg(F.sum("observed").alias("observed"))
-        .join(sizes, "seed")
-        .withColumn("expected", F.col("share") * F.col("uses"))
-        .where((_surprise() >= F.col("bar")) | (F.col("seed") == F.col("theme")))
+    seeds = seeds.toDF("term", "own")
+    sizes = seeds.join(vocabulary, "term").groupBy("own", "all_uses", "bar").agg(F.sum("posts").alias("posts"))
+    between = _attraction(uses, seeds, "own", materialize(sizes)).where(
+        (_surprise() >= F.col("bar")) | (F.col("own") == F.col("theme"))
     )
-    names = greatest_per_key(between.select("seed", "share", "theme"), ["seed"])
-    return skew_join(seeds, names, ["seed"]).select("term", "theme")
+    names = greatest_per_key(between.select("own", "share", "theme"), ["own"])
+    return skew_join(seeds, names, ["own"]).select("term", "theme")
 
 
 def _grown(uses: DataFrame, vocabulary: DataFrame, members: DataFrame) -> DataFrame:
     """The ``theme`` that attracts each term most, if any does, and the ``surprise`` of that."""
-    drawn = _attraction(uses, vocabulary, members).withColumn("expected", F.col("share") * F.col("posts"))
+    drawn = _attraction(uses, members, "term", vocabulary)
     strong = drawn.withColumn("surprise", _surprise()).where("surprise >= bar AND surprise > 0")
-    described = strong.select("corpus", "bar", "term", "word", "theme", "surprise")
+    described = strong.select("corpus", "bar", "term", "key", "word", "theme", "surprise")
     return greatest_per_key(described, ["term"], ["surprise"])
 
 
@@ -136,15 +161,22 @@ def theme_terms(posts: DataFrame) -> DataFrame:
     A corpus's themes are numbered from 1, the most pronounced first. Posts with the same words count once, so
     that one viral post does not become a theme.
     """
-    distinct = posts.select("corpus", F.array_sort("words").alias("words")).where("size(words) > 0").distinct()
-    numbered = materialize(distinct.withColumn("post", F.monotonically_increasing_id()))
+    # Words have no spaces, and one string is half as long in a shuffle as an array of them.
+    texts = posts.where("size(words) > 0").select("corpus", F.array_join(F.sort_array("words"), " ").alias("text"))
+    distinct = texts.distinct().select("corpus", F.split("text", " ").alias("words"))
+    numbered, found = materialize_measured(
+        distinct.withColumn("post", F.monotonically_increasing_id()), uses=F.zeroifnull(F.sum(F.size("words")))
+    )
     every_use = _uses(numbered)
     vocabulary = materialize(_vocabulary(every_use))
-    uses = every_use.select("post", "term")
+    baskets = materialize(_baskets(every_use, vocabulary))
+    by_post = baskets.repartition(tasks_for(posts.sparkSession, found["uses"]), "post")
+    uses = by_post.select("post", F.explode("terms").alias("term"))
 
-    seeds = _seeds(materialize(skew_join(uses, vocabulary, ["term"], "left_semi")), vocabulary)
+    seeds = _seeds(baskets, vocabulary)
     members = materialize(_grown(uses, vocabulary, materialize(_merged(uses, vocabulary, seeds))))
-    return skew_join(members, _numbered(members), ["theme"]).drop("theme", "bar").withColumnRenamed("number", "theme")
+    themed = skew_join(members, _numbered(members), ["theme"]).drop("theme", "bar", "term")
+    return themed.withColumnsRenamed({"number": "theme", "key": "term"})
 
 
 def theme_report(posts: DataFrame, corpus: Sequence[str], words_per_theme: int) -> DataFrame:
@@ -154,13 +186,13 @@ def theme_report(posts: DataFrame, corpus: Sequence[str], words_per_theme: int)
     number. Posts with none make up theme 0, so every post of every corpus is accounted for.
     """
     marked = posts.select(F.struct(*corpus).alias("corpus"), "tweet_id", "sentiment", _content_words().alias("words"))
-    marked = materialize(marked.distinct().withColumn("post", F.monotonically_increasing_id()))
+    marked = materialize(marked.withColumn("post", F.monotonically_increasing_id()))
     members = materialize(theme_terms(marked))
 
-    hits = skew_join(_uses(marked), members.select("term", "theme"), ["term"], "left")
-    tallies = hits.groupBy("corpus", "post", "tweet_id", "sentiment", "theme").agg(F.count("theme").alias("words"))
-    theme = F.coalesce(F.min(F.struct(-F.col("words"), "theme"))["theme"], F.lit(NO_THEME)).alias("theme")
-    assigned = tallies.groupBy("corpus", "post", "tweet_id", "sentiment").agg(theme)
+    hits = skew_join(_uses(marked), members.selectExpr("term AS key", "theme"), ["key"])
+    tallies = hits.groupBy("post", "theme").agg(F.count("*").alias("words"))
+    best = tallies.groupBy("post").agg(F.min(F.struct(-F.col("words"), "theme"))["theme"].alias("theme"))
+    assigned = marked.join(best, "post", "left").fillna(NO_THEME, "theme")
     opinions = assigned.groupBy("corpus", "theme").agg(*post_counts()).withColumn("net_sentiment", net_sentiment())
 
     typical = top_per_group(members, ["corpus", "theme"], [F.desc("surprise"), "word"], words_per_theme)

@@ -1,8 +1,12 @@
-"""Exact counts of the item pairs that share at least two baskets, without pairing up a huge basket.
+"""Exact counts of the item pairs that share at least two baskets, without shuffling a row per pair.
 
-Small baskets are merged when equal and list their few pairs. Among large baskets, each item is withheld from
-its largest one. A pair with two baskets still turns up in the smaller of them, and the withheld basket is
-then added by lookup. So the very largest basket lists no pairs at all, and no pair is lost.
+Most pairs occur once, so summing them before a shuffle saves little. Each item travels instead with the list of
+its greater partners in a basket. Its pairs are formed, counted and, if single, dropped in the task it arrives in.
+Small baskets are merged when equal, and large ones are cut into blocks.
+
+An item whose largest basket outweighs all its others together is withheld from the lists. A pair with two baskets
+still turns up in one of the others, and the largest is then added by lookup. So a huge basket is not paired up for
+nothing, and no pair is lost.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +14,7 @@ from pyspark.sql import functions as F
 
 from postloom.operators.joins import skew_join
 from postloom.operators.lineage import materialize, materialize_measured
-from postloom.operators.partitions import spread
+from postloom.operators.partitions import task_count, tasks_for
 from postloom.operators.ranking import greatest_per_key
 
 SMALL_BASKET = 64
@@ -18,54 +22,91 @@ SMALL_BASKET = 64
 
 def repeated_pairs(members: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
     """From distinct ``(basket, item)`` rows: ``item_a < item_b`` and the ``baskets`` (two or more) they share."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large, found = materialize_measured(sizes.where(F.col("size") > small_basket))
-    if not found["rows"]:
-        return _summed(_pairs_in_small(members)).where("baskets >= 2")
+    spark, size = members.sparkSession, F.col("size")
+    sizes, found = materialize_measured(
+        members.groupBy("basket").agg(F.count("*").alias("size")),
+        members=F.zeroifnull(F.sum(size)),
+        pairs=F.zeroifnull(F.sum(size * F.least(size, F.lit(small_basket)) / 2)),
+        large=F.count_if(size > small_basket),
+    )
+    tasks = tasks_for(spark, found["pairs"])
+    # No join would find a null basket, so its items are never withheld.
+    joinable = F.every(F.col("basket").isNotNull()).alias("joinable")
+    totals = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), joinable))
+    hot = totals.where(F.col("baskets") * tasks > found["members"]).select("item")
+    if not found["large"]:
+        return _counted(_lists_in_small(members, tasks), hot, tasks)
 
-    in_small = skew_join(members, large, ["basket"], "left_anti")
+    large = materialize(sizes.where(size > small_basket))
     in_large = materialize(skew_join(members, large, ["basket"]))
-    withheld = greatest_per_key(in_large, ["item"], ["size", "basket"]).drop("size")
-    remaining = in_large.join(withheld, ["basket", "item"], "left_anti")
-    listed = materialize(_summed(_pairs_in_small(in_small).unionByName(_pairs_by_block(remaining, small_basket))))
-    return _summed(listed.unionByName(_pairs_in_withheld(listed, withheld, in_large))).where("baskets >= 2")
+    withheld = materialize(_withheld(in_large, totals.where("joinable"), small_basket))
+    in_small = skew_join(members, large, ["basket"], "left_anti")
+    of_small, of_large = (skew_join(part, withheld, ["item"], "left_anti") for part in (in_small, in_large))
+    lists = _lists_in_small(of_small, tasks).unionByName(_lists_by_block(of_large, small_basket, tasks))
+    looked_up = _pairs_of_withheld(withheld, members, in_large, small_basket)
+    return _counted(lists, hot, tasks).unionByName(looked_up)
+
+
+def _counted(lists: DataFrame, hot: DataFrame, tasks: int) -> DataFrame:
+    """The repeated pairs among lists of ``item_a``, its ``partners`` and the ``baskets`` that the list stands for.
+
+    A ``hot`` item has more lists than one task should take, so its pairs are summed where they arise instead.
+    There are fewer such items than tasks.
+    """
+    hot = F.broadcast(hot.toDF("item_a"))
+    gathered = lists.join(hot, "item_a", "left_anti").repartition(tasks, "item_a")
+    return _summed(gathered).unionByName(_summed(lists.join(hot, "item_a", "left_semi"))).where("baskets >= 2")
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
+def _summed(lists: DataFrame) -> DataFrame:
+    pairs = lists.select("item_a", F.explode("partners").alias("item_b"), "baskets")
     return pairs.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
-def _pairs_in_small(members: DataFrame) -> DataFrame:
+def _lists_in_small(members: DataFrame, tasks: int) -> DataFrame:
     contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     merged = contents.where(F.size("items") > 1).groupBy("items").agg(F.count("*").alias("baskets"))
+    placed = merged.repartition(tasks).select("*", F.posexplode("items").alias("at", "item_a"))
     later_items = F.slice("items", F.col("at") + 2, F.size("items"))
-    return spread(merged).select("*", F.posexplode("items").alias("at", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b"), "baskets"
-    )
+    return placed.where(F.col("at") + 1 < F.size("items")).select("item_a", later_items.alias("partners"), "baskets")
 
 
-def _pairs_in_withheld(listed: DataFrame, withheld: DataFrame, members: DataFrame) -> DataFrame:
-    """One more basket for each listed pair where the basket withheld from one item holds the other."""
-    ends = listed.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
-    wanted = skew_join(ends, withheld, ["item"]).selectExpr("item_a", "item_b", "basket", "partner AS item")
-    shared = skew_join(wanted, members, ["basket", "item"], "left_semi")
-    return shared.select("item_a", "item_b").distinct().withColumn("baskets", F.lit(1))
+def _blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Each ``basket`` as a number of ``blocks``, with the ``items`` of each ``block``."""
+    counts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    placed = skew_join(members, counts, ["basket"]).withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+    return placed.groupBy("basket", "blocks", "block").agg(F.collect_list("item").alias("items"))
 
 
-def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
-    """The pairs of each basket, with the basket cut into blocks so that no task pairs up all of it."""
-    blocks = members.groupBy("basket").agg(F.ceil(F.sqrt(F.count("*") / block_size)).alias("blocks"))
-    placed = skew_join(members, blocks, ["basket"]).select(
-        "basket",
-        "item",
-        F.pmod(F.xxhash64("item"), "blocks").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    )
-    left = placed.toDF("basket", "item_a", "block_a", "block_b")
-    right = placed.toDF("basket", "item_b", "block_b", "block_a")
-    return (
-        left.hint("merge")
-        .join(right, ["basket", "block_a", "block_b"])
-        .where("item_a < item_b")
-        .select("item_a", "item_b", F.lit(1).alias("baskets"))
+def _lists_by_block(members: DataFrame, block_size: int, tasks: int) -> DataFrame:
+    """The lists of each basket, made for two blocks at a time so that no task pairs up all of it."""
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    placed, cell = _blocks(members, block_size).select("basket", "items", "block", other), ["basket", "a", "b"]
+    left = placed.toDF("basket", "items", "a", "b").repartition(tasks, *cell)
+    right = placed.toDF("basket", "others", "b", "a").repartition(tasks, *cell)
+    met = left.hint("merge").join(right, cell).select(F.explode("items").alias("item_a"), "others")
+    partners = F.filter("others", lambda item: item > F.col("item_a"))
+    return met.select("item_a", partners.alias("partners"), F.lit(1).alias("baskets"))
+
+
+def _withheld(in_large: DataFrame, totals: DataFrame, small_basket: int) -> DataFrame:
+    """Each ``item`` whose ``largest`` basket is sure to have more members than all its others together."""
+    largest = greatest_per_key(in_large, ["item"], ["size", "basket"])
+    excess = in_large.groupBy("item").agg(F.sum(F.col("size") - small_basket).alias("excess"))
+    in_others = F.col("baskets") * small_basket + F.col("excess") - F.col("size")
+    lopsided = largest.join(excess, "item").join(totals, "item").where(F.col("size") > in_others)
+    return lopsided.select("item", F.col("basket").alias("largest"))
+
+
+def _pairs_of_withheld(withheld: DataFrame, members: DataFrame, in_large: DataFrame, block_size: int) -> DataFrame:
+    """The repeated pairs of the withheld items: counted in their other baskets and looked up in the largest."""
+    others = materialize(skew_join(members, withheld, ["item"]).where("NOT basket <=> largest"))
+    blocks = _blocks(materialize(skew_join(members, others, ["basket"], "left_semi")), block_size)
+    lists = skew_join(others, blocks, ["basket"]).repartition(task_count(members.sparkSession), "item")
+    met = lists.select("item", "largest", F.explode("items").alias("partner")).where("item <> partner")
+    held = in_large.selectExpr("basket AS largest", "item AS partner", "1 AS held")
+    counts = skew_join(met.groupBy("item", "largest", "partner").count(), held, ["largest", "partner"], "left")
+    pairs = counts.selectExpr(
+        "least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "count + zeroifnull(held) AS baskets"
     )
+    return pairs.where("baskets >= 2").distinct()

@@ -1,13 +1,22 @@
 """Partitioning for work whose cost its size in bytes does not show."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+ROWS_PER_TASK = 4_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """Enough tasks for each to sort or group its share of so many narrow ``rows`` in memory."""
+    return max(task_count(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all cores. Adaptive execution would pack a few costly rows into a few tasks."""
     return rows.repartition(task_count(rows.sparkSession))

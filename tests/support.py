@@ -2,13 +2,14 @@
 
 import math
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from postloom.sources.schemas import INPUTS, LANDED_AT, PAYLOAD, PAYLOAD_HASH, POST_COUNTS, RAW_ID, USER_COUNTS
@@ -64,6 +65,22 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def with_disk_traffic[Result](spark: SparkSession, run: Callable[[], Result]) -> tuple[Result, int]:
+    """What ``run`` returns, and the bytes that its jobs shuffled, spilled and wrote."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = run()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets its skipped stages first; they moved no bytes.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(context.statusStore().lastStageAttempt, known)
+    return result, sum(each.shuffleWriteBytes() + each.diskBytesSpilled() + each.outputBytes() for each in stages)
+
+
 def envelope(number: int, payload: dict | None, **columns) -> dict:
     wrapping = {RAW_ID: f"{number:024x}", PAYLOAD_HASH: f"hash{number}", LANDED_AT: "2023-05-02T06:00:00.007Z"}
     return {**wrapping, PAYLOAD: payload, **columns}

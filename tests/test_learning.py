@@ -13,7 +13,7 @@ from postloom.labelling import queries as labelling
 from postloom.learning import queries
 from postloom.sources.schemas import TASKS, USER_COUNTS
 from tests.odd_tables import LEXICON
-from tests.support import export_row, read_records, rows, tweet, write_tables
+from tests.support import export_row, read_records, rows, tweet, with_disk_traffic, write_tables
 
 LATER = datetime(2023, 4, 25)
 
@@ -195,6 +195,17 @@ def test_each_search_gets_its_own_planted_themes_whatever_its_size(spark, tmp_pa
     assert sorted((each.search_query, each.net_sentiment, sorted(each.words)) for each in themes) == sorted(expected)
 
 
+def test_themes_cost_little_disk_per_post_even_with_a_long_post(spark, tmp_path):
+    theme = ["dragon", "flame", "scales", "wings"]
+    posts = themed_search("movie", 20_000, 3000, {"positive": theme})
+    posts.append(tweet("long", text=" ".join(post["text"] for post in posts[:20])))
+    folder = write_tables(tmp_path, wh_tweets=posts)
+    themes, traffic = with_disk_traffic(spark, lambda: queries.topic_discovery(spark, folder).collect())
+    assert sorted(sorted(each.words) for each in themes) == [[], theme]
+    assert sum(each.posts for each in themes) == len(posts)
+    assert 0 < traffic / len(posts) < 900
+
+
 def test_posts_and_sentiment_per_theme_equal_a_plain_count(spark, sample_dir):
     themes = queries.search_themes(spark, sample_dir, words_per_theme=1000).collect()
     assert sum(theme.theme > 0 for theme in themes) >= 10 and all(len(each.words) == each.n_words for each in themes)

@@ -13,7 +13,7 @@ from postloom.operators.joins import skew_join
 from postloom.operators.partitions import spread
 from postloom.operators.ranking import top_per_group
 from postloom.operators.sequences import consecutive_rows
-from tests.support import assert_same_rows, executed_plan, rows
+from tests.support import assert_same_rows, executed_plan, rows, with_disk_traffic
 
 
 @pytest.fixture
@@ -67,6 +67,26 @@ def test_a_giant_basket_is_counted_without_listing_its_pairs(spark):
     assert rows(result.groupBy("baskets", F.col("item_b") - F.col("item_a")).count()) == [(2, 1, 150_000)]
 
 
+def test_pairs_of_hot_items_and_of_items_with_one_dominant_basket_are_exact(cluster):
+    baskets = {at: [7, 20 + at % 9] for at in range(200)}
+    baskets |= {200: range(100), 201: range(40, 52), 202: [60, 61, 150], 203: [60, 150], 204: [7, 70], None: [80, 81]}
+    members = [(basket, item) for basket, items in baskets.items() for item in items]
+    counts = Counter(pair for items in baskets.values() for pair in combinations(items, 2))
+    result = repeated_pairs(cluster.createDataFrame(members, "basket long, item long"), 4)
+    assert_same_rows(result, [(*pair, count) for pair, count in counts.items() if count >= 2])
+
+
+def test_a_pair_costs_a_few_bytes_of_disk(spark):
+    dice = random.Random(5)
+    baskets = [sorted(dice.sample(range(5000), size)) for size in [40] * 1000 + [200] * 20]
+    members = [(at, item) for at, items in enumerate(baskets) for item in items]
+    counts = Counter(pair for items in baskets for pair in combinations(items, 2))
+    table = spark.createDataFrame(members, "basket long, item int")
+    result, traffic = with_disk_traffic(spark, lambda: repeated_pairs(table).toArrow())
+    assert_same_rows(result, [(*pair, count) for pair, count in counts.items() if count >= 2])
+    assert 0 < traffic / counts.total() < 8
+
+
 @pytest.mark.parametrize("slices", [1, 7, 500])
 def test_predecessors_are_found_across_ranges(spark, slices):
     sequences = {"hot": range(200), "one": [5], "two": [3, 9]}
