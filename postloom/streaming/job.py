stream_hashtag_sentiment: copy a post only to where its tags wait

Symptom: The stream shuffled 104 MB for 45 MB of posts and hashtags.
Evidence: Every post, tagged or not, was copied to all 8 salts of the join: 3,371,616 rows and 66 of the 104 MB.
Fix: A post waits once and is joined to the salts that its tags use, so a hot post is still split. That takes 5 state stores per partition instead of 3; each reserved 4 MB of empty disk, which is now turned off for all streams. This stream needs a new out_dir, as Spark refuses its old checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1563 -> 1169 s, shuffle 1.32 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7906 -> 4139 s, shuffle 7.60 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.93 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1458 -> 1269 s, shuffle 1.30 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -24,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every store, one per operator and partition, would reserve 4 MB of disk for a log of a few hundred bytes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }

@@ -92,8 +92,9 @@ class TagSentiment(StreamJob):
     Either side waits in the join's state for the other. Both are made distinct first, so each match comes
     out exactly once and the batches' counts simply add up.
 
-    Spark cannot split a hot key of a join of streams. A post's tags are therefore dealt to ``salts`` keys, and
-    its narrow row waits under each of them. A checkpoint must keep the number that it began with.
+    Spark cannot split a hot key of a join of streams. A post's tags are therefore dealt to ``salts`` keys. The
+    post waits once, and is copied to a key only when a tag first arrives there; that join gets at most ``salts``
+    rows from a post's tags, however many they are. A checkpoint must keep the number that it began with.
     """
 
     _GROUP = record({"day": DateType()}, fields("tag sentiment"))
@@ -107,10 +108,11 @@ class TagSentiment(StreamJob):
     def writers(self, tweets: DataFrame, hashtags: DataFrame) -> dict[str, DataStreamWriter]:
         posts = tweets.select("tweet_id", F.col("created_at").cast("date").alias("day"), "sentiment")
         tags = hashtags.where("tag <> ''")
-        every_salt = F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        posts = first_arrivals(posts, posts.columns).withColumn("salt", every_salt)
-        tags = first_arrivals(tags, tags.columns).withColumn("salt", F.pmod(F.hash("tag"), self.salts))
-        matches = posts.join(tags, ["tweet_id", "salt"])
+        salt, salted_key = F.pmod(F.hash("tag"), self.salts), ["tweet_id", "salt"]
+        used_salts = first_arrivals(tags.withColumn("salt", salt).select(*salted_key), salted_key)
+        posts = first_arrivals(posts, posts.columns).join(used_salts, "tweet_id")
+        tags = first_arrivals(tags, tags.columns).withColumn("salt", salt)
+        matches = posts.join(tags, salted_key)
         return {"increments": matches.writeStream.foreachBatch(self._count)}
 
     def _count(self, matches: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +145,35 @@ def test_the_tags_of_a_hot_post_are_matched_in_several_tasks(spark, tmp_path):
     assert sum(shares) == 1000 and max(shares) < 700
 
 
+def test_a_post_is_copied_only_to_where_its_tags_wait(spark, tmp_path):
+    posts = [tweet(str(number)) for number in range(100)]
+    tags = [{"tweet_id": str(number), "tag": f"tag {number}"} for number in range(10)]
+    data_dir = write_tables(tmp_path, wh_tweets=posts, wh_hashtags=tags)
+    job = TagSentiment(spark, f"{tmp_path}/out")
+    [query] = job.start(*(stream_table(spark, data_dir, name) for name in ("wh_tweets", "wh_hashtags")))
+    query.awaitTermination()
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    waiting = sum(operator.numRowsUpdated for operator in operators if "Join" in operator.operatorName)
+    assert len(posts) < waiting <= len(posts) + 3 * len(tags)
+    assert job.read().count() == len(tags)
+
+
+def test_late_tags_and_late_labels_meet_all_earlier_rows_once(spark, tmp_path):
+    many = [f"tag {number}" for number in range(40)]
+    deliveries = [
+        ([tweet("1"), tweet("1"), tweet(None), tweet("untagged")], [("2", "early"), (None, "no post"), ("1", "")]),
+        ([tweet("2", created_at=None, sentiment=None)], [("1", many[0]), ("1", many[0]), ("1", None)]),
+        ([], [("1", tag) for tag in many]),
+        ([tweet("1"), tweet("1", sentiment="positive")], [("2", "early"), ("3", "unmatched")]),
+    ]
+    for posts, tags in deliveries:
+        hashtags = [{"tweet_id": post, "tag": tag} for post, tag in tags]
+        data_dir = write_tables(tmp_path, wh_tweets=posts, wh_hashtags=hashtags)
+        result = queries.stream_hashtag_sentiment(spark, data_dir, out_dir=f"{tmp_path}/out")
+    expected = [(date(2023, 4, 1), tag, sentiment, 1) for tag in many for sentiment in ("neutral", "positive")]
+    assert_same_rows(result, [*expected, (None, "early", None, 1)])
+
+
 def test_a_running_stream_takes_new_files_and_leaves_the_session_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, wh_tweets=[])
     job = LabelWindows(spark, f"{tmp_path}/out")
