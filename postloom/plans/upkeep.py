warehouse_rebuild: drop repeats in the shuffle that orders the rows

Symptom: Rebuilding 66 MB of tables wrote 341 MB of shuffle and read 503 MB.
Evidence: Whole rows were shuffled to drop repeats, read once more to choose key ranges, and shuffled again into those ranges: 101 MB and 99 MB written for the posts alone.
Fix: Rows go straight to their key ranges, and repeats are dropped in the sort that the files need anyway. The pass that counts the rows also finds hot keys, whose repeats are still dropped first so that they cannot fill one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 518 s, shuffle 3.46 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.65 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2122 -> 1654 s, shuffle 20.67 -> 10.39 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 9.80 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 598 -> 529 s, shuffle 3.43 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.64 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,6 @@
 """Audit and rebuild a warehouse that append-only loads have left with gaps and repeats."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,41 @@ from pyspark.sql import functions as F
 from postloom.operators.actions import concurrently
 from postloom.operators.bounded import local_frame
 from postloom.operators.joins import union_all
+from postloom.operators.partitions import task_count
+from postloom.operators.ranking import top_per_group
 from postloom.sources.database import Database
 from postloom.sources.inputs import Star
 from postloom.sources.schemas import CHILDREN, LONG, fields, record
 
+# A key is hot once its rows would fill this share of a task, unless they are too few to matter.
+HOT_TASK_SHARE = 0.1
+MIN_HOT_ROWS = 1000
+MAX_HOT_KEYS = 1000
+
+
+def _count_and_thin(rows: DataFrame, key: str) -> tuple[int, DataFrame]:
+    """The number of ``rows``, and the rows without the repeats under their hot keys.
+
+    All copies of a row fall in one range, so those of a very common one must go before they fill a single task.
+    Hot keys are estimated from the key column alone; one that is missed costs time and changes no result.
+    """
+    hashed = F.xxhash64(key)
+    commonest = f"approx_top_k(hashed, {MAX_HOT_KEYS}, {MAX_HOT_KEYS})"
+    count, key_sizes = rows.select(hashed.alias("hashed")).selectExpr("count(*)", commonest).first()
+    limit = max(HOT_TASK_SHARE * count / task_count(rows.sparkSession), MIN_HOT_ROWS)
+    if hot := [value for value, size in key_sizes if size > limit]:
+        rows = rows.where(~hashed.isin(hot)).union(rows.where(hashed.isin(hot)).distinct())
+    return count, rows
+
+
+def _distinct_in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The distinct rows, dealt to ranges of ``order`` and sorted in them, by one shuffle and one sort."""
+    digest = F.xxhash64(*rows.columns)
+    ranged = rows.repartitionByRange(*order, digest).withColumn("_digest", digest)
+    # Rows are compared in every column. Naming the digest too shows Spark that equal ones already share a range.
+    whole_row = list(dict.fromkeys([*order, *ranged.columns]))
+    return top_per_group(ranged, whole_row, order, 1).select(*rows.columns)
+
 
 def rebuild(star: Star, target: Database) -> DataFrame:
     """Copy the tables into ``target`` without repeated rows, and describe what each now holds.
@@ -22,9 +53,9 @@ def rebuild(star: Star, target: Database) -> DataFrame:
 
     def copy(name: str) -> tuple:
         rows, spec = star[name], target.specs[name]
-        new_rows = target.unseen(name, rows.distinct())
-        ranged = new_rows.repartitionByRange(*spec.partition_by, *spec.order_by, F.xxhash64(*rows.columns))
-        return name, spec.key, rows.count(), target.insert(name, ranged)
+        rows_read, thinned = _count_and_thin(rows, spec.key)
+        ranged = _distinct_in_ranges(target.unseen(name, thinned), [*spec.partition_by, *spec.order_by])
+        return name, spec.key, rows_read, target.insert(name, ranged)
 
     with target.current():
         copied = concurrently(target.spark, copy, star).values()

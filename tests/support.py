@@ -65,8 +65,8 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def with_disk_traffic[Result](spark: SparkSession, run: Callable[[], Result]) -> tuple[Result, int]:
-    """What ``run`` returns, and the bytes that its jobs shuffled, spilled and wrote."""
+def with_stages[Result](spark: SparkSession, run: Callable[[], Result]) -> tuple[Result, list]:
+    """What ``run`` returns, and the counters of each stage of its jobs."""
     context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -77,7 +77,12 @@ def with_disk_traffic[Result](spark: SparkSession, run: Callable[[], Result]) ->
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
     # A long session forgets its skipped stages first; they moved no bytes.
     known = filter(spark.sparkContext.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    stages = map(context.statusStore().lastStageAttempt, known)
+    return result, list(map(context.statusStore().lastStageAttempt, known))
+
+
+def with_disk_traffic[Result](spark: SparkSession, run: Callable[[], Result]) -> tuple[Result, int]:
+    """What ``run`` returns, and the bytes that its jobs shuffled, spilled and wrote."""
+    result, stages = with_stages(spark, run)
     return result, sum(each.shuffleWriteBytes() + each.diskBytesSpilled() + each.outputBytes() for each in stages)
 
 

@@ -33,6 +33,7 @@ from tests.support import (
     rows,
     run_sql,
     tweet,
+    with_stages,
     write_tables,
 )
 
@@ -272,6 +273,35 @@ def test_rebuild_stores_files_in_key_order(spark, odd_dir, tmp_path):
         assert keys and keys == sorted(keys)
 
 
+def test_rebuild_shuffles_each_row_once(spark, tmp_path):
+    posts = [tweet(str(number % 10), like_count=number) for number in range(2000)]
+    data_dir = write_tables(tmp_path, wh_tweets=posts)
+    report, stages = with_stages(spark, lambda: rows(queries.warehouse_rebuild(spark, data_dir)))
+    assert ("tweets", "tweet_id", 2000, 2000, 10, "0", "9") in report
+    assert len(posts) <= sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * len(posts)
+    assert sum(stage.shuffleReadRecords() for stage in stages) < 1.1 * len(posts)
+
+
+@pytest.mark.parametrize("hot_key", ["hot", None])
+def test_rebuild_drops_the_copies_of_a_hot_row_before_shuffling(spark, tmp_path, hot_key):
+    distinct = [tweet(hot_key), tweet(hot_key, like_count=1), *(tweet(str(number)) for number in range(100))]
+    data_dir = write_tables(tmp_path, wh_tweets=distinct + distinct[:1] * 5000)
+    _, stages = with_stages(spark, lambda: queries.warehouse_rebuild(spark, data_dir, out_dir=f"{tmp_path}/out"))
+    stored_posts = read_table(spark, f"{tmp_path}/out", "wh_tweets")
+    assert_same_rows(stored_posts, read_table(spark, data_dir, "wh_tweets").distinct())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(distinct)
+
+
+def test_rebuild_keeps_once_every_row_that_differs_by_as_little_as_a_null(spark, tmp_path):
+    tags = [{"tweet_id": post, "tag": tag} for post in ("1", "", None) for tag in ("a", "A", "a ", "1", "", None)]
+    for delivered, rows_read, rows_inserted in ((tags[::2] * 2, 18, 9), (tags * 2, 54, 9), ([], 54, 0)):
+        data_dir = write_tables(tmp_path, wh_tweets=[], wh_hashtags=delivered)
+        report = rows(queries.warehouse_rebuild(spark, data_dir, out_dir=f"{tmp_path}/out"))
+        assert ("hashtags", "tweet_id", rows_read, rows_inserted, 3, "", "1") in report
+        assert ("tweets", "tweet_id", 0, 0, 0, None, None) in report
+    assert_same_rows(read_table(spark, f"{tmp_path}/out", "wh_hashtags"), [tuple(tag.values()) for tag in tags])
+
+
 class FaultySweep(Sweep):
     def compute(self, search, stage, raw_rows):
         if (search.query, stage) == ("b", "clean"):
