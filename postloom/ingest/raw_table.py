@@ -53,7 +53,7 @@ class RawTable:
         observed, observation = observe(new_rows.withColumns(added).select(*self._schema.names))
         self._storage.append(observed, self._path)
         appended = observation.get["rows"]
-        return SyncReport(run_no, appended, skipped=delivered.count() - appended)
+        return SyncReport(run_no, appended, skipped=delivered.count() - appended if incremental else 0)
 
     def _unseen(self, delivered: DataFrame) -> DataFrame:
         """What is new is decided on three narrow columns; wide payloads move only to be picked by id."""

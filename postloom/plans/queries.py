@@ -152,7 +152,8 @@ def load_across_formats(
         raw = RawTable(spark, folder, "raw_api_pages", source)
         raw.sync(pages, raw.next_run_no(), incremental=False)
         clean = Database(spark, f"{folder}/clean_api", api.CLEAN_TABLES, storage=sink)
-        written = clean.absorb(api.clean_star(raw.read()))
+        with source.parsed_once(raw.read()) as stored:
+            written = clean.absorb(api.clean_star(stored))
         log.info("Rows written to %s: %s", clean.location, {name: table.count for name, table in written.items()})
         posts = with_tags(clean.table("tweets").drop("source", "search_query"), clean.table("hashtags"))
         return posts.select(F.lit(source.name).alias("source_format"), F.lit(sink.name).alias("sink_format"), "*")

@@ -1,8 +1,10 @@
 """Storage formats."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,5 +29,23 @@ class FileFormat:
     def append(self, rows: DataFrame, path: str) -> None:
         rows.write.save(path, self.name, "append", **self.options, **own_staging())
 
+    @contextmanager
+    def parsed_once(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Prepare ``rows`` that are read from this format for several scans within a ``with`` block.
+
+        A scan of a columnar format reads only the fields that it uses. Other formats parse whole records every
+        time, so the parsed rows are kept on the executors' disks meanwhile. A lost part is parsed again.
+        """
+        if self.name in ("parquet", "orc"):
+            yield rows
+            return
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Scans that start side by side would each parse the parts that are not kept yet.
+            rows.count()
+            yield rows
+        finally:
+            rows.unpersist()
+
 
 PARQUET = FileFormat()

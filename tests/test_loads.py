@@ -144,6 +144,35 @@ def test_pages_and_clean_tables_survive_other_formats(spark, odd_dir, tmp_path):
     assert rows(report) == rows(cleaning.api_clean_star(spark, odd_dir))
 
 
+def test_pages_are_read_once_to_be_stored_and_parsed_once_to_be_cleaned(spark, tmp_path):
+    pages = [page(number, [api_post(str(number))]) for number in range(200)]
+    data_dir = write_tables(tmp_path, raw_api_pages=pages)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    _, stages = with_stages(spark, lambda: queries.load_across_formats(spark, data_dir, runs=[("json", "orc")]))
+    assert 2 * len(pages) <= sum(stage.inputRecords() for stage in stages) < 3 * len(pages)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.parametrize(("name", "on_disk"), [("json", True), ("orc", False), ("parquet", False)])
+def test_parsed_rows_take_no_memory_and_are_freed_after_a_failure(spark, name, on_disk):
+    with pytest.raises(OSError), FileFormat(name).parsed_once(spark.range(3)) as parsed:
+        assert (parsed.storageLevel.useDisk, parsed.storageLevel.useMemory) == (on_disk, False)
+        raise OSError("storage is away")
+    assert not parsed.storageLevel.useDisk
+
+
+def test_empty_repeated_and_later_pages_come_through_both_formats(spark, tmp_path):
+    tagged = {"hashtags": [{"tag": "b"}, {"tag": None}, None, {"tag": ""}]}
+    posts = [api_post("1", None, entities=tagged), api_post("1", ""), api_post(None, "x", entities=tagged)]
+    odd_pages = [page(1, posts), page(1, posts), page(2), page(3, []), {**page(4), PAYLOAD: None}]
+    first = [("1", None, ["", "b"]), ("1", "", ["", "b"]), (None, "x", [])]
+    for landed, expected in (([], []), (odd_pages, first), ([page(5, [api_post("2")])], [*first, ("2", "good", [])])):
+        data_dir = write_tables(tmp_path, raw_api_pages=landed)
+        result = queries.load_across_formats(spark, data_dir, out_dir=f"{tmp_path}/out")
+        in_both = [(source, *post) for source in ("json", "orc") for post in expected]
+        assert_same_rows(result.select("source_format", "tweet_id", "text", "tags"), in_both)
+
+
 def test_a_load_takes_its_source_and_searches_as_parameters(spark, tmp_path):
     landed = [export_row(1, "a", "1", hashtags="x y"), export_row(2, "b", "2", user_id="u2", hashtags="z")]
     data_dir = write_tables(tmp_path, raw_dataset_rows=landed, label_lexicon=LEXICON)
